@@ -1,0 +1,46 @@
+"""Retention: letting go of days that are older than a limit. Age goes by `ts`, not by import."""
+
+from __future__ import annotations
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gridhouse.functions.time import instant
+from gridhouse.sources.warehouse import BY_DAY
+
+
+def unexpired(rows: DataFrame, as_of: date, max_age_days: int | None) -> DataFrame:
+    """The rows that a rebuild keeps. Those without a `ts` have no age and always stay."""
+    if max_age_days is None:
+        return rows
+    cutoff = instant(_first_kept_day(as_of, max_age_days))
+    return rows.where(F.col("ts").isNull() | (F.col("ts") >= cutoff))
+
+
+def expire_days(
+    spark: SparkSession, table_name: str, as_of: date, max_age_days: int | None
+) -> list[date]:
+    """Drop the expired day partitions of a catalog table, and return their days.
+
+    No row is read and no kept file is touched. The catalog frees the storage of a table that it
+    manages; the files of an external table merely stop being part of it.
+    """
+    if max_age_days is None:
+        return []
+    column = BY_DAY.partition_column
+    day = F.substring_index("partition", f"{column}=", -1).try_cast("date").alias("day")
+    partitions = spark.sql(f"SHOW PARTITIONS {table_name}").select(day)
+    too_old = partitions.where(F.col("day") < _first_kept_day(as_of, max_age_days))
+    expired = sorted(row.day for row in too_old.collect())
+    if expired:
+        specs = ", ".join(f"PARTITION ({column} = '{day}')" for day in expired)
+        spark.sql(f"ALTER TABLE {table_name} DROP IF EXISTS {specs}")
+    return expired
+
+
+def _first_kept_day(as_of: date, max_age_days: int) -> date:
+    if max_age_days < 0:
+        raise ValueError(f"A retention limit cannot be negative: {max_age_days}")
+    return as_of - timedelta(days=max_age_days)
