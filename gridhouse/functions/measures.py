@@ -30,6 +30,12 @@ def total_if_present(*measures: str) -> Column:
     return F.when(any_present(measures), total(measures))
 
 
+def median_of(values: Column | str) -> Column:
+    """The median of an array: the mean of the middle two if its size is even, null if empty."""
+    ordered, size = F.sort_array(values), F.array_size(values)
+    return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+
+
 def time_of_max(value: str) -> Column:
     """Aggregate: the `ts` of the greatest value, the earliest on a tie."""
     return F.min_by("ts", F.struct(-F.col(value), "ts"))

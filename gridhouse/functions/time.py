@@ -54,9 +54,14 @@ def ticks(ts: Column | str, unit: timedelta) -> Column:
     return elapsed(instant(date.min), ts, unit)
 
 
+def from_ticks(count: Column | str, unit: timedelta) -> Column:
+    """The instant at which a count of `ticks` begins."""
+    return instant(date.min) + interval(unit) * as_column(count)
+
+
 def hour_start(ts: Column | str = "ts") -> Column:
     """The start of the UTC hour of an instant."""
-    return instant(date.min) + interval(HOUR) * ticks(ts, HOUR)
+    return from_ticks(ticks(ts, HOUR), HOUR)
 
 
 def utc_day(ts: Column | str = "ts") -> Column:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridhouse.functions.measures import median_of
 from gridhouse.session import materialize
 
 SMALL_GROUP_ROWS = 200_000
@@ -39,19 +40,22 @@ class Medians:
         `rows` must be the measured rows, possibly with more columns. Keys must not be null.
         """
         values = rows.select(*self.keys, value.alias("value")).where(F.col("value").isNotNull())
-        middle = self._sorted_middle(values) if self.all_small else self._bracketed_middle(values)
-        return middle.select(*self.keys, ((F.col("lower") + F.col("upper")) / 2).alias(name))
-
-    def _sorted_middle(self, values: DataFrame) -> DataFrame:
-        ordered = values.groupBy(*self.keys).agg(F.sort_array(F.collect_list("value")).alias("all"))
-        size = F.array_size("all")
-        return ordered.select(
-            *self.keys,
-            F.get("all", F.shiftright(size - 1, 1)).alias("lower"),
-            F.get("all", F.shiftright(size, 1)).alias("upper"),
+        if self.all_small:
+            return values.groupBy(*self.keys).agg(median_of(F.collect_list("value")).alias(name))
+        group = Window.partitionBy(*self.keys).orderBy("value")
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        past_half = 2 * F.sum("count").over(group) - F.sum("count").over(whole)
+        lower = F.min(F.when(F.col("past_half") >= 0, F.col("value")))
+        upper = F.min(F.when(F.col("past_half") > 0, F.col("value")))
+        return (
+            self._bracketed_counts(values)
+            .withColumn("past_half", past_half)
+            .groupBy(*self.keys)
+            .agg(((lower + upper) / 2).alias(name))
         )
 
-    def _bracketed_middle(self, values: DataFrame) -> DataFrame:
+    def _bracketed_counts(self, values: DataFrame) -> DataFrame:
+        """How often each value occurs in its group, once large groups have been clamped."""
         # Twice the sketch's rank error on each side covers both middle rows of any group that is
         # several times larger than the accuracy; smaller groups get no bracket.
         margin = 2 / _SKETCH_ACCURACY
@@ -62,22 +66,8 @@ class Medians:
             values.join(large, self.keys, "left_semi").groupBy(*self.keys).agg(edges.alias("edge"))
         )
         clamped = F.least(F.greatest("value", F.get("edge", 0)), F.get("edge", 1))
-        counts = (
-            values.join(brackets, self.keys, "left")
-            .groupBy(*self.keys, clamped.alias("value"))
-            .count()
-        )
-        group = Window.partitionBy(*self.keys).orderBy("value")
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        past_half = 2 * F.sum("count").over(group) - F.sum("count").over(whole)
-        return (
-            counts.withColumn("past_half", past_half)
-            .groupBy(*self.keys)
-            .agg(
-                F.min(F.when(F.col("past_half") >= 0, F.col("value"))).alias("lower"),
-                F.min(F.when(F.col("past_half") > 0, F.col("value"))).alias("upper"),
-            )
-        )
+        bracketed = values.join(brackets, self.keys, "left")
+        return bracketed.groupBy(*self.keys, clamped.alias("value")).count()
 
 
 def descending_places(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

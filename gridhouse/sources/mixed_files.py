@@ -49,6 +49,12 @@ def read_mixed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     return union_all(scans)
 
 
+def arrow_location(hadoop_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified path as Spark spells it."""
+    uri = hadoop_path.removeprefix("file:").replace("s3a://", "s3://", 1)
+    return pyarrow.fs.FileSystem.from_uri(uri)
+
+
 def _files_by_form(spark: SparkSession, path: str, feed: Feed) -> dict[tuple[str, ...], list[str]]:
     """Group file names, which Spark lists for any scan anyway, by how they store each column."""
     declared = {field.name: field.dataType.simpleString() for field in feed.file_schema}
@@ -72,9 +78,7 @@ def _files_by_form(spark: SparkSession, path: str, feed: Feed) -> dict[tuple[str
 
 def _form(file: str, declared: dict[str, str]) -> list[str]:
     """How a file stores each declared column: a Spark SQL type, or the unit of a timestamp."""
-    file_system, name = pyarrow.fs.FileSystem.from_uri(
-        file.removeprefix("file:").replace("s3a://", "s3://", 1)
-    )
+    file_system, name = arrow_location(file)
     footer = pq.read_metadata(name, filesystem=file_system).schema
     legacy_timestamps = {column.path for column in footer if column.physical_type == "INT96"}
     stored = dict(declared)
