@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.functions.calendar import month_label
-from gridhouse.functions.time import month_start, utc_day
+from gridhouse.functions.time import month_start
 from gridhouse.operators.current import READING_KEY
 from gridhouse.operators.frames import SourceViews, per_source
 
@@ -48,7 +48,7 @@ def daily_key_sketches(views: SourceViews) -> DataFrame:
     def summarise(view: DataFrame, _: object) -> DataFrame:
         return (
             view.dropna(subset=READING_KEY)
-            .groupBy(utc_day("import_date").alias("import_date"))
+            .groupBy("import_date")
             .agg(
                 F.count("*").alias("row_count"),
                 F.hll_sketch_agg(F.xxhash64(*READING_KEY), DISTINCT_SKETCH_BITS).alias("sketch"),

@@ -1,8 +1,8 @@
 """Arithmetic on UTC instants that are stored without a zone.
 
 Spark's `date_trunc`, `timestamp_diff` and `unix_micros` pass a zone-less timestamp through the
-session's zone, which moves instants that fall into a clock change. These functions use intervals
-only, so the session's zone never matters.
+session's zone, which moves instants that fall into a clock change. These functions avoid them,
+so the session's zone never matters.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = date(1970, 1, 1)
 
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -51,7 +52,13 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def ticks(ts: Column | str, unit: timedelta) -> Column:
     """An instant as a count of whole units. It is never negative, so division floors it."""
-    return elapsed(instant(date.min), ts, unit)
+    exact = elapsed(instant(date.min), ts, unit)
+    if unit % SECOND:
+        return exact
+    # Unix seconds cost far less than an interval, but before 1970 they are cut off upwards.
+    seconds = F.unix_timestamp(ts) + (EPOCH - date.min) // SECOND
+    quick = F.call_function("div", seconds, F.lit(unit // SECOND))
+    return F.when(as_column(ts) >= instant(EPOCH), quick).otherwise(exact)
 
 
 def from_ticks(count: Column | str, unit: timedelta) -> Column:
@@ -60,8 +67,8 @@ def from_ticks(count: Column | str, unit: timedelta) -> Column:
 
 
 def hour_start(ts: Column | str = "ts") -> Column:
-    """The start of the UTC hour of an instant."""
-    return from_ticks(ticks(ts, HOUR), HOUR)
+    """The start of the UTC hour of an instant. Using it drops the rows that have none."""
+    return F.window(ts, "1 hour").start
 
 
 def utc_day(ts: Column | str = "ts") -> Column:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import ACTUAL_LOAD, FORECAST_FEEDS, Feed
-from gridhouse.functions.time import utc_day
 from gridhouse.operators.current import READING_KEY, complete_rows
 from gridhouse.operators.frames import SourceViews, per_source
 from gridhouse.plans.models import FORECAST_FACT, staged
 from gridhouse.quality.gates import breaks_a_rule
+from gridhouse.session import run_together
 from gridhouse.sources.warehouse import BY_DAY, BY_DAY_ORDERED, Warehouse, days_of
 
 
@@ -33,20 +34,20 @@ class DeliveryLog:
         self.table = warehouse.table(f"{name}_deliveries", BY_DAY)
         self.feeds = feeds
 
-    def add(self, batch: DataFrame) -> list[date]:
-        """Log a `tagged` batch and return the days that it touches."""
-        self.table.append(batch)
-        return days_of(batch)
-
-    def views(self, days: list[date]) -> dict[Feed, DataFrame]:
-        """Per feed, the source view of everything delivered so far for the given days."""
-        rows = self.table.read(days)
-        return {
-            feed: rows.where(F.col("source") == feed.name).select(
-                *feed.staged_columns, "import_date"
-            )
+    def absorb(self, batch: DataFrame, update: Callable[[SourceViews, list[date]], None]) -> None:
+        """Log a `tagged` batch and, at the same time, have the days that it touches recomputed.
+
+        `update` receives per feed all that has been delivered for those days, and the days.
+        """
+        days = days_of(batch)
+        known = batch.unionByName(self.table.read(days)) if self.table.exists() else batch
+        source = F.col("source")
+        views = {
+            feed: known.where(source == feed.name).select(*feed.staged_columns, "import_date")
             for feed in self.feeds
         }
+        log = self.table
+        run_together(log.spark, lambda: log.append(batch), lambda: update(views, days))
 
 
 class IncrementalForecastFact:
@@ -57,14 +58,13 @@ class IncrementalForecastFact:
         self.applied_imports = warehouse.table(f"{name}_imports")
         self._log = DeliveryLog(warehouse, name, FORECAST_FEEDS)
 
-    def advance(self, views: SourceViews, through: date | None = None) -> list[date]:
+    def advance(self, views: SourceViews, through: date | None = None) -> None:
         """Apply, as one batch, all imports up to `through` that have not been applied yet.
 
         An import is a feed's logical date and is taken to be complete when it is applied. It is
-        recorded last, so a run that was stopped takes up the same batch again. Returns the days
-        that were rewritten.
+        recorded last, so a run that was stopped takes up the same batch again.
         """
-        batch, imported = tagged(views), utc_day("import_date")
+        batch, imported = tagged(views), F.col("import_date")
         if through is not None:
             batch = batch.where(imported <= through)
         if self.applied_imports.exists():
@@ -72,11 +72,12 @@ class IncrementalForecastFact:
             applied = self.applied_imports.read().groupBy("source").agg(F.collect_set(imported))
             for source, dates in applied.collect():
                 batch = batch.where((F.col("source") != source) | ~imported.isin(dates))
-        days = self._log.add(batch)
-        staging = {feed: staged(view, feed) for feed, view in self._log.views(days).items()}
-        self.table.overwrite(FORECAST_FACT.rows(staging, by_country=True))
+        self._log.absorb(batch, self._update)
         self.applied_imports.append(batch.select("source", "import_date").distinct())
-        return days
+
+    def _update(self, views: SourceViews, days: list[date]) -> None:
+        staging = {feed: staged(view, feed) for feed, view in views.items()}
+        self.table.overwrite(FORECAST_FACT.rows(staging, by_country=True))
 
 
 class CurrentLoad:
@@ -92,13 +93,16 @@ class CurrentLoad:
         The latest import wins, then the greater value, so batches may come late, twice or in any
         order.
         """
-        self.rejected.write(batch_name, view.where(breaks_a_rule(ACTUAL_LOAD)))
         deliveries = complete_rows(view, ACTUAL_LOAD).select(
             *ACTUAL_LOAD.staged_columns,
-            utc_day("import_date").alias("first_import_date"),
-            utc_day("import_date").alias("last_import_date"),
+            F.col("import_date").alias("first_import_date"),
+            F.col("import_date").alias("last_import_date"),
+        )
+        run_together(
+            self.table.spark,
+            lambda: self.rejected.write(batch_name, view.where(breaks_a_rule(ACTUAL_LOAD))),
+            lambda: self.table.merge(deliveries, days_of(deliveries), _one_per_reading),
         )
-        self.table.merge(deliveries, days_of(deliveries), _one_per_reading)
 
 
 def _one_per_reading(rows: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def load_revision_history(view: DataFrame) -> DataFrame:
     unchanged = F.lag("actual_load").over(by_import).eqNullSafe(F.col("actual_load"))
     return (
         complete_rows(view, ACTUAL_LOAD)
-        .groupBy(*READING_KEY, utc_day("import_date").alias("valid_from"))
+        .groupBy(*READING_KEY, F.col("import_date").alias("valid_from"))
         .agg(F.max("actual_load").alias("actual_load"))
         .withColumn("unchanged", unchanged)
         .where(~F.col("unchanged"))

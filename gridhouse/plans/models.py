@@ -102,7 +102,7 @@ def dim_date(spark: SparkSession, as_of: date, start: date = CALENDAR_START) ->
 
 def calendar_table(warehouse: Warehouse) -> Table:
     """The stored calendar dimension, partitioned by month and ordered by date within files."""
-    return warehouse.table(CALENDAR_NAME, Layout("date", "month", ordered=True))
+    return warehouse.table(CALENDAR_NAME, Layout("date", "month", ordered=True, writers=8))
 
 
 def load_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:

@@ -24,7 +24,6 @@ from gridhouse.feeds import (
     with_wind_exchanged,
 )
 from gridhouse.functions.keys import logical_date
-from gridhouse.functions.time import utc_day
 from gridhouse.plans import (
     catalog,
     compaction,
@@ -40,6 +39,7 @@ from gridhouse.plans import (
 from gridhouse.session import small_frame
 from gridhouse.sources import responses, seeds
 from gridhouse.sources.dataset import Dataset
+from gridhouse.sources.landing import as_published
 from gridhouse.sources.warehouse import BY_DAY, Table, Warehouse
 
 AS_OF = date(2024, 4, 3)
@@ -110,7 +110,7 @@ def catch_up_forecasts(
 def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source view over a landing folder of wind and solar forecasts."""
     landing = Dataset(spark, data_dir).scratch_landing([WIND_SOLAR_FORECAST])
-    return landing.view(WIND_SOLAR_FORECAST)
+    return as_published(landing.view(WIND_SOLAR_FORECAST))
 
 
 def load_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,7 +256,7 @@ def upsert_current_load(
     """The current load after three merges, the last of which brings a range of imports late."""
     data = Dataset(spark, data_dir)
     current = incremental.CurrentLoad(data.scratch_warehouse())
-    imported, (first, last) = utc_day("import_date"), late_imports
+    imported, (first, last) = F.col("import_date"), late_imports
     batches = (imported < first, imported > last, imported.between(first, last))
     for number, in_batch in enumerate(batches):
         current.upsert(number, data.view(ACTUAL_LOAD).where(in_batch))

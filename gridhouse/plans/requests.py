@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.feeds import FEEDS, Feed
 from gridhouse.functions.keys import country_key, object_name, request_window
-from gridhouse.functions.time import strict_date, utc_day
+from gridhouse.functions.time import strict_date
 from gridhouse.operators.frames import SourceViews, union_all
 
 LOOKBACK_DAYS = 7
@@ -80,7 +80,7 @@ def due_dates(feed: Feed, as_of: date, lookback_days: int = LOOKBACK_DAYS) -> li
 
 def landed_country_days(view: DataFrame, dates: list[date]) -> DataFrame:
     """The country-days among `dates` for which a source view holds any row."""
-    keys = country_key().alias("country_key"), utc_day("import_date").alias("logical_date")
+    keys = country_key().alias("country_key"), F.col("import_date").alias("logical_date")
     return view.select(*keys).where(F.col("logical_date").isin(dates)).distinct()
 
 

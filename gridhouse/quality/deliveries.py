@@ -61,7 +61,7 @@ def late_arrivals(views: SourceViews) -> DataFrame:
     """
 
     def classify(view: DataFrame, feed: Feed) -> DataFrame:
-        delay = F.datediff(utc_day("import_date"), utc_day()) + feed.day_offset
+        delay = F.datediff("import_date", utc_day()) + feed.day_offset
         # A row's delays are distinct calendar days, however often the row was repeated.
         variants = (
             view.dropna(subset=READING_KEY)

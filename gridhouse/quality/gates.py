@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import Feed
-from gridhouse.functions.time import SECOND, elapsed, instant, interval
+from gridhouse.functions.time import SECOND, elapsed, instant, interval, midnight
 from gridhouse.operators.frames import SourceViews, per_source
 from gridhouse.sources.warehouse import Warehouse
 
@@ -75,7 +75,7 @@ def freshness(
     views: SourceViews, times: Sequence[datetime], limits: FreshnessLimits = FreshnessLimits()
 ) -> DataFrame:
     """The age and status of each feed's newest import date, as of each of `times`."""
-    newest = F.max("import_date").alias("max_loaded_at")
+    newest = midnight(F.max("import_date")).alias("max_loaded_at")
     return (
         per_source(views, lambda view, _: view.agg(newest))
         .select(F.explode(F.array(*map(instant, times))).alias("as_of"), "*")
@@ -99,8 +99,8 @@ def freshness_by_country(
         .where(F.col("country_code").isNotNull())
         .groupBy("country_code")
         .agg(*newest)
-        .unpivot("country_code", None, "source", "max_loaded_at")
-        .select("source", "country_code", "max_loaded_at")
+        .unpivot("country_code", None, "source", "newest")
+        .select("source", "country_code", midnight("newest").alias("max_loaded_at"))
         .withColumns(limits.judge(instant(as_of)))
     )
 
@@ -117,11 +117,15 @@ def broken_rules(feed: Feed) -> Column:
 
 
 def not_null(views: SourceViews) -> DataFrame:
-    """The number of `failures` of each not-null rule, from one scan per feed."""
+    """The number of `failures` of each not-null rule.
+
+    Each feed is scanned once, and Parquet's null counts let the scan skip clean row groups.
+    """
 
     def count_failures(view: DataFrame, feed: Feed) -> DataFrame:
         counts = (F.count_if(F.col(column).isNull()).alias(column) for column in feed.required)
-        return view.agg(*counts).unpivot([], list(feed.required), "column_name", "failures")
+        failures = view.where(breaks_a_rule(feed)).agg(*counts)
+        return failures.unpivot([], list(feed.required), "column_name", "failures")
 
     status = F.when(F.col("failures") > 0, "fail").otherwise("pass")
     return per_source(views, count_failures).withColumn("status", status)

@@ -28,6 +28,15 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# On one machine, listing folders is quicker than starting tasks to list them, tasks are cheap
+# enough to spread small shuffles over all cores, and throughput matters more than pauses.
+_LOCAL_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
 }
 
 
@@ -35,8 +44,12 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or fetch a session. Without `master`, the cluster's own configuration decides."""
-    builder = SparkSession.builder.appName("gridhouse").config(map=_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("gridhouse").config(map=_SETTINGS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -86,9 +99,11 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Resul
     return run_concurrently(spark, lambda job: job(), jobs)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def small_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A DataFrame of a few literal rows, such as a run report or a model's coefficients."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

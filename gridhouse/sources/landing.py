@@ -20,7 +20,7 @@ from gridhouse.feeds import DATE_PARTS, FEEDS, Feed
 from gridhouse.functions.calendar import zero_padded
 from gridhouse.functions.keys import PATH_WIDTHS, country_key, logical_date
 from gridhouse.functions.time import midnight
-from gridhouse.session import cached
+from gridhouse.session import cached, run_concurrently
 from gridhouse.sources.folders import Folder
 from gridhouse.sources.partitions import (
     clustered,
@@ -47,8 +47,13 @@ _MONTH_FILES = "year=*/month=*/*.parquet"
 
 
 def source_view(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Landed rows with `import_date`, midnight of their logical date, in place of its parts."""
-    return landed.select(*feed.staged_columns, midnight(logical_date()).alias("import_date"))
+    """Landed rows with their logical date as `import_date`, in place of its three parts."""
+    return landed.select(*feed.staged_columns, logical_date().alias("import_date"))
+
+
+def as_published(view: DataFrame) -> DataFrame:
+    """A source view as SQL users see it, where `import_date` is midnight of the date."""
+    return view.withColumn("import_date", midnight("import_date"))
 
 
 def with_path_values(rows: DataFrame, parts: Iterable[str]) -> DataFrame:
@@ -107,9 +112,9 @@ class Landing:
         """The source view of one feed."""
         return source_view(self.read(feed), feed)
 
-    def views(self, feeds: Iterable[Feed] = FEEDS) -> dict[Feed, DataFrame]:
+    def views(self, feeds: Collection[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         """The source views of several feeds."""
-        return {feed: self.view(feed) for feed in feeds}
+        return dict(zip(feeds, run_concurrently(self.spark, self.view, feeds), strict=True))
 
     def daily_months(self, feed: Feed) -> set[date]:
         """The first days of the months that have day folders."""
@@ -170,7 +175,7 @@ class Landing:
 
 
 def _filed(rows: DataFrame, parts: tuple[str, ...]) -> DataFrame:
-    return clustered(with_path_values(rows, parts), parts)
+    return with_path_values(clustered(rows, parts), parts)
 
 
 def _months(paths: Iterable[str]) -> set[date]:

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField
 
 from gridhouse.feeds import DATE_PARTS, Feed
-from gridhouse.functions.time import MICROSECOND, interval
+from gridhouse.functions.time import EPOCH, MICROSECOND, instant, interval
 from gridhouse.operators.frames import union_all
 from gridhouse.session import ship_with_tasks
 from gridhouse.sources.folders import Folder
@@ -40,11 +40,10 @@ def read_mixed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     scans = [spark.read.schema(feed.landed_schema).parquet()]
     for form, files in _files_by_form(spark, path, feed).items():
         stored = list(zip(feed.file_schema, form, strict=True))
-        columns = [
-            *(f"{field.name} {'bigint' if kind in _TIME_UNITS else kind}" for field, kind in stored),
-            *(f"{part} int" for part in DATE_PARTS),
-        ]
-        rows = spark.read.schema(", ".join(columns)).option("basePath", path).parquet(*files)
+        types = {field.name: "bigint" if kind in _TIME_UNITS else kind for field, kind in stored}
+        types |= dict.fromkeys(DATE_PARTS, "int")
+        schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
+        rows = spark.read.schema(schema).option("basePath", path).parquet(*files)
         scans.append(rows.select(*(_conformed(*column) for column in stored), *DATE_PARTS))
     return union_all(scans)
 
@@ -109,5 +108,4 @@ def _conformed(field: StructField, kind: str) -> Column:
         micros = F.call_function("div", value - F.pmod(value, 1000), F.lit(1000))
     else:
         return value.cast(field.dataType).alias(field.name)
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (epoch + interval(MICROSECOND) * micros).alias(field.name)
+    return (instant(EPOCH) + interval(MICROSECOND) * micros).alias(field.name)

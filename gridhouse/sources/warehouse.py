@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from datetime import date, datetime
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -35,11 +35,14 @@ class Layout:
         time_column: The column that partitions are derived from; None for an unpartitioned table.
         grain: Whether a partition holds a UTC day or a UTC month.
         ordered: Whether each file is sorted by `time_column`, which lets range reads skip pages.
+        writers: A fixed number of writing tasks, for a small table with many partitions. By
+            default Spark decides by the amount of data.
     """
 
     time_column: str | None = None
     grain: Literal["day", "month"] = "day"
     ordered: bool = False
+    writers: int | None = None
 
     @property
     def partition_column(self) -> str:
@@ -68,6 +71,8 @@ class Layout:
         """Add the partition column and bring each partition's rows together."""
         if self.time_column:
             rows = rows.withColumn(self.partition_column, self.partition_of(self.time_column))
+        if self.writers:
+            return rows.repartition(self.writers, *self.partition_by)
         return clustered(rows, self.partition_by)
 
 
@@ -78,12 +83,13 @@ BY_DAY_ORDERED = Layout("ts", ordered=True)
 
 @dataclass(frozen=True)
 class Build:
-    """A complete version of a table."""
+    """A complete version of a table. `row_count` is its size when it was built."""
 
     number: int
     folder: Folder
     schema: StructType
     layout: Layout
+    row_count: int
 
 
 class Table:
@@ -110,6 +116,7 @@ class Table:
             folder=self._slot(newest["number"]),
             schema=StructType.fromJson(newest["schema"]),
             layout=Layout(**newest["layout"]),
+            row_count=newest["row_count"],
         )
 
     def exists(self) -> bool:
@@ -144,12 +151,12 @@ class Table:
         """Replace the whole table by `rows`, which may be read from the table itself."""
         previous = self.current_build()
         number = previous.number + 1 if previous else 0
-        slot, layout = self._slot(number), self.layout
-        writer = sorted_writer(layout.arrange(rows), layout.partition_by, layout.sort_by)
+        slot, layout, written = self._slot(number), self.layout, Observation()
+        counted = layout.arrange(rows).observe(written, F.count("*").alias("row_count"))
+        writer = sorted_writer(counted, layout.partition_by, layout.sort_by)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(slot.path)
-        slot.write_marker(
-            _BUILD, {"number": number, "schema": rows.schema.jsonValue(), "layout": asdict(layout)}
-        )
+        marker = {"number": number, "schema": rows.schema.jsonValue(), "layout": asdict(layout)}
+        slot.write_marker(_BUILD, marker | written.get)
         return self
 
     def append(self, rows: DataFrame) -> None:

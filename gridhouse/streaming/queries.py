@@ -9,15 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhouse.feeds import (
-    ACTUAL_LOAD,
-    FEEDS,
-    FORECAST_FEEDS,
-    GENERATION,
-    LOAD_FORECAST,
-    Feed,
-    with_wind_exchanged,
-)
+from gridhouse.feeds import FEEDS, GENERATION, with_wind_exchanged
 from gridhouse.functions.keys import logical_date
 from gridhouse.plans.ingest import landed_snapshots
 from gridhouse.sources.dataset import Dataset
@@ -52,7 +44,7 @@ def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table of generation, filled continuously."""
     data = Dataset(spark, data_dir)
     job = StagingJob(data.scratch_warehouse(), GENERATION)
-    _replay_imports(job, data, GENERATION)
+    _replay_imports(job, data)
     return job.table.read()
 
 
@@ -60,7 +52,7 @@ def stream_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly load figures per area, from a stream in which deliveries revise earlier ones."""
     data = Dataset(spark, data_dir)
     job = HourlyLoadJob(data.scratch_warehouse())
-    _replay_imports(job, data, ACTUAL_LOAD)
+    _replay_imports(job, data)
     return job.table.read()
 
 
@@ -68,7 +60,7 @@ def stream_forecast_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current forecast row per area and instant, merged from the two forecast streams."""
     data = Dataset(spark, data_dir)
     job = CurrentForecastJob(data.scratch_warehouse())
-    _replay_imports(job, data, *FORECAST_FEEDS)
+    _replay_imports(job, data)
     return job.table.read()
 
 
@@ -76,13 +68,14 @@ def stream_forecast_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of load readings that differ from their forecast by more than a tenth."""
     data = Dataset(spark, data_dir)
     job = ForecastAlertsJob(data.scratch_warehouse())
-    _replay_imports(job, data, ACTUAL_LOAD, LOAD_FORECAST)
+    _replay_imports(job, data)
     return job.table.read()
 
 
 def _replay_responses(job: StreamJob, data: Dataset) -> None:
-    replay(job, [data.table("responses")], arrival=F.col("response_id"))
+    replay(data.spark, job, {"responses": data.table("responses")}, arrival=F.col("response_id"))
 
 
-def _replay_imports(job: StreamJob, data: Dataset, *feeds: Feed) -> None:
-    replay(job, [data.landed(feed) for feed in feeds], arrival=F.unix_date(logical_date()))
+def _replay_imports(job: StreamJob, data: Dataset) -> None:
+    tables = {feed.name: data.landed(feed) for feed in FEEDS if feed.name in job.inputs}
+    replay(data.spark, job, tables, arrival=F.unix_date(logical_date()))

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import ACTUAL_LOAD, FORECAST_FEEDS, LOAD_FORECAST, Feed
 from gridhouse.functions.time import hour_start
 from gridhouse.operators.current import complete_rows, current_readings, current_rows
+from gridhouse.operators.frames import SourceViews
 from gridhouse.plans.incremental import DeliveryLog, tagged
 from gridhouse.plans.models import join_forecasts, staged, staging_name, staging_table
+from gridhouse.session import run_together
 from gridhouse.sources.landing import source_view
 from gridhouse.sources.warehouse import BY_DAY, BY_DAY_ORDERED, Layout, Warehouse, days_of
 
@@ -21,6 +26,7 @@ class StagingJob:
     """
 
     def __init__(self, warehouse: Warehouse, feed: Feed) -> None:
+        self.inputs = {feed.name: feed.landed_schema}
         self.feed = feed
         self.table = staging_table(warehouse, feed)
         self.quarantine = warehouse.side_output(f"{staging_name(feed)}_quarantine")
@@ -32,22 +38,34 @@ class StagingJob:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Set keyless rows aside and append those that the touched days don't hold yet."""
         has_key = F.col("country_code").isNotNull() & F.col("ts").isNotNull()
-        self.quarantine.write(batch_id, batch.where(~has_key))
         rows = batch.where(has_key).select(*self.feed.staged_columns)
-        self.table.append_new(rows, days_of(rows))
+        run_together(
+            self.table.spark,
+            lambda: self.quarantine.write(batch_id, batch.where(~has_key)),
+            lambda: self.table.append_new(rows, days_of(rows)),
+        )
 
 
-class _LoggedJob:
+class _LoggedJob(ABC):
     """A job that logs every delivery of its feeds, and recomputes the touched days from the log."""
 
     def __init__(self, warehouse: Warehouse, name: str, feeds: tuple[Feed, ...]) -> None:
+        self.inputs = {feed.name: feed.landed_schema for feed in feeds}
         self._log = DeliveryLog(warehouse, name, feeds)
 
     def prepare(self, *landed: DataFrame) -> DataFrame:
-        """The streams of the job's feeds, in the order of those feeds, as one."""
+        """The streams of the job's feeds as one."""
         streams = zip(self._log.feeds, landed, strict=True)
         return tagged({feed: source_view(stream, feed) for feed, stream in streams})
 
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Log the batch and bring the days that it touches up to date."""
+        self._log.absorb(batch, self._update)
+
+    @abstractmethod
+    def _update(self, views: SourceViews, days: list[date]) -> None:
+        """Store the job's result for `days`, given all that has been delivered for them."""
+
 
 class HourlyLoadJob(_LoggedJob):
     """Keeps hourly load figures per area current. A value that is revised leaves no trace."""
@@ -56,11 +74,9 @@ class HourlyLoadJob(_LoggedJob):
         super().__init__(warehouse, name, (ACTUAL_LOAD,))
         self.table = warehouse.table(name, Layout("hour_start"))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Recompute the hours of the days that the batch touches."""
-        view = self._log.views(self._log.add(batch))[ACTUAL_LOAD]
+    def _update(self, views: SourceViews, days: list[date]) -> None:
         self.table.overwrite(
-            current_readings(view, ACTUAL_LOAD)
+            current_readings(views[ACTUAL_LOAD], ACTUAL_LOAD)
             .groupBy("country_code", hour_start().alias("hour_start"))
             .agg(
                 F.count("*").alias("readings"),
@@ -78,9 +94,7 @@ class CurrentForecastJob(_LoggedJob):
         super().__init__(warehouse, name, FORECAST_FEEDS)
         self.table = warehouse.table(name, BY_DAY_ORDERED)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Join the two feeds again for the days that the batch touches."""
-        views = self._log.views(self._log.add(batch))
+    def _update(self, views: SourceViews, days: list[date]) -> None:
         load, wind_solar = (current_rows(view, feed) for feed, view in views.items())
         joined = join_forecasts(load, wind_solar.withColumn("has_wind_solar", F.lit(True)))
         self.table.overwrite(joined.fillna({"has_wind_solar": False}))
@@ -100,11 +114,9 @@ class ForecastAlertsJob(_LoggedJob):
         self.table = warehouse.table(name, BY_DAY)
         self.parts = parts
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the alerts of the touched days that have not been raised yet."""
-        days = self._log.add(batch)
+    def _update(self, views: SourceViews, days: list[date]) -> None:
         actuals, forecasts = (
-            staged(complete_rows(view, feed), feed) for feed, view in self._log.views(days).items()
+            staged(complete_rows(view, feed), feed) for feed, view in views.items()
         )
         actual, forecast = F.col("actual_load"), F.col("forecasted_load")
         alerts = (

@@ -2,48 +2,52 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhouse.operators.frames import union_all
 from gridhouse.session import run_concurrently, scratch_folder
 from gridhouse.sources.folders import Folder
-from gridhouse.streaming.runner import StreamJob, read_inbox, start
+from gridhouse.streaming.runner import StreamJob, start
 
 
-def replay(job: StreamJob, tables: Sequence[DataFrame], arrival: Column, waves: int = 3) -> None:
-    """Deliver the tables to a job's inboxes in waves, and run the job after each.
+def replay(
+    spark: SparkSession,
+    job: StreamJob,
+    tables: Mapping[str, DataFrame],
+    arrival: Column,
+    waves: int = 3,
+) -> None:
+    """Deliver tables to a scratch inbox in waves, and run a job after each.
 
     The job stops when it has worked off a wave and resumes from its checkpoint for the next, just
     as it does when a scheduler starts it every few hours.
 
     Args:
+        spark: The session to run in.
         job: The job to feed.
-        tables: One table per input stream of the job.
+        tables: The rows of each of the job's inputs, by its name.
         arrival: A non-null number per row; rows with smaller numbers are delivered earlier.
         waves: The number of deliveries, each covering an equal range of `arrival`.
     """
-    spark = tables[0].sparkSession
     root = Folder(spark, scratch_folder(spark, "replay"))
-    arrivals = union_all(table.select(arrival.cast("double").alias("at")) for table in tables)
+    arrivals = union_all(table.select(arrival.alias("at")) for table in tables.values())
     first, last = arrivals.agg(F.min("at"), F.max("at")).first()
     bucket = F.width_bucket(arrival, F.lit(first), F.lit(last), waves)
     wave_no = F.least(F.coalesce(bucket, F.lit(1)), F.lit(waves))
 
-    def open_inbox(number: int) -> DataFrame:
-        table, folder = tables[number], root / f"input-{number}"
-        waiting, inbox = folder / "waiting", folder / "inbox"
+    def pack(name: str) -> None:
+        table, waiting = tables[name], root / f"waiting/{name}"
         table.withColumn("wave", wave_no).write.partitionBy("wave").parquet(waiting.path)
         if not waiting.holds("wave=*"):
             # An empty table still arrives, as an empty file, so that the job creates its tables.
             table.write.parquet(f"{waiting.path}/wave=1")
-        inbox.make()
-        return read_inbox(spark, inbox.path, table.schema)
+        (root / f"inbox/{name}").make()
 
-    streams = run_concurrently(spark, open_inbox, range(len(tables)))
+    run_concurrently(spark, pack, job.inputs)
     for wave in range(1, waves + 1):
-        for delivery in root.glob(f"*/waiting/wave={wave}"):
-            root.rename(delivery, delivery.replace("/waiting/", "/inbox/"))
-        start(job, streams, f"{root.path}/checkpoint").awaitTermination()
+        for delivery in (root / "waiting").glob(f"*/wave={wave}"):
+            root.rename(f"waiting/{delivery}", f"inbox/{delivery}")
+        start(spark, job, f"{root.path}/inbox", f"{root.path}/checkpoint").awaitTermination()

@@ -11,6 +11,7 @@ from gridhouse.operators.runs import Runs
 from gridhouse.plans.ingest import ingest
 from gridhouse.session import run_concurrently
 from gridhouse.sources.landing import Landing
+from gridhouse.sources.responses import RESPONSE_SCHEMA
 from gridhouse.sources.warehouse import BY_DAY, Layout, Warehouse, days_of
 
 
@@ -22,6 +23,7 @@ class LandingJob:
     """
 
     def __init__(self, landing: Landing, feeds: tuple[Feed, ...] = FEEDS) -> None:
+        self.inputs = {"responses": RESPONSE_SCHEMA}
         self.landing = landing
         self.feeds = feeds
 
@@ -51,6 +53,7 @@ class FetchOutagesJob:
     )
 
     def __init__(self, warehouse: Warehouse, name: str = "fetch_outages") -> None:
+        self.inputs = {"responses": RESPONSE_SCHEMA}
         self.table = warehouse.table(name)
         self._fetches = warehouse.table(f"{name}_fetches", BY_DAY)
         self._summaries = warehouse.table(f"{name}_days", Layout("first_ts"))

@@ -1,49 +1,60 @@
-"""Reading an inbox folder as a stream, and running a job over it."""
+"""Running a streaming job over the files that arrive in an inbox folder."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gridhouse.sources.folders import Folder
+
 
 class StreamJob(Protocol):
-    """A job that is fed by one or more streams."""
+    """A job that is fed by one or more streams.
+
+    Attributes:
+        inputs: The declared schema of each stream, by the name of its subfolder in the inbox.
+    """
+
+    inputs: Mapping[str, StructType | str]
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
-        """Turn the input streams into the single stream whose batches `apply` receives."""
+        """Turn the streams, in the order of `inputs`, into the one whose batches `apply` gets."""
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the job's tables up to date. It may be called again with the same batch."""
 
 
-def read_inbox(
-    spark: SparkSession, path: str, schema: StructType | str, max_batch_bytes: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear under `path`, as a stream with a declared schema.
-
-    Each file is read once, so a changed delivery needs a new name. `max_batch_bytes` spreads a
-    backlog over several batches.
-    """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
-
-
 def start(
-    job: StreamJob, streams: list[DataFrame], checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    job: StreamJob,
+    inbox: str,
+    checkpoint: str,
+    every: str | None = None,
+    max_batch_bytes: int | None = None,
 ) -> StreamingQuery:
     """Start a job, or resume it where its checkpoint says that it stopped.
 
     Args:
+        spark: The session to run in.
         job: The job to run.
-        streams: Its input streams.
+        inbox: A folder with a subfolder of Parquet files per input. Each file is read once, so a
+            changed delivery needs a new name.
         checkpoint: A folder on shared storage that belongs to this job.
         every: A trigger interval such as '5 minutes'; None to work off what is there and stop.
+        max_batch_bytes: Spreads a backlog over batches of about this size per input.
     """
+    streams = []
+    for name, schema in job.inputs.items():
+        folder = Folder(spark, inbox) / name
+        folder.make()
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+        if max_batch_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+        streams.append(reader.parquet(folder.path))
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         job.prepare(*streams)
