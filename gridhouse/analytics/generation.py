@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.analytics.places import in_countries
 from gridhouse.feeds import CONSUMPTION_MEASURES, GENERATION, ONSHORE_OUTPUT, OUTPUT_MEASURES
-from gridhouse.functions.measures import any_present, or_zero, total, total_if_present
+from gridhouse.functions.measures import any_present, or_zero, per_measure, total, total_if_present
 from gridhouse.functions.time import HOUR, hour_start, interval, month_start, ticks, utc_day
 from gridhouse.operators.correlation import lagged_correlations
-from gridhouse.operators.current import READING_KEY
+from gridhouse.operators.current import READING_KEY, per_area_day
 from gridhouse.operators.runs import Runs
 
 WIND_AND_SOLAR = ("solar_actual_aggregated", "wind_offshore_actual_aggregated", ONSHORE_OUTPUT)
@@ -22,9 +22,10 @@ def monthly_mix(generation: DataFrame, production_types: DataFrame) -> DataFrame
     """Each area's output per UTC month and production type, with its share and rank."""
     month = Window.partitionBy("country_code", "month_start")
     largest_first = month.orderBy(F.desc("total_output"), "column_no")
+    summaries = per_measure(GENERATION.measures, readings=F.count, total_output=F.sum)
     return (
         generation.groupBy("country_code", month_start().alias("month_start"))
-        .agg(_per_measure(readings=F.count, total_output=F.sum).alias("summaries"))
+        .agg(summaries.alias("summaries"))
         .select("country_code", "month_start", F.inline("summaries"))
         .where(F.col("readings") > 0)
         .join(production_types.where("is_output"), "measure_name")
@@ -47,12 +48,12 @@ def renewable_share_and_carbon(generation: DataFrame, production_types: DataFram
     Only values above zero are output. `rated_share` is the part of it whose factor is known,
     which tells how far `carbon_intensity` can be trusted.
     """
-    summaries = _per_measure(positive=lambda value: F.sum(F.when(value > 0, value)))
+    summaries = per_measure(GENERATION.measures, positive=lambda x: F.sum(F.when(x > 0, x)))
     output = F.when(F.col("is_output"), F.col("positive"))
     renewable = F.sum(F.when(F.col("is_renewable"), output))
     rated = F.sum(F.when(F.col("co2_factor").isNotNull(), output))
     return (
-        generation.groupBy("country_code", utc_day().alias("utc_day"))
+        per_area_day(generation)
         .agg(F.count("*").alias("instants"), summaries.alias("summaries"))
         .select("country_code", "utc_day", "instants", F.inline("summaries"))
         .join(production_types, "measure_name", "left")
@@ -156,9 +157,9 @@ def wind_correlation(
 ) -> DataFrame:
     """How closely each country's hourly onshore wind is followed by another's some hours later."""
     area_hours = (
-        generation.where(F.col(ONSHORE_OUTPUT).isNotNull())
-        .groupBy("country_code", ticks("ts", HOUR).alias("step"))
+        per_area_day(generation, ticks("ts", HOUR).alias("step"))
         .agg(F.avg(ONSHORE_OUTPUT).alias("wind"))
+        .where(F.col("wind").isNotNull())
     )
     country_hours = (
         in_countries(area_hours, countries)
@@ -170,20 +171,3 @@ def wind_correlation(
         .where(F.col("pairs") >= min_hours)
         .toDF("country_a", "country_b", "lag_hours", "paired_hours", "correlation")
     )
-
-
-def _per_measure(**aggregates: Callable[[Column], Column]) -> Column:
-    """Aggregate: an array with `measure_name` and the named aggregates for every measure.
-
-    Summing while the rows are wide, and turning only the sums into long format, handles a
-    nineteenth of the rows.
-    """
-    return F.array(
-        *(
-            F.struct(
-                F.lit(measure).alias("measure_name"),
-                *(aggregate(F.col(measure)).alias(name) for name, aggregate in aggregates.items()),
-            )
-            for measure in GENERATION.measures
-        )
-    )

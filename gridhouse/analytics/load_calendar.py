@@ -12,7 +12,8 @@ from gridhouse.analytics.places import holiday_dates, in_countries, with_local_t
 from gridhouse.functions import calendar
 from gridhouse.functions.measures import time_of_max
 from gridhouse.functions.time import DAY, instant, local_time, month_start, utc_day
-from gridhouse.operators.current import hourly_load
+from gridhouse.operators.current import hourly_load, per_area_day
+from gridhouse.session import materialize
 
 
 def calendar_rollup(readings: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -28,14 +29,9 @@ def calendar_rollup(readings: DataFrame, first_day: date, last_day: date) -> Dat
         F.struct(F.lit(grain).alias("grain"), period.alias("period"))
         for grain, period in periods.items()
     ]
-    days = (
-        readings.where((ts >= instant(first_day)) & (ts < instant(last_day + DAY)))
-        .groupBy("country_code", utc_day().alias("utc_day"))
-        .agg(
-            *_totals(),
-            F.min("actual_load").alias("min_load"),
-            F.max("actual_load").alias("max_load"),
-        )
+    in_calendar = readings.where((ts >= instant(first_day)) & (ts < instant(last_day + DAY)))
+    days = per_area_day(in_calendar).agg(
+        *_totals(), F.min("actual_load").alias("min_load"), F.max("actual_load").alias("max_load")
     )
     return (
         days.select("*", F.inline(F.array(*levels)))
@@ -96,7 +92,7 @@ def peak_days(readings: DataFrame, top: int = 5) -> DataFrame:
         F.desc("peak_load"), "utc_day"
     )
     return (
-        readings.groupBy("country_code", utc_day().alias("utc_day"))
+        per_area_day(readings)
         .agg(F.max("actual_load").alias("peak_load"), time_of_max("actual_load").alias("peak_ts"))
         .withColumn("calendar_year", F.year("utc_day"))
         .withColumn("peak_rank", F.row_number().over(highest_first))
@@ -107,11 +103,13 @@ def peak_days(readings: DataFrame, top: int = 5) -> DataFrame:
 
 def coincident_peaks(readings: DataFrame, countries: DataFrame) -> DataFrame:
     """Each grid region's peak hour per UTC month, and every area's load and share in that hour."""
-    areas = in_countries(hourly_load(readings), countries).select(
-        "grid_region",
-        "country_code",
-        F.col("hour_start").alias("ts"),
-        F.col("hourly_load").alias("area_load"),
+    areas = materialize(
+        in_countries(hourly_load(readings), countries).select(
+            "grid_region",
+            "country_code",
+            F.col("hour_start").alias("ts"),
+            F.col("hourly_load").alias("area_load"),
+        )
     )
     peaks = (
         areas.groupBy("grid_region", "ts")

@@ -57,7 +57,7 @@ _OPTIONS = {
     "--retention-days": {"type": int, "help": "age beyond which days are dropped"},
     "--by-country": {"action": "store_true", "help": "keep country_code in the facts"},
     "--namespaces": {"nargs": 2, "metavar": ("RAW", "MODELLED"), "default": ()},
-    "--table": {"required": True, "help": "catalog name of a table stored by day"},
+    "--table": {"required": True, "help": "catalog name of a published table"},
     "--inbox": {"required": True, "help": "folder with 'responses' and a subfolder per feed"},
     "--checkpoint": {"required": True, "help": "this stream's own folder on shared storage"},
     "--every": {"help": "trigger interval, such as '5 minutes' (default: catch up and stop)"},
@@ -197,7 +197,7 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 @_command("expire", "--table", "--as-of", "--retention-days")
 def _expire(spark: SparkSession, options: Options) -> None:
-    """Drop the days of a catalog table that are older than the retention limit."""
+    """Take the days older than the retention limit out of a published table."""
     days = retention.expire_days(spark, options.table, options.as_of.date(), options.retention_days)
     print(f"{options.table}: {len(days)} days expired")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -36,6 +36,23 @@ def median_of(values: Column | str) -> Column:
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 
+def per_measure(measures: Iterable[str], **aggregates: Callable[[Column], Column]) -> Column:
+    """Aggregate: an array with `measure_name` and the named aggregates for every measure.
+
+    Aggregating while rows are wide, and exploding only the result into long format, spares Spark
+    a row per measure and reading.
+    """
+    return F.array(
+        *(
+            F.struct(
+                F.lit(measure).alias("measure_name"),
+                *(aggregate(F.col(measure)).alias(name) for name, aggregate in aggregates.items()),
+            )
+            for measure in measures
+        )
+    )
+
+
 def time_of_max(value: str) -> Column:
     """Aggregate: the `ts` of the greatest value, the earliest on a tie."""
     return F.min_by("ts", F.struct(-F.col(value), "ts"))

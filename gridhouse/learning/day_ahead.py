@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +17,7 @@ from gridhouse.functions.measures import median_of, or_zero
 from gridhouse.functions.time import HOUR, instant, ticks, utc_day
 from gridhouse.learning.evaluation import Evaluation, evaluate
 from gridhouse.operators.current import hourly_load
+from gridhouse.operators.regression import least_squares
 from gridhouse.session import materialize, small_frame
 from gridhouse.sources.warehouse import Warehouse
 
@@ -77,24 +76,15 @@ class DayAheadModel:
         """Learn from rows of `load_history`. With none to learn from, the usual load stands."""
         features = _features()
         examples = history.withColumns({"label": _log_ratio("hourly_load"), **features})
-        examples = examples.where(F.col("label").isNotNull())
-        terms = {"default_load": history.agg(or_zero(F.avg("hourly_load"))).first()[0]}
-        if not examples.isEmpty():
-            assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-            regression = LinearRegression(solver="normal", regParam=1e-6)
-            fitted = regression.fit(assembler.transform(examples))
-            terms |= dict(zip(features, fitted.coefficients, strict=True))
-            terms["intercept"] = fitted.intercept
+        terms = least_squares(examples, list(features), "label")
+        terms["default_load"] = history.agg(or_zero(F.avg("hourly_load"))).first()[0]
         model = small_frame(history.sparkSession, terms.items(), "term string, weight double")
         self.warehouse.store(self.name, model.coalesce(1))
 
     def predict(self, history: DataFrame) -> DataFrame:
         """Rows of `load_history` with their `predicted_load`."""
         terms = dict(self.warehouse.read(self.name).collect())
-        log_ratio = sum(
-            (terms.get(name, 0.0) * feature for name, feature in _features().items()),
-            F.lit(terms.get("intercept", 0.0)),
-        )
+        log_ratio = sum(terms[name] * feature for name, feature in _features().items())
         predicted = F.coalesce(F.col("usual_load") * F.exp(log_ratio), F.lit(terms["default_load"]))
         return history.withColumn("predicted_load", predicted)
 
@@ -122,12 +112,13 @@ def _log_ratio(load: str) -> Column:
 
 
 def _features() -> dict[str, Column]:
-    """The kind of the day, and for each earlier day its relative load and its kind.
+    """A constant, the kind of the day, and for each earlier day its relative load and its kind.
 
     An earlier day's kind tells the model how much of that day's load not to carry over, so it
     counts only where that load does.
     """
-    features = {kind: (F.col("day_kind") == kind).cast("double") for kind in _DAY_KINDS}
+    features = {"intercept": F.lit(1.0)}
+    features |= {kind: (F.col("day_kind") == kind).cast("double") for kind in _DAY_KINDS}
     for name in _EARLIER_DAYS:
         features[name] = _log_ratio(f"hourly_load_{name}")
         for kind in _DAY_KINDS:

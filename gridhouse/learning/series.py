@@ -7,12 +7,15 @@ then worked through in NumPy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.functions.time import HOUR, from_ticks, ticks, utc_day
+from gridhouse.operators.current import per_area_day
 from gridhouse.operators.quantiles import Medians
 from gridhouse.session import materialize, ship_with_tasks
 
@@ -49,7 +52,7 @@ def seasonal_forecast(
         )
 
     schema = "country_code string, hour bigint, final_level double, predicted_load double"
-    return _with_hour_start(_hours(readings).groupBy("country_code").applyInPandas(forecast, schema))
+    return _per_area(_hours(readings), forecast, schema)
 
 
 def decompose(readings: DataFrame, sweeps: int = 5) -> DataFrame:
@@ -75,7 +78,7 @@ def decompose(readings: DataFrame, sweeps: int = 5) -> DataFrame:
         "country_code string, hour bigint, hourly_load double, day_level double, "
         "expected_load double"
     )
-    return _with_hour_start(_hours(readings).groupBy("country_code").applyInPandas(polish, schema))
+    return _per_area(_hours(readings), polish, schema)
 
 
 def level_shifts(readings: DataFrame, min_days: int = 7, penalty: float = 0.1) -> DataFrame:
@@ -111,12 +114,15 @@ def level_shifts(readings: DataFrame, min_days: int = 7, penalty: float = 0.1) -
 
 def _hours(readings: DataFrame) -> DataFrame:
     """Mean load per area and `hour`, a whole number whose remainder by 24 is the UTC hour."""
-    return readings.groupBy("country_code", ticks("ts", HOUR).alias("hour")).agg(
-        F.avg("actual_load").alias("hourly_load")
-    )
+    hours = per_area_day(readings, ticks("ts", HOUR).alias("hour"))
+    return hours.agg(F.avg("actual_load").alias("hourly_load")).drop("utc_day")
 
 
-def _with_hour_start(rows: DataFrame) -> DataFrame:
+def _per_area(
+    hours: DataFrame, method: Callable[[pd.DataFrame], pd.DataFrame], schema: str
+) -> DataFrame:
+    """Apply a method to each area's hours, and turn the `hour` it returns into `hour_start`."""
+    rows = hours.groupBy("country_code").applyInPandas(method, schema)
     return rows.withColumn("hour", from_ticks("hour", HOUR)).withColumnRenamed("hour", "hour_start")
 
 

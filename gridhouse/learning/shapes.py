@@ -7,8 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridhouse.functions.time import utc_day
+from gridhouse.functions.measures import total
 from gridhouse.operators.components import connected_components
+from gridhouse.operators.current import per_area_day
 from gridhouse.operators.neighbours import nearest_neighbours
 from gridhouse.session import materialize
 from gridhouse.sources.warehouse import Warehouse
@@ -17,6 +18,7 @@ TYPICAL_SHAPES = "typical_load_shapes"
 
 _DAY = ["country_code", "utc_day"]
 _HOURS = range(24)
+_MAX_SEEDS = 5
 
 
 def daily_shapes(readings: DataFrame, max_spread: float = 3) -> DataFrame:
@@ -25,16 +27,16 @@ def daily_shapes(readings: DataFrame, max_spread: float = 3) -> DataFrame:
     A day has a shape if all its hours have a positive load and none exceeds `max_spread` times
     another, which keeps out holes and spikes.
     """
-    loads = F.array(*(F.avg(F.when(F.col("hour") == hour, F.col("actual_load"))) for hour in _HOURS))
-    low, high = F.array_min("loads"), F.array_max("loads")
-    mean = F.aggregate("loads", F.lit(0.0), lambda so_far, load: so_far + load) / len(_HOURS)
+    load, hour = F.col("actual_load"), F.col("hour")
+    loads = {f"hour_{number}": F.avg(F.when(hour == number, load)) for number in _HOURS}
+    low, high = F.least(*loads), F.greatest(*loads)
     return (
-        readings.withColumns({"utc_day": utc_day(), "hour": F.hour("ts")})
-        .groupBy(*_DAY)
-        .agg(loads.alias("loads"))
-        .withColumn("mean", mean)
-        .where(F.col("mean").isNotNull() & (low > 0) & (high <= max_spread * low))
-        .select(*_DAY, F.transform("loads", lambda load: load / F.col("mean")).alias("shape"))
+        per_area_day(readings.withColumn("hour", F.hour("ts")))
+        .agg(*(mean.alias(name) for name, mean in loads.items()))
+        .dropna()
+        .where((low > 0) & (high <= max_spread * low))
+        .withColumn("mean", total(loads) / len(loads))
+        .select(*_DAY, F.array(*(F.col(name) / F.col("mean") for name in loads)).alias("shape"))
     )
 
 
@@ -55,19 +57,20 @@ def learn_typical_shapes(shapes: DataFrame, warehouse: Warehouse, clusters: int
 
     Returns every day with its `cluster_no` and its `distance` from that cluster's mean.
     """
-    shapes = materialize(shapes)
-    if shapes.isEmpty():
-        members = shapes.withColumn("cluster_no", F.lit(0))
-    else:
-        # One seeding step per centre finds even a shape that is far rarer than the others.
-        k_means = KMeans(k=clusters, initSteps=clusters, maxIter=100, seed=1)
-        points = shapes.withColumn("features", array_to_vector(F.col("shape")))
-        members = k_means.setPredictionCol("cluster_no").fit(points).transform(points)
-    means = members.groupBy("cluster_no").agg(
-        F.count("*").alias("days"),
-        F.array(*(F.avg(F.col("shape")[hour]) for hour in _HOURS)).alias("mean_shape"),
-    )
-    return members.join(warehouse.store(TYPICAL_SHAPES, means), "cluster_no").select(
+    points = materialize(shapes).withColumn("features", array_to_vector(F.col("shape")))
+    typical = warehouse.table(TYPICAL_SHAPES)
+    for seed in range(_MAX_SEEDS):
+        members, centres = _k_means(points, clusters, seed)
+        typical.rebuild(
+            members.groupBy("cluster_no").agg(
+                F.count("*").alias("days"),
+                F.array(*(F.avg(F.col("shape")[hour]) for hour in _HOURS)).alias("mean_shape"),
+            )
+        )
+        # Now and then k-means strands a centre without any days; another seed cures that.
+        if typical.current_build().row_count == centres:
+            break
+    return members.join(typical.read(), "cluster_no").select(
         *_DAY, "cluster_no", _distance(F.col("mean_shape")).alias("distance")
     )
 
@@ -94,7 +97,7 @@ def mirrored_groups(readings: DataFrame, min_distinct_values: int = 12) -> DataF
     """
     digests = {"left_digest": 1, "right_digest": 2}
     signature = ["utc_day", "readings", *digests]
-    levels = readings.groupBy("country_code", utc_day().alias("utc_day"), "actual_load").agg(
+    levels = per_area_day(readings, "actual_load").agg(
         F.count("*").alias("readings"),
         *(
             F.bit_xor(F.xxhash64(F.lit(salt), "ts", "actual_load")).alias(name)
@@ -128,6 +131,17 @@ def mirrored_groups(readings: DataFrame, min_distinct_values: int = 12) -> DataF
     )
 
 
+def _k_means(points: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, int]:
+    """The points with their `cluster_no`, and the number of centres that were found."""
+    if points.isEmpty():
+        return points.withColumn("cluster_no", F.lit(0)), 0
+    # One seeding step per centre finds even a shape that is far rarer than the others.
+    model = KMeans(
+        predictionCol="cluster_no", k=clusters, initSteps=clusters, maxIter=100, seed=seed
+    ).fit(points)
+    return model.transform(points), len(model.clusterCenters())
+
+
 def _distance(other: Column) -> Column:
     squares = F.zip_with("shape", other, lambda own, theirs: (own - theirs) * (own - theirs))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))

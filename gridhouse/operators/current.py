@@ -2,34 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import Feed
-from gridhouse.functions.time import hour_start
+from gridhouse.functions.time import hour_start, utc_day
+from gridhouse.operators.frames import has_hot_group
 
 # `ts` leads because Spark sorts fastest when the first key tells most rows apart.
 READING_KEY = ["ts", "country_code"]
 
 
-def latest_deliveries(view: DataFrame, feed: Feed) -> DataFrame:
-    """Per area and instant, the source view's row with the latest `import_date`.
+def current_rows(view: DataFrame, feed: Feed, by_day: bool = False) -> DataFrame:
+    """Per area and instant, the `country_code`, `ts` and measures of the latest import.
 
     Within one import the greatest measures win, in column order and with nulls lowest, so the
     choice never depends on the order of the input. Rows without an area or instant are ignored.
-    It is an aggregate rather than a window, so copies collapse before the shuffle.
-    """
-    return (
-        view.where(F.col("ts").isNotNull() & F.col("country_code").isNotNull())
-        .groupBy(*READING_KEY)
-        .agg(F.max(F.struct("import_date", *feed.measures)).alias("latest"))
-        .select("country_code", "ts", "latest.*")
-    )
 
+    Spark applies the top-1 rule before the shuffle too, so a row that is repeated very often
+    crosses it once per task. The result is partitioned by area and instant, ready for a join.
 
-def current_rows(view: DataFrame, feed: Feed) -> DataFrame:
-    """The `country_code`, `ts` and measures of each latest delivery. Measures may be null."""
-    return latest_deliveries(view, feed).drop("import_date")
+    Args:
+        view: The feed's source view.
+        feed: The feed.
+        by_day: Partition by area and UTC day instead, so that whatever is computed per day or
+            hour afterwards needs no second shuffle. This runs a job that measures the days first,
+            and is passed over if one of them is too large for a task.
+    """
+    rows = view.where(F.col("ts").isNotNull() & F.col("country_code").isNotNull())
+    key = READING_KEY
+    if by_day and not has_hot_group(rows, "country_code", utc_day()):
+        rows, key = rows.repartition("country_code", utc_day()), ["country_code", utc_day(), "ts"]
+    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, ("import_date", *feed.measures)))
+    ranked = rows.withColumn("recency", F.row_number().over(latest_first))
+    return ranked.where(F.col("recency") == 1).select(*feed.staged_columns)
 
 
 def complete_rows(view: DataFrame, feed: Feed) -> DataFrame:
@@ -39,13 +45,20 @@ def complete_rows(view: DataFrame, feed: Feed) -> DataFrame:
     return view
 
 
-def current_readings(view: DataFrame, feed: Feed) -> DataFrame:
+def current_readings(view: DataFrame, feed: Feed, by_day: bool = False) -> DataFrame:
     """Like `current_rows`, but a delivery with a null never hides an earlier, complete one."""
-    return current_rows(complete_rows(view, feed), feed)
+    return current_rows(complete_rows(view, feed), feed, by_day)
+
+
+def per_area_day(rows: DataFrame, *finer_keys: Column | str) -> GroupedData:
+    """Group by `country_code`, `utc_day` and any finer keys. Rows held by day need no shuffle."""
+    return rows.groupBy("country_code", utc_day().alias("utc_day"), *finer_keys)
 
 
 def hourly_load(readings: DataFrame) -> DataFrame:
     """Per area and UTC hour with load readings: their number and their mean, `hourly_load`."""
-    return readings.groupBy("country_code", hour_start().alias("hour_start")).agg(
-        F.count("*").alias("readings"), F.avg("actual_load").alias("hourly_load")
+    return (
+        per_area_day(readings, hour_start().alias("hour_start"))
+        .agg(F.count("*").alias("readings"), F.avg("actual_load").alias("hourly_load"))
+        .drop("utc_day")
     )

@@ -7,17 +7,11 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import Feed
-from gridhouse.sources.landing import (
-    MONTH_PARTS,
-    Landing,
-    in_months,
-    landed_month,
-    with_path_values,
-)
+from gridhouse.sources.landing import MONTH_PARTS, Landing, with_path_values
 from gridhouse.sources.partitions import finish_rewrites, rewrite_partitions
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -73,7 +67,7 @@ def compact_landing(
     months = sorted(closed & landing.daily_months(feed))
     if not months:
         return []
-    rows = in_months(landing.read(feed, provenance=True), months)
+    rows = landing.read(feed, provenance=True).where(_month().isin(months))
 
     def verify(saved: DataFrame) -> None:
         typed = saved.select(*(F.col(field.name).cast(field.dataType) for field in rows.schema))
@@ -86,11 +80,15 @@ def compact_landing(
     return months
 
 
+def _month() -> Column:
+    return F.make_date("year", "month", F.lit(1))
+
+
 def _dealt_into_files(rows: DataFrame, file_counts: dict[date, int]) -> DataFrame:
     """Give each month its own tasks, one per file, and deal its rows out among them."""
     counts = list(file_counts.values())
     first_tasks = [0, *accumulate(counts)]
-    index = F.array_position(F.lit(list(file_counts)), landed_month()).cast("int")
+    index = F.array_position(F.lit(list(file_counts)), _month()).cast("int")
     share = F.pmod(F.hash(*rows.columns), F.element_at(F.lit(counts), index))
     return rows.repartitionById(sum(counts), F.element_at(F.lit(first_tasks), index) + share)
 
@@ -101,7 +99,7 @@ def _differing_months(before: DataFrame, after: DataFrame) -> list[date]:
     def signed(rows: DataFrame, sign: int) -> DataFrame:
         nulls = [F.col(column).isNull() for column in rows.columns]
         row_hash = F.xxhash64(*rows.columns, *nulls).cast("decimal(20, 0)")
-        return rows.select(landed_month(), F.lit(sign), row_hash * sign)
+        return rows.select(_month(), F.lit(sign), row_hash * sign)
 
     both = signed(before, 1).union(signed(after, -1)).toDF("month", "rows", "hashes")
     balance = both.groupBy("month").sum("rows", "hashes")

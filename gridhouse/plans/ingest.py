@@ -13,7 +13,7 @@ from gridhouse.functions.keys import country_key, logical_date
 from gridhouse.operators.frames import union_all
 from gridhouse.plans.requests import COUNTRY_DAY, LOOKBACK_DAYS, due_dates, landed_country_days
 from gridhouse.session import run_concurrently
-from gridhouse.sources.landing import Landing
+from gridhouse.sources.landing import Landing, source_view
 from gridhouse.sources.partitions import finish_rewrites
 from gridhouse.sources.responses import extract, too_narrow
 from gridhouse.sources.warehouse import Table
@@ -68,10 +68,11 @@ def catch_up(
     def fill(feed: Feed) -> None:
         finish_rewrites(landing.folder(feed))
         dates = due_dates(feed, as_of, lookback_days)
+        held = source_view(landing.read(feed, dates), feed)
         missed = (
             responses.where(F.col("logical_date").isin(dates))
             .withColumn("country_key", country_key())
-            .join(landed_country_days(landing.view(feed), dates), COUNTRY_DAY, "left_anti")
+            .join(landed_country_days(held, dates), COUNTRY_DAY, "left_anti")
         )
         landing.append(feed, extract(missed, feed))
 

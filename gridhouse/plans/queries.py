@@ -57,6 +57,26 @@ def backfill_requests(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     return requests.backfill_requests(data.table("scheduled_runs"), data.views(), as_of)
 
 
+def extract_actual_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load readings that the scheduled requests would land, each with its response."""
+    return _extracted(Dataset(spark, data_dir), ACTUAL_LOAD)
+
+
+def extract_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load forecasts that the scheduled requests would land, each with its response."""
+    return _extracted(Dataset(spark, data_dir), LOAD_FORECAST)
+
+
+def extract_wind_solar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The solar and exchanged wind forecasts that the scheduled requests would land."""
+    return _extracted(Dataset(spark, data_dir), WIND_SOLAR_EXCHANGED)
+
+
+def extract_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generation rows that the scheduled requests would land, each with its response."""
+    return _extracted(Dataset(spark, data_dir), GENERATION)
+
+
 def ingest_actual_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual load, landed from the newest response of each country-day."""
     return _ingested(Dataset(spark, data_dir), ACTUAL_LOAD)
@@ -77,6 +97,12 @@ def ingest_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ingested(Dataset(spark, data_dir), GENERATION)
 
 
+def ingest_generation_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generation, landed by the provider's labels, so that no frame is rejected or shifted."""
+    data = Dataset(spark, data_dir)
+    return _ingested(data, responses.labelled_generation(data.table("production_types")))
+
+
 def normalize_generation_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generation readings named by the provider's labels, in long format."""
     data = Dataset(spark, data_dir)
@@ -113,6 +139,26 @@ def scan_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_published(landing.view(WIND_SOLAR_FORECAST))
 
 
+def vw_actual_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source view of actual load: every landed row with its import date."""
+    return as_published(Dataset(spark, data_dir).view(ACTUAL_LOAD))
+
+
+def vw_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source view of load forecasts."""
+    return as_published(Dataset(spark, data_dir).view(LOAD_FORECAST))
+
+
+def vw_wind_solar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source view of wind and solar forecasts."""
+    return as_published(Dataset(spark, data_dir).view(WIND_SOLAR_FORECAST))
+
+
+def vw_generation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source view of generation."""
+    return as_published(Dataset(spark, data_dir).view(GENERATION))
+
+
 def load_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holiday lookup file as a typed, published table; bad lines go to a table beside it."""
     data = Dataset(spark, data_dir)
@@ -174,6 +220,12 @@ def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.serve_report(_fact_rows(Dataset(spark, data_dir), models.FORECAST_FACT))
 
 
+def forecast_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecasts in long format with their area and without a sort, for further processing."""
+    fact = _fact_rows(Dataset(spark, data_dir), models.FORECAST_FACT, by_country=True)
+    return models.long_forecasts(fact)
+
+
 def read_load_range(
     spark: SparkSession,
     data_dir: str,
@@ -230,9 +282,9 @@ def apply_retention(
     data = Dataset(spark, data_dir)
     namespace = _scratch_namespace(data.scratch_warehouse(), "retained")
     name = f"{namespace}.{models.staging_name(ACTUAL_LOAD)}"
-    catalog.save_managed(models.staged(data.view(ACTUAL_LOAD), ACTUAL_LOAD), name, BY_DAY)
-    retention.expire_days(spark, name, as_of, max_age_days)
-    return spark.table(name).drop(BY_DAY.partition_column)
+    table = retention.RetainedTable(name, models.staged(data.view(ACTUAL_LOAD), ACTUAL_LOAD))
+    table.expire(as_of, max_age_days)
+    return table.read()
 
 
 def incremental_forecast_fact(
@@ -309,6 +361,11 @@ def repair_wind_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select(*WIND_SOLAR_FORECAST.landed_schema.names, "repaired")
 
 
+def _extracted(data: Dataset, feed: Feed) -> DataFrame:
+    grid = requests.request_grid(data.table("scheduled_runs"))
+    return responses.extract(requests.answers_to(grid, data.table("responses")), feed)
+
+
 def _ingested(data: Dataset, feed: Feed) -> DataFrame:
     landing = data.scratch_landing()
     ingest.ingest(data.table("responses"), landing, feed)
@@ -320,8 +377,9 @@ def _staging(data: Dataset, feed: Feed) -> DataFrame:
     return table.rebuild(models.staged(data.view(feed), feed)).read()
 
 
-def _fact_rows(data: Dataset, fact: models.Fact) -> DataFrame:
-    return fact.rows({feed: models.staged(data.view(feed), feed) for feed in fact.feeds})
+def _fact_rows(data: Dataset, fact: models.Fact, by_country: bool = False) -> DataFrame:
+    staging = {feed: models.staged(data.view(feed), feed) for feed in fact.feeds}
+    return fact.rows(staging, by_country)
 
 
 def _stored_fact(data: Dataset, fact: models.Fact, warehouse: Warehouse) -> Table:

@@ -1,4 +1,8 @@
-"""Retention: letting go of days that are older than a limit. Age goes by `ts`, not by import."""
+"""Retention: letting go of days that are older than a limit. Age goes by `ts`, not by import.
+
+Nothing here deletes a file that an earlier run wrote. Days of a published table are taken out of
+the catalog at once, and their storage is freed when rebuilds leave them out.
+"""
 
 from __future__ import annotations
 
@@ -8,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridhouse.functions.time import instant
+from gridhouse.plans.catalog import require_external
+from gridhouse.sources.partitions import sorted_writer
 from gridhouse.sources.warehouse import BY_DAY
 
 
@@ -22,11 +28,31 @@ def unexpired(rows: DataFrame, as_of: date, max_age_days: int | None) -> DataFra
 def expire_days(
     spark: SparkSession, table_name: str, as_of: date, max_age_days: int | None
 ) -> list[date]:
-    """Drop the expired day partitions of a catalog table, and return their days.
+    """Make the expired days of a published table unreadable by its name, and return them."""
+    require_external(spark, table_name)
+    return _drop_expired_partitions(spark, table_name, as_of, max_age_days)
+
+
+class RetainedTable:
+    """A new catalog table, stored by day, whose expired days are freed along with their files."""
+
+    def __init__(self, name: str, rows: DataFrame) -> None:
+        self.spark = rows.sparkSession
+        self.name = name
+        sorted_writer(BY_DAY.arrange(rows), BY_DAY.partition_by).format("parquet").saveAsTable(name)
+
+    def expire(self, as_of: date, max_age_days: int | None) -> list[date]:
+        """Drop the expired days and return them. No row is read and no kept file is touched."""
+        return _drop_expired_partitions(self.spark, self.name, as_of, max_age_days)
 
-    No row is read and no kept file is touched. The catalog frees the storage of a table that it
-    manages; the files of an external table merely stop being part of it.
-    """
+    def read(self) -> DataFrame:
+        """The rows that are left."""
+        return self.spark.table(self.name).drop(BY_DAY.partition_column)
+
+
+def _drop_expired_partitions(
+    spark: SparkSession, table_name: str, as_of: date, max_age_days: int | None
+) -> list[date]:
     if max_age_days is None:
         return []
     column = BY_DAY.partition_column

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridhouse.feeds import LOAD_FORECAST, WIND_SOLAR_FORECAST, Feed
-from gridhouse.functions.measures import any_present
+from gridhouse.feeds import GENERATION, LOAD_FORECAST, WIND_SOLAR_FORECAST, Feed
+from gridhouse.functions.measures import any_present, or_zero
 from gridhouse.functions.time import MICROSECOND, elapsed, utc_day
 from gridhouse.operators.current import READING_KEY
-from gridhouse.operators.frames import SourceViews, per_source, union_all
+from gridhouse.operators.frames import SourceViews, has_hot_group, per_source, union_all
 
 
 def feed_completeness(views: SourceViews) -> DataFrame:
@@ -22,13 +22,15 @@ def feed_completeness(views: SourceViews) -> DataFrame:
     series = ["source", "country_code"]
     instants = per_source(
         views, lambda view, feed: view.where(any_present(feed.measures)).select(*READING_KEY)
-    )
+    ).dropna()
+    # The window below skips copies by itself; only a flood of them is worth a shuffle of its own.
+    if has_hot_group(instants, *series, utc_day()):
+        instants = instants.distinct()
     previous = F.lag("ts").over(Window.partitionBy("utc_day", *series).orderBy("ts"))
     steps = (
-        instants.dropna()
-        .distinct()
-        .withColumn("utc_day", utc_day())
+        instants.withColumn("utc_day", utc_day())
         .withColumn("step", elapsed(previous, "ts", MICROSECOND))
+        .where(~F.col("step").eqNullSafe(0))
         .groupBy("utc_day", *series, "step")
         .agg(F.count("*").alias("instants"), F.bit_or(F.expr("1 << hour(ts)")).alias("hours"))
     )
@@ -53,6 +55,27 @@ def feed_completeness(views: SourceViews) -> DataFrame:
     )
 
 
+def interval_changes(completeness: DataFrame) -> DataFrame:
+    """The days on which an area starts reporting at another interval, from `feed_completeness`.
+
+    Means over readings weigh such periods differently. Only days that cover all 24 hours are
+    compared, so that a hole isn't mistaken for a longer interval.
+    """
+    in_time = Window.partitionBy("source", "country_code").orderBy("utc_day")
+    return (
+        completeness.where(F.col("hours_covered") == 24)
+        .select(
+            "source",
+            "country_code",
+            F.lag("utc_day").over(in_time).alias("last_old_day"),
+            F.col("utc_day").alias("first_new_day"),
+            F.lag("usual_step_micros").over(in_time).alias("old_step_micros"),
+            F.col("usual_step_micros").alias("new_step_micros"),
+        )
+        .where(F.col("old_step_micros") != F.col("new_step_micros"))
+    )
+
+
 def late_arrivals(views: SourceViews) -> DataFrame:
     """Per feed and delay in days, how many deliveries were first ones, copies and revisions.
 
@@ -90,21 +113,62 @@ def late_arrivals(views: SourceViews) -> DataFrame:
 
 def column_profile(staged: DataFrame, feed: Feed) -> DataFrame:
     """Per area and measure of a staged feed: its nulls, zeros, negatives, range and mean."""
-    value, nulls, rows = F.col("value"), F.col("null_count"), F.col("row_count")
+    value = F.col("value")
+    figures = {
+        "row_count": F.count("*"),
+        "null_count": F.count("*") - F.count(value),
+        "zero_count": F.count_if(value == 0),
+        "negative_count": F.count_if(value < 0),
+        "min_value": F.min(value),
+        "max_value": F.max(value),
+        "mean_value": F.avg(value),
+    }
+    nulls, rows = F.col("null_count"), F.col("row_count")
     presence = F.when(nulls == rows, "absent").when(nulls == 0, "complete").otherwise("patchy")
+    measure = F.get(F.lit(list(feed.measures)), "position")
+    # Exploded first: over a hundred aggregates in one step are too large for the JVM to compile.
     return (
-        staged.unpivot("country_code", list(feed.measures), "measure", "value")
-        .groupBy("country_code", "measure")
+        staged.select("country_code", F.posexplode(F.array(*feed.measures)))
+        .toDF("country_code", "position", "value")
+        .groupBy("country_code", "position")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select("country_code", measure.alias("measure"), *figures, presence.alias("presence"))
+    )
+
+
+def solar_column_offsets(forecasts: DataFrame, generation: DataFrame) -> DataFrame:
+    """Per area, the generation column that lies closest to the solar forecast.
+
+    Generation is named by position, so one missing or extra column in a response shifts all that
+    follow it. Solar output has so distinct a course that it gives this away from the landed rows
+    alone: `column_offset` is how far from its own column it sits, and should be 0.
+    `relative_error` is that column's total absolute error over the total forecast. Both inputs are
+    current rows; areas that are never forecast any sun are left out.
+    """
+    expected = GENERATION.measures.index("solar_actual_aggregated")
+    columns = F.posexplode(F.array(*GENERATION.measures)).alias("position", "value")
+    errors = (
+        forecasts.where(F.col("solar").isNotNull())
+        .join(generation, READING_KEY)
+        .select("country_code", "solar", columns)
+        .groupBy("country_code", "position")
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(value == 0).alias("zero_count"),
-            F.count_if(value < 0).alias("negative_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.avg(value).alias("mean_value"),
+            F.count("*").alias("pairs"),
+            F.sum(F.abs("solar")).alias("forecast"),
+            F.sum(F.abs(F.col("solar") - or_zero("value"))).alias("error"),
+        )
+    )
+    return (
+        errors.where(F.col("forecast") > 0)
+        .groupBy("country_code")
+        .agg(F.min(F.struct("error", "position", "pairs", "forecast")).alias("best"))
+        .select(
+            "country_code",
+            "best.pairs",
+            F.get(F.lit(list(GENERATION.measures)), "best.position").alias("closest_measure"),
+            (F.col("best.position") - expected).alias("column_offset"),
+            (F.col("best.error") / F.col("best.forecast")).alias("relative_error"),
         )
-        .withColumn("presence", presence)
     )
 
 

@@ -1,8 +1,8 @@
-"""Reports on the provider's responses: whether they came, how they changed and what was missed."""
+"""Reports on the provider's responses: whether they came, their labels and what was missed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import GENERATION, Feed
@@ -55,52 +55,6 @@ def reconcile_landing(responses: DataFrame, landed: DataFrame, feed: Feed) -> Da
     )
 
 
-def snapshot_changes(responses: DataFrame) -> DataFrame:
-    """The cells that each successful response added, removed and revised against the one before.
-
-    A cell is an instant and a header with a reading; a repeated cell takes its greatest reading.
-    Only ids are ordered within a country-day. The bodies travel whole, to one task per comparison,
-    and are only there taken apart, so no cell is ever shuffled.
-    """
-    fetches = successful(responses)
-    in_order = Window.partitionBy("feed", *COUNTRY_DAY).orderBy("fetched_at", "response_id")
-    comparisons = (
-        fetches.withColumn("country_key", country_key())
-        .select("response_id", "feed", *COUNTRY_DAY, "fetched_at")
-        .distinct()
-        .select("response_id", "feed", F.lag("response_id").over(in_order).alias("previous_id"))
-    )
-    bodies = fetches.dropDuplicates(["response_id"]).select(
-        F.col("response_id").alias("body_id"), "headers", "points"
-    )
-    # The outer generators keep a row for an empty response, which has no cells.
-    cells = (
-        comparisons.withColumn("body_id", F.explode(F.array("response_id", "previous_id")))
-        .join(bodies, "body_id")
-        .repartition("response_id")
-        .select("*", F.inline_outer("points"))
-        .select("*", F.posexplode_outer("headers").alias("position", "header"))
-    )
-    is_cell = F.col("ts").isNotNull() & F.col("header").isNotNull()
-    is_own = F.col("body_id") == F.col("response_id")
-    reading = F.get("readings", "position")
-    now, before = F.col("now"), F.col("before")
-    return (
-        cells.groupBy(*comparisons.columns, "ts", "header")
-        .agg(
-            F.max(F.when(is_cell & is_own, reading)).alias("now"),
-            F.max(F.when(is_cell & ~is_own, reading)).alias("before"),
-        )
-        .groupBy(*comparisons.columns)
-        .agg(
-            F.count_if(now.isNotNull() & before.isNull()).alias("added"),
-            F.count_if(now.isNull() & before.isNotNull()).alias("removed"),
-            F.count_if(now != before).alias("revised"),
-            F.count_if(now == before).alias("unchanged"),
-        )
-    )
-
-
 def generation_label_drift(responses: DataFrame, production_types: DataFrame) -> DataFrame:
     """Per area, the columns at which responses carry another label than their position implies.
 

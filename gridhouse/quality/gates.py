@@ -32,7 +32,7 @@ class FreshnessLimits:
     warn_after: timedelta = timedelta(hours=24)
     error_after: timedelta = timedelta(hours=48)
 
-    def judge(self, as_of: Column) -> dict[str, Column]:
+    def assess(self, as_of: Column) -> dict[str, Column]:
         """The `age_seconds` and `status` of `max_loaded_at`. Having no import is an error."""
         age = as_of - F.col("max_loaded_at")
         status = (
@@ -79,7 +79,7 @@ def freshness(
     return (
         per_source(views, lambda view, _: view.agg(newest))
         .select(F.explode(F.array(*map(instant, times))).alias("as_of"), "*")
-        .withColumns(limits.judge(F.col("as_of")))
+        .withColumns(limits.assess(F.col("as_of")))
     )
 
 
@@ -101,7 +101,7 @@ def freshness_by_country(
         .agg(*newest)
         .unpivot("country_code", None, "source", "newest")
         .select("source", "country_code", midnight("newest").alias("max_loaded_at"))
-        .withColumns(limits.judge(instant(as_of)))
+        .withColumns(limits.assess(instant(as_of)))
     )
 
 

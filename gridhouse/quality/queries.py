@@ -7,10 +7,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.feeds import ACTUAL_LOAD, FORECAST_FEEDS, GENERATION
+from gridhouse.feeds import ACTUAL_LOAD, FORECAST_FEEDS, GENERATION, WIND_SOLAR_FORECAST
 from gridhouse.operators.current import complete_rows
 from gridhouse.plans.models import staged
-from gridhouse.quality import deliveries, fetches, gates, series
+from gridhouse.quality import deliveries, fetches, gates, series, snapshots
 from gridhouse.sources.dataset import Dataset
 
 AS_OF = datetime(2024, 4, 3, 7)
@@ -47,6 +47,11 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.feed_completeness(Dataset(spark, data_dir).views())
 
 
+def reporting_interval_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which an area starts reporting a feed at another interval."""
+    return deliveries.interval_changes(feed_completeness(spark, data_dir))
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days late first deliveries, copies and revisions come."""
     return deliveries.late_arrivals(Dataset(spark, data_dir).views())
@@ -58,6 +63,13 @@ def generation_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.column_profile(rows, GENERATION)
 
 
+def generation_column_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each area's landed generation sits in the right columns, judged by solar output."""
+    data = Dataset(spark, data_dir)
+    forecasts, generation = data.current(WIND_SOLAR_FORECAST), data.current(GENERATION)
+    return deliveries.solar_column_offsets(forecasts, generation)
+
+
 def forecast_join_on_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far joining the forecasts without their area would inflate rows and totals."""
     data = Dataset(spark, data_dir)
@@ -73,7 +85,7 @@ def reconcile_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each repeated fetch of a country-day changed."""
-    return fetches.snapshot_changes(Dataset(spark, data_dir).table("responses"))
+    return snapshots.snapshot_changes(Dataset(spark, data_dir).table("responses"))
 
 
 def generation_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,9 +107,9 @@ def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of three hours or more in which an area's load does not change."""
-    return series.stuck_runs(Dataset(spark, data_dir).readings())
+    return series.stuck_runs(Dataset(spark, data_dir).load_by_day())
 
 
 def load_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load readings far from what is usual for their area and hour of day."""
-    return series.outliers(Dataset(spark, data_dir).readings())
+    return series.outliers(Dataset(spark, data_dir).load_by_day())

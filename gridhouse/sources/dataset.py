@@ -9,7 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.feeds import ACTUAL_LOAD, FEEDS, Feed
+from gridhouse.feeds import ACTUAL_LOAD, FEEDS, GENERATION, Feed
 from gridhouse.operators.current import current_readings, current_rows
 from gridhouse.session import run_concurrently, scratch_folder
 from gridhouse.sources.landing import Landing, source_view
@@ -62,6 +62,14 @@ class Dataset:
         """The latest complete reading for each area and instant of a feed."""
         return current_readings(self.view(feed), feed)
 
+    def load_by_day(self) -> DataFrame:
+        """The readings of actual load, with each area's day held together."""
+        return current_readings(self.view(ACTUAL_LOAD), ACTUAL_LOAD, by_day=True)
+
+    def generation_by_day(self) -> DataFrame:
+        """The current rows of generation, with each area's day held together."""
+        return current_rows(self.view(GENERATION), GENERATION, by_day=True)
+
     def scratch_landing(self, feeds: Iterable[Feed] = ()) -> Landing:
         """A new landing zone that starts with this dataset's rows of the given feeds."""
         landing = Landing(self.spark, scratch_folder(self.spark, "landing"))

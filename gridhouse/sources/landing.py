@@ -9,10 +9,11 @@ multiplies the number of files by the number of areas, and most country-days are
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Collection, Iterable
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
 
@@ -23,11 +24,11 @@ from gridhouse.functions.time import midnight
 from gridhouse.session import cached, run_concurrently
 from gridhouse.sources.folders import Folder
 from gridhouse.sources.partitions import (
+    append_partitions,
     clustered,
     finish_rewrites,
     overwrite_partitions,
     rewrite_partitions,
-    sorted_writer,
 )
 from gridhouse.sources.warehouse import days_of
 
@@ -61,16 +62,6 @@ def with_path_values(rows: DataFrame, parts: Iterable[str]) -> DataFrame:
     return rows.withColumns({part: zero_padded(F.col(part), PATH_WIDTHS[part]) for part in parts})
 
 
-def landed_month() -> Column:
-    """The first day of the month that a landed row is filed under."""
-    return F.make_date("year", "month", F.lit(1))
-
-
-def in_months(landed: DataFrame, months: Collection[date]) -> DataFrame:
-    """The landed rows of the months that start on the given days."""
-    return landed.where(landed_month().isin(list(months)))
-
-
 class Landing:
     """The landing folders of all feeds under one root."""
 
@@ -89,23 +80,27 @@ class Landing:
 
         Args:
             feed: The feed to read.
-            dates: Logical dates to restrict the scan to.
+            dates: Read only these logical dates, without listing the files of the others.
             provenance: Whether to add the `PROVENANCE` columns.
         """
         folder = self.folder(feed)
         schema = StructType([*feed.landed_schema, *(PROVENANCE if provenance else ())])
-        daily, monthly = folder.holds(_DAY_FOLDERS), folder.holds(_MONTH_FILES)
-
-        def scan(pattern: str) -> DataFrame:
-            reader = self.spark.read.schema(schema).option("basePath", folder.path)
-            return reader.parquet(f"{folder.path}/{pattern}").select(*schema.names)
-
-        if daily and monthly:
-            rows = scan(_DAY_FOLDERS).union(scan(_MONTH_FILES))
-        elif daily or monthly:
-            rows = scan("year=*")
-        else:
-            rows = self.spark.read.schema(schema).parquet()
+        daily, monthly = folder.glob(_DAY_FOLDERS), folder.glob(_MONTH_FILES)
+        if dates is not None:
+            months = {day.replace(day=1) for day in dates}
+            daily = [path for path in daily if _date_of(path) in dates]
+            monthly = [path for path in monthly if _date_of(path) in months]
+        elif daily and not monthly:
+            daily = ["year=*"]
+
+        def scan(paths: list[str]) -> DataFrame:
+            reader = self.spark.read.schema(schema)
+            if paths:
+                reader = reader.option("basePath", folder.path)
+            return reader.parquet(*(f"{folder.path}/{path}" for path in paths)).select(schema.names)
+
+        # Spark cannot discover partitions of two depths in one scan.
+        rows = scan(daily).union(scan(monthly)) if monthly else scan(daily)
         return rows if dates is None else rows.where(logical_date().isin(list(dates)))
 
     def view(self, feed: Feed) -> DataFrame:
@@ -118,16 +113,15 @@ class Landing:
 
     def daily_months(self, feed: Feed) -> set[date]:
         """The first days of the months that have day folders."""
-        return _months(self.folder(feed).glob(_DAY_FOLDERS))
+        return {_date_of(path).replace(day=1) for path in self.folder(feed).glob(_DAY_FOLDERS)}
 
     def compacted_months(self, feed: Feed) -> set[date]:
         """The first days of the months that have been compacted."""
-        return _months(self.folder(feed).glob(_MONTH_FILES))
+        return {_date_of(path) for path in self.folder(feed).glob(_MONTH_FILES)}
 
     def append(self, feed: Feed, rows: DataFrame) -> None:
         """File `rows` under their `year`, `month` and `day`, beside whatever is there."""
-        writer = sorted_writer(_filed(rows, DATE_PARTS), DATE_PARTS)
-        writer.mode("append").parquet(self._writable(feed).path)
+        append_partitions(_filed(rows, DATE_PARTS), self._writable(feed), DATE_PARTS)
 
     def overwrite_dates(self, feed: Feed, rows: DataFrame) -> None:
         """Replace whole logical dates, for all areas, by rows that come from somewhere else."""
@@ -147,26 +141,26 @@ class Landing:
         if not self._writable(feed).holds("year=*"):
             self.overwrite_dates(feed, snapshots)
             return
-        landed = self.read(feed, provenance=True)
         with cached(snapshots):
-            rivals = landed.where(logical_date().isin(days_of(snapshots, logical_date())))
+            rivals = self.read(feed, days_of(snapshots, logical_date()), provenance=True)
             with cached(_won_country_days(snapshots, rivals)) as won:
-                is_won = (country_key() == won.country_key) & (logical_date() == won.logical_date)
-                merged = landed.join(won, is_won, "left_anti").unionByName(
-                    snapshots.join(won, is_won, "left_semi"), allowMissingColumns=True
-                )
-                self._rewrite(feed, merged, days_of(won, "logical_date"))
-
-    def _rewrite(self, feed: Feed, merged: DataFrame, dates: list[date]) -> None:
-        """Store `merged` for the given dates: day by day, or the whole month if it is compacted."""
-        folder = self.folder(feed)
+                self._rewrite(feed, snapshots, won)
+
+    def _rewrite(self, feed: Feed, snapshots: DataFrame, won: DataFrame) -> None:
+        """Swap in the won country-days: day by day, or the whole month if it is compacted."""
+        dates = days_of(won, "logical_date")
         months = {day.replace(day=1) for day in dates} & self.compacted_months(feed)
-        days = [day for day in dates if day.replace(day=1) not in months]
-        if days:
-            rows = merged.where(logical_date().isin(days))
-            rewrite_partitions(_filed(rows, DATE_PARTS), folder, DATE_PARTS)
-        if months:
-            rewrite_partitions(_filed(in_months(merged, months), MONTH_PARTS), folder, MONTH_PARTS)
+        dates_by_layout = {
+            DATE_PARTS: [day for day in dates if day.replace(day=1) not in months],
+            MONTH_PARTS: [day for month in months for day in _days_of_month(month)],
+        }
+        is_won = (country_key() == won.country_key) & (logical_date() == won.logical_date)
+        for parts, days in dates_by_layout.items():
+            if days:
+                kept = self.read(feed, days, provenance=True).join(won, is_won, "left_anti")
+                new = snapshots.where(logical_date().isin(days)).join(won, is_won, "left_semi")
+                merged = kept.unionByName(new, allowMissingColumns=True)
+                rewrite_partitions(_filed(merged, parts), self.folder(feed), parts)
 
     def _writable(self, feed: Feed) -> Folder:
         folder = self.folder(feed)
@@ -178,9 +172,14 @@ def _filed(rows: DataFrame, parts: tuple[str, ...]) -> DataFrame:
     return with_path_values(clustered(rows, parts), parts)
 
 
-def _months(paths: Iterable[str]) -> set[date]:
-    folders = {tuple(path.split("/")[:2]) for path in paths}
-    return {date(*(int(name.split("=")[1]) for name in names), 1) for names in folders}
+def _date_of(path: str) -> date:
+    """The date of a day folder, or the first day of the month that a compacted file holds."""
+    parts = dict(name.split("=", 1) for name in path.split("/") if "=" in name)
+    return date(int(parts["year"]), int(parts["month"]), int(parts.get("day", 1)))
+
+
+def _days_of_month(month: date) -> list[date]:
+    return [month.replace(day=day + 1) for day in range(monthrange(month.year, month.month)[1])]
 
 
 def _won_country_days(snapshots: DataFrame, landed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ A folder is expected to have one writer at a time.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -34,6 +35,17 @@ def sorted_writer(
     return rows.write.partitionBy(*partition_by)
 
 
+def append_partitions(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> None:
+    """Add `rows` to the partitions that they fall into."""
+    # Hadoop commits whatever finished tasks it finds under the attempt's number. With the default
+    # number, that would include those of an earlier job that was killed, and double their rows.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    writer = sorted_writer(rows, partition_by, sort_by)
+    writer.mode("append").options(**attempt).parquet(folder.path)
+
+
 def overwrite_partitions(
     rows: DataFrame, folder: Folder, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> None:

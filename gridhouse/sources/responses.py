@@ -6,6 +6,8 @@ whose n-th reading belongs to the n-th header.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,13 @@ def extract(responses: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def labelled_generation(production_types: DataFrame) -> Feed:
+    """The generation feed, set up to name readings by the provider's labels instead of position."""
+    known = production_types.where(F.col("measure_name").isin(*GENERATION.measures))
+    labels = dict(known.select("measure_name", "provider_label").collect())
+    return replace(GENERATION, labels=tuple(labels[name] for name in GENERATION.measures))
+
+
 def generation_by_label(responses: DataFrame, production_types: DataFrame) -> DataFrame:
     """Generation readings in long format, named by the provider's labels rather than by position.
 

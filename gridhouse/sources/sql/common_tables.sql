@@ -107,4 +107,13 @@ winning_points AS (
     FROM offered_points WHERE feed <> 'generation' OR len(headers) >= 19
     QUALIFY 1 = rank() OVER (
         PARTITION BY feed, country_key, logical_date ORDER BY fetched_at DESC, response_id DESC)
+),
+-- The same among the responses that a scheduled run asked for.
+requested_points AS (
+    FROM offered_points AS p
+    SEMI JOIN requested AS r ON r.run_id = p.run_id AND r.feed = p.feed
+                            AND lower(r.country_code) = country_key AND ds = logical_date::VARCHAR
+    WHERE feed <> 'generation' OR len(headers) >= 19
+    QUALIFY 1 = rank() OVER (
+        PARTITION BY feed, country_key, logical_date ORDER BY fetched_at DESC, response_id DESC)
 )

@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from gridhouse.functions.time import MICROSECOND, instant, month_start, utc_day
 from gridhouse.sources.folders import Folder
 from gridhouse.sources.partitions import (
+    append_partitions,
     clustered,
     finish_rewrites,
     overwrite_partitions,
@@ -163,8 +164,9 @@ class Table:
         """Add `rows` as they are."""
         if build := self._writable_build():
             layout = build.layout
-            writer = sorted_writer(layout.arrange(rows), layout.partition_by, layout.sort_by)
-            writer.mode("append").parquet(build.folder.path)
+            append_partitions(
+                layout.arrange(rows), build.folder, layout.partition_by, layout.sort_by
+            )
         else:
             self.rebuild(rows)
 

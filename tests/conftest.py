@@ -36,7 +36,7 @@ def small_dir() -> str:
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    """A supplied dataset with enough history to judge a model on."""
+    """A supplied dataset with enough history to score a model on."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -83,8 +83,8 @@ def responses(spark: SparkSession, *rows: tuple) -> DataFrame:
 
 def data_files(folder: Path | str) -> dict[str, int]:
     """The modification time of every Parquet file under a folder, by its relative path."""
-    root = Path(folder)
-    return {str(file.relative_to(root)): file.stat().st_mtime_ns for file in root.rglob("*.parquet")}
+    files = Path(folder).rglob("*.parquet")
+    return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
 
 
 def write_dataset(folder: Path, tables: dict[str, list[tuple]]) -> str:

@@ -7,6 +7,7 @@ import pytest
 from gridhouse import ACTUAL_LOAD, FEEDS, Landing
 from gridhouse.cli import main
 from gridhouse.named_queries import named_queries
+from tests.compare import assert_same_rows
 from tests.samples import at, response, responses
 
 DAY = at("2016-03-09").date()
@@ -42,7 +43,7 @@ def test_stream_into_a_landing_zone_then_adopt_and_compact_it(spark, inbox, land
     assert main(["compact", *copy]) == 0
     adopted = Landing(spark, f"{tmp_path}/copy")
     assert adopted.compacted_months(ACTUAL_LOAD) == {DAY.replace(day=1)}
-    assert sorted(adopted.read(ACTUAL_LOAD).collect()) == sorted(landing.read(ACTUAL_LOAD).collect())
+    assert_same_rows(adopted.read(ACTUAL_LOAD), landing.read(ACTUAL_LOAD))
 
 
 def test_a_landing_zone_cannot_be_copied_onto_itself(landing):

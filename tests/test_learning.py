@@ -188,13 +188,13 @@ def test_equal_mixes_have_no_components(spark):
 
 def test_the_day_ahead_model_beats_yesterday_without_seeing_today(spark, medium_dir, warehouse):
     data = Dataset(spark, medium_dir)
-    changed_day = CUTOFF + 3 * DAY
+    lookups, changed_day = (data.table("countries"), data.table("holiday_lines")), CUTOFF + 3 * DAY
 
     def backtest(loads, name):
-        history = day_ahead.load_history(loads, data.table("countries"), data.table("holiday_lines"))
+        history = day_ahead.load_history(loads, *lookups)
         result = day_ahead.DayAheadModel(warehouse, name).backtest(history, CUTOFF)
-        through_that_day = result.predictions.where(F.col("hour_start") < instant(changed_day + DAY))
-        return result.scores.first(), through_that_day.drop("hourly_load")
+        unaffected = result.predictions.where(F.col("hour_start") < instant(changed_day + DAY))
+        return result.scores.first(), unaffected.drop("hourly_load")
 
     scores, predictions = backtest(data.readings(), "honest")
     changed = tripled(data.readings(), "actual_load", F.col("ts") >= instant(changed_day))

@@ -46,7 +46,8 @@ def test_compaction_keeps_every_row_and_the_open_month(landing, three_months, ta
     open_month = f"{landing.root.path}/actual_load/year=2024/month=04"
     before = data_files(open_month)
     as_of = date(2024, 4, 30)
-    assert compaction.compact_landing(landing, ACTUAL_LOAD, as_of, target_bytes) == [FEBRUARY, MARCH]
+    months = compaction.compact_landing(landing, ACTUAL_LOAD, as_of, target_bytes)
+    assert months == [FEBRUARY, MARCH]
     assert file_counts(landing) == [files, files, 4]
     assert data_files(open_month) == before
     assert_same_rows(landing.read(ACTUAL_LOAD), three_months)
@@ -101,18 +102,32 @@ def test_retention_drops_whole_old_days_and_touches_no_other(spark, warehouse):
     times = [at("2024-03-19 23:59:59"), at("2024-03-20"), at("2024-05-01"), None]
     rows, as_of = readings(spark, [("DE", ts, 1) for ts in times]), date(2024, 4, 3)
     catalog.create_namespace(warehouse, "ageing")
-    catalog.save_managed(rows, "ageing.load", BY_DAY)
+    table = retention.RetainedTable("ageing.load", rows)
     before = data_files(warehouse.root.path)
 
-    assert retention.expire_days(spark, "ageing.load", as_of, None) == []
-    assert retention.expire_days(spark, "ageing.load", as_of, 14) == [date(2024, 3, 19)]
-    assert retention.expire_days(spark, "ageing.load", as_of, 14) == []
+    assert table.expire(as_of, None) == []
+    assert table.expire(as_of, 14) == [date(2024, 3, 19)]
+    assert table.expire(as_of, 14) == []
     kept = {name: time for name, time in before.items() if "2024-03-19" not in name}
     assert data_files(warehouse.root.path) == kept
-    assert {row.ts for row in spark.table("ageing.load").collect()} == set(times[1:])
+    assert {row.ts for row in table.read().collect()} == set(times[1:])
     assert {row.ts for row in retention.unexpired(rows, as_of, 14).collect()} == set(times[1:])
 
 
+def test_expiring_by_name_hides_days_and_never_deletes_files(spark, warehouse):
+    rows = readings(spark, [("DE", at("2024-03-01"), 1), ("DE", at("2024-04-01"), 2)])
+    catalog.create_namespace(warehouse, "shared")
+    catalog.publish_table(warehouse.table("load", BY_DAY).rebuild(rows), "shared.load", "Load")
+    retention.RetainedTable("shared.managed", rows)
+    before = data_files(warehouse.root.path)
+
+    assert retention.expire_days(spark, "shared.load", APRIL, 14) == [MARCH]
+    assert [row.actual_load for row in spark.table("shared.load").collect()] == [2]
+    with pytest.raises(ValueError, match="not an external table"):
+        retention.expire_days(spark, "shared.managed", APRIL, 14)
+    assert data_files(warehouse.root.path) == before
+
+
 def test_repairing_twice_exchanges_once(spark, landing, warehouse):
     ts = at("2024-03-09")
     forecasts = [landed_row("DE", ts, 0, 90, 10), landed_row("FR", ts, 0, 10, 90)]

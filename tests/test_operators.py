@@ -18,6 +18,7 @@ from gridhouse.operators.correlation import lagged_correlations
 from gridhouse.operators.lookback import as_of_join, trailing_stats
 from gridhouse.operators.neighbours import nearest_neighbours
 from gridhouse.operators.quantiles import Medians, descending_places
+from gridhouse.operators.regression import least_squares
 from gridhouse.operators.runs import Runs
 from gridhouse.session import small_frame
 from tests.samples import at, readings
@@ -118,6 +119,14 @@ def test_descending_places(spark):
         assert (first, last, size) == (above + 1, above + values.count(x), len(values))
 
 
+def test_least_squares_skips_unlabelled_rows_and_idle_features(spark):
+    rows = [(1, x, 0, 3 - 2 * x + (-1) ** x) for x in range(20)] + [(1, 999, 0, None)]
+    frame = small_frame(spark, rows, "one double, x double, idle double, y double")
+    slope, intercept = np.polyfit(*np.array(rows[:-1])[:, [1, 3]].T, deg=1)
+    weights = least_squares(frame, ["one", "x", "idle"], "y")
+    assert weights == pytest.approx({"one": intercept, "x": slope, "idle": 0})
+
+
 def test_components_join_a_long_shuffled_chain_and_a_hub(spark):
     chain = list(range(40))
     random.Random(7).shuffle(chain)

@@ -86,6 +86,14 @@ def test_appending_new_rows_twice_adds_them_once(spark, warehouse):
         assert table.read().count() == 2
 
 
+def test_an_append_does_not_commit_the_tasks_of_a_killed_job(spark, warehouse):
+    table = warehouse.table("load").rebuild(hourly(spark, "2024-03-01", 1))
+    killed_task = f"{table.current_build().folder.path}/_temporary/0/task_1_0001_m_000000"
+    hourly(spark, "2024-03-02", 1).write.parquet(killed_task)
+    table.append_new(hourly(spark, "2024-03-02", 1))
+    assert table.read().count() == 2
+
+
 def test_scratch_space_lies_under_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
