@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import Feed
-from gridhouse.sources.landing import MONTH_PARTS, Landing, with_path_values
+from gridhouse.sources.landing import MONTH_PARTS, Landing, list_files, with_path_values
 from gridhouse.sources.partitions import finish_rewrites, rewrite_partitions
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -35,17 +35,12 @@ class MonthFiles:
 
 def files_by_month(landing: Landing, feed: Feed) -> dict[date, MonthFiles]:
     """The data files of a feed, by the first day of their month. Only the listing is read."""
-    folder = landing.folder(feed)
-    if not folder.holds("year=*"):
-        return {}
     year, month = (
         F.regexp_extract("path", r".*/year=(\d+)/month=(\d+)/", group).cast("int")
         for group in (1, 2)
     )
     months = (
-        landing.spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        .load(f"{folder.path}/year=*")
+        list_files(landing.folder(feed))
         .groupBy(F.make_date(year, month, F.lit(1)))
         .agg(F.count("*"), F.sum("length"))
     )
@@ -85,12 +80,17 @@ def _month() -> Column:
 
 
 def _dealt_into_files(rows: DataFrame, file_counts: dict[date, int]) -> DataFrame:
-    """Give each month its own tasks, one per file, and deal its rows out among them."""
+    """Give each month its own tasks, one per file, and deal its rows out among them.
+
+    Rows are dealt by their place in the scan, which a retried task repeats. A hash of their values
+    would send all copies of a row to one file.
+    """
     counts = list(file_counts.values())
     first_tasks = [0, *accumulate(counts)]
     index = F.array_position(F.lit(list(file_counts)), _month()).cast("int")
-    share = F.pmod(F.hash(*rows.columns), F.element_at(F.lit(counts), index))
-    return rows.repartitionById(sum(counts), F.element_at(F.lit(first_tasks), index) + share)
+    share = F.pmod(F.monotonically_increasing_id(), F.element_at(F.lit(counts), index)).cast("int")
+    dealt = rows.withColumn("task", F.element_at(F.lit(first_tasks), index) + share)
+    return dealt.repartitionById(sum(counts), "task").drop("task")
 
 
 def _differing_months(before: DataFrame, after: DataFrame) -> list[date]:

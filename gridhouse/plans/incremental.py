@@ -13,7 +13,7 @@ from gridhouse.operators.current import READING_KEY, complete_rows
 from gridhouse.operators.frames import SourceViews, per_source
 from gridhouse.plans.models import FORECAST_FACT, staged
 from gridhouse.quality.gates import breaks_a_rule
-from gridhouse.session import run_together
+from gridhouse.session import run_together, small_frame
 from gridhouse.sources.warehouse import BY_DAY, BY_DAY_ORDERED, Warehouse, days_of
 
 
@@ -58,28 +58,34 @@ class IncrementalForecastFact:
         self.applied_imports = warehouse.table(f"{name}_imports")
         self._log = DeliveryLog(warehouse, name, FORECAST_FEEDS)
 
-    def advance(self, views: SourceViews, through: date | None = None) -> None:
+    def advance(self, views: SourceViews, through: date = date.max) -> None:
         """Apply, as one batch, all imports up to `through` that have not been applied yet.
 
         An import is a feed's logical date and is taken to be complete when it is applied. It is
         recorded last, so a run that was stopped takes up the same batch again.
         """
-        batch, imported = tagged(views), F.col("import_date")
-        if through is not None:
-            batch = batch.where(imported <= through)
+        pending = _imports_in(per_source(views, lambda view, _: view.select("import_date")))
         if self.applied_imports.exists():
-            # One date per feed and calendar day. As literals they prune the scan of the landing.
-            applied = self.applied_imports.read().groupBy("source").agg(F.collect_set(imported))
-            for source, dates in applied.collect():
-                batch = batch.where((F.col("source") != source) | ~imported.isin(dates))
-        self._log.absorb(batch, self._update)
-        self.applied_imports.append(batch.select("source", "import_date").distinct())
+            pending -= _imports_in(self.applied_imports.read())
+        due = sorted((source, day) for source, day in pending if day <= through)
+        batch = {
+            feed: view.where(view.import_date.isin([day for name, day in due if name == feed.name]))
+            for feed, view in views.items()
+        }
+        self._log.absorb(tagged(batch), self._update)
+        record = small_frame(self.table.spark, due, "source string, import_date date")
+        self.applied_imports.append(record.coalesce(1))
 
     def _update(self, views: SourceViews, days: list[date]) -> None:
         staging = {feed: staged(view, feed) for feed, view in views.items()}
         self.table.overwrite(FORECAST_FACT.rows(staging, by_country=True))
 
 
+def _imports_in(rows: DataFrame) -> set[tuple[str, date]]:
+    """The distinct imports among some rows: at most one per feed and calendar day."""
+    return set(map(tuple, rows.select("source", "import_date").distinct().collect()))
+
+
 class CurrentLoad:
     """One load per area and instant, in which revisions replace earlier values."""
 

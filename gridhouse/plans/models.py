@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridhouse.feeds import ACTUAL_LOAD, FORECAST_FEEDS, GENERATION, Feed
 from gridhouse.functions import calendar
 from gridhouse.functions.time import midnight, utc_day
+from gridhouse.operators.current import READING_KEY
 from gridhouse.sources.warehouse import BY_DAY, BY_DAY_ORDERED, Layout, Table, Warehouse
 
 CALENDAR_NAME = "dim_date"
@@ -48,8 +49,8 @@ def join_forecasts(load: DataFrame, wind_solar: DataFrame) -> DataFrame:
     The area is part of the key even where the fact drops it afterwards. On time alone, every
     area's load would be paired with every other area's wind.
     """
-    joined = load.join(wind_solar, ["country_code", "ts"], "left")
-    return joined.withColumnRenamed("forecasted_load", "load")
+    joined = load.withColumnRenamed("forecasted_load", "load").join(wind_solar, READING_KEY, "left")
+    return joined.select("country_code", *joined.drop("country_code").columns)
 
 
 @dataclass(frozen=True)

@@ -295,7 +295,7 @@ def incremental_forecast_fact(
     """The forecast fact by country, advanced through each import date and then to the end."""
     data = Dataset(spark, data_dir)
     fact = incremental.IncrementalForecastFact(data.scratch_warehouse())
-    for through in (*batch_ends, None):
+    for through in (*batch_ends, date.max):
         fact.advance(data.views(FORECAST_FEEDS), through)
     return fact.table.read()
 

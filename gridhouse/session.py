@@ -52,7 +52,7 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder that every executor can reach and that lasts as long as the application.
 
     It lies under `spark.checkpoint.dir`. Only a local session may leave that unset.
@@ -62,27 +62,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder shared by all executors.")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).make_temporary(f"{purpose}-{uuid.uuid4().hex}").path
+    return Folder(spark, shared).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage and read them from there.
+def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
+    """Compute `rows` once into `folder`, by default a scratch folder, and read them from there.
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
+    spark = rows.sparkSession
+    path = f"{(folder or scratch_folder(spark, 'step')).path}/rows"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` cached for the length of a `with` block."""
-    rows.persist()
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, so that a long-lived job piles nothing up."""
+    folder = scratch_folder(rows.sparkSession, "step")
     try:
-        yield rows
+        yield materialize(rows, folder)
     finally:
-        rows.unpersist()
+        folder.discard()
 
 
 def run_concurrently(

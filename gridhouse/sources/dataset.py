@@ -72,10 +72,10 @@ class Dataset:
 
     def scratch_landing(self, feeds: Iterable[Feed] = ()) -> Landing:
         """A new landing zone that starts with this dataset's rows of the given feeds."""
-        landing = Landing(self.spark, scratch_folder(self.spark, "landing"))
+        landing = Landing(self.spark, scratch_folder(self.spark, "landing").path)
         run_concurrently(self.spark, lambda feed: landing.append(feed, self.landed(feed)), feeds)
         return landing
 
     def scratch_warehouse(self) -> Warehouse:
         """A new, empty warehouse."""
-        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        return Warehouse(self.spark, scratch_folder(self.spark, "warehouse").path)

@@ -88,3 +88,4 @@ class TemporaryFolder(Folder):
         if marker:
             self._fs.delete(self._child(marker), False)
         self._fs.delete(self._root, True)
+        self._fs.cancelDeleteOnExit(self._root)

@@ -21,7 +21,7 @@ from gridhouse.feeds import DATE_PARTS, FEEDS, Feed
 from gridhouse.functions.calendar import zero_padded
 from gridhouse.functions.keys import PATH_WIDTHS, country_key, logical_date
 from gridhouse.functions.time import midnight
-from gridhouse.session import cached, run_concurrently
+from gridhouse.session import materialized, run_concurrently
 from gridhouse.sources.folders import Folder
 from gridhouse.sources.partitions import (
     append_partitions,
@@ -43,6 +43,7 @@ PROVENANCE = StructType(
     ]
 )
 
+_YEAR_FOLDERS = "year=*"
 _DAY_FOLDERS = "year=*/month=*/day=*"
 _MONTH_FILES = "year=*/month=*/*.parquet"
 
@@ -62,6 +63,13 @@ def with_path_values(rows: DataFrame, parts: Iterable[str]) -> DataFrame:
     return rows.withColumns({part: zero_padded(F.col(part), PATH_WIDTHS[part]) for part in parts})
 
 
+def list_files(folder: Folder) -> DataFrame:
+    """The `path` and `length` of every data file in a feed's folder. No file is opened."""
+    years = [f"{folder.path}/{year}" for year in folder.glob(_YEAR_FOLDERS)]
+    reader = folder.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return reader.load(years, format="binaryFile").select("path", "length")
+
+
 class Landing:
     """The landing folders of all feeds under one root."""
 
@@ -85,13 +93,7 @@ class Landing:
         """
         folder = self.folder(feed)
         schema = StructType([*feed.landed_schema, *(PROVENANCE if provenance else ())])
-        daily, monthly = folder.glob(_DAY_FOLDERS), folder.glob(_MONTH_FILES)
-        if dates is not None:
-            months = {day.replace(day=1) for day in dates}
-            daily = [path for path in daily if _date_of(path) in dates]
-            monthly = [path for path in monthly if _date_of(path) in months]
-        elif daily and not monthly:
-            daily = ["year=*"]
+        daily, monthly = _paths_to_read(folder, dates)
 
         def scan(paths: list[str]) -> DataFrame:
             reader = self.spark.read.schema(schema)
@@ -138,13 +140,13 @@ class Landing:
             feed: The feed that the snapshots belong to.
             snapshots: Rows with `response_id` and `fetched_at`, from one response per country-day.
         """
-        if not self._writable(feed).holds("year=*"):
+        if not self._writable(feed).holds(_YEAR_FOLDERS):
             self.overwrite_dates(feed, snapshots)
             return
-        with cached(snapshots):
-            rivals = self.read(feed, days_of(snapshots, logical_date()), provenance=True)
-            with cached(_won_country_days(snapshots, rivals)) as won:
-                self._rewrite(feed, snapshots, won)
+        with materialized(snapshots) as offered:
+            rivals = self.read(feed, days_of(offered, logical_date()), provenance=True)
+            with materialized(_won_country_days(offered, rivals)) as won:
+                self._rewrite(feed, offered, won)
 
     def _rewrite(self, feed: Feed, snapshots: DataFrame, won: DataFrame) -> None:
         """Swap in the won country-days: day by day, or the whole month if it is compacted."""
@@ -172,6 +174,18 @@ def _filed(rows: DataFrame, parts: tuple[str, ...]) -> DataFrame:
     return with_path_values(clustered(rows, parts), parts)
 
 
+def _paths_to_read(folder: Folder, dates: Collection[date] | None) -> tuple[list[str], list[str]]:
+    """The day folders and the compacted files that may hold rows of the given dates."""
+    monthly = folder.glob(_MONTH_FILES)
+    if dates is not None:
+        months = {day.replace(day=1) for day in dates}
+        daily = [path for path in folder.glob(_DAY_FOLDERS) if _date_of(path) in dates]
+        return daily, [path for path in monthly if _date_of(path) in months]
+    if not folder.holds(_DAY_FOLDERS):
+        return [], monthly
+    return folder.glob(_DAY_FOLDERS if monthly else _YEAR_FOLDERS), monthly
+
+
 def _date_of(path: str) -> date:
     """The date of a day folder, or the first day of the month that a compacted file holds."""
     parts = dict(name.split("=", 1) for name in path.split("/") if "=" in name)
@@ -184,18 +198,17 @@ def _days_of_month(month: date) -> list[date]:
 
 def _won_country_days(snapshots: DataFrame, landed: DataFrame) -> DataFrame:
     """The country-days whose snapshot is at least as new as what has landed for them."""
-
-    def newest(rows: DataFrame, name: str) -> DataFrame:
-        keys = country_key().alias("country_key"), logical_date().alias("logical_date")
-        versions = rows.select(*keys, "fetched_at", "response_id").distinct()
-        return versions.groupBy("country_key", "logical_date").agg(
-            F.max(F.struct("fetched_at", "response_id")).alias(name)
-        )
-
-    stamped = landed.where(F.col("fetched_at").isNotNull())
+    keys = {"country_key": country_key(), "logical_date": logical_date()}
+    version = ["fetched_at", "response_id", "is_offered"]
+    offered, held = (
+        rows.withColumns({**keys, "is_offered": F.lit(is_offered)}).select(*keys, *version)
+        for rows, is_offered in ((snapshots, True), (landed, False))
+    )
     return (
-        newest(snapshots, "offered")
-        .join(newest(stamped, "held"), ["country_key", "logical_date"], "left")
-        .where(F.col("held").isNull() | (F.col("offered") >= F.col("held")))
-        .select("country_key", "logical_date")
+        offered.union(held)
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.max(F.struct(*version)).alias("newest"))
+        .where("newest.is_offered")
+        .select(*keys)
     )

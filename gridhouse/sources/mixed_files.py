@@ -24,6 +24,7 @@ from gridhouse.functions.time import EPOCH, MICROSECOND, instant, interval
 from gridhouse.operators.frames import union_all
 from gridhouse.session import ship_with_tasks
 from gridhouse.sources.folders import Folder
+from gridhouse.sources.landing import list_files
 
 ship_with_tasks(__name__)
 
@@ -35,8 +36,6 @@ def read_mixed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
 
     Columns match by name, ignoring case. Extra columns are dropped and absent ones are null.
     """
-    if not Folder(spark, path).holds("year=*"):
-        return spark.read.schema(feed.landed_schema).parquet()
     scans = [spark.read.schema(feed.landed_schema).parquet()]
     for form, files in _files_by_form(spark, path, feed).items():
         stored = list(zip(feed.file_schema, form, strict=True))
@@ -63,12 +62,7 @@ def _files_by_form(spark: SparkSession, path: str, feed: Feed) -> dict[tuple[str
             forms = [_form(file, declared) for file in batch["path"].to_pylist()]
             yield batch.append_column("form", pa.array(forms, pa.list_(pa.string())))
 
-    listing = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        .load(f"{path}/year=*")
-        .select("path")
-    )
+    listing = list_files(Folder(spark, path)).select("path")
     groups = defaultdict(list)
     for file, form in listing.mapInArrow(inspect, "path string, form array<string>").collect():
         groups[tuple(form)].append(file)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.feeds import ACTUAL_LOAD, FORECAST_FEEDS, LOAD_FORECAST, Feed
 from gridhouse.functions.time import hour_start
-from gridhouse.operators.current import complete_rows, current_readings, current_rows
+from gridhouse.operators.current import READING_KEY, complete_rows, current_readings, current_rows
 from gridhouse.operators.frames import SourceViews
 from gridhouse.plans.incremental import DeliveryLog, tagged
 from gridhouse.plans.models import join_forecasts, staged, staging_name, staging_table
@@ -119,9 +119,10 @@ class ForecastAlertsJob(_LoggedJob):
             staged(complete_rows(view, feed), feed) for feed, view in views.items()
         )
         actual, forecast = F.col("actual_load"), F.col("forecasted_load")
+        direction = F.when(actual > forecast, "above").otherwise("below")
         alerts = (
-            actuals.join(forecasts, ["country_code", "ts"])
+            actuals.join(forecasts, READING_KEY)
             .where(self.parts * F.abs(actual - forecast) > F.abs(forecast))
-            .withColumn("direction", F.when(actual > forecast, "above").otherwise("below"))
+            .select(*actuals.columns, forecast, direction.alias("direction"))
         )
         self.table.append_new(alerts, days)

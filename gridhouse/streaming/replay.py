@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gridhouse.operators.frames import union_all
 from gridhouse.session import run_concurrently, scratch_folder
-from gridhouse.sources.folders import Folder
 from gridhouse.streaming.runner import StreamJob, start
 
 
@@ -32,7 +31,7 @@ def replay(
         arrival: A non-null number per row; rows with smaller numbers are delivered earlier.
         waves: The number of deliveries, each covering an equal range of `arrival`.
     """
-    root = Folder(spark, scratch_folder(spark, "replay"))
+    root = scratch_folder(spark, "replay")
     arrivals = union_all(table.select(arrival.alias("at")) for table in tables.values())
     first, last = arrivals.agg(F.min("at"), F.max("at")).first()
     bucket = F.width_bucket(arrival, F.lit(first), F.lit(last), waves)

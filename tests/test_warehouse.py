@@ -98,7 +98,7 @@ def test_scratch_space_lies_under_the_shared_folder(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    first, second = scratch_folder(session, "test"), scratch_folder(session, "test")
+    first, second = scratch_folder(session, "test").path, scratch_folder(session, "test").path
     assert first != second
     assert Path(first).parent == Path(second).parent == tmp_path
 
