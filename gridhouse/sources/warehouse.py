@@ -26,6 +26,11 @@ PARTITION_PREFIX = "partition_"
 
 _SLOTS = ("a", "b")
 _BUILD = "_build.json"
+# Spark's name for the partition of rows that have no time.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# Partitions by their first day; None stands for that of the rows without a time.
+Partitions = Iterable[date | None]
 
 
 @dataclass(frozen=True)
@@ -98,7 +103,8 @@ class Table:
 
     Rebuilds alternate between two folders. A marker, written last, makes the new one current, so
     a rebuild that fails or is stopped leaves the earlier table whole and readable. `layout`
-    applies to rebuilds; everything else follows the layout recorded with the current build.
+    applies to rebuilds; everything else follows the layout recorded with the current build. An
+    unpartitioned table counts as one partition.
     """
 
     def __init__(self, folder: Folder, layout: Layout = UNPARTITIONED) -> None:
@@ -124,13 +130,13 @@ class Table:
         """Whether the table has been built."""
         return self.folder.holds(f"*/{_BUILD}")
 
-    def read(self, partitions: Iterable[date] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of the given partitions without listing the others' files."""
         build = self._require_build()
-        if partitions is None:
+        if partitions is None or not build.layout.partition_by:
             return self._scan(build).select(*build.schema.names)
         column = build.layout.partition_column
-        wanted = {f"{column}={day}" for day in partitions}
+        wanted = {f"{column}={day or _NULL_PARTITION}" for day in partitions}
         stored = [name for name in build.folder.glob(f"{column}=*") if name in wanted]
         paths = [f"{build.folder.path}/{name}" for name in stored]
         return self.spark.read.schema(build.schema).parquet(*paths)
@@ -170,7 +176,7 @@ class Table:
         else:
             self.rebuild(rows)
 
-    def append_new(self, rows: DataFrame, partitions: Iterable[date] | None = None) -> None:
+    def append_new(self, rows: DataFrame, partitions: Partitions | None = None) -> None:
         """Add the distinct rows that the table does not hold yet, so repeating it adds nothing.
 
         Naming the `partitions` that the rows fall into spares reading the others.
@@ -180,7 +186,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into by rows computed from other tables."""
-        if build := self._writable_build():
+        build = self._writable_build()
+        if build and build.layout.partition_by:
             layout = build.layout
             overwrite_partitions(
                 layout.arrange(rows), build.folder, layout.partition_by, layout.sort_by
@@ -189,22 +196,22 @@ class Table:
             self.rebuild(rows)
 
     def merge(
-        self,
-        rows: DataFrame,
-        partitions: Iterable[date],
-        resolve: Callable[[DataFrame], DataFrame],
+        self, rows: DataFrame, partitions: Partitions, resolve: Callable[[DataFrame], DataFrame]
     ) -> None:
         """Upsert `rows`, which fall into `partitions`.
 
         `resolve` receives the stored and the new rows of those partitions together, and returns
         the rows that are to stand in their place.
         """
-        if build := self._writable_build():
+        build = self._writable_build()
+        merged = resolve(self.read(partitions).unionByName(rows) if build else rows)
+        if build and build.layout.partition_by:
             layout = build.layout
-            merged = layout.arrange(resolve(self.read(partitions).unionByName(rows)))
-            rewrite_partitions(merged, build.folder, layout.partition_by, layout.sort_by)
+            rewrite_partitions(
+                layout.arrange(merged), build.folder, layout.partition_by, layout.sort_by
+            )
         else:
-            self.rebuild(resolve(rows))
+            self.rebuild(merged)
 
     def _slot(self, build_number: int) -> Folder:
         return self.folder / _SLOTS[build_number % len(_SLOTS)]
@@ -265,7 +272,6 @@ class Warehouse:
         return self.table(name, layout).rebuild(rows).read()
 
 
-def days_of(rows: DataFrame, ts: Column | str = "ts") -> list[date]:
+def days_of(rows: DataFrame, ts: Column | str = "ts") -> list[date | None]:
     """The UTC days that `rows` touch. The calendar bounds their number, not the data."""
-    days = rows.select(utc_day(ts).alias("day")).dropna().distinct()
-    return sorted(row.day for row in days.collect())
+    return [row.day for row in rows.select(utc_day(ts).alias("day")).distinct().collect()]

@@ -15,7 +15,7 @@ from gridhouse.functions.time import HOUR
 from gridhouse.plans import models
 from gridhouse.session import scratch_folder
 from gridhouse.sources.folders import Folder, TemporaryFolder
-from gridhouse.sources.warehouse import BY_DAY, BY_DAY_ORDERED
+from gridhouse.sources.warehouse import BY_DAY, BY_DAY_ORDERED, UNPARTITIONED, days_of
 from tests.samples import at, data_files, readings
 
 
@@ -80,10 +80,20 @@ def test_a_range_read_opens_only_the_days_that_overlap(spark, warehouse):
 
 def test_appending_new_rows_twice_adds_them_once(spark, warehouse):
     table = warehouse.table("load", BY_DAY)
-    rows = readings(spark, [("DE", at("2024-03-01"), None)] * 2 + [("DE", at("2024-03-01"), 1)])
+    ts = at("2024-03-01")
+    rows = readings(spark, [("DE", ts, None), ("DE", ts, None), ("DE", ts, 1), ("DE", None, 1)])
     for _ in range(2):
-        table.append_new(rows, [date(2024, 3, 1)])
-        assert table.read().count() == 2
+        table.append_new(rows, days_of(rows))
+        assert table.read().count() == 3
+
+
+@pytest.mark.parametrize("layout", [BY_DAY, UNPARTITIONED], ids=["by_day", "unpartitioned"])
+def test_a_merge_keeps_stored_rows_with_and_without_a_time(spark, warehouse, layout):
+    stored = readings(spark, [("DE", at("2024-03-01"), 1), ("DE", None, 2)])
+    table = warehouse.table("load", layout).rebuild(stored)
+    new = readings(spark, [("DE", None, 2), ("FR", None, 3)])
+    table.merge(new, days_of(new), lambda rows: rows.distinct())
+    assert sorted(row.actual_load for row in table.read().collect()) == [1, 2, 3]
 
 
 def test_an_append_does_not_commit_the_tasks_of_a_killed_job(spark, warehouse):
