@@ -14,6 +14,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.feeds import FEEDS, GENERATION, WIND_SOLAR_FORECAST, Feed, with_wind_exchanged
+from gridhouse.functions.time import naive_utc
 from gridhouse.named_queries import named_queries
 from gridhouse.plans import catalog, compaction, ingest, refresh, requests, retention, wind_repair
 from gridhouse.quality import gates
@@ -30,8 +31,7 @@ Command = Callable[[SparkSession, Options], int | None]
 
 
 def _utc_time(text: str) -> datetime:
-    value = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
-    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+    return naive_utc(datetime.now(UTC) if text == "now" else datetime.fromisoformat(text))
 
 
 _TABLE_STREAMS = {

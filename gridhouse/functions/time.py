@@ -7,7 +7,7 @@ so the session's zone never matters.
 
 from __future__ import annotations
 
-from datetime import date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,10 +26,15 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def naive_utc(value: datetime) -> datetime:
+    """An aware time moved to UTC and stripped of its zone. A naive time is UTC already."""
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+
+
 def instant(value: date | datetime) -> Column:
-    """A literal instant: midnight of a date, a naive UTC time, or an aware time moved to UTC."""
-    if isinstance(value, datetime) and value.tzinfo is not None:
-        value = value.replace(tzinfo=None) - value.utcoffset()
+    """A literal instant: midnight of a date, or a time in UTC."""
+    if isinstance(value, datetime):
+        value = naive_utc(value)
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
-from datetime import date, datetime
+from datetime import date, datetime, time
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from gridhouse.functions.time import MICROSECOND, instant, month_start, utc_day
+from gridhouse.functions.time import instant, month_start, naive_utc, utc_day
 from gridhouse.sources.folders import Folder
 from gridhouse.sources.partitions import (
     append_partitions,
@@ -97,6 +97,15 @@ class Build:
     layout: Layout
     row_count: int
 
+    def read_partitions(self, is_wanted: Callable[[date | None], bool]) -> DataFrame:
+        """The rows of the partitions whose first day passes a test."""
+        paths = []
+        for name in self.folder.glob(f"{self.layout.partition_column}=*"):
+            value = name.partition("=")[2]
+            if is_wanted(None if value == _NULL_PARTITION else date.fromisoformat(value)):
+                paths.append(f"{self.folder.path}/{name}")
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
 
 class Table:
     """A table that can be rebuilt as a whole or maintained partition by partition.
@@ -134,25 +143,21 @@ class Table:
         """All rows, or those of the given partitions without listing the others' files."""
         build = self._require_build()
         if partitions is None or not build.layout.partition_by:
-            return self._scan(build).select(*build.schema.names)
-        column = build.layout.partition_column
-        wanted = {f"{column}={day or _NULL_PARTITION}" for day in partitions}
-        stored = [name for name in build.folder.glob(f"{column}=*") if name in wanted]
-        paths = [f"{build.folder.path}/{name}" for name in stored]
-        return self.spark.read.schema(build.schema).parquet(*paths)
+            reader = self.spark.read.schema(build.layout.stored_schema(build.schema))
+            return reader.parquet(build.folder.path).select(*build.schema.names)
+        wanted = set(partitions)
+        return build.read_partitions(lambda day: day in wanted)
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
-        """The rows from `start` up to but excluding `end`; only overlapping partitions are read."""
+        """The rows from `start` up to but excluding `end`. Other partitions aren't even listed."""
         build = self._require_build()
-        layout = build.layout
-        first, last = (layout.partition_of(instant(bound)) for bound in (start, end - MICROSECOND))
-        time = F.col(layout.time_column)
-        return (
-            self._scan(build)
-            .where(F.col(layout.partition_column).between(first, last))
-            .where((time >= instant(start)) & (time < instant(end)))
-            .select(*build.schema.names)
+        start, end = naive_utc(start), naive_utc(end)
+        first = start.date() if build.layout.grain == "day" else start.date().replace(day=1)
+        overlapping = build.read_partitions(
+            lambda day: day is not None and first <= day and datetime.combine(day, time.min) < end
         )
+        ts = F.col(build.layout.time_column)
+        return overlapping.where((ts >= instant(start)) & (ts < instant(end)))
 
     def rebuild(self, rows: DataFrame) -> Table:
         """Replace the whole table by `rows`, which may be read from the table itself."""
@@ -216,10 +221,6 @@ class Table:
     def _slot(self, build_number: int) -> Folder:
         return self.folder / _SLOTS[build_number % len(_SLOTS)]
 
-    def _scan(self, build: Build) -> DataFrame:
-        schema = build.layout.stored_schema(build.schema)
-        return self.spark.read.schema(schema).parquet(build.folder.path)
-
     def _require_build(self) -> Build:
         build = self.current_build()
         if build is None:

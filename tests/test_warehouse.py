@@ -76,6 +76,9 @@ def test_a_range_read_opens_only_the_days_that_overlap(spark, warehouse):
         file.write_bytes(b"not a Parquet file")
     rows = table.read_range(at("2024-03-02 22:00"), at("2024-03-04 00:00")).collect()
     assert sorted(row.actual_load for row in rows) == list(range(46, 72))
+    zoned = table.read_range(at("2024-03-03 00:00+01:00"), at("2024-03-03 02:00+01:00")).collect()
+    assert sorted(row.actual_load for row in zoned) == [47, 48]
+    assert table.read_range(at("2024-03-03"), at("2024-03-02")).collect() == []
 
 
 def test_appending_new_rows_twice_adds_them_once(spark, warehouse):
