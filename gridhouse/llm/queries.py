@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridhouse.llm import bpe, language_id, packing, quality, sharding
+from gridhouse.llm import bpe, language_id, minhash, packing, quality, sharding
 from gridhouse.llm.corpus import read_table
+from gridhouse.llm.edit_fingerprints import edit_duplicates
+from gridhouse.llm.embedding_dedup import near_duplicate_vectors
 from gridhouse.llm.frames import utf8
+from gridhouse.llm.suffix_dedup import remove_repeats
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -67,3 +70,31 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
     )
     sharded = sharding.assign_shards(records, shards)
     return sharded.withColumn("grown_shard", sharding.shard_of(sharded, shards + 1))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links and component among those of its label, at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), threshold=0.98)
+
+
+def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, by three-word shingles at a similarity of 0.85."""
+    docs = read_table(spark, data_dir, "documents")
+    return minhash.near_duplicates(docs, shingle_words=3, threshold=0.85)
+
+
+def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of copies that differ from each other in a few characters."""
+    return edit_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses to the 50-byte strings of earlier ones, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs, min_bytes=50).select(
+        "doc_id",
+        F.length(utf8("text")).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
