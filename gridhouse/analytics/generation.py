@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.analytics.places import in_countries
@@ -13,6 +13,7 @@ from gridhouse.functions.measures import any_present, or_zero, per_measure, tota
 from gridhouse.functions.time import HOUR, hour_start, interval, month_start, ticks, utc_day
 from gridhouse.operators.correlation import lagged_correlations
 from gridhouse.operators.current import READING_KEY, per_area_day
+from gridhouse.operators.lookback import with_earlier
 from gridhouse.operators.runs import Runs
 
 WIND_AND_SOLAR = ("solar_actual_aggregated", "wind_offshore_actual_aggregated", ONSHORE_OUTPUT)
@@ -66,6 +67,41 @@ def renewable_share_and_carbon(generation: DataFrame, production_types: DataFram
     )
 
 
+def marginal_emissions(generation: DataFrame, production_types: DataFrame) -> DataFrame:
+    """Per area and UTC month, the change in emissions for each unit by which output changes.
+
+    It is the least-squares slope through the origin, over changes between rows exactly an hour
+    apart. Only output with a known factor that both rows report counts. A pair is taken for a spike,
+    and left out, unless both its totals are positive and within a factor of two.
+    """
+    rated = production_types.where(F.col("is_output") & F.col("measure_name").isin(*GENERATION.measures))
+    known = dict(rated.select("measure_name", "co2_factor").dropna().collect())
+    factors = {name: known[name] for name in GENERATION.measures if name in known}
+
+    def over_shared(term: Callable[[Column, Column, float], Column]) -> Column:
+        pairs = ((F.col("earlier")[name], F.col(name), factor) for name, factor in factors.items())
+        terms = (F.when((x + y).isNotNull(), term(x, y, factor)).otherwise(0) for x, y, factor in pairs)
+        return sum(terms, F.lit(0.0))
+
+    sums = {
+        "before": over_shared(lambda before, after, factor: before),
+        "after": over_shared(lambda before, after, factor: after),
+        "output": over_shared(lambda before, after, factor: after - before),
+        "emissions": over_shared(lambda before, after, factor: (after - before) * factor),
+    }
+    before, after, output, emissions = map(F.col, sums)
+    return (
+        with_earlier(generation, ["country_code"], list(factors), HOUR)
+        .withColumns(sums)
+        .where((before > 0) & (before <= 2 * after) & (after <= 2 * before))
+        .groupBy("country_code", month_start().alias("month_start"))
+        .agg(
+            F.count("*").alias("pairs"),
+            F.try_divide(F.sum(output * emissions), F.sum(output * output)).alias("marginal_factor"),
+        )
+    )
+
+
 def supply_demand_balance(load: DataFrame, generation: DataFrame) -> DataFrame:
     """Per area and UTC day, net generation minus load, and the instants that only one feed has.
 

@@ -5,10 +5,10 @@ No sampling interval is assumed. Areas may report hourly or several times a seco
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridhouse.functions.measures import time_of_max, time_of_min
+from gridhouse.functions.measures import or_zero, time_of_max, time_of_min
 from gridhouse.functions.time import (
     DAY,
     HOUR,
@@ -20,7 +20,7 @@ from gridhouse.functions.time import (
     utc_day,
 )
 from gridhouse.operators.current import hourly_load
-from gridhouse.operators.lookback import into_days, trailing_stats
+from gridhouse.operators.lookback import trailing_stats, with_earlier
 from gridhouse.operators.quantiles import descending_places
 
 
@@ -54,19 +54,39 @@ def hourly_filled(readings: DataFrame, max_hole_hours: int = 6) -> DataFrame:
 
 def daily_energy(readings: DataFrame) -> DataFrame:
     """Energy per area and UTC day. A reading holds until the next one, but for an hour at most."""
-    next_ts = F.lead("ts").over(Window.partitionBy("utc_day", "country_code").orderBy("ts"))
-    held_from = F.greatest("ts", midnight("utc_day"))
-    held_until = F.least(next_ts, F.col("ts") + interval(HOUR), midnight(F.date_add("utc_day", 1)))
     per_hour = HOUR / MICROSECOND
+    next_ts = F.lead("ts").over(Window.partitionBy("hour", "country_code").orderBy("ts"))
+    hours = (
+        readings.withColumn("hour", ticks("ts", HOUR))
+        .withColumn("held", elapsed("ts", next_ts, MICROSECOND))
+        .groupBy("hour", "country_code")
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.max_by("actual_load", "ts").alias("last_load"),
+            F.sum(F.col("actual_load") * (F.col("held") / per_hour)).alias("inner_energy"),
+        )
+    )
+    # Only an hour's last reading looks beyond the hour, and so perhaps beyond midnight.
+    following = F.lead("first_ts").over(Window.partitionBy("country_code").orderBy("hour"))
+    day = utc_day("last_ts")
+    split = F.least("until", midnight(F.date_add(day, 1)))
+
+    def share(on_day: Column, start: Column | str, last: Column | str, end: Column | str, inner: Column) -> Column:
+        energy = inner + F.col("last_load") * (elapsed(last, end, MICROSECOND) / per_hour)
+        held = elapsed(start, end, MICROSECOND)
+        return F.struct(on_day.alias("utc_day"), held.alias("held"), energy.alias("energy"))
+
+    shares = F.array(
+        share(day, "first_ts", "last_ts", split, or_zero("inner_energy")),
+        share(F.date_add(day, 1), split, split, "until", F.lit(0.0)),
+    )
     return (
-        into_days(readings, HOUR)
-        .withColumn("held", elapsed(held_from, held_until, MICROSECOND))
+        hours.withColumn("until", F.least(following, F.col("last_ts") + interval(HOUR)))
+        .select("country_code", F.inline(shares))
         .where(F.col("held") > 0)
         .groupBy("country_code", "utc_day")
-        .agg(
-            (F.sum("held") / per_hour).alias("covered_hours"),
-            F.sum(F.col("actual_load") * (F.col("held") / per_hour)).alias("energy"),
-        )
+        .agg((F.sum("held") / per_hour).alias("covered_hours"), F.sum("energy").alias("energy"))
         .withColumn("mean_load", F.col("energy") / F.col("covered_hours"))
     )
 
@@ -85,17 +105,10 @@ def rolling_day(readings: DataFrame) -> DataFrame:
 
 def ramps(readings: DataFrame) -> DataFrame:
     """Per area and UTC day, the steepest rise and fall between readings exactly an hour apart."""
-    hour = HOUR // MICROSECOND
-    an_hour_earlier = (
-        Window.partitionBy("country_code", "utc_day")
-        .orderBy(ticks("ts", MICROSECOND))
-        .rangeBetween(-hour, -hour)
-    )
     return (
-        into_days(readings, HOUR)
-        .withColumn("ramp", F.col("actual_load") - F.max("actual_load").over(an_hour_earlier))
-        .where(F.col("ramp").isNotNull() & (utc_day() == F.col("utc_day")))
-        .groupBy("country_code", "utc_day")
+        with_earlier(readings, ["country_code"], ["actual_load"], HOUR)
+        .withColumn("ramp", F.col("actual_load") - F.col("earlier.actual_load"))
+        .groupBy("country_code", utc_day().alias("utc_day"))
         .agg(
             F.count("*").alias("ramps"),
             F.max("ramp").alias("max_ramp"),

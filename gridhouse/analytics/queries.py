@@ -6,15 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.analytics import forecasts, generation, load_calendar, load_series, sketches
+from gridhouse.analytics import forecasts, generation, load_calendar, load_series, mart, sketches
 from gridhouse.feeds import ACTUAL_LOAD, GENERATION, LOAD_FORECAST, WIND_SOLAR_FORECAST
+from gridhouse.plans.catalog import Namespaces
 from gridhouse.plans.models import CALENDAR_START
 from gridhouse.sources.dataset import Dataset
 
 
 def hourly_load_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load as a gapless hourly series per area, with short holes interpolated."""
-    return load_series.hourly_filled(Dataset(spark, data_dir).load_by_day())
+    return load_series.hourly_filled(Dataset(spark, data_dir).readings())
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,44 +35,44 @@ def load_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's exact load duration curve."""
-    return load_series.duration_curve(Dataset(spark, data_dir).load_by_day())
+    return load_series.duration_curve(Dataset(spark, data_dir).readings())
 
 
 def load_calendar_rollup(
     spark: SparkSession, data_dir: str, last_day: date = date(2024, 12, 31)
 ) -> DataFrame:
     """Each area's load by month, quarter, year and overall, within the calendar dimension."""
-    readings = Dataset(spark, data_dir).load_by_day()
+    readings = Dataset(spark, data_dir).readings()
     return load_calendar.calendar_rollup(readings, CALENDAR_START, last_day)
 
 
 def weekly_load_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's mean load per ISO week against the week before."""
-    return load_calendar.weekly_change(Dataset(spark, data_dir).load_by_day())
+    return load_calendar.weekly_change(Dataset(spark, data_dir).readings())
 
 
 def local_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's typical load by local clock hour, for weekdays and weekends."""
     data = Dataset(spark, data_dir)
-    return load_calendar.local_profile(data.load_by_day(), data.table("countries"))
+    return load_calendar.local_profile(data.readings(), data.table("countries"))
 
 
 def peak_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's five days with the highest peak load in every year."""
-    return load_calendar.peak_days(Dataset(spark, data_dir).load_by_day())
+    return load_calendar.peak_days(Dataset(spark, data_dir).readings())
 
 
 def coincident_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each grid region's peak hour per month, and every area's share in it."""
     data = Dataset(spark, data_dir)
-    return load_calendar.coincident_peaks(data.load_by_day(), data.table("countries"))
+    return load_calendar.coincident_peaks(data.readings(), data.table("countries"))
 
 
 def holiday_load_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load on public holidays against the same weekday in neighbouring weeks."""
     data = Dataset(spark, data_dir)
     return load_calendar.holiday_effect(
-        data.load_by_day(), data.table("countries"), data.table("holiday_lines")
+        data.readings(), data.table("countries"), data.table("holiday_lines")
     )
 
 
@@ -104,17 +105,30 @@ def residual_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def generation_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's monthly generation mix, with shares and ranks."""
     data = Dataset(spark, data_dir)
-    return generation.monthly_mix(data.generation_by_day(), data.table("production_types"))
+    return generation.monthly_mix(data.current(GENERATION), data.table("production_types"))
 
 
 def renewable_share_and_carbon(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renewable share and carbon intensity of each area's generation per day."""
     data = Dataset(spark, data_dir)
     return generation.renewable_share_and_carbon(
-        data.generation_by_day(), data.table("production_types")
+        data.current(GENERATION), data.table("production_types")
     )
 
 
+def marginal_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each area's emissions change with its generation, per month."""
+    data = Dataset(spark, data_dir)
+    return generation.marginal_emissions(data.current(GENERATION), data.table("production_types"))
+
+
+def hourly_grid_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored and published table of hourly actuals and forecasts per area."""
+    data = Dataset(spark, data_dir)
+    namespace = Namespaces.unused().modelled
+    return mart.rebuild_mart(data.views(), data.scratch_warehouse(), namespace).read()
+
+
 def supply_demand_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's net generation against its load, per day."""
     data = Dataset(spark, data_dir)
@@ -123,7 +137,7 @@ def supply_demand_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pumped_storage_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's pumped storage, cut into phases of pumping and generating."""
-    return generation.pumped_storage_phases(Dataset(spark, data_dir).generation_by_day())
+    return generation.pumped_storage_phases(Dataset(spark, data_dir).current(GENERATION))
 
 
 def low_wind_solar_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,13 +149,13 @@ def low_wind_solar_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def wind_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely onshore wind in one country follows that in another."""
     data = Dataset(spark, data_dir)
-    return generation.wind_correlation(data.generation_by_day(), data.table("countries"))
+    return generation.wind_correlation(data.current(GENERATION), data.table("countries"))
 
 
 def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load percentiles per area, by month and overall, from stored monthly sketches."""
     data = Dataset(spark, data_dir)
-    monthly = sketches.monthly_load_sketches(data.load_by_day())
+    monthly = sketches.monthly_load_sketches(data.readings())
     return sketches.load_quantiles(data.scratch_warehouse().store("load_sketches", monthly))
 
 

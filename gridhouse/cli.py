@@ -13,15 +13,27 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridhouse.analytics import mart
 from gridhouse.feeds import FEEDS, GENERATION, WIND_SOLAR_FORECAST, Feed, with_wind_exchanged
 from gridhouse.functions.time import naive_utc
 from gridhouse.named_queries import named_queries
-from gridhouse.plans import catalog, compaction, ingest, refresh, requests, retention, wind_repair
-from gridhouse.quality import gates
+from gridhouse.plans import (
+    adoption,
+    catalog,
+    compaction,
+    dictionary,
+    generation_repair,
+    ingest,
+    propagation,
+    refresh,
+    requests,
+    wind_repair,
+)
+from gridhouse.quality import gates, model_rules
 from gridhouse.session import build_session, run_concurrently
 from gridhouse.sources.dataset import SCHEMAS
-from gridhouse.sources.landing import Landing
-from gridhouse.sources.mixed_files import read_mixed_files
+from gridhouse.sources.landing import DEFAULT_BUCKETS, Landing
+from gridhouse.sources.responses import labelled_generation
 from gridhouse.sources.warehouse import Warehouse
 from gridhouse.streaming import readings, runner
 from gridhouse.streaming.responses import FetchOutagesJob, LandingJob
@@ -54,10 +66,14 @@ _OPTIONS = {
     "--as-of": {"type": _utc_time, "default": "now", "help": "time of the run (default: now)"},
     "--lookback-days": {"type": int, "default": requests.LOOKBACK_DAYS},
     "--seeds": {"help": "folder of CSV lookup files"},
-    "--retention-days": {"type": int, "help": "age beyond which days are dropped"},
+    "--retention-days": {"type": int, "help": "a lasting limit on the age of stored days"},
+    "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "area buckets of a new feed"},
+    "--folders": {"nargs": "+", "metavar": "FEED=FOLDER", "default": (), "help": "other names"},
+    "--types": {"required": True, "help": "Parquet file or folder of production types"},
+    "--test": {"action": "store_true", "help": "test the built tables as a last step"},
     "--by-country": {"action": "store_true", "help": "keep country_code in the facts"},
     "--namespaces": {"nargs": 2, "metavar": ("RAW", "MODELLED"), "default": ()},
-    "--table": {"required": True, "help": "catalog name of a published table"},
+    "--tables": {"nargs": "+", "required": True, "help": "names of warehouse tables"},
     "--inbox": {"required": True, "help": "folder with 'responses' and a subfolder per feed"},
     "--checkpoint": {"required": True, "help": "this stream's own folder on shared storage"},
     "--every": {"help": "trigger interval, such as '5 minutes' (default: catch up and stop)"},
@@ -73,7 +89,7 @@ _COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     parser = argparse.ArgumentParser(prog="gridhouse", description=__doc__)
-    parser.set_defaults(exchange_wind=False, feeds=_FEED_NAMES)
+    parser.set_defaults(exchange_wind=False, buckets=DEFAULT_BUCKETS, feeds=_FEED_NAMES)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the named queries.")
     for name, (command, option_names) in _COMMANDS.items():
@@ -103,17 +119,24 @@ def _command(name: str, *option_names: str) -> Callable[[Command], Command]:
 def _backfill(spark: SparkSession, options: Options) -> None:
     """List the country-days that are due and have not landed."""
     runs = spark.read.schema(SCHEMAS["scheduled_runs"]).parquet(options.runs)
-    views = Landing(spark, options.landing).views()
+    views = _landing(spark, options).views()
     due = requests.backfill_requests(runs, views, options.as_of.date(), options.lookback_days)
     _deliver(due, options)
 
 
 @_command(
-    "ingest", "--responses", "--landing", "--feeds", "--exchange-wind", "--dates", "--countries"
+    "ingest",
+    "--responses",
+    "--landing",
+    "--feeds",
+    "--exchange-wind",
+    "--dates",
+    "--countries",
+    "--buckets",
 )
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Land provider responses, each replacing its own country-day."""
-    responses, landing = _responses(spark, options), Landing(spark, options.landing)
+    responses, landing = _responses(spark, options), _landing(spark, options)
     run_concurrently(
         spark,
         lambda feed: ingest.ingest(responses, landing, feed, options.dates, options.countries),
@@ -126,25 +149,34 @@ def _catch_up(spark: SparkSession, options: Options) -> None:
     """Land the forecast days that were missed, leaving landed ones alone."""
     ingest.catch_up(
         _responses(spark, options),
-        Landing(spark, options.landing),
+        _landing(spark, options),
         options.as_of.date(),
         options.lookback_days,
         [feed for feed in _feeds(options) if feed.is_forecast],
     )
 
 
-@_command("adopt", "--source", "--landing", "--feeds")
+@_command("propagate", "--responses", "--landing", "--warehouse", "--exchange-wind")
+def _propagate(spark: SparkSession, options: Options) -> None:
+    """Land provider responses and rewrite the days of staging and facts that they change."""
+    landing, warehouse = _landing(spark, options), Warehouse(spark, options.warehouse)
+    propagation.propagate_fetches(_responses(spark, options), landing, warehouse, _feeds(options))
+
+
+@_command("adopt", "--source", "--landing", "--feeds", "--folders", "--buckets")
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Copy landing folders that other tools wrote, giving every file the declared schema."""
-    source, target = _two_landings(spark, options)
-    for feed in _feeds(options):
-        target.overwrite_dates(feed, read_mixed_files(spark, source.folder(feed).path, feed))
+    renamed = dict(pair.partition("=")[::2] for pair in options.folders)
+    if unknown := renamed.keys() - _FEED_NAMES:
+        raise SystemExit(f"--folders names no feed in {sorted(unknown)}")
+    folders = {feed: renamed.get(feed.name, feed.name) for feed in _feeds(options)}
+    adoption.adopt(options.source, folders, _two_landings(spark, options)[1])
 
 
 @_command("check", "--landing", "--warehouse", "--as-of")
 def _check(spark: SparkSession, options: Options) -> int:
     """Run the freshness and not-null checks and store their reports."""
-    views, warehouse = Landing(spark, options.landing).views(), Warehouse(spark, options.warehouse)
+    views, warehouse = _landing(spark, options).views(), Warehouse(spark, options.warehouse)
     verdicts = [
         gates.record(gates.freshness(views, [options.as_of]), warehouse, "freshness"),
         gates.record(gates.not_null(views), warehouse, "not_null"),
@@ -155,17 +187,25 @@ def _check(spark: SparkSession, options: Options) -> int:
 
 
 @_command(
-    "refresh", "--landing", "--warehouse", "--as-of", "--seeds", "--retention-days", "--by-country"
+    "refresh",
+    "--landing",
+    "--warehouse",
+    "--as-of",
+    "--seeds",
+    "--retention-days",
+    "--by-country",
+    "--test",
 )
 def _refresh(spark: SparkSession, options: Options) -> int:
     """Check the landing zone and, if it passes, rebuild every model."""
     steps = refresh.refresh_warehouse(
-        Landing(spark, options.landing),
+        _landing(spark, options),
         Warehouse(spark, options.warehouse),
         options.as_of,
         options.seeds,
         options.retention_days,
         options.by_country,
+        model_rules.STANDARD_RULES if options.test else (),
     )
     for step in steps:
         print(f"{step.name:<26}{step.status:<9}{'' if step.row_count is None else step.row_count}")
@@ -175,7 +215,7 @@ def _refresh(spark: SparkSession, options: Options) -> int:
 @_command("publish", "--landing", "--warehouse", "--namespaces")
 def _publish(spark: SparkSession, options: Options) -> None:
     """Declare the raw and modelled tables and views in the catalog."""
-    landing, warehouse = Landing(spark, options.landing), Warehouse(spark, options.warehouse)
+    landing, warehouse = _landing(spark, options), Warehouse(spark, options.warehouse)
     catalog.publish(landing, warehouse, catalog.Namespaces(*options.namespaces))
 
 
@@ -186,20 +226,53 @@ def _sql(spark: SparkSession, options: Options) -> None:
     _deliver(spark.sql(options.statement), options)
 
 
+@_command("dictionary", "--landing", "--warehouse", "--namespaces")
+def _dictionary(spark: SparkSession, options: Options) -> None:
+    """Publish the tables and views, and write their data dictionary into the warehouse."""
+    _publish(spark, options)
+    warehouse = Warehouse(spark, options.warehouse)
+    print(dictionary.write_dictionary(warehouse, catalog.Namespaces(*options.namespaces)))
+
+
+@_command("mart", "--landing", "--warehouse", "--namespaces")
+def _mart(spark: SparkSession, options: Options) -> None:
+    """Rebuild and publish the hourly table of actuals and forecasts per area."""
+    views, warehouse = _landing(spark, options).views(), Warehouse(spark, options.warehouse)
+    mart.rebuild_mart(views, warehouse, catalog.Namespaces(*options.namespaces).modelled)
+
+
 @_command("compact", "--landing", "--feeds", "--as-of")
 def _compact(spark: SparkSession, options: Options) -> None:
     """Merge the daily landing files of closed months."""
-    landing = Landing(spark, options.landing)
+    landing = _landing(spark, options)
     for feed in _feeds(options):
         months = compaction.compact_landing(landing, feed, options.as_of.date())
         print(f"{feed.name}: {len(months)} months compacted")
 
 
-@_command("expire", "--table", "--as-of", "--retention-days")
+@_command("expire", "--warehouse", "--tables", "--as-of", "--retention-days")
 def _expire(spark: SparkSession, options: Options) -> None:
-    """Take the days older than the retention limit out of a published table."""
-    days = retention.expire_days(spark, options.table, options.as_of.date(), options.retention_days)
-    print(f"{options.table}: {len(days)} days expired")
+    """Let the old days of tables expire, by a new age limit or by the one stored with each."""
+    as_of, limit = options.as_of.date(), options.retention_days
+    for name in options.tables:
+        table = Warehouse(spark, options.warehouse).table(name)
+        if not table.exists():
+            raise SystemExit(f"The warehouse has no table {name}")
+        days = table.expire(as_of) if limit is None else table.limit_age(limit, as_of)
+        print(f"{name}: {len(days)} days expired")
+
+
+@_command("repair-generation", "--source", "--landing", "--warehouse", "--responses", "--types")
+def _repair_generation(spark: SparkSession, options: Options) -> None:
+    """Copy landed generation to another landing zone, with shifted values moved back."""
+    source, target = _two_landings(spark, options)
+    generation_repair.repair_generation_columns(
+        source.read(GENERATION, provenance=True),
+        _responses(spark, options),
+        labelled_generation(spark.read.parquet(options.types)),
+        Warehouse(spark, options.warehouse),
+        target,
+    )
 
 
 @_command("repair-wind", "--source", "--landing", "--warehouse")
@@ -217,7 +290,7 @@ def _repair_wind(spark: SparkSession, options: Options) -> None:
 @_command("stream-landing", "--inbox", "--checkpoint", "--landing", "--exchange-wind", "--every")
 def _stream_landing(spark: SparkSession, options: Options) -> None:
     """Keep the landing zone current from the responses that arrive in an inbox."""
-    job = LandingJob(Landing(spark, options.landing), _feeds(options))
+    job = LandingJob(_landing(spark, options), _feeds(options))
     runner.start(spark, job, options.inbox, options.checkpoint, options.every).awaitTermination()
 
 
@@ -255,8 +328,12 @@ def _responses(spark: SparkSession, options: Options) -> DataFrame:
     return spark.read.schema(SCHEMAS["responses"]).parquet(options.responses)
 
 
+def _landing(spark: SparkSession, options: Options) -> Landing:
+    return Landing(spark, options.landing, options.buckets)
+
+
 def _two_landings(spark: SparkSession, options: Options) -> tuple[Landing, Landing]:
-    source, target = Landing(spark, options.source), Landing(spark, options.landing)
+    source, target = Landing(spark, options.source), _landing(spark, options)
     if source.root.qualified_path == target.root.qualified_path:
         raise SystemExit("--source and --landing must be different folders")
     return source, target

@@ -25,7 +25,7 @@ class Feed:
 
     Attributes:
         name: Name of the feed in responses, and of its landing folder.
-        description: What the feed holds, as shown in the catalog.
+        description: The provider's title of the feed, as shown in the catalog.
         job: The scheduled job that fetches it.
         measures: Its value columns, in stored order.
         labels: The provider's header for each measure, or None to name readings by position.
@@ -76,7 +76,7 @@ class Feed:
 
 ACTUAL_LOAD = Feed(
     name="actual_load",
-    description="Measured total load per area",
+    description="Actual Total Load",
     job="actual_load",
     measures=("actual_load",),
     labels=("Actual Load",),
@@ -85,7 +85,7 @@ ACTUAL_LOAD = Feed(
 
 LOAD_FORECAST = Feed(
     name="load_forecast",
-    description="Total load per area as forecast a day ahead",
+    description="Day-Ahead Total Load Forecast",
     job="forecasts",
     measures=("forecasted_load",),
     labels=("Forecasted Load",),
@@ -94,7 +94,7 @@ LOAD_FORECAST = Feed(
 
 WIND_SOLAR_FORECAST = Feed(
     name="wind_solar_forecast",
-    description="Solar and wind output per area as forecast a day ahead",
+    description="Day-ahead Generation Forecasts for Wind and Solar",
     job="forecasts",
     measures=("solar", "wind_offshore", "wind_onshore"),
     labels=("Solar", "Wind Offshore", "Wind Onshore"),
@@ -109,7 +109,7 @@ WIND_SOLAR_EXCHANGED = replace(
 
 GENERATION = Feed(
     name="generation",
-    description="Measured output and consumption per area and production type",
+    description="Installed Generation Capacity Aggregated",
     job="generation",
     # The stored names of the provider's generation columns, in the order it sends them.
     measures=(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,13 @@ def request_window(day: Column | str, day_offset: Column | int) -> tuple[Column,
     return midnight(fetched_day), midnight(F.date_add(fetched_day, 1))
 
 
+def content_digest(columns: Sequence[str]) -> Column:
+    """Aggregate: the number of rows and the sum of their hashes, as text. Order doesn't matter."""
+    nulls = [F.col(column).isNull() for column in columns]
+    hashes = F.sum(F.xxhash64(*columns, *nulls).cast("decimal(28, 0)"))
+    return F.concat_ws(":", F.count("*"), hashes).alias("digest")
+
+
 def object_name(feed: Column | str, day: Column | str, code: Column | str) -> Column:
     """The name of a country-day's object, relative to the landing root."""
     feed = as_column(feed)

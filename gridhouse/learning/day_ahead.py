@@ -23,8 +23,6 @@ from gridhouse.sources.warehouse import Warehouse
 
 _EARLIER_DAYS = {"yesterday": 1, "last_week": 7}
 _DAY_KINDS = ("saturday", "sunday", "holiday")
-# A load further than this from the usual one, on a log scale, is taken for a fault.
-_MAX_LOG_RATIO = 0.5
 
 
 def load_history(readings: DataFrame, countries: DataFrame, holiday_lines: DataFrame) -> DataFrame:
@@ -66,16 +64,23 @@ def load_history(readings: DataFrame, countries: DataFrame, holiday_lines: DataF
 
 
 class DayAheadModel:
-    """The regression, stored as one weight per term, and the load assumed without any history."""
+    """The regression, stored as one weight per term, and the load assumed without any history.
 
-    def __init__(self, warehouse: Warehouse, name: str = "day_ahead_load") -> None:
+    A load more than `max_log_ratio` from the usual one, on a log scale, is taken for a fault. It is
+    neither learned from nor carried over to later days.
+    """
+
+    def __init__(
+        self, warehouse: Warehouse, name: str = "day_ahead_load", max_log_ratio: float = 0.5
+    ) -> None:
+        self.max_log_ratio = max_log_ratio
         self.warehouse = warehouse
         self.name = name
 
     def fit(self, history: DataFrame) -> None:
         """Learn from rows of `load_history`. With none to learn from, the usual load stands."""
-        features = _features()
-        examples = history.withColumns({"label": _log_ratio("hourly_load"), **features})
+        features, label = _features(self.max_log_ratio), _log_ratio("hourly_load", self.max_log_ratio)
+        examples = history.withColumns({"label": label, **features})
         terms = least_squares(examples, list(features), "label")
         terms["default_load"] = history.agg(or_zero(F.avg("hourly_load"))).first()[0]
         model = small_frame(history.sparkSession, terms.items(), "term string, weight double")
@@ -84,7 +89,8 @@ class DayAheadModel:
     def predict(self, history: DataFrame) -> DataFrame:
         """Rows of `load_history` with their `predicted_load`."""
         terms = dict(self.warehouse.read(self.name).collect())
-        log_ratio = sum(terms[name] * feature for name, feature in _features().items())
+        features = _features(self.max_log_ratio)
+        log_ratio = sum(terms[name] * feature for name, feature in features.items())
         predicted = F.coalesce(F.col("usual_load") * F.exp(log_ratio), F.lit(terms["default_load"]))
         return history.withColumn("predicted_load", predicted)
 
@@ -105,13 +111,13 @@ class DayAheadModel:
         return evaluate(self.warehouse, self.name, predictions, scores)
 
 
-def _log_ratio(load: str) -> Column:
+def _log_ratio(load: str, limit: float) -> Column:
     """The logarithm of a load relative to the usual one; null if it is absent or a fault."""
     ratio = F.log(F.try_divide(load, "usual_load"))
-    return F.when(F.abs(ratio) <= _MAX_LOG_RATIO, ratio)
+    return F.when(F.abs(ratio) <= limit, ratio)
 
 
-def _features() -> dict[str, Column]:
+def _features(max_log_ratio: float) -> dict[str, Column]:
     """A constant, the kind of the day, and for each earlier day its relative load and its kind.
 
     An earlier day's kind tells the model how much of that day's load not to carry over, so it
@@ -120,7 +126,7 @@ def _features() -> dict[str, Column]:
     features = {"intercept": F.lit(1.0)}
     features |= {kind: (F.col("day_kind") == kind).cast("double") for kind in _DAY_KINDS}
     for name in _EARLIER_DAYS:
-        features[name] = _log_ratio(f"hourly_load_{name}")
+        features[name] = _log_ratio(f"hourly_load_{name}", max_log_ratio)
         for kind in _DAY_KINDS:
             was_kind = features[name].isNotNull() & (F.col(f"day_kind_{name}") == kind)
             features[f"{name}_{kind}"] = was_kind.cast("double")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.functions.calendar import is_weekend
+from gridhouse.functions.measures import or_zero
 from gridhouse.functions.time import instant, utc_day
 from gridhouse.learning.evaluation import Evaluation, evaluate
 from gridhouse.operators.current import READING_KEY
@@ -83,9 +84,10 @@ class ForecastIntervals:
 
     def fit(self, pairs: DataFrame) -> None:
         """Store the quantiles of each area, and under a null code those of all areas together."""
-        # In steps of a thousandth between 0 and 3, so no group has more than 3,001 values to rank.
+        # Ratios of any size are counted in steps of a thousandth of that size. That is 2,303 values
+        # to rank for each power of ten that a group spans, however many pairs it has.
         ratio = F.col("actual_load") / F.col("forecasted_load")
-        step = F.rint(F.least(F.greatest(ratio, F.lit(0)), F.lit(3)) * 1000) / 1000
+        step = or_zero(F.signum(ratio) * F.exp(F.rint(F.log(F.abs(ratio)) * 1000) / 1000))
         tail = (1 - self.coverage) / 2
         quantiles = (
             _with_weekend(pairs.where(F.col("forecasted_load") > 0))

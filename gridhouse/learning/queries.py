@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridhouse.feeds import ACTUAL_LOAD, LOAD_FORECAST, WIND_SOLAR_FORECAST
+from gridhouse.feeds import ACTUAL_LOAD, GENERATION, LOAD_FORECAST, WIND_SOLAR_FORECAST
 from gridhouse.learning import day_ahead, forecast_errors, mix, series, shapes, wind_fill
 from gridhouse.sources.dataset import Dataset
 
@@ -16,39 +16,40 @@ CUTOFF = datetime(2024, 3, 28)
 
 def smooth_load_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's next 24 hours of load, by exponential smoothing with a daily season."""
-    return series.seasonal_forecast(Dataset(spark, data_dir).load_by_day())
+    return series.seasonal_forecast(Dataset(spark, data_dir).readings())
 
 
 def decompose_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's hourly load, split into a daily level and an hour-of-day pattern."""
-    return series.decompose(Dataset(spark, data_dir).load_by_day())
+    return series.decompose(Dataset(spark, data_dir).readings())
 
 
 def load_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods between which an area's load moves to a lastingly different level."""
-    return series.level_shifts(Dataset(spark, data_dir).load_by_day())
+    return series.level_shifts(Dataset(spark, data_dir).readings())
 
 
 def similar_load_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every area and day, the three days anywhere with the most similar load shape."""
-    return shapes.similar_days(shapes.daily_shapes(Dataset(spark, data_dir).load_by_day()))
+    return shapes.similar_days(shapes.daily_shapes(Dataset(spark, data_dir).readings()))
 
 
 def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area and day assigned to one of six typical daily load shapes."""
     data = Dataset(spark, data_dir)
-    days = shapes.daily_shapes(data.load_by_day())
+    days = shapes.daily_shapes(data.readings())
     return shapes.learn_typical_shapes(days, data.scratch_warehouse())
 
 
 def mirrored_area_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of areas that at times publish the very same load series."""
-    return shapes.mirrored_groups(Dataset(spark, data_dir).load_by_day())
+    return shapes.mirrored_groups(Dataset(spark, data_dir).readings())
 
 
 def generation_mix_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three principal components of the daily generation mixes."""
-    return mix.principal_components(mix.daily_mixes(Dataset(spark, data_dir).generation_by_day()))
+    generation = Dataset(spark, data_dir).current(GENERATION)
+    return mix.principal_components(mix.daily_mixes(generation))
 
 
 def forecast_bias_correction(
@@ -86,7 +87,7 @@ def day_ahead_load_model(
     """The later hourly loads beside what a model of history and calendar predicts for them."""
     data = Dataset(spark, data_dir)
     history = day_ahead.load_history(
-        data.load_by_day(), data.table("countries"), data.table("holiday_lines")
+        data.readings(), data.table("countries"), data.table("holiday_lines")
     )
     result = day_ahead.DayAheadModel(data.scratch_warehouse()).backtest(history, cutoff)
     return result.predictions.drop("baseline_load")
@@ -96,7 +97,7 @@ def impute_wind_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing onshore wind generation filled in, along with values hidden to test the fill."""
     data = Dataset(spark, data_dir)
     result = wind_fill.fill_onshore_wind(
-        data.generation_by_day(),
+        data.current(GENERATION),
         data.current(WIND_SOLAR_FORECAST),
         data.scratch_warehouse(),
         hide=wind_fill.daytime_of_every_fifth_day(),

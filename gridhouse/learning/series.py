@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gridhouse.functions.time import HOUR, from_ticks, ticks, utc_day
 from gridhouse.operators.current import per_area_day
 from gridhouse.operators.quantiles import Medians
-from gridhouse.session import materialize, ship_with_tasks
+from gridhouse.session import materialize, materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -104,8 +104,10 @@ def level_shifts(readings: DataFrame, min_days: int = 7, penalty: float = 0.1) -
             }
         )
 
-    rows = materialize(readings.select("country_code", utc_day().alias("utc_day"), "actual_load"))
-    daily = Medians(rows, ["country_code", "utc_day"]).of(rows, F.col("actual_load"), "median_load")
+    loads = readings.select("country_code", utc_day().alias("utc_day"), "actual_load")
+    with materialized(loads) as rows:
+        medians = Medians(rows, ["country_code", "utc_day"])
+        daily = materialize(medians.of(rows, F.col("actual_load"), "median_load"))
     return daily.groupBy("country_code").applyInPandas(
         segment,
         "country_code string, first_day date, last_day date, day_count bigint, mean_level double",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,8 @@ TYPICAL_SHAPES = "typical_load_shapes"
 
 _DAY = ["country_code", "utc_day"]
 _HOURS = range(24)
-_MAX_SEEDS = 5
+# Shapes closer than this differ only by the arithmetic that made them.
+_SAME_SHAPE = 1e-12
 
 
 def daily_shapes(readings: DataFrame, max_spread: float = 3) -> DataFrame:
@@ -57,19 +60,9 @@ def learn_typical_shapes(shapes: DataFrame, warehouse: Warehouse, clusters: int
 
     Returns every day with its `cluster_no` and its `distance` from that cluster's mean.
     """
-    points = materialize(shapes).withColumn("features", array_to_vector(F.col("shape")))
-    typical = warehouse.table(TYPICAL_SHAPES)
-    for seed in range(_MAX_SEEDS):
-        members, centres = _k_means(points, clusters, seed)
-        typical.rebuild(
-            members.groupBy("cluster_no").agg(
-                F.count("*").alias("days"),
-                F.array(*(F.avg(F.col("shape")[hour]) for hour in _HOURS)).alias("mean_shape"),
-            )
-        )
-        # Now and then k-means strands a centre without any days; another seed cures that.
-        if typical.current_build().row_count == centres:
-            break
+    points = materialize(shapes)
+    members = with_every_cluster_used(_k_means(points, clusters), clusters)
+    typical = warehouse.table(TYPICAL_SHAPES).rebuild(_cluster_means(members))
     return members.join(typical.read(), "cluster_no").select(
         *_DAY, "cluster_no", _distance(F.col("mean_shape")).alias("distance")
     )
@@ -77,14 +70,32 @@ def learn_typical_shapes(shapes: DataFrame, warehouse: Warehouse, clusters: int
 
 def assign_typical_shapes(shapes: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Give new days the `cluster_no` of, and `distance` from, the nearest stored typical shape."""
-    choices = [
-        F.struct(_distance(F.lit(mean_shape)).alias("distance"), F.lit(number).alias("cluster_no"))
-        for number, _, mean_shape in warehouse.read(TYPICAL_SHAPES).collect()
-    ]
-    if not choices:
+    means = {row.cluster_no: row.mean_shape for row in warehouse.read(TYPICAL_SHAPES).collect()}
+    if not means:
         raise ValueError("No typical shapes have been learned")
-    nearest = shapes.withColumn("nearest", F.array_min(F.array(*choices)))
-    return nearest.select(*_DAY, "nearest.cluster_no", "nearest.distance")
+    return _assigned(shapes, means).drop("shape")
+
+
+def with_every_cluster_used(members: DataFrame, clusters: int) -> DataFrame:
+    """Days with their `shape` and `cluster_no`, once no cluster is empty that could have a day.
+
+    An empty cluster's centre moves to the day that is farthest from all others, and k-means goes on
+    from there until the means stand still.
+    """
+    days, settled = members.select(*_DAY, "shape"), None
+    while True:
+        means = {row.cluster_no: row.mean_shape for row in _cluster_means(members).collect()}
+        if 0 < len(means) < clusters:
+            farthest = _assigned(days, means).orderBy(F.desc("distance"), *_DAY).first()
+            if farthest.distance > _SAME_SHAPE:
+                means[min(set(range(clusters)) - set(means))] = farthest["shape"]
+                settled = {}
+        if settled is None or all(
+            number in settled and math.dist(mean, settled[number]) <= _SAME_SHAPE
+            for number, mean in means.items()
+        ):
+            return members
+        members, settled = _assigned(days, means), means
 
 
 def mirrored_groups(readings: DataFrame, min_distinct_values: int = 12) -> DataFrame:
@@ -131,15 +142,31 @@ def mirrored_groups(readings: DataFrame, min_distinct_values: int = 12) -> DataF
     )
 
 
-def _k_means(points: DataFrame, clusters: int, seed: int) -> tuple[DataFrame, int]:
-    """The points with their `cluster_no`, and the number of centres that were found."""
+def _k_means(points: DataFrame, clusters: int) -> DataFrame:
+    """The points with their `cluster_no`."""
     if points.isEmpty():
-        return points.withColumn("cluster_no", F.lit(0)), 0
+        return points.withColumn("cluster_no", F.lit(0))
+    vectors = points.withColumn("features", array_to_vector(F.col("shape")))
     # One seeding step per centre finds even a shape that is far rarer than the others.
-    model = KMeans(
-        predictionCol="cluster_no", k=clusters, initSteps=clusters, maxIter=100, seed=seed
-    ).fit(points)
-    return model.transform(points), len(model.clusterCenters())
+    k_means = KMeans(predictionCol="cluster_no", k=clusters, initSteps=clusters, maxIter=100, seed=0)
+    return k_means.fit(vectors).transform(vectors)
+
+
+def _cluster_means(members: DataFrame) -> DataFrame:
+    return members.groupBy("cluster_no").agg(
+        F.count("*").alias("days"),
+        F.array(*(F.avg(F.col("shape")[hour]) for hour in _HOURS)).alias("mean_shape"),
+    )
+
+
+def _assigned(shapes: DataFrame, means: dict[int, list[float]]) -> DataFrame:
+    """Each day with the `cluster_no` of, and its `distance` from, the nearest of the means."""
+    choices = [
+        F.struct(_distance(F.lit(mean)).alias("distance"), F.lit(number).alias("cluster_no"))
+        for number, mean in means.items()
+    ]
+    nearest = shapes.withColumn("nearest", F.array_min(F.array(*choices)))
+    return nearest.select(*_DAY, "nearest.cluster_no", "nearest.distance", "shape")
 
 
 def _distance(other: Column) -> Column:

@@ -15,7 +15,7 @@ from gridhouse.feeds import ONSHORE_OUTPUT
 from gridhouse.functions.measures import or_zero, total_if_present
 from gridhouse.functions.time import HOUR, ticks
 from gridhouse.learning.evaluation import Evaluation, evaluate
-from gridhouse.session import materialize
+from gridhouse.session import materialized
 from gridhouse.sources.warehouse import Warehouse
 
 _HOUR_KEY = ["country_code", "hour"]
@@ -48,17 +48,22 @@ def fill_onshore_wind(
         name: The name of the model's table.
     """
     hidden = F.lit(False) if hide is None else hide
-    rows = materialize(
-        generation.select(
-            "country_code",
-            "ts",
-            ticks("ts", HOUR).alias("hour"),
-            F.when(hidden, None).otherwise(F.col(ONSHORE_OUTPUT)).alias("target"),
-            F.when(hidden, F.col(ONSHORE_OUTPUT)).alias("hidden_value"),
-            F.col("wind_offshore_actual_aggregated").alias("offshore"),
-        )
+    targets = generation.select(
+        "country_code",
+        "ts",
+        ticks("ts", HOUR).alias("hour"),
+        F.when(hidden, None).otherwise(F.col(ONSHORE_OUTPUT)).alias("target"),
+        F.when(hidden, F.col(ONSHORE_OUTPUT)).alias("hidden_value"),
+        F.col("wind_offshore_actual_aggregated").alias("offshore"),
     )
-    hours = materialize(_with_neighbours(_hourly(rows, forecasts)))
+    with (
+        materialized(targets) as rows,
+        materialized(_with_neighbours(_hourly(rows, forecasts))) as hours,
+    ):
+        return _fit_and_fill(rows, hours, warehouse, name)
+
+
+def _fit_and_fill(rows: DataFrame, hours: DataFrame, warehouse: Warehouse, name: str) -> Evaluation:
     model = warehouse.store(name, _fit(hours))
     filled = (
         rows.where(F.col("target").isNull())

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridhouse.operators.frames import joinable
 from gridhouse.session import materialize
 
 
@@ -25,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    return joinable(edges.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from gridhouse.feeds import Feed
 from gridhouse.functions.time import hour_start, utc_day
-from gridhouse.operators.frames import has_hot_group
 
 # `ts` leads because Spark sorts fastest when the first key tells most rows apart.
 READING_KEY = ["ts", "country_code"]
 
 
-def current_rows(view: DataFrame, feed: Feed, by_day: bool = False) -> DataFrame:
+def current_rows(view: DataFrame, feed: Feed) -> DataFrame:
     """Per area and instant, the `country_code`, `ts` and measures of the latest import.
 
     Within one import the greatest measures win, in column order and with nulls lowest, so the
@@ -21,19 +20,10 @@ def current_rows(view: DataFrame, feed: Feed, by_day: bool = False) -> DataFrame
 
     Spark applies the top-1 rule before the shuffle too, so a row that is repeated very often
     crosses it once per task. The result is partitioned by area and instant, ready for a join.
-
-    Args:
-        view: The feed's source view.
-        feed: The feed.
-        by_day: Partition by area and UTC day instead, so that whatever is computed per day or
-            hour afterwards needs no second shuffle. This runs a job that measures the days first,
-            and is passed over if one of them is too large for a task.
     """
     rows = view.where(F.col("ts").isNotNull() & F.col("country_code").isNotNull())
-    key = READING_KEY
-    if by_day and not has_hot_group(rows, "country_code", utc_day()):
-        rows, key = rows.repartition("country_code", utc_day()), ["country_code", utc_day(), "ts"]
-    latest_first = Window.partitionBy(*key).orderBy(*map(F.desc, ("import_date", *feed.measures)))
+    order = map(F.desc, ("import_date", *feed.measures))
+    latest_first = Window.partitionBy(*READING_KEY).orderBy(*order)
     ranked = rows.withColumn("recency", F.row_number().over(latest_first))
     return ranked.where(F.col("recency") == 1).select(*feed.staged_columns)
 
@@ -45,13 +35,13 @@ def complete_rows(view: DataFrame, feed: Feed) -> DataFrame:
     return view
 
 
-def current_readings(view: DataFrame, feed: Feed, by_day: bool = False) -> DataFrame:
+def current_readings(view: DataFrame, feed: Feed) -> DataFrame:
     """Like `current_rows`, but a delivery with a null never hides an earlier, complete one."""
-    return current_rows(complete_rows(view, feed), feed, by_day)
+    return current_rows(complete_rows(view, feed), feed)
 
 
 def per_area_day(rows: DataFrame, *finer_keys: Column | str) -> GroupedData:
-    """Group by `country_code`, `utc_day` and any finer keys. Rows held by day need no shuffle."""
+    """Group by `country_code`, `utc_day` and any finer keys."""
     return rows.groupBy("country_code", utc_day().alias("utc_day"), *finer_keys)
 
 

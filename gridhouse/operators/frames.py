@@ -1,20 +1,17 @@
-"""Combining and measuring DataFrames."""
+"""Combining DataFrames."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import Feed
 
 SourceViews = Mapping[Feed, DataFrame]
 
-# A group this small is no burden for a task, whatever its share of the rows.
-_NEVER_HOT_ROWS = 1_000
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null."""
@@ -29,12 +26,10 @@ def per_source(views: SourceViews, report: Callable[[DataFrame, Feed], DataFrame
     )
 
 
-def has_hot_group(rows: DataFrame, *keys: Column | str) -> bool:
-    """Whether any group holds more than one task's fair share of a shuffle by `keys`.
+def joinable(aggregated: DataFrame) -> DataFrame:
+    """An aggregate, ready to be joined back to its rows even if one key holds very many of them.
 
-    This runs a job, which reads only the key columns and shuffles only counts.
+    Spark splits a skewed join only if both sides are shuffled for it. An aggregate is partitioned
+    by its key already, so it has to give that up first.
     """
-    sizes = rows.groupBy(*keys).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return total is not None and largest > max(total / tasks, _NEVER_HOT_ROWS)
+    return aggregated.hint("rebalance")

@@ -12,18 +12,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridhouse.functions.measures import or_zero
-from gridhouse.functions.time import DAY, MICROSECOND, interval, ticks, utc_day
+from gridhouse.functions.measures import total
+from gridhouse.functions.time import MICROSECOND, interval, ticks
 from gridhouse.operators.frames import union_all
 
+_BLOCKS_PER_WINDOW = 24
 
-def into_days(rows: DataFrame, lookback: timedelta) -> DataFrame:
-    """Add `utc_day`, and repeat under the next day each row at most `lookback` before midnight."""
-    if lookback > DAY:
-        raise ValueError(f"lookback must be at most one day, not {lookback}")
-    day, reached_day = utc_day(), utc_day(F.col("ts") + interval(lookback))
-    days = F.when(reached_day > day, F.array(day, F.date_add(day, 1))).otherwise(F.array(day))
-    return rows.withColumn("utc_day", F.explode(days))
+
+def with_earlier(
+    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], distance: timedelta
+) -> DataFrame:
+    """The rows that have another exactly `distance` before them, with its `columns` as `earlier`.
+
+    Such rows share their remainder of time by the distance, so a series is sorted in that many
+    parts, each with at most one row per distance. `rows` must have one row per key and instant.
+    """
+    phase = ticks("ts", MICROSECOND) % (distance // MICROSECOND)
+    earlier = F.lag(F.struct("ts", *columns)).over(Window.partitionBy(*keys, phase).orderBy("ts"))
+    paired = rows.withColumn("earlier", earlier)
+    return paired.where(F.col("ts") - F.col("earlier.ts") == interval(distance))
 
 
 def as_of_join(
@@ -35,18 +42,22 @@ def as_of_join(
     are null where nothing matches. `right` must have one row per key and instant.
     """
     values = [column for column in right.columns if column not in (*keys, "ts")]
-    candidates = into_days(right, tolerance).select(
-        *keys, "utc_day", "ts", F.struct(F.col("ts").alias(matched_ts), *values).alias("candidate")
+    block, reached = (ticks(ts, 2 * tolerance) for ts in ("ts", F.col("ts") + interval(tolerance)))
+    candidates = right.select(
+        *keys,
+        F.explode(F.sequence(block, reached)).alias("block"),
+        "ts",
+        F.struct(F.col("ts").alias(matched_ts), *values).alias("candidate"),
     )
     is_left = F.col("candidate").isNull()
     so_far = (
-        Window.partitionBy("utc_day", *keys)
+        Window.partitionBy("block", *keys)
         .orderBy("ts", is_left)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     latest = F.col("latest")
     return (
-        union_all([left.withColumn("utc_day", utc_day()), candidates])
+        union_all([left.withColumn("block", block), candidates])
         .withColumn("latest", F.last("candidate", ignorenulls=True).over(so_far))
         .where(is_left)
         .withColumn("match", F.when(F.col("ts") - latest[matched_ts] < interval(tolerance), latest))
@@ -58,21 +69,24 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], value: str, span: timed
     """Add count, mean, minimum and maximum of `value` over the time window `(ts - span, ts]`.
 
     A sliding frame would aggregate the whole window again for every row, which is hopeless for an
-    area that reports every second. With blocks as long as the window, each window is a prefix of
-    its own block plus a suffix of the one before (van Herk 1992; Gil and Werman 1993). Two running
-    aggregates give both, whatever the number of rows in a window.
+    area that reports every second. Time is cut into blocks of a 24th of the span instead. A window
+    is a prefix of its own block, a suffix of the block one span earlier (van Herk 1992) and the
+    whole blocks between. Two running aggregates give the ends, and summaries of blocks the rest.
 
     `rows` must have one row per key and instant. The new columns are `trailing_count`,
     `trailing_mean`, `trailing_min` and `trailing_max`.
     """
     length = F.lit(span // MICROSECOND).cast("long")
+    block_length, rest = divmod(span // MICROSECOND, _BLOCKS_PER_WINDOW)
+    if rest or block_length < 1:
+        raise ValueError(f"The span must be a multiple of {_BLOCKS_PER_WINDOW} microseconds")
     leaves = F.col("leaves")
     # Each row appears twice: at the instant it enters the window and at the instant it leaves.
     events = (
         rows.withColumn("at", ticks("ts", MICROSECOND))
         .withColumn("leaves", F.explode(F.lit([False, True])))
         .withColumn("at", F.col("at") + F.when(leaves, length).otherwise(0))
-        .withColumn("block", F.call_function("div", F.col("at"), length))
+        .withColumn("block", F.call_function("div", F.col("at"), F.lit(block_length)))
     )
     block = Window.partitionBy("block", *keys).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -86,15 +100,32 @@ def trailing_stats(rows: DataFrame, keys: Sequence[str], value: str, span: timed
         for half, (values, window) in halves.items()
         for aggregate in (F.count, F.sum, F.min, F.max)
     }
-    count = F.col("entered_count") + F.col("staying_count")
+    whole = Window.partitionBy(*keys).orderBy("block").rangeBetween(1 - _BLOCKS_PER_WINDOW, -1)
+    merges = {F.count: F.sum, F.sum: F.sum, F.min: F.min, F.max: F.max}
+    between = rows.groupBy(*keys, ticks("ts", block_length * MICROSECOND).alias("block")).agg(
+        *(aggregate(value).alias(aggregate.__name__) for aggregate in merges)
+    )
+    between = between.select(
+        *keys,
+        "block",
+        *(
+            merge(aggregate.__name__).over(whole).alias(f"between_{aggregate.__name__}")
+            for aggregate, merge in merges.items()
+        ),
+    )
+
+    def parts(figure: str) -> list[str]:
+        return [f"{part}_{figure}" for part in (*halves, "between")]
+
     return (
         events.withColumns(running)
         .where(~leaves)
+        .join(between, ["block", *keys])
         .select(
             *rows.columns,
-            count.alias("trailing_count"),
-            ((F.col("entered_sum") + or_zero("staying_sum")) / count).alias("trailing_mean"),
-            F.least("entered_min", "staying_min").alias("trailing_min"),
-            F.greatest("entered_max", "staying_max").alias("trailing_max"),
+            total(parts("count")).alias("trailing_count"),
+            (total(parts("sum")) / total(parts("count"))).alias("trailing_mean"),
+            F.least(*parts("min")).alias("trailing_min"),
+            F.greatest(*parts("max")).alias("trailing_max"),
         )
     )

@@ -1,14 +1,13 @@
 """Approximate nearest neighbours with an inverted file (Jégou, Douze and Schmid 2011).
 
-Space is cut into cells around centres drawn from the points. A point is filed in its nearest cell
-and looks for neighbours in its few nearest cells, so with n points the work grows as n^1.5
-rather than n^2. The distances that are returned are exact.
+Space is cut into cells around centres drawn from the points, and a crowded cell is cut again in
+the same way, so neither a cell nor its list of centres grows with the data. A point is filed in its
+nearest cell and looks for neighbours in its few nearest. The distances that are returned are exact.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +18,10 @@ from gridhouse.session import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Every task gets a copy of the centres. Beyond this number the cells grow instead.
-MAX_CELLS = 32_768
-# A crowded cell is worked off in tiles of about this many filed and this many searching points.
+# The most centres that one cell is cut around.
+FAN_OUT = 1_024
+# A cell with more filed points is cut. What cannot be cut, as when very many search the same cell,
+# is worked off in tiles of about this many filed and this many searching points.
 TILE_POINTS = 2_048
 
 
@@ -47,7 +47,7 @@ def nearest_neighbours(
         points.withColumn("searches", F.lit(True))
     )
     # No cell is empty, so k + 1 cells always hold k other points.
-    placed = materialize(_place(both, _draw_centres(points), max(probes, k + 1)))
+    placed = into_cells(both, max(probes, k + 1), tile_points)
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k + 1)
@@ -64,25 +64,63 @@ def nearest_neighbours(
     )
 
 
-def _draw_centres(points: DataFrame) -> np.ndarray:
-    """About √n different points, drawn by hash so that dense regions get small cells."""
-    cells = min(MAX_CELLS, math.isqrt(points.count()))
-    drawn = points.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(cells)
-    # Centres that differ by arithmetic noise only could not be told apart, leaving a cell empty.
-    return np.unique(np.around([row.vector for row in drawn.collect()], 6), axis=0)
-
+def into_cells(points: DataFrame, probes: int, cell_points: int, fan_out: int = FAN_OUT) -> DataFrame:
+    """Add `cell`: one for a filed point, and up to `probes` for a point that `searches`.
 
-def _place(points: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """Add `cell`: the nearest for a filed point, each of the `probes` nearest for a searcher."""
+    Cells are cut until none has more than `cell_points` filed points that can be told apart.
+    """
+    placed = materialize(points.withColumns({"cell": F.lit(0).cast("long"), "gap": F.lit(0.0)}))
+    nearest_first = Window.partitionBy("id", "searches").orderBy("gap", "cell")
+    while not (centres := materialize(_draw_centres(placed, cell_points, fan_out))).isEmpty():
+        cut = centres.select("cell", "parts").distinct()
+        parts = placed.join(cut, "cell").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+        copies = centres.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        moved = (
+            parts.groupBy("cell", "part")
+            .cogroup(copies.withColumnRenamed("cell", "parent").groupBy("parent", "part"))
+            .applyInArrow(lambda part, own: _place(part, own, probes), placed.schema)
+        )
+        ranked = moved.unionByName(placed.join(cut, "cell", "left_anti")).withColumn(
+            "probe", F.row_number().over(nearest_first)
+        )
+        placed = materialize(ranked.where(F.col("probe") <= probes).drop("probe"))
+    return placed.drop("gap")
+
+
+def _draw_centres(placed: DataFrame, cell_points: int, fan_out: int) -> DataFrame:
+    """About √n different points of each crowded cell, drawn by hash so that dense regions get more."""
+    # Centres that differ by arithmetic noise only could not be told apart, leaving a cell empty.
+    rounded = F.transform("vector", lambda value: F.rint(value * 1e6) / 1e6).alias("centre")
+    spots = placed.where(~F.col("searches")).select("cell", rounded).distinct()
+    sizes = spots.groupBy("cell").count().where(F.col("count") > cell_points)
+    shares = placed.groupBy("cell").agg(F.ceil(F.count("*") / (8 * cell_points)).alias("parts"))
+    draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("cell", "centre")))
+    wanted = F.least(F.ceil(F.sqrt("count")), F.lit(fan_out))
+    # Thinning first keeps the ranking of a cell's candidates small.
+    is_candidate = F.pmod(F.xxhash64("cell", "centre"), "count") < 2 * wanted + 64
+    return (
+        spots.join(sizes, "cell")
+        .where(is_candidate)
+        .withColumn("draw", draw)
+        .where(F.col("draw") <= wanted)
+        .join(shares, "cell")
+        .select("cell", "parts", "centre", F.xxhash64("cell", "draw").alias("subcell"))
+    )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = _nearest(_matrix(batch["vector"]), centres, probes)
-            searches = batch["searches"].to_numpy(zero_copy_only=False)
-            rows, places = np.nonzero(searches[:, None] | (np.arange(cells.shape[1]) == 0))
-            yield batch.take(rows).append_column("cell", pa.array(cells[rows, places]))
 
-    return points.mapInArrow(place, points.withColumn("cell", F.lit(None).cast("long")).schema)
+def _place(points: pa.Table, centres: pa.Table, probes: int) -> pa.Table:
+    """Move a cell's points into its subcells: the nearest, or for a searcher the `probes` nearest."""
+    points = points.select(["id", "vector", "searches", "cell", "gap"])
+    if not points:
+        return points
+    vectors, targets = (_matrix(x.combine_chunks()) for x in (points["vector"], centres["centre"]))
+    nearest = _nearest(vectors, targets, probes)
+    searches = points["searches"].to_numpy()
+    rows, places = np.nonzero(searches[:, None] | (np.arange(nearest.shape[1]) == 0))
+    chosen = nearest[rows, places]
+    gaps = np.linalg.norm(vectors[rows] - targets[chosen], axis=1)
+    moved = points.drop_columns(["cell", "gap"]).take(rows)
+    return moved.append_column("cell", centres["subcell"].take(chosen)).append_column("gap", [gaps])
 
 
 def _tiles(placed: DataFrame, tile_points: int) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridhouse.functions.time import interval, utc_day
+from gridhouse.functions.time import HOUR, interval, ticks
 
 Aggregate = Callable[[str], Column]
 
@@ -18,8 +18,8 @@ Aggregate = Callable[[str], Column]
 class Runs:
     """A definition of runs, and the two steps that find them.
 
-    `pieces` finds runs within each UTC day of a series. `stitch` joins the pieces that meet at
-    midnight, and for that only the first and last piece of each day come together in one task.
+    `pieces` finds runs within each UTC hour of a series. `stitch` joins the pieces that meet where
+    hours do, and for that only the first and last piece of each hour come together in one task.
 
     Attributes:
         keys: The columns that identify a series.
@@ -46,45 +46,45 @@ class Runs:
         return self.stitch(self.pieces(rows).where(_at_edge() | long_enough)).where(long_enough)
 
     def pieces(self, rows: DataFrame) -> DataFrame:
-        """The runs within each day. A day's pieces depend on that day's rows alone."""
-        day = Window.partitionBy("utc_day", *self.keys).orderBy("ts", *self.tie_breakers)
+        """The runs within each hour. An hour's pieces depend on that hour's rows alone."""
+        hour = Window.partitionBy("hour", *self.keys).orderBy("ts", *self.tie_breakers)
         return (
-            rows.withColumn("utc_day", utc_day())
+            rows.withColumn("hour", ticks("ts", HOUR))
             .withColumns(
-                {"continues": self._continues("ts", "ts", day), "next_ts": F.lead("ts").over(day)}
+                {"continues": self._continues("ts", "ts", hour), "next_ts": F.lead("ts").over(hour)}
             )
-            .withColumn("piece_no", _starts_so_far(day))
-            .groupBy("utc_day", *self.keys, "piece_no", self.state)
+            .withColumn("piece_no", _starts_so_far(hour))
+            .groupBy("hour", *self.keys, "piece_no", self.state)
             .agg(
                 F.min("ts").alias("first_ts"),
                 F.max("ts").alias("last_ts"),
                 F.count("*").alias("row_count"),
                 F.max("next_ts").alias("next_ts"),
-                F.bool_or(F.col("next_ts").isNull()).alias("ends_day"),
+                F.bool_or(F.col("next_ts").isNull()).alias("ends_hour"),
                 *(merge(column).alias(name) for name, (merge, column) in self.summaries.items()),
             )
         )
 
     def stitch(self, pieces: DataFrame) -> DataFrame:
-        """Join pieces across days into whole runs, with the columns of `find`."""
-        # Pieces inside a day are whole runs already, and stay spread out by their day.
-        series = Window.partitionBy(*self.keys, "inner_day").orderBy("utc_day", "piece_no")
+        """Join pieces across hours into whole runs, with the columns of `find`."""
+        # Pieces inside an hour are whole runs already, and stay spread out by their hour.
+        series = Window.partitionBy(*self.keys, "inner_hour").orderBy("hour", "piece_no")
         continues = (F.col("piece_no") == 1) & self._continues("first_ts", "last_ts", series)
-        next_day_ts = F.lead("first_ts").over(series)
-        next_ts = F.when(F.col("ends_day"), next_day_ts).otherwise(F.col("next_ts"))
+        next_hour_ts = F.lead("first_ts").over(series)
+        next_ts = F.when(F.col("ends_hour"), next_hour_ts).otherwise(F.col("next_ts"))
         return (
-            pieces.withColumn("inner_day", F.when(~_at_edge(), F.col("utc_day")))
+            pieces.withColumn("inner_hour", F.when(~_at_edge(), F.col("hour")))
             .withColumns({"continues": continues, "next_ts": next_ts})
             .withColumn("run_no", _starts_so_far(series))
-            .groupBy(*self.keys, "inner_day", "run_no", self.state)
+            .groupBy(*self.keys, "inner_hour", "run_no", self.state)
             .agg(
                 F.min("first_ts").alias("first_ts"),
                 F.max("last_ts").alias("last_ts"),
                 F.sum("row_count").alias("row_count"),
                 *(merge(name).alias(name) for name, (merge, _) in self.summaries.items()),
-                F.max_by("next_ts", "utc_day").alias("next_ts"),
+                F.max_by("next_ts", "hour").alias("next_ts"),
             )
-            .drop("inner_day", "run_no")
+            .drop("inner_hour", "run_no")
         )
 
     def _continues(self, start: str, end: str, order: WindowSpec) -> Column:
@@ -96,7 +96,7 @@ class Runs:
 
 
 def _at_edge() -> Column:
-    return (F.col("piece_no") == 1) | F.col("ends_day")
+    return (F.col("piece_no") == 1) | F.col("ends_hour")
 
 
 def _starts_so_far(order: WindowSpec) -> Column:

@@ -5,14 +5,23 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from datetime import date
-from itertools import accumulate
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import Feed
-from gridhouse.sources.landing import MONTH_PARTS, Landing, list_files, with_path_values
-from gridhouse.sources.partitions import finish_rewrites, rewrite_partitions
+from gridhouse.functions.keys import content_digest
+from gridhouse.sources.landing import (
+    BUCKET,
+    MONTH_PARTS,
+    Landing,
+    days_of_month,
+    list_files,
+    month_folder,
+)
+from gridhouse.sources.partitions import FILE_NO, rewrite_subfolder
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -23,7 +32,7 @@ class CompactionError(RuntimeError):
 
 @dataclass(frozen=True)
 class MonthFiles:
-    """The number and total size of a month's data files."""
+    """The number and total size of a month's data files, in all buckets or in one."""
 
     count: int
     size_bytes: int
@@ -35,16 +44,7 @@ class MonthFiles:
 
 def files_by_month(landing: Landing, feed: Feed) -> dict[date, MonthFiles]:
     """The data files of a feed, by the first day of their month. Only the listing is read."""
-    year, month = (
-        F.regexp_extract("path", r".*/year=(\d+)/month=(\d+)/", group).cast("int")
-        for group in (1, 2)
-    )
-    months = (
-        list_files(landing.folder(feed))
-        .groupBy(F.make_date(year, month, F.lit(1)))
-        .agg(F.count("*"), F.sum("length"))
-    )
-    return {month: MonthFiles(count, size) for month, count, size in months.collect()}
+    return {month: files for (month,), files in _files_by(landing, feed).items()}
 
 
 def compact_landing(
@@ -55,52 +55,64 @@ def compact_landing(
     Every row keeps its values and logical date. The merged files are checked against the daily
     ones before those are given up, and a run that was stopped is completed by the next.
     """
-    folder = landing.folder(feed)
-    finish_rewrites(folder)
-    files = files_by_month(landing, feed)
-    closed = {month for month in files if month < as_of.replace(day=1)}
-    months = sorted(closed & landing.daily_months(feed))
-    if not months:
-        return []
-    rows = landing.read(feed, provenance=True).where(_month().isin(months))
-
-    def verify(saved: DataFrame) -> None:
-        typed = saved.select(*(F.col(field.name).cast(field.dataType) for field in rows.schema))
-        if differing := _differing_months(rows, typed):
-            raise CompactionError(f"Rows of {feed.name} would change in {differing}")
-
-    file_counts = {month: files[month].merged_count(target_file_bytes) for month in months}
-    merged = with_path_values(_dealt_into_files(rows, file_counts), MONTH_PARTS)
-    rewrite_partitions(merged, folder, MONTH_PARTS, ("day", "country_code", "ts"), verify)
+    landing.recover(feed)
+    files = _files_by(landing, feed, BUCKET)
+    months = sorted(month for month in landing.daily_months(feed) if month < as_of.replace(day=1))
+    for month in months:
+        counts = {
+            bucket: own.merged_count(target_file_bytes)
+            for (held, bucket), own in files.items()
+            if held == month
+        }
+        _compact_month(landing, feed, month, counts)
+        landing.publish_again(feed)
     return months
 
 
-def _month() -> Column:
-    return F.make_date("year", "month", F.lit(1))
+def _files_by(landing: Landing, feed: Feed, *keys: str) -> dict[tuple, MonthFiles]:
+    month = F.make_date("year", "month", F.lit(1))
+    groups = list_files(landing.folder(feed)).groupBy(month, *keys).agg(F.count("*"), F.sum("length"))
+    return {row[:-2]: MonthFiles(*row[-2:]) for row in groups.collect()}
 
 
-def _dealt_into_files(rows: DataFrame, file_counts: dict[date, int]) -> DataFrame:
-    """Give each month its own tasks, one per file, and deal its rows out among them.
-
-    Rows are dealt by their place in the scan, which a retried task repeats. A hash of their values
-    would send all copies of a row to one file.
-    """
-    counts = list(file_counts.values())
-    first_tasks = [0, *accumulate(counts)]
-    index = F.array_position(F.lit(list(file_counts)), _month()).cast("int")
-    share = F.pmod(F.monotonically_increasing_id(), F.element_at(F.lit(counts), index)).cast("int")
-    dealt = rows.withColumn("task", F.element_at(F.lit(first_tasks), index) + share)
-    return dealt.repartitionById(sum(counts), "task").drop("task")
+def _compact_month(landing: Landing, feed: Feed, month: date, file_counts: dict[int, int]) -> None:
+    rows = landing.read(feed, days_of_month(month), provenance=True).drop(*MONTH_PARTS)
 
+    def verify(saved: DataFrame) -> None:
+        digest = content_digest(rows.columns)
+        if rows.agg(digest).first() != saved.agg(digest).first():
+            raise CompactionError(f"Rows of {feed.name} would change in {month:%Y-%m}")
+
+    below = landing.bucket_level(feed)
+    dealt = _dealt_into_files(rows.withColumn(BUCKET, landing.bucket_of(feed)), file_counts)
+    rewrite_subfolder(
+        dealt.select(*rows.columns, *below, FILE_NO),
+        landing.folder(feed),
+        month_folder(month),
+        files=max(1, sum(file_counts.values())),
+        partition_by=below,
+        sort_by=("day", "country_code", "ts"),
+        verify=verify,
+    )
 
-def _differing_months(before: DataFrame, after: DataFrame) -> list[date]:
-    """The months in which the two sides differ in their number of rows or in a sum of hashes."""
 
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        nulls = [F.col(column).isNull() for column in rows.columns]
-        row_hash = F.xxhash64(*rows.columns, *nulls).cast("decimal(20, 0)")
-        return rows.select(_month(), F.lit(sign), row_hash * sign)
+def _dealt_into_files(rows: DataFrame, file_counts: dict[int, int]) -> DataFrame:
+    """Number the files of each bucket, and give each of them a range of days with about equal rows.
 
-    both = signed(before, 1).union(signed(after, -1)).toDF("month", "rows", "hashes")
-    balance = both.groupBy("month").sum("rows", "hashes")
-    return sorted(month for month, rows, hashes in balance.collect() if rows or hashes)
+    A day that fills several files is dealt out by its rows' places in the scan. A hash of their
+    values would send all copies of a row to one file.
+    """
+    slot = 32 * F.col(BUCKET) + F.col("day")
+    sizes = sorted(rows.groupBy(BUCKET, slot).count().collect())
+    slots = 32 * (max(file_counts, default=0) + 1)
+    firsts, spans, base = [0] * slots, [1] * slots, 0
+    for bucket, group in groupby(sizes, itemgetter(0)):
+        days = list(group)
+        files, total, before = file_counts[bucket], sum(size for *_, size in days), 0
+        for _, own_slot, size in days:
+            first, end = before * files // total, (before + size) * files // total
+            firsts[own_slot], spans[own_slot] = base + first, max(1, end - first)
+            before += size
+        base += files
+    share = F.pmod(F.monotonically_increasing_id(), F.lit(spans)[slot]).cast("int")
+    return rows.withColumn(FILE_NO, F.lit(firsts)[slot] + share)

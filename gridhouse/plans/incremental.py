@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from gridhouse.feeds import ACTUAL_LOAD, FORECAST_FEEDS, Feed
 from gridhouse.operators.current import READING_KEY, complete_rows
 from gridhouse.operators.frames import SourceViews, per_source
-from gridhouse.plans.models import FORECAST_FACT, staged
+from gridhouse.plans.changes import ImportChanges, replace_days
+from gridhouse.plans.models import FORECAST_FACT
 from gridhouse.quality.gates import breaks_a_rule
-from gridhouse.session import run_together, small_frame
+from gridhouse.session import run_together
+from gridhouse.sources.landing import Landing
 from gridhouse.sources.warehouse import BY_DAY, BY_DAY_ORDERED, Warehouse, days_of
 
 
@@ -40,6 +42,7 @@ class DeliveryLog:
         `update` receives per feed all that has been delivered for those days, and the days.
         """
         days = days_of(batch)
+        self.table.compact_log(days)
         known = batch.unionByName(self.table.read(days)) if self.table.exists() else batch
         source = F.col("source")
         views = {
@@ -56,34 +59,21 @@ class IncrementalForecastFact:
     def __init__(self, warehouse: Warehouse, name: str = "fct_forecast_by_country") -> None:
         self.table = warehouse.table(name, BY_DAY_ORDERED)
         self.applied_imports = warehouse.table(f"{name}_imports")
-        self._log = DeliveryLog(warehouse, name, FORECAST_FEEDS)
 
-    def advance(self, views: SourceViews, through: date = date.max) -> None:
-        """Apply, as one batch, all imports up to `through` that have not been applied yet.
+    def advance(self, landing: Landing, through: date = date.max) -> None:
+        """Apply, as one batch, the imports up to `through` that are new or have changed.
 
-        An import is a feed's logical date and is taken to be complete when it is applied. It is
-        recorded last, so a run that was stopped takes up the same batch again.
+        Rows that were caught up or replaced under an import date that is applied already count.
         """
-        pending = _imports_in(per_source(views, lambda view, _: view.select("import_date")))
-        if self.applied_imports.exists():
-            pending -= _imports_in(self.applied_imports.read())
-        due = sorted((source, day) for source, day in pending if day <= through)
-        batch = {
-            feed: view.where(view.import_date.isin([day for name, day in due if name == feed.name]))
-            for feed, view in views.items()
-        }
-        self._log.absorb(tagged(batch), self._update)
-        record = small_frame(self.table.spark, due, "source string, import_date date")
-        self.applied_imports.append(record.coalesce(1))
-
-    def _update(self, views: SourceViews, days: list[date]) -> None:
-        staging = {feed: staged(view, feed) for feed, view in views.items()}
-        self.table.overwrite(FORECAST_FACT.rows(staging, by_country=True))
-
-
-def _imports_in(rows: DataFrame) -> set[tuple[str, date]]:
-    """The distinct imports among some rows: at most one per feed and calendar day."""
-    return set(map(tuple, rows.select("source", "import_date").distinct().collect()))
+        changes = ImportChanges(landing, FORECAST_FEEDS, self.applied_imports, through)
+        days = changes.days(*FORECAST_FEEDS)
+        with changes.applying():
+            if days or not self.table.exists():
+                staging = {
+                    feed: changes.staged(feed, days).dropna(subset=READING_KEY)
+                    for feed in FORECAST_FEEDS
+                }
+                replace_days(self.table, FORECAST_FACT.rows(staging, by_country=True), days)
 
 
 class CurrentLoad:

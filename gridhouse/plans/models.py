@@ -113,7 +113,7 @@ def load_between(warehouse: Warehouse, start: datetime, end: datetime) -> DataFr
     return LOAD_FACT.table(warehouse).read_range(start, end).withColumns(shown)
 
 
-def report_sql(fact_name: str, by_country: bool = False) -> str:
+def report_sql(fact_name: str, by_country: bool = False, ordered: bool = True) -> str:
     """The definition of the long forecast report over a fact table or view of that name.
 
     It gives four rows per fact row from a single scan, nulls included. Sorting by the value last
@@ -123,7 +123,7 @@ def report_sql(fact_name: str, by_country: bool = False) -> str:
     return f"""
         SELECT {"country_code, " if by_country else ""}ts, type, value AS load
         FROM {fact_name} UNPIVOT INCLUDE NULLS (value FOR type IN ({types}))
-        ORDER BY ts NULLS FIRST, type, value
+        {"ORDER BY ts NULLS FIRST, type, value" if ordered else ""}
     """
 
 

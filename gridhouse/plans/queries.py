@@ -5,7 +5,6 @@ Each runs its job in a scratch landing zone or warehouse and returns what the jo
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -24,22 +23,27 @@ from gridhouse.feeds import (
     with_wind_exchanged,
 )
 from gridhouse.functions.keys import logical_date
+from gridhouse.operators.frames import union_all
 from gridhouse.plans import (
     catalog,
     compaction,
+    dashboard,
+    dictionary,
     forecast_chain,
+    generation_repair,
     incremental,
     ingest,
     models,
+    propagation,
     refresh,
     requests,
-    retention,
     wind_repair,
 )
-from gridhouse.session import small_frame
+from gridhouse.session import materialize, run_concurrently, small_frame
 from gridhouse.sources import responses, seeds
-from gridhouse.sources.dataset import Dataset
+from gridhouse.sources.dataset import REPLACING_BUCKETS, Dataset
 from gridhouse.sources.landing import as_published
+from gridhouse.sources.names import Name
 from gridhouse.sources.warehouse import BY_DAY, Table, Warehouse
 
 AS_OF = date(2024, 4, 3)
@@ -112,7 +116,7 @@ def normalize_generation_by_label(spark: SparkSession, data_dir: str) -> DataFra
 def replace_landed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed actual load after new responses have replaced their country-days."""
     data = Dataset(spark, data_dir)
-    landing = data.scratch_landing([ACTUAL_LOAD])
+    landing = data.scratch_landing([ACTUAL_LOAD], REPLACING_BUCKETS)
     ingest.ingest(data.table("responses"), landing, ACTUAL_LOAD)
     return landing.read(ACTUAL_LOAD)
 
@@ -164,9 +168,11 @@ def load_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.scratch_warehouse()
     seeds.load_seed(data.table("holiday_lines"), seeds.HOLIDAYS, warehouse)
-    name = f"{_scratch_namespace(warehouse, 'seeds')}.{seeds.HOLIDAYS.name}"
-    catalog.publish_table(warehouse.table(seeds.HOLIDAYS.name), name, "Public holidays by country")
-    return spark.table(name)
+    namespace = catalog.Namespaces.unused().modelled
+    catalog.create_namespace(warehouse, namespace)
+    name = Name(f"{namespace}.{seeds.HOLIDAYS.name}", "Public holidays by country")
+    warehouse.table(seeds.HOLIDAYS.name).publish(name)
+    return spark.table(name.text)
 
 
 def stg_actual_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +223,7 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, solar and wind forecasts in long format and time order; also `vw_forecast_by_type`."""
-    return models.serve_report(_fact_rows(Dataset(spark, data_dir), models.FORECAST_FACT))
+    return models.serve_report(fct_forecast(spark, data_dir))
 
 
 def forecast_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,26 +273,94 @@ def refresh_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relations that publishing declares over a filled landing zone and an empty warehouse."""
     data = Dataset(spark, data_dir)
-    warehouse = data.scratch_warehouse()
-    namespaces = catalog.Namespaces(
-        raw=_scratch_namespace(warehouse, "raw"), modelled=_scratch_namespace(warehouse, "modelled")
-    )
-    catalog.publish(data.scratch_landing(FEEDS), warehouse, namespaces)
+    namespaces = catalog.Namespaces.unused()
+    catalog.publish(data.scratch_landing(FEEDS), data.scratch_warehouse(), namespaces)
     return catalog.describe(spark, namespaces)
 
 
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the source views with the descriptions that the catalog holds for them."""
+    data = Dataset(spark, data_dir)
+    warehouse, namespaces = data.scratch_warehouse(), catalog.Namespaces.unused()
+    labelled = responses.labelled_generation(data.table("production_types"))
+    descriptions = catalog.column_descriptions(labelled)
+    catalog.publish(data.scratch_landing(FEEDS), warehouse, namespaces, descriptions)
+    dictionary.write_dictionary(warehouse, namespaces)
+    return dictionary.source_columns(spark, namespaces)
+
+
+def dashboard_by_sql(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 3, 27, 18),
+    end: datetime = datetime(2024, 4, 3, 6),
+) -> DataFrame:
+    """Hourly totals over a time range of the published facts and report, read in SQL by name."""
+    data = Dataset(spark, data_dir)
+    warehouse, namespaces = data.scratch_warehouse(), catalog.Namespaces.unused()
+    run_concurrently(spark, lambda fact: _stored_fact(data, fact, warehouse), models.FACTS)
+    catalog.publish(data.scratch_landing(), warehouse, namespaces)
+    return dashboard.hourly_series(spark, namespaces.modelled, start, end)
+
+
 def apply_retention(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, max_age_days: int | None = 14
 ) -> DataFrame:
     """What is left of a stored table of staged load once its old days have expired."""
     data = Dataset(spark, data_dir)
-    namespace = _scratch_namespace(data.scratch_warehouse(), "retained")
-    name = f"{namespace}.{models.staging_name(ACTUAL_LOAD)}"
-    table = retention.RetainedTable(name, models.staged(data.view(ACTUAL_LOAD), ACTUAL_LOAD))
-    table.expire(as_of, max_age_days)
+    table = models.staging_table(data.scratch_warehouse(), ACTUAL_LOAD)
+    table.rebuild(models.staged(data.view(ACTUAL_LOAD), ACTUAL_LOAD)).limit_age(max_age_days, as_of)
     return table.read()
 
 
+def standing_expiry(
+    spark: SparkSession,
+    data_dir: str,
+    max_age_days: int = 14,
+    limited_on: date = date(2024, 4, 1),
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """The published facts when built, given an age limit, expired later, and built once more."""
+    data = Dataset(spark, data_dir)
+    landing, warehouse = data.scratch_landing(FEEDS), data.scratch_warehouse()
+    namespaces = catalog.Namespaces.unused()
+
+    def build() -> None:
+        refresh.rebuild_models(landing.views(), warehouse, as_of)
+        catalog.publish(landing, warehouse, namespaces)
+
+    def limit() -> None:
+        for fact in models.FACTS:
+            fact.table(warehouse).limit_age(max_age_days, limited_on)
+
+    def expire() -> None:
+        refresh.expire_models(warehouse, as_of)
+
+    facts, lines = [f"{namespaces.modelled}.{fact.name}" for fact in models.FACTS], []
+    for stage, step in enumerate((build, limit, expire, build), start=1):
+        step()
+        lines += [(stage, *line) for line in catalog.measure(spark, facts, "count(*), date(min(ts))")]
+    return small_frame(spark, lines, "stage int, relation string, row_count bigint, first_day date")
+
+
+def propagate_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and day, the staged rows that new fetches added, removed and kept."""
+    data = Dataset(spark, data_dir)
+    landing, warehouse = data.scratch_landing(FEEDS, REPLACING_BUCKETS), data.scratch_warehouse()
+
+    def staged(feed: Feed) -> DataFrame:
+        return models.staging_table(warehouse, feed).read()
+
+    propagation.follow_landing(landing, warehouse)
+    earlier = run_concurrently(spark, lambda feed: materialize(staged(feed)), FEEDS)
+    feeds = with_wind_exchanged(FEEDS)
+    propagation.propagate_fetches(data.table("responses"), landing, warehouse, feeds)
+    return union_all(
+        propagation.staging_differences(before, staged(feed)).select(F.lit(feed.name).alias("feed"), "*")
+        for feed, before in zip(FEEDS, earlier, strict=True)
+    )
+
+
 def incremental_forecast_fact(
     spark: SparkSession,
     data_dir: str,
@@ -294,9 +368,10 @@ def incremental_forecast_fact(
 ) -> DataFrame:
     """The forecast fact by country, advanced through each import date and then to the end."""
     data = Dataset(spark, data_dir)
+    landing = data.scratch_landing(FORECAST_FEEDS)
     fact = incremental.IncrementalForecastFact(data.scratch_warehouse())
     for through in (*batch_ends, date.max):
-        fact.advance(data.views(FORECAST_FEEDS), through)
+        fact.advance(landing, through)
     return fact.table.read()
 
 
@@ -361,6 +436,18 @@ def repair_wind_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select(*WIND_SOLAR_FORECAST.landed_schema.names, "repaired")
 
 
+def repair_generation_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed generation with the values of shifted areas moved back under their labels."""
+    data = Dataset(spark, data_dir)
+    labelled = responses.labelled_generation(data.table("production_types"))
+    target = data.scratch_landing()
+    generation_repair.repair_generation_columns(
+        data.landed(GENERATION), data.table("responses"), labelled, data.scratch_warehouse(), target
+    )
+    repaired = target.read(GENERATION, provenance=True)
+    return repaired.select(*GENERATION.landed_schema.names, "repaired")
+
+
 def _extracted(data: Dataset, feed: Feed) -> DataFrame:
     grid = requests.request_grid(data.table("scheduled_runs"))
     return responses.extract(requests.answers_to(grid, data.table("responses")), feed)
@@ -384,10 +471,3 @@ def _fact_rows(data: Dataset, fact: models.Fact, by_country: bool = False) -> Da
 
 def _stored_fact(data: Dataset, fact: models.Fact, warehouse: Warehouse) -> Table:
     return fact.table(warehouse).rebuild(_fact_rows(data, fact))
-
-
-def _scratch_namespace(warehouse: Warehouse, purpose: str) -> str:
-    """A new namespace whose name cannot clash with one that is in use."""
-    name = f"{purpose}_{uuid.uuid4().hex[:12]}"
-    catalog.create_namespace(warehouse, name)
-    return name

@@ -7,46 +7,64 @@ from pyspark.sql import functions as F
 
 from gridhouse.feeds import GENERATION, LOAD_FORECAST, WIND_SOLAR_FORECAST, Feed
 from gridhouse.functions.measures import any_present, or_zero
-from gridhouse.functions.time import MICROSECOND, elapsed, utc_day
+from gridhouse.functions.time import HOUR, MICROSECOND, elapsed, ticks, utc_day
 from gridhouse.operators.current import READING_KEY
-from gridhouse.operators.frames import SourceViews, has_hot_group, per_source, union_all
+from gridhouse.operators.frames import SourceViews, per_source, union_all
 
+_SERIES = ["source", "country_code"]
 
-def feed_completeness(views: SourceViews) -> DataFrame:
-    """Per feed, area and UTC day: its instants, the clock hours they cover and their usual step.
 
-    An instant counts if some row has a measure for it. Days with nothing between an area's first
-    and last day are listed with zeros. The usual step is the most frequent distance between
-    neighbouring instants of the day, the smallest on a tie.
+def _observed_days(views: SourceViews) -> DataFrame:
+    """The days of `feed_completeness` that have instants, with their number of `usual_steps`.
+
+    Instants are sorted hour by hour. A day then brings together only the counts of each hour's
+    steps, and finds the steps between its hours from their first and last instants.
     """
-    series = ["source", "country_code"]
     instants = per_source(
         views, lambda view, feed: view.where(any_present(feed.measures)).select(*READING_KEY)
-    ).dropna()
-    # The window below skips copies by itself; only a flood of them is worth a shuffle of its own.
-    if has_hot_group(instants, *series, utc_day()):
-        instants = instants.distinct()
-    previous = F.lag("ts").over(Window.partitionBy("utc_day", *series).orderBy("ts"))
+    )
+    in_hour = Window.partitionBy("hour", *_SERIES).orderBy("ts")
+    earlier_hours = Window.partitionBy("utc_day", *_SERIES).orderBy("hour")
+    last_seen = F.max("last_ts").over(earlier_hours.rangeBetween(Window.unboundedPreceding, -1))
     steps = (
-        instants.withColumn("utc_day", utc_day())
-        .withColumn("step", elapsed(previous, "ts", MICROSECOND))
-        .where(~F.col("step").eqNullSafe(0))
-        .groupBy("utc_day", *series, "step")
-        .agg(F.count("*").alias("instants"), F.bit_or(F.expr("1 << hour(ts)")).alias("hours"))
+        instants.dropna()
+        .distinct()
+        .withColumn("hour", ticks("ts", HOUR))
+        .withColumn("step", elapsed(F.lag("ts").over(in_hour), "ts", MICROSECOND))
+        .groupBy("hour", *_SERIES, "step")
+        .agg(F.count("*").alias("instants"), F.max("ts").alias("last_ts"))
+        .withColumn("utc_day", utc_day("last_ts"))
+        .withColumn("step", F.coalesce("step", elapsed(last_seen, "last_ts", MICROSECOND)))
+        .groupBy("utc_day", *_SERIES, "step")
+        .agg(
+            F.sum("instants").alias("instants"),
+            F.bit_or(F.expr("1 << hour(last_ts)")).alias("hours"),
+        )
     )
     rarity = F.when(F.col("step").isNotNull(), F.struct(-F.col("instants"), "step"))
-    days = steps.groupBy("utc_day", *series).agg(
+    return steps.groupBy("utc_day", *_SERIES).agg(
         F.sum("instants").alias("instants"),
         F.bit_count(F.bit_or("hours")).alias("hours_covered"),
         F.min_by("step", rarity).alias("usual_step_micros"),
+        F.min_by("instants", rarity).alias("usual_steps"),
     )
-    next_day = F.lead("utc_day").over(Window.partitionBy(*series).orderBy("utc_day"))
+
+
+def feed_completeness(views: SourceViews) -> DataFrame:
+    """Per feed, area and UTC day: its instants, the clock hours they cover and their usual step.
+
+    An instant counts if some row has a measure for it. Days with nothing between an area's first
+    and last day are listed with zeros. The usual step is the most frequent distance between
+    neighbouring instants of the day, the smallest on a tie.
+    """
+    next_day = F.lead("utc_day").over(Window.partitionBy(*_SERIES).orderBy("utc_day"))
     observed = F.col("offset") == 0
     return (
-        days.withColumn("empty_days", F.coalesce(F.datediff(next_day, "utc_day") - 1, F.lit(0)))
+        _observed_days(views)
+        .withColumn("empty_days", F.coalesce(F.datediff(next_day, "utc_day") - 1, F.lit(0)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "empty_days")))
         .select(
-            *series,
+            *_SERIES,
             F.date_add("utc_day", "offset").alias("utc_day"),
             F.when(observed, F.col("instants")).otherwise(0).alias("instants"),
             F.when(observed, F.col("hours_covered")).otherwise(0).alias("hours_covered"),
@@ -55,15 +73,17 @@ def feed_completeness(views: SourceViews) -> DataFrame:
     )
 
 
-def interval_changes(completeness: DataFrame) -> DataFrame:
-    """The days on which an area starts reporting at another interval, from `feed_completeness`.
+def interval_changes(views: SourceViews) -> DataFrame:
+    """The days on which an area starts reporting at another interval.
 
-    Means over readings weigh such periods differently. Only days that cover all 24 hours are
-    compared, so that a hole isn't mistaken for a longer interval.
+    Means over readings weigh such periods differently. A day shows its interval if most of its
+    steps, and at least two, are equal; so a hole is neither taken for a change nor hides one.
     """
-    in_time = Window.partitionBy("source", "country_code").orderBy("utc_day")
+    in_time = Window.partitionBy(*_SERIES).orderBy("utc_day")
+    usual = F.col("usual_steps")
     return (
-        completeness.where(F.col("hours_covered") == 24)
+        _observed_days(views)
+        .where((usual >= 2) & (2 * usual > F.col("instants") - 1))
         .select(
             "source",
             "country_code",
@@ -136,15 +156,21 @@ def column_profile(staged: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def solar_column_offsets(forecasts: DataFrame, generation: DataFrame) -> DataFrame:
+def solar_column_offsets(
+    forecasts: DataFrame, generation: DataFrame, max_relative_error: float = 0.5
+) -> DataFrame:
     """Per area, the generation column that lies closest to the solar forecast.
 
     Generation is named by position, so one missing or extra column in a response shifts all that
     follow it. Solar output has so distinct a course that it gives this away from the landed rows
     alone: `column_offset` is how far from its own column it sits, and should be 0.
-    `relative_error` is that column's total absolute error over the total forecast. Both inputs are
-    current rows; areas that are never forecast any sun are left out.
+    `relative_error` is that column's total absolute error over the total forecast, which is 1 for
+    a column without values. Unless it is below `max_relative_error`, no column follows the sun, and
+    measure and offset are null. Both inputs are current rows; areas that are never forecast any sun
+    are left out.
     """
+    relative_error = F.col("best.error") / F.col("best.forecast")
+    position = F.when(relative_error < max_relative_error, F.col("best.position"))
     expected = GENERATION.measures.index("solar_actual_aggregated")
     columns = F.posexplode(F.array(*GENERATION.measures)).alias("position", "value")
     errors = (
@@ -165,9 +191,9 @@ def solar_column_offsets(forecasts: DataFrame, generation: DataFrame) -> DataFra
         .select(
             "country_code",
             "best.pairs",
-            F.get(F.lit(list(GENERATION.measures)), "best.position").alias("closest_measure"),
-            (F.col("best.position") - expected).alias("column_offset"),
-            (F.col("best.error") / F.col("best.forecast")).alias("relative_error"),
+            F.get(F.lit(list(GENERATION.measures)), position).alias("closest_measure"),
+            (position - expected).alias("column_offset"),
+            relative_error.alias("relative_error"),
         )
     )
 

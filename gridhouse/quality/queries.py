@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from gridhouse.feeds import ACTUAL_LOAD, FORECAST_FEEDS, GENERATION, WIND_SOLAR_FORECAST
 from gridhouse.operators.current import complete_rows
 from gridhouse.plans.models import staged
-from gridhouse.quality import deliveries, fetches, gates, series, snapshots
+from gridhouse.plans.refresh import rebuild_models
+from gridhouse.quality import deliveries, fetches, gates, model_rules, schedule, series, snapshots
 from gridhouse.sources.dataset import Dataset
 
 AS_OF = datetime(2024, 4, 3, 7)
@@ -37,6 +38,20 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return gates.repeated_keys(Dataset(spark, data_dir).views())
 
 
+def check_built_models(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The stored report on the rules that the built staging tables and facts are tested against."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.scratch_warehouse()
+    rebuild_models(data.views(), warehouse, as_of.date())
+    return model_rules.check_models(warehouse).report
+
+
+def skipped_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled runs that an installation skipped or repeated."""
+    data = Dataset(spark, data_dir)
+    return schedule.irregular_runs(data.table("scheduled_runs"), data.table("run_installations"))
+
+
 def freshness_by_country(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Stale and absent areas in each feed."""
     return gates.freshness_by_country(Dataset(spark, data_dir).views(), as_of)
@@ -49,7 +64,7 @@ def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_interval_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which an area starts reporting a feed at another interval."""
-    return deliveries.interval_changes(feed_completeness(spark, data_dir))
+    return deliveries.interval_changes(Dataset(spark, data_dir).views())
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +122,9 @@ def load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of three hours or more in which an area's load does not change."""
-    return series.stuck_runs(Dataset(spark, data_dir).load_by_day())
+    return series.stuck_runs(Dataset(spark, data_dir).readings())
 
 
 def load_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load readings far from what is usual for their area and hour of day."""
-    return series.outliers(Dataset(spark, data_dir).load_by_day())
+    return series.outliers(Dataset(spark, data_dir).readings())

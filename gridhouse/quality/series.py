@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridhouse.functions.time import HOUR, interval, seconds_between, ticks
 from gridhouse.operators.quantiles import Medians
 from gridhouse.operators.runs import Runs
-from gridhouse.session import materialize
+from gridhouse.session import materialize, materialized
 
 
 def gaps(rows: DataFrame, max_step: timedelta = HOUR) -> DataFrame:
@@ -51,15 +51,14 @@ def outliers(readings: DataFrame, threshold: float = 8) -> DataFrame:
     absolute difference from it. Unlike mean and deviation, neither is moved by the outliers.
     """
     group = ["country_code", "hour_of_day"]
-    rows = materialize(readings.withColumn("hour_of_day", F.hour("ts")))
-    medians = Medians(rows, group)
-    usual = materialize(medians.of(rows, F.col("actual_load"), "usual_load"))
     deviation = F.col("actual_load") - F.col("usual_load")
-    centred = rows.join(usual, group)
-    spreads = materialize(medians.of(centred, F.abs(deviation), "spread"))
-    return (
-        centred.join(spreads.where(F.col("spread") > 0), group)
-        .where(F.abs(deviation) > threshold * F.col("spread"))
-        .select(*readings.columns, "usual_load", "spread")
-        .withColumn("score", deviation / F.col("spread"))
-    )
+    with materialized(readings.withColumn("hour_of_day", F.hour("ts"))) as rows:
+        medians = Medians(rows, group)
+        centred = rows.join(materialize(medians.of(rows, F.col("actual_load"), "usual_load")), group)
+        spreads = materialize(medians.of(centred, F.abs(deviation), "spread"))
+        return materialize(
+            centred.join(spreads.where(F.col("spread") > 0), group)
+            .where(F.abs(deviation) > threshold * F.col("spread"))
+            .select(*readings.columns, "usual_load", "spread")
+            .withColumn("score", deviation / F.col("spread"))
+        )

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.functions.keys import country_key
@@ -44,17 +44,27 @@ def snapshot_changes(responses: DataFrame) -> DataFrame:
     )
     # Newest first, so a response's predecessor starts at the place after the response's last copy.
     places = descending_places(fetches, slot, "version")
-    bodies = fetches.select("response_id", F.struct("headers", "points").alias("now"))
-    placed = bodies.dropDuplicates(["response_id"]).join(
-        places.select(*slot, "version.response_id", "first_place", "last_place"), "response_id"
+    places = places.select(*slot, "version.response_id", "first_place", "last_place")
+    # A response is `now` at the border to its predecessor, and `before` at that to its successor.
+    borders = F.posexplode(F.array(F.col("first_place") - 1, "last_place")).alias("is_now", "border")
+    bodies = fetches.select("response_id", F.struct("headers", "points").alias("body"))
+
+    def side(is_now: int, column: str) -> Column:
+        return F.first(F.when(F.col("is_now") == is_now, F.col(column)), ignorenulls=True)
+
+    pairs = (
+        bodies.join(places, "response_id")
+        .select(*slot, "response_id", "body", borders)
+        .where(F.col("border") > 0)
+        .groupBy(*slot, "border")
+        .agg(
+            side(1, "response_id").alias("response_id"),
+            side(0, "response_id").alias("previous_id"),
+            side(1, "body").alias("now"),
+            side(0, "body").alias("before"),
+        )
+        .select(*_IDS, "now", "before")
     )
-    earlier = placed.select(
-        *slot,
-        (F.col("first_place") - 1).alias("last_place"),
-        F.col("response_id").alias("previous_id"),
-        F.col("now").alias("before"),
-    )
-    pairs = placed.join(earlier, [*slot, "last_place"], "left").select(*_IDS, "now", "before")
     return pairs.mapInArrow(_compare, _SCHEMA)
 
 

@@ -8,12 +8,12 @@ counted AS (
     SELECT *, count(step) OVER (PARTITION BY source, country_code, utc_day, step) AS times
     FROM steps
 ),
-whole_days AS (
+regular_days AS (
     SELECT source, country_code, utc_day, first(step ORDER BY times DESC, step) AS usual_step
-    FROM counted GROUP BY ALL HAVING count(DISTINCT hour(ts)) = 24
+    FROM counted GROUP BY ALL HAVING max(times) >= 2 AND 2 * max(times) > count(step)
 )
 SELECT source, country_code, lag(utc_day) OVER in_time AS last_old_day, utc_day AS first_new_day,
        lag(usual_step) OVER in_time AS old_step_micros, usual_step AS new_step_micros
-FROM whole_days
+FROM regular_days
 WINDOW in_time AS (PARTITION BY source, country_code ORDER BY utc_day)
 QUALIFY old_step_micros <> new_step_micros

@@ -16,12 +16,16 @@ from gridhouse.sources.landing import Landing, source_view
 from gridhouse.sources.responses import RESPONSE_SCHEMA
 from gridhouse.sources.warehouse import Warehouse
 
+# The buckets of a scratch landing zone in which country-days are replaced.
+REPLACING_BUCKETS = 4
+
 SCHEMAS = {
     **{f"raw_{feed.name}": feed.landed_schema for feed in FEEDS},
     "responses": RESPONSE_SCHEMA,
     "scheduled_runs": (
         "run_id bigint, job string, ds string, started_at timestamp_ntz, country_codes string"
     ),
+    "run_installations": "run_id bigint, installation_id bigint",
     "countries": "country string, time_zone string, grid_region string",
     "production_types": (
         "measure_name string, provider_label string, column_no int, is_output boolean, "
@@ -62,17 +66,12 @@ class Dataset:
         """The latest complete reading for each area and instant of a feed."""
         return current_readings(self.view(feed), feed)
 
-    def load_by_day(self) -> DataFrame:
-        """The readings of actual load, with each area's day held together."""
-        return current_readings(self.view(ACTUAL_LOAD), ACTUAL_LOAD, by_day=True)
-
-    def generation_by_day(self) -> DataFrame:
-        """The current rows of generation, with each area's day held together."""
-        return current_rows(self.view(GENERATION), GENERATION, by_day=True)
+    def scratch_landing(self, feeds: Iterable[Feed] = (), buckets: int = 1) -> Landing:
+        """A new landing zone that starts with this dataset's rows of the given feeds.
 
-    def scratch_landing(self, feeds: Iterable[Feed] = ()) -> Landing:
-        """A new landing zone that starts with this dataset's rows of the given feeds."""
-        landing = Landing(self.spark, scratch_folder(self.spark, "landing").path)
+        Several `buckets` pay off only where country-days are going to be replaced.
+        """
+        landing = Landing(self.spark, scratch_folder(self.spark, "landing").path, buckets)
         run_concurrently(self.spark, lambda feed: landing.append(feed, self.landed(feed)), feeds)
         return landing
 

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Collection
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Markers name the run that wrote a folder, since a run may remove only what it has written itself.
+THIS_RUN = uuid.uuid4().hex
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
@@ -46,9 +50,18 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern)) or ()
         return sorted("/".join(hit.getPath().toString().split("/")[-depth:]) for hit in matches)
 
+    def count(self, pattern: str) -> int:
+        """The number of paths in the folder that match `pattern`."""
+        return len(self._fs.globStatus(self._child(pattern)) or ())
+
     def holds(self, pattern: str) -> bool:
         """Whether any path in the folder matches `pattern`."""
-        return bool(self._fs.globStatus(self._child(pattern)))
+        return self.count(pattern) > 0
+
+    def remove_if_own(self, name: str, writers: Collection[str | None]) -> None:
+        """Remove a subfolder, provided that this run is the only one among its `writers`."""
+        if set(writers) == {THIS_RUN}:
+            self._fs.delete(self._child(name), True)
 
     def rename(self, source: str, target: str) -> None:
         """Give an entry of this folder a name that is not yet in use."""
@@ -66,12 +79,16 @@ class Folder:
     def write_marker(self, name: str, content: dict[str, Any]) -> None:
         """Write a new, small JSON file that readers see either whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._child(draft), False)
+        self.write_text(draft, json.dumps(content))
+        self.rename(draft, name)
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small text file."""
+        stream = self._fs.create(self._child(name))
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
 
 
 class TemporaryFolder(Folder):

@@ -1,37 +1,51 @@
 """The landing zone: every fetched row, filed under the logical date of its run.
 
-    <root>/<feed>/year=2024/month=03/day=09/*.parquet    as landed
-    <root>/<feed>/year=2024/month=02/*.parquet           once compacted, with `day` as a column
+    <root>/<feed>/year=2024/month=03/day=09/partition_bucket=5/*.parquet    as landed
+    <root>/<feed>/year=2024/month=02/partition_bucket=5/*.parquet           once compacted
 
-All areas share a day's files. A folder per area would make replacing one of them trivial, but it
-multiplies the number of files by the number of areas, and most country-days are tiny.
+Areas are hashed into a fixed number of buckets, and replacing a country-day rewrites only its own
+bucket. A folder per area would make that cheaper still, but it multiplies the number of files by
+the number of areas, and most country-days are tiny. With one bucket, that level is left out.
 """
 
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Collection, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    IntegerType,
+    LongType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from gridhouse.feeds import DATE_PARTS, FEEDS, Feed
 from gridhouse.functions.calendar import zero_padded
 from gridhouse.functions.keys import PATH_WIDTHS, country_key, logical_date
-from gridhouse.functions.time import midnight
+from gridhouse.functions.time import midnight, month_start
 from gridhouse.session import materialized, run_concurrently
+from gridhouse.sources import names
 from gridhouse.sources.folders import Folder
 from gridhouse.sources.partitions import (
     append_partitions,
     clustered,
     finish_rewrites,
     overwrite_partitions,
+    require_finished,
     rewrite_partitions,
 )
-from gridhouse.sources.warehouse import days_of
+from gridhouse.sources.warehouse import BucketedTable, days_of
 
+BUCKET = BucketedTable.COLUMN
+DEFAULT_BUCKETS = 16
 MONTH_PARTS = DATE_PARTS[:2]
 
 # Optional columns that say where a row came from. Files that lack them read as null.
@@ -45,7 +59,11 @@ PROVENANCE = StructType(
 
 _YEAR_FOLDERS = "year=*"
 _DAY_FOLDERS = "year=*/month=*/day=*"
-_MONTH_FILES = "year=*/month=*/*.parquet"
+_COMPACTED = f"year=*/month=*/{{*.parquet,{BUCKET}=*}}"
+_BUCKETS_MARKER = "_buckets.json"
+
+# A logical date and a bucket.
+Place = tuple[date, int]
 
 
 def source_view(landed: DataFrame, feed: Feed) -> DataFrame:
@@ -64,23 +82,51 @@ def with_path_values(rows: DataFrame, parts: Iterable[str]) -> DataFrame:
 
 
 def list_files(folder: Folder) -> DataFrame:
-    """The `path` and `length` of every data file in a feed's folder. No file is opened."""
+    """Every data file in a feed's folder: `path`, `length` and the numbers that its path gives.
+
+    `day` is null in a compacted month. No file is opened.
+    """
     years = [f"{folder.path}/{year}" for year in folder.glob(_YEAR_FOLDERS)]
     reader = folder.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return reader.load(years, format="binaryFile").select("path", "length")
+    below_root = F.regexp_extract("path", r".*(/year=\d+/month=.*)", 1)
+    numbers = {
+        part: F.regexp_extract(below_root, rf"/{part}=(\d+)/", 1).try_cast("int")
+        for part in (*DATE_PARTS, BUCKET)
+    }
+    files = reader.load(years, format="binaryFile").drop("content")
+    return files.withColumns(numbers).fillna({BUCKET: 0})
 
 
 class Landing:
-    """The landing folders of all feeds under one root."""
+    """The landing folders of all feeds under one root.
+
+    `buckets` applies to feeds that are new; a folder keeps the number that it started with.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
+        self._new_buckets = buckets
 
     def folder(self, feed: Feed) -> Folder:
         """The folder of one feed."""
         return self.root / feed.name
 
+    def buckets(self, feed: Feed) -> int:
+        """The number of buckets that a feed's areas are hashed into."""
+        folder = self.folder(feed)
+        if folder.holds(_BUCKETS_MARKER):
+            return folder.read_marker(_BUCKETS_MARKER)["buckets"]
+        return 1 if folder.holds(_YEAR_FOLDERS) else self._new_buckets
+
+    def bucket_of(self, feed: Feed, code: str = "country_code") -> Column:
+        """The bucket of an area, whatever its letter case."""
+        return F.pmod(F.hash(country_key(code)), self.buckets(feed))
+
+    def bucket_level(self, feed: Feed) -> tuple[str, ...]:
+        """The partition column below a feed's dates, if it has one."""
+        return (BUCKET,) if self.buckets(feed) > 1 else ()
+
     def read(
         self, feed: Feed, dates: Collection[date] | None = None, provenance: bool = False
     ) -> DataFrame:
@@ -92,17 +138,9 @@ class Landing:
             provenance: Whether to add the `PROVENANCE` columns.
         """
         folder = self.folder(feed)
+        require_finished(folder)
         schema = StructType([*feed.landed_schema, *(PROVENANCE if provenance else ())])
-        daily, monthly = _paths_to_read(folder, dates)
-
-        def scan(paths: list[str]) -> DataFrame:
-            reader = self.spark.read.schema(schema)
-            if paths:
-                reader = reader.option("basePath", folder.path)
-            return reader.parquet(*(f"{folder.path}/{path}" for path in paths)).select(schema.names)
-
-        # Spark cannot discover partitions of two depths in one scan.
-        rows = scan(daily).union(scan(monthly)) if monthly else scan(daily)
+        rows = _scan(folder, schema, *_paths_to_read(folder, dates))
         return rows if dates is None else rows.where(logical_date().isin(list(dates)))
 
     def view(self, feed: Feed) -> DataFrame:
@@ -119,64 +157,167 @@ class Landing:
 
     def compacted_months(self, feed: Feed) -> set[date]:
         """The first days of the months that have been compacted."""
-        return {_date_of(path) for path in self.folder(feed).glob(_MONTH_FILES)}
+        return {_date_of(path) for path in self.folder(feed).glob(_COMPACTED)}
+
+    def versions(self, feed: Feed) -> dict[date, int]:
+        """For each logical date, a number that changes when a file that may hold its rows does."""
+        stamp = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        stamps = list_files(self.folder(feed)).groupBy(*DATE_PARTS).agg(stamp)
+        versions = defaultdict(int)
+        for year, month, day, version in stamps.collect():
+            for held in [date(year, month, day)] if day else days_of_month(date(year, month, 1)):
+                versions[held] ^= version
+        return dict(versions)
 
     def append(self, feed: Feed, rows: DataFrame) -> None:
-        """File `rows` under their `year`, `month` and `day`, beside whatever is there."""
-        append_partitions(_filed(rows, DATE_PARTS), self._writable(feed), DATE_PARTS)
+        """File `rows` under their `year`, `month` and `day`, beside whatever is there.
+
+        Rows of a compacted month are filed as that month is, so a month never has both layouts.
+        """
+        self.recover(feed)
+        if compacted := self.compacted_months(feed):
+            is_late = month_start(logical_date()).isin(compacted)
+            with materialized(rows) as fixed:
+                self._write(append_partitions, feed, fixed.where(~is_late), DATE_PARTS)
+                self._write(append_partitions, feed, fixed.where(is_late), MONTH_PARTS)
+        else:
+            self._write(append_partitions, feed, rows, DATE_PARTS)
 
     def overwrite_dates(self, feed: Feed, rows: DataFrame) -> None:
-        """Replace whole logical dates, for all areas, by rows that come from somewhere else."""
+        """Land whole logical dates from somewhere else, in place of an earlier attempt at that."""
+        self.recover(feed)
         if self.compacted_months(feed):
             raise ValueError(f"Cannot overwrite dates of {feed.name}: it has compacted months")
-        overwrite_partitions(_filed(rows, DATE_PARTS), self._writable(feed), DATE_PARTS)
+        self._write(overwrite_partitions, feed, rows, DATE_PARTS)
 
     def replace(self, feed: Feed, snapshots: DataFrame) -> None:
         """Let each snapshot replace its own country-day, unless a newer one has landed already.
 
-        Only the logical dates on which a snapshot wins are rewritten.
+        Only the buckets in which a snapshot wins are rewritten, for its date or compacted month.
 
         Args:
             feed: The feed that the snapshots belong to.
             snapshots: Rows with `response_id` and `fetched_at`, from one response per country-day.
         """
-        if not self._writable(feed).holds(_YEAR_FOLDERS):
+        self.recover(feed)
+        if not self.folder(feed).holds(_YEAR_FOLDERS):
             self.overwrite_dates(feed, snapshots)
             return
         with materialized(snapshots) as offered:
-            rivals = self.read(feed, days_of(offered, logical_date()), provenance=True)
+            places = self._places(feed, offered.withColumn("logical_date", logical_date()))
+            rivals = self._read_places(feed, places)
             with materialized(_won_country_days(offered, rivals)) as won:
                 self._rewrite(feed, offered, won)
 
+    def recover(self, feed: Feed) -> None:
+        """Complete what a stopped replacement or compaction left undone, if anything."""
+        if finish_rewrites(self.folder(feed)):
+            self.publish_again(feed)
+
+    def publish(self, feed: Feed, name: names.Name) -> None:
+        """Serve a feed's folder under a name, and its source view as `vw_<name>`, from now on.
+
+        Compacted months lie one level higher, and so get a table of their own.
+        """
+        folder, below = self._made(feed), self.bucket_level(feed)
+        schema = StructType([*feed.landed_schema, *(StructField(x, IntegerType()) for x in below)])
+        tables = {name.text: (DATE_PARTS, self._daily_partitions(feed))}
+        if compacted := folder.glob(_COMPACTED):
+            months = compacted if below else sorted({path.rpartition("/")[0] for path in compacted})
+            tables[f"{name.text}_compacted"] = MONTH_PARTS, months
+        names.remember(folder, name)
+        for text, (parts, partitions) in tables.items():
+            names.declare_table(replace(name, text=text), folder, schema, parts + below, partitions)
+        columns = ", ".join(feed.staged_columns)
+        import_date = "CAST(make_date(year, month, day) AS TIMESTAMP_NTZ) AS import_date"
+        view = " UNION ALL ".join(f"SELECT {columns}, {import_date} FROM {text}" for text in tables)
+        namespace, dot, table = name.text.rpartition(".")
+        names.declare_view(self.spark, replace(name, text=f"{namespace}{dot}vw_{table}"), view)
+
+    def publish_again(self, feed: Feed) -> None:
+        """Declare a feed's names anew, after folders have taken the place of others."""
+        for name, _ in names.published(self.folder(feed)):
+            self.publish(feed, name)
+
+    def _places(self, feed: Feed, rows: DataFrame, code: str = "country_code") -> set[Place]:
+        """The logical dates and buckets of some rows; the calendar and the layout bound them."""
+        places = rows.select("logical_date", self.bucket_of(feed, code)).distinct()
+        return set(map(tuple, places.collect()))
+
+    def _read_places(self, feed: Feed, places: set[Place]) -> DataFrame:
+        """All that lies in the folders that may hold rows of the given dates and buckets."""
+        folder, months = self.folder(feed), {(day.replace(day=1), bucket) for day, bucket in places}
+        daily = [path for path in self._daily_partitions(feed, places) if _place_of(path) in places]
+        monthly = [path for path in folder.glob(_COMPACTED) if _place_of(path) in months]
+        return _scan(folder, StructType([*feed.landed_schema, *PROVENANCE]), daily, monthly)
+
+    def _daily_partitions(self, feed: Feed, near: set[Place] | None = None) -> list[str]:
+        """The deepest folders of the months that aren't compacted, or of those `near` some places."""
+        below = "".join(f"/{column}=*" for column in self.bucket_level(feed))
+        months = ["year=*/month=*"] if near is None else {month_folder(day) for day, _ in near}
+        folder = self.folder(feed)
+        return [path for month in months for path in folder.glob(f"{month}/day=*{below}")]
+
     def _rewrite(self, feed: Feed, snapshots: DataFrame, won: DataFrame) -> None:
-        """Swap in the won country-days: day by day, or the whole month if it is compacted."""
-        dates = days_of(won, "logical_date")
-        months = {day.replace(day=1) for day in dates} & self.compacted_months(feed)
-        dates_by_layout = {
-            DATE_PARTS: [day for day in dates if day.replace(day=1) not in months],
-            MONTH_PARTS: [day for month in months for day in _days_of_month(month)],
+        """Swap in the won country-days: their buckets of a day, or of a month that is compacted."""
+        places, compacted = self._places(feed, won, "country_key"), self.compacted_months(feed)
+        merged = {(day, bucket) for day, bucket in places if day.replace(day=1) in compacted}
+        places_by_layout = {
+            DATE_PARTS: places - merged,
+            MONTH_PARTS: {(each, bucket) for day, bucket in merged for each in days_of_month(day)},
         }
         is_won = (country_key() == won.country_key) & (logical_date() == won.logical_date)
-        for parts, days in dates_by_layout.items():
-            if days:
-                kept = self.read(feed, days, provenance=True).join(won, is_won, "left_anti")
+        for parts, own in places_by_layout.items():
+            if own:
+                days = {day for day, _ in own}
+                kept = self._read_places(feed, own).join(won, is_won, "left_anti")
                 new = snapshots.where(logical_date().isin(days)).join(won, is_won, "left_semi")
-                merged = kept.unionByName(new, allowMissingColumns=True)
-                rewrite_partitions(_filed(merged, parts), self.folder(feed), parts)
-
-    def _writable(self, feed: Feed) -> Folder:
+                rows = kept.unionByName(new, allowMissingColumns=True)
+                self._write(rewrite_partitions, feed, rows, parts)
+
+    def _write(
+        self, write: Callable[..., None], feed: Feed, rows: DataFrame, parts: tuple[str, ...]
+    ) -> None:
+        folder, below = self._made(feed), self.bucket_level(feed)
+        placed = rows.withColumns({column: self.bucket_of(feed) for column in below})
+        write(with_path_values(clustered(placed, parts + below), parts), folder, parts + below)
+        for name, _ in names.published(folder) if parts == DATE_PARTS else ():
+            names.add_partitions(name.text, folder, self._daily_partitions(feed))
+        if parts == MONTH_PARTS:
+            self.publish_again(feed)
+
+    def _made(self, feed: Feed) -> Folder:
+        """The feed's folder, with its number of buckets fixed from now on."""
         folder = self.folder(feed)
-        finish_rewrites(folder)
+        if not folder.holds(_BUCKETS_MARKER):
+            folder.write_marker(_BUCKETS_MARKER, {"buckets": self.buckets(feed)})
         return folder
 
 
-def _filed(rows: DataFrame, parts: tuple[str, ...]) -> DataFrame:
-    return with_path_values(clustered(rows, parts), parts)
+def month_folder(day: date) -> str:
+    """The folder of a date's month, relative to that of its feed."""
+    return f"year={day.year:04}/month={day.month:02}"
+
+
+def days_of_month(month: date) -> list[date]:
+    """All days of the month that a date lies in."""
+    return [month.replace(day=day + 1) for day in range(monthrange(month.year, month.month)[1])]
+
+
+def _scan(folder: Folder, schema: StructType, daily: list[str], monthly: list[str]) -> DataFrame:
+    def scan(paths: list[str]) -> DataFrame:
+        reader = folder.spark.read.schema(schema)
+        if paths:
+            reader = reader.option("basePath", folder.path)
+        return reader.parquet(*(f"{folder.path}/{path}" for path in paths)).select(schema.names)
+
+    # Spark cannot discover partitions of two depths in one scan.
+    return scan(daily).union(scan(monthly)) if monthly else scan(daily)
 
 
 def _paths_to_read(folder: Folder, dates: Collection[date] | None) -> tuple[list[str], list[str]]:
     """The day folders and the compacted files that may hold rows of the given dates."""
-    monthly = folder.glob(_MONTH_FILES)
+    monthly = folder.glob(_COMPACTED)
     if dates is not None:
         months = {day.replace(day=1) for day in dates}
         daily = [path for path in folder.glob(_DAY_FOLDERS) if _date_of(path) in dates]
@@ -186,14 +327,15 @@ def _paths_to_read(folder: Folder, dates: Collection[date] | None) -> tuple[list
     return folder.glob(_DAY_FOLDERS if monthly else _YEAR_FOLDERS), monthly
 
 
-def _date_of(path: str) -> date:
-    """The date of a day folder, or the first day of the month that a compacted file holds."""
+def _place_of(path: str) -> Place:
+    """The date and bucket of a path. In a compacted month, the date is its first day."""
     parts = dict(name.split("=", 1) for name in path.split("/") if "=" in name)
-    return date(int(parts["year"]), int(parts["month"]), int(parts.get("day", 1)))
+    day = date(int(parts["year"]), int(parts["month"]), int(parts.get("day", 1)))
+    return day, int(parts.get(BUCKET, 0))
 
 
-def _days_of_month(month: date) -> list[date]:
-    return [month.replace(day=day + 1) for day in range(monthrange(month.year, month.month)[1])]
+def _date_of(path: str) -> date:
+    return _place_of(path)[0]
 
 
 def _won_country_days(snapshots: DataFrame, landed: DataFrame) -> DataFrame:

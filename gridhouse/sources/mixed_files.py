@@ -3,23 +3,27 @@
 Such files differ in column order, letter case and width, which Spark resolves by name. They also
 differ in type: pandas writes nanosecond timestamps and turns whole-numbered measures into
 integers, and Spark reads neither under the declared schema. So executors first look at each
-file's footer, and the files are then scanned in groups of equal form.
+file's footer. Dates whose files share a form are scanned by Spark in groups of that form, and the
+files of the other dates are converted one by one in tasks. The driver sees a row per date.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from datetime import date
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructField
 
 from gridhouse.feeds import DATE_PARTS, Feed
+from gridhouse.functions.keys import logical_date
 from gridhouse.functions.time import EPOCH, MICROSECOND, instant, interval
 from gridhouse.operators.frames import union_all
 from gridhouse.session import ship_with_tasks
@@ -31,20 +35,76 @@ ship_with_tasks(__name__)
 _TIME_UNITS = ("ms", "us", "ns")
 
 
-def read_mixed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    """Read a feed's folder with the declared names, order and types, whatever form its files have.
+class MixedFiles:
+    """A feed's folder of date folders, with files of any form.
 
-    Columns match by name, ignoring case. Extra columns are dropped and absent ones are null.
+    Attributes:
+        row_counts: The rows of each logical date, by the files' footers.
     """
-    scans = [spark.read.schema(feed.landed_schema).parquet()]
-    for form, files in _files_by_form(spark, path, feed).items():
-        stored = list(zip(feed.file_schema, form, strict=True))
+
+    def __init__(self, folder: Folder, feed: Feed) -> None:
+        self.folder, self.feed = folder, feed
+        self._files = list_files(folder).select("path", *DATE_PARTS)
+        self._uniform: dict[tuple[str, ...], list[str]] = defaultdict(list)
+        self._mixed: list[str] = []
+        self.row_counts: dict[date, int] = defaultdict(int)
+        for day, path, form, is_uniform, rows in self._survey().collect():
+            (self._uniform[tuple(form)] if is_uniform else self._mixed).append(path)
+            self.row_counts[day] += rows
+
+    def read(self) -> DataFrame:
+        """All rows, with the declared names, order and types.
+
+        Columns match by name, ignoring case. Extra columns are dropped and absent ones are null.
+        """
+        scans = [self.folder.spark.read.schema(self.feed.landed_schema).parquet()]
+        scans += [self._scan(form, paths) for form, paths in self._uniform.items()]
+        return union_all([*scans, self._convert()] if self._mixed else scans)
+
+    def _survey(self) -> DataFrame:
+        declared = {field.name: field.dataType.simpleString() for field in self.feed.file_schema}
+
+        def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                found = [_form_and_size(file, declared) for file in batch["path"].to_pylist()]
+                forms, sizes = map(pa.array, zip(*found, strict=True))
+                yield batch.append_column("form", forms).append_column("size", sizes)
+
+        schema = "path string, year int, month int, day int, form array<string>, size bigint"
+        return (
+            self._files.mapInArrow(inspect, schema)
+            .groupBy(logical_date(), _parent())
+            .agg(F.min("form"), F.min("form") == F.max("form"), F.sum("size"))
+        )
+
+    def _scan(self, form: tuple[str, ...], paths: list[str]) -> DataFrame:
+        stored = list(zip(self.feed.file_schema, form, strict=True))
         types = {field.name: "bigint" if kind in _TIME_UNITS else kind for field, kind in stored}
         types |= dict.fromkeys(DATE_PARTS, "int")
         schema = ", ".join(f"{name} {data_type}" for name, data_type in types.items())
-        rows = spark.read.schema(schema).option("basePath", path).parquet(*files)
-        scans.append(rows.select(*(_conformed(*column) for column in stored), *DATE_PARTS))
-    return union_all(scans)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*paths, pathGlobFilter="*.parquet")
+        return rows.select(*(_conformed(*column) for column in stored), *DATE_PARTS)
+
+    def _convert(self) -> DataFrame:
+        schema = to_arrow_schema(self.feed.landed_schema)
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file in (file for batch in batches for file in batch.to_pylist()):
+                with _opened(file["path"]) as reader:
+                    for rows in reader.iter_batches():
+                        columns = dict(zip(map(str.lower, rows.column_names), rows.columns, strict=True))
+                        columns |= {part: pa.repeat(file[part], len(rows)) for part in DATE_PARTS}
+                        absent = pa.nulls(len(rows))
+                        converted = [_converted(columns.get(x.name, absent), x.type) for x in schema]
+                        yield pa.record_batch(converted, schema)
+
+        return self._files.where(_parent().isin(self._mixed)).mapInArrow(convert, self.feed.landed_schema)
+
+
+def read_mixed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    """Read a feed's folder under its declared schema, whatever form its files have."""
+    return MixedFiles(Folder(spark, path), feed).read()
 
 
 def arrow_location(hadoop_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -53,33 +113,26 @@ def arrow_location(hadoop_path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(uri)
 
 
-def _files_by_form(spark: SparkSession, path: str, feed: Feed) -> dict[tuple[str, ...], list[str]]:
-    """Group file names, which Spark lists for any scan anyway, by how they store each column."""
-    declared = {field.name: field.dataType.simpleString() for field in feed.file_schema}
+def _parent() -> Column:
+    return F.regexp_replace("path", "/[^/]*$", "")
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            forms = [_form(file, declared) for file in batch["path"].to_pylist()]
-            yield batch.append_column("form", pa.array(forms, pa.list_(pa.string())))
 
-    listing = list_files(Folder(spark, path)).select("path")
-    groups = defaultdict(list)
-    for file, form in listing.mapInArrow(inspect, "path string, form array<string>").collect():
-        groups[tuple(form)].append(file)
-    return groups
+def _opened(file: str) -> pq.ParquetFile:
+    file_system, name = arrow_location(file)
+    return pq.ParquetFile(name, filesystem=file_system)
 
 
-def _form(file: str, declared: dict[str, str]) -> list[str]:
-    """How a file stores each declared column: a Spark SQL type, or the unit of a timestamp."""
-    file_system, name = arrow_location(file)
-    footer = pq.read_metadata(name, filesystem=file_system).schema
+def _form_and_size(file: str, declared: dict[str, str]) -> tuple[list[str], int]:
+    """How a file stores each declared column (a SQL type or a timestamp's unit), and its rows."""
+    with _opened(file) as reader:
+        footer, size = reader.schema, reader.metadata.num_rows
     legacy_timestamps = {column.path for column in footer if column.physical_type == "INT96"}
     stored = dict(declared)
     for field in footer.to_arrow_schema():
         if field.name.lower() in declared:
             is_legacy = field.name in legacy_timestamps
             stored[field.name.lower()] = "timestamp" if is_legacy else _kind(field.type)
-    return list(stored.values())
+    return list(stored.values()), size
 
 
 def _kind(arrow_type: pa.DataType) -> str:
@@ -89,6 +142,13 @@ def _kind(arrow_type: pa.DataType) -> str:
     return "int" if pa.types.is_null(arrow_type) else from_arrow_type(arrow_type).simpleString()
 
 
+def _converted(values: pa.Array, declared: pa.DataType) -> pa.Array:
+    """`_conformed` for a column that Arrow has read."""
+    if pa.types.is_timestamp(values.type) and values.type.unit == "ns":
+        values = pc.floor_temporal(values.cast(pa.timestamp("ns")), unit="microsecond")
+    return values.cast(declared, safe=False)
+
+
 def _conformed(field: StructField, kind: str) -> Column:
     """The column in its declared type. Instants become UTC, floored to the microsecond."""
     value = F.col(field.name)

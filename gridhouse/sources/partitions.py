@@ -13,11 +13,19 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from gridhouse.sources.folders import Folder, TemporaryFolder
 
+# Spark's name for the partition of rows whose key is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+FILE_NO = "file_no"
+
 _REWRITE_PREFIX = "_rewrite-"
 _READY = "_ready.json"
 _FINISHED = "_finished.json"
 
 
+class UnfinishedRewriteError(RuntimeError):
+    """Partitions of a folder are being swapped, so a reader could miss them."""
+
+
 def clustered(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Bring each partition's rows together, so that it is written as few files.
 
@@ -57,20 +65,67 @@ def overwrite_partitions(
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder.path)
 
 
+def overwrite_folder(
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str], sort_by: Sequence[str] = ()
+) -> None:
+    """Replace all that a folder holds by rows that are not read from it."""
+    writer = sorted_writer(rows, partition_by, sort_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder.path)
+
+
 def rewrite_partitions(
-    rows: DataFrame,
-    folder: Folder,
-    partition_by: Sequence[str],
-    sort_by: Sequence[str] = (),
-    verify: Callable[[DataFrame], None] | None = None,
+    rows: DataFrame, folder: Folder, partition_by: Sequence[str], sort_by: Sequence[str] = ()
 ) -> None:
     """Replace partitions by rows that were computed from those very partitions.
 
     Spark gives up an old partition just before it moves the new one in. A stop between the two
     would lose rows that exist nowhere else, so the new rows are first saved beside the folder's
-    data. `finish_rewrites` publishes them if this call does not get that far. `verify` sees the
-    saved rows and may raise to call the rewrite off.
+    data. `finish_rewrites` publishes them if this call does not get that far.
+    """
+    _rewrite(rows, folder, {"partition_by": list(partition_by), "sort_by": list(sort_by)})
+
+
+def rewrite_subfolder(
+    rows: DataFrame,
+    folder: Folder,
+    subfolder: str,
+    files: int,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str],
+    verify: Callable[[DataFrame], None],
+) -> None:
+    """Like `rewrite_partitions`, but for a whole subfolder, which may change its layout.
+
+    The column `FILE_NO` deals the rows into so many `files`. `verify` sees the saved rows and may
+    raise to call the rewrite off.
     """
+    layout = {"partition_by": list(partition_by), "sort_by": list(sort_by)}
+    _rewrite(rows, folder, layout | {"subfolder": subfolder, "files": files}, verify)
+
+
+def finish_rewrites(folder: Folder) -> bool:
+    """Complete the rewrites that a stopped run left behind, and tell whether there were any."""
+    unfinished = _unfinished(folder)
+    for saved in unfinished:
+        _swap_in(folder.spark.read.parquet(f"{saved.path}/rows"), folder, **saved.read_marker(_READY))
+        saved.write_marker(_FINISHED, {})
+    return bool(unfinished)
+
+
+def require_finished(folder: Folder) -> None:
+    """Raise while a rewrite is under way or was stopped. Readers call this first."""
+    if _unfinished(folder):
+        raise UnfinishedRewriteError(f"A rewrite of {folder.path} has not finished")
+
+
+def _unfinished(folder: Folder) -> list[Folder]:
+    ready = (folder / marker.split("/")[0] for marker in folder.glob(f"{_REWRITE_PREFIX}*/{_READY}"))
+    return [saved for saved in ready if not saved.holds(_FINISHED)]
+
+
+def _rewrite(
+    rows: DataFrame, folder: Folder, plan: dict, verify: Callable[[DataFrame], None] | None = None
+) -> None:
     saved = TemporaryFolder(folder, f"{_REWRITE_PREFIX}{uuid.uuid4().hex}")
     try:
         rows.write.parquet(f"{saved.path}/rows")
@@ -80,16 +135,21 @@ def rewrite_partitions(
     except Exception:
         saved.discard()
         raise
-    saved.write_marker(_READY, {"partition_by": list(partition_by), "sort_by": list(sort_by)})
-    overwrite_partitions(saved_rows, folder, partition_by, sort_by)
+    saved.write_marker(_READY, plan)
+    _swap_in(saved_rows, folder, **plan)
     saved.discard(_READY)
 
 
-def finish_rewrites(folder: Folder) -> None:
-    """Complete the rewrite that a stopped run left behind, if any. Writers call this first."""
-    for marker in folder.glob(f"{_REWRITE_PREFIX}*/{_READY}"):
-        saved = folder / marker.split("/")[0]
-        if not saved.holds(_FINISHED):
-            saved_rows = folder.spark.read.parquet(f"{saved.path}/rows")
-            overwrite_partitions(saved_rows, folder, **saved.read_marker(_READY))
-            saved.write_marker(_FINISHED, {})
+def _swap_in(
+    rows: DataFrame,
+    folder: Folder,
+    partition_by: list[str],
+    sort_by: list[str],
+    subfolder: str | None = None,
+    files: int | None = None,
+) -> None:
+    if subfolder:
+        dealt = rows.repartitionById(files, FILE_NO).drop(FILE_NO)
+        overwrite_folder(dealt, folder / subfolder, partition_by, sort_by)
+    else:
+        overwrite_partitions(rows, folder, partition_by, sort_by)

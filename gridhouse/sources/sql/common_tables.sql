@@ -3,6 +3,13 @@ feeds (feed, job, day_offset) AS (
     VALUES ('actual_load', 'actual_load', 0), ('generation', 'generation', 0),
            ('load_forecast', 'forecasts', 1), ('wind_solar_forecast', 'forecasts', 1)
 ),
+feed_measures (feed, measure, measure_no) AS (
+    VALUES ('actual_load', 'actual_load', 1), ('load_forecast', 'forecasted_load', 1),
+           ('wind_solar_forecast', 'solar', 1), ('wind_solar_forecast', 'wind_offshore', 2),
+           ('wind_solar_forecast', 'wind_onshore', 3)
+    UNION ALL
+    SELECT 'generation', measure_name, column_no FROM production_types
+),
 
 -- Landed rows with their import date, and with their measures also as one comparable list.
 landed_load AS (
@@ -46,6 +53,14 @@ forecast_fact AS (
     SELECT country_code, ts, forecasted_load AS load, solar, wind_offshore, wind_onshore
     FROM staged_load_forecast LEFT JOIN staged_wind_solar USING (country_code, ts)
 ),
+facts (relation) AS (VALUES ('fct_actual_load'), ('fct_generation'), ('fct_forecast')),
+fact_times (relation, ts) AS (
+    SELECT 'fct_actual_load', ts FROM staged_load
+    UNION ALL
+    SELECT 'fct_generation', ts FROM staged_generation
+    UNION ALL
+    SELECT 'fct_forecast', ts FROM forecast_fact
+),
 
 -- The row that counts per area and instant: the latest import, then the greatest measures.
 current_load AS (

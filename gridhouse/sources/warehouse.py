@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,22 +12,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from gridhouse.functions.time import instant, month_start, naive_utc, utc_day
-from gridhouse.sources.folders import Folder
+from gridhouse.sources import names
+from gridhouse.sources.folders import THIS_RUN, Folder
 from gridhouse.sources.partitions import (
+    NULL_PARTITION,
     append_partitions,
     clustered,
     finish_rewrites,
+    overwrite_folder,
     overwrite_partitions,
+    require_finished,
     rewrite_partitions,
-    sorted_writer,
 )
 
 PARTITION_PREFIX = "partition_"
 
 _SLOTS = ("a", "b")
 _BUILD = "_build.json"
-# Spark's name for the partition of rows that have no time.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_CHANGED_BY = "_changed-by-"
+_EXPIRY = "_expiry-"
 
 # Partitions by their first day; None stands for that of the rows without a time.
 Partitions = Iterable[date | None]
@@ -73,13 +76,37 @@ class Layout:
         """A table's columns followed by its partition column, if it has one."""
         return StructType([*schema, *(StructField(name, DateType()) for name in self.partition_by)])
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Add the partition column and bring each partition's rows together."""
+    def folder_name(self, day: date | None) -> str:
+        """The folder of the partition that starts on a day."""
+        return f"{self.partition_column}={day or NULL_PARTITION}"
+
+    def range_sql(self, relation: str) -> str:
+        """The rows of a table stored by day from `start_ts` to before `end_ts`, by their days too."""
+        day, ts = self.partition_column, self.time_column
+        return f"""
+            SELECT * EXCEPT ({day}) FROM {relation}
+            WHERE {day} >= date(start_ts) AND {day} <= date(end_ts - INTERVAL 1 MICROSECOND)
+              AND {ts} >= start_ts AND {ts} < end_ts
+        """
+
+    def since(self, rows: DataFrame, first_day: date) -> DataFrame:
+        """The stored rows of the partitions from a day on, and those without a time."""
+        if first_day == date.min:
+            return rows
+        day = F.col(self.partition_column)
+        return rows.where(day.isNull() | (day >= first_day))
+
+    def arrange(self, rows: DataFrame, first_day: date = date.min, grouped: bool = False) -> DataFrame:
+        """Add the partition column and, unless they are `grouped`, bring a partition's rows together.
+
+        Partitions before `first_day` are left out.
+        """
         if self.time_column:
             rows = rows.withColumn(self.partition_column, self.partition_of(self.time_column))
+            rows = self.since(rows, first_day)
         if self.writers:
             return rows.repartition(self.writers, *self.partition_by)
-        return clustered(rows, self.partition_by)
+        return rows if grouped else clustered(rows, self.partition_by)
 
 
 UNPARTITIONED = Layout()
@@ -89,22 +116,52 @@ BY_DAY_ORDERED = Layout("ts", ordered=True)
 
 @dataclass(frozen=True)
 class Build:
-    """A complete version of a table. `row_count` is its size when it was built."""
+    """A complete version of a table. Its days before `first_kept_day` have expired."""
 
     number: int
     folder: Folder
     schema: StructType
     layout: Layout
-    row_count: int
+    built_rows: int
+    built_by: str | None
+    first_kept_day: date
 
-    def read_partitions(self, is_wanted: Callable[[date | None], bool]) -> DataFrame:
-        """The rows of the partitions whose first day passes a test."""
-        paths = []
-        for name in self.folder.glob(f"{self.layout.partition_column}=*"):
-            value = name.partition("=")[2]
-            if is_wanted(None if value == _NULL_PARTITION else date.fromisoformat(value)):
-                paths.append(f"{self.folder.path}/{name}")
-        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+    @property
+    def row_count(self) -> int:
+        """The number of rows. They are counted only if the table has changed since it was built."""
+        return self.read().count() if self.folder.holds(f"{_CHANGED_BY}*") else self.built_rows
+
+    def stored_days(self) -> list[date | None]:
+        """The first days of the partitions that have a folder, expired or not."""
+        folders = self.folder.glob(f"{self.layout.partition_column}=*")
+        values = (name.partition("=")[2] for name in folders)
+        return [None if value == NULL_PARTITION else date.fromisoformat(value) for value in values]
+
+    def kept_days(self) -> list[date | None]:
+        """The first days of the partitions that have not expired."""
+        return [day for day in self.stored_days() if day is None or day >= self.first_kept_day]
+
+    def read(self, is_wanted: Callable[[date | None], bool] | None = None) -> DataFrame:
+        """All rows, or those of the partitions whose first day passes a test."""
+        require_finished(self.folder)
+        reader, layout = self.folder.spark.read, self.layout
+        if is_wanted and layout.partition_by:
+            folders = map(layout.folder_name, filter(is_wanted, self.kept_days()))
+            return reader.schema(self.schema).parquet(*(f"{self.folder.path}/{x}" for x in folders))
+        stored = reader.schema(layout.stored_schema(self.schema)).parquet(self.folder.path)
+        return layout.since(stored, self.first_kept_day).select(*self.schema.names)
+
+    def note_change(self) -> None:
+        """Record that this run is about to change the build."""
+        if not self.folder.holds(_CHANGED_BY + THIS_RUN):
+            self.folder.write_marker(_CHANGED_BY + THIS_RUN, {})
+
+    def free_expired(self) -> None:
+        """Remove the folders of expired days, unless another run has written to this build."""
+        changers = (name.removeprefix(_CHANGED_BY) for name in self.folder.glob(f"{_CHANGED_BY}*"))
+        writers = {self.built_by, *changers}
+        for day in set(self.stored_days()) - set(self.kept_days()):
+            self.folder.remove_if_own(self.layout.folder_name(day), writers)
 
 
 class Table:
@@ -114,6 +171,8 @@ class Table:
     a rebuild that fails or is stopped leaves the earlier table whole and readable. `layout`
     applies to rebuilds; everything else follows the layout recorded with the current build. An
     unpartitioned table counts as one partition.
+
+    Its catalog names and its age limit are stored with the table, and every write honours them.
     """
 
     def __init__(self, folder: Folder, layout: Layout = UNPARTITIONED) -> None:
@@ -123,17 +182,7 @@ class Table:
 
     def current_build(self) -> Build | None:
         """The newest complete version, or None if the table has never been built."""
-        markers = [self.folder.read_marker(name) for name in self.folder.glob(f"*/{_BUILD}")]
-        if not markers:
-            return None
-        newest = max(markers, key=lambda marker: marker["number"])
-        return Build(
-            number=newest["number"],
-            folder=self._slot(newest["number"]),
-            schema=StructType.fromJson(newest["schema"]),
-            layout=Layout(**newest["layout"]),
-            row_count=newest["row_count"],
-        )
+        return max(self._builds(), key=lambda build: build.number, default=None)
 
     def exists(self) -> bool:
         """Whether the table has been built."""
@@ -141,43 +190,41 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of the given partitions without listing the others' files."""
-        build = self._require_build()
-        if partitions is None or not build.layout.partition_by:
-            reader = self.spark.read.schema(build.layout.stored_schema(build.schema))
-            return reader.parquet(build.folder.path).select(*build.schema.names)
-        wanted = set(partitions)
-        return build.read_partitions(lambda day: day in wanted)
+        return self._require_build().read(None if partitions is None else set(partitions).__contains__)
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from `start` up to but excluding `end`. Other partitions aren't even listed."""
         build = self._require_build()
         start, end = naive_utc(start), naive_utc(end)
         first = start.date() if build.layout.grain == "day" else start.date().replace(day=1)
-        overlapping = build.read_partitions(
+        overlapping = build.read(
             lambda day: day is not None and first <= day and datetime.combine(day, time.min) < end
         )
         ts = F.col(build.layout.time_column)
         return overlapping.where((ts >= instant(start)) & (ts < instant(end)))
 
-    def rebuild(self, rows: DataFrame) -> Table:
-        """Replace the whole table by `rows`, which may be read from the table itself."""
+    def rebuild(self, rows: DataFrame, grouped: bool = False) -> Table:
+        """Replace the whole table by `rows`, which may be read from the table itself.
+
+        Rows that come `grouped` by partition, as from a table of the same layout, aren't shuffled.
+        """
         previous = self.current_build()
+        # A run may have stopped before it moved the names off the folder that is written next.
+        self._repoint_names(previous)
         number = previous.number + 1 if previous else 0
         slot, layout, written = self._slot(number), self.layout, Observation()
-        counted = layout.arrange(rows).observe(written, F.count("*").alias("row_count"))
-        writer = sorted_writer(counted, layout.partition_by, layout.sort_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(slot.path)
+        arranged = layout.arrange(rows, self._expiry()[1], grouped)
+        counted = arranged.observe(written, F.count("*").alias("row_count"))
+        overwrite_folder(counted, slot, layout.partition_by, layout.sort_by)
         marker = {"number": number, "schema": rows.schema.jsonValue(), "layout": asdict(layout)}
-        slot.write_marker(_BUILD, marker | written.get)
+        slot.write_marker(_BUILD, marker | written.get | {"run": THIS_RUN})
+        self._repoint_names(self.current_build())
         return self
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` as they are."""
         if build := self._writable_build():
-            layout = build.layout
-            append_partitions(
-                layout.arrange(rows), build.folder, layout.partition_by, layout.sort_by
-            )
+            self._write(append_partitions, build, rows)
         else:
             self.rebuild(rows)
 
@@ -189,14 +236,16 @@ class Table:
         known = self._writable_build()
         self.append(rows.subtract(self.read(partitions)) if known else rows.distinct())
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into by rows computed from other tables."""
+    def overwrite(self, rows: DataFrame, emptied: Partitions = ()) -> None:
+        """Replace the partitions that `rows` fall into by rows computed from other tables.
+
+        Partitions whose new content is no row at all have to be named as `emptied`.
+        """
         build = self._writable_build()
         if build and build.layout.partition_by:
-            layout = build.layout
-            overwrite_partitions(
-                layout.arrange(rows), build.folder, layout.partition_by, layout.sort_by
-            )
+            for day in set(emptied) & set(build.kept_days()) if emptied else ():
+                overwrite_folder(rows.limit(0), build.folder / build.layout.folder_name(day), [])
+            self._write(overwrite_partitions, build, rows)
         else:
             self.rebuild(rows)
 
@@ -211,13 +260,112 @@ class Table:
         build = self._writable_build()
         merged = resolve(self.read(partitions).unionByName(rows) if build else rows)
         if build and build.layout.partition_by:
-            layout = build.layout
-            rewrite_partitions(
-                layout.arrange(merged), build.folder, layout.partition_by, layout.sort_by
-            )
+            self._write(rewrite_partitions, build, merged)
         else:
             self.rebuild(merged)
 
+    def compact_log(self, partitions: Partitions, max_appends: int = 16) -> None:
+        """Rewrite as distinct rows those `partitions` that more than `max_appends` writes made."""
+
+        def appends(day: date | None) -> int:
+            # Spark names a file by its task's number and then by the id of the write.
+            files = build.folder.glob(f"{build.layout.folder_name(day)}/part-*")
+            return len({file.rpartition("/")[2].split("-")[2] for file in files})
+
+        if (build := self._writable_build()) and (
+            scattered := [day for day in partitions if appends(day) > max_appends]
+        ):
+            self._write(rewrite_partitions, build, self.read(scattered).distinct())
+
+    def limit_age(self, max_age_days: int | None, as_of: date) -> list[date]:
+        """Give the table a lasting age limit, or none, and return the days that expire by it now.
+
+        Age goes by the partition's day; rows without a time stay. From then on no reader or name
+        returns an expired day, and no write stores one. The files of kept days aren't touched.
+        Those of expired days are removed at once if this run wrote them, and otherwise go as
+        rebuilds replace the table's folders.
+        """
+        build = self._writable_build()
+        if (build.layout if build else self.layout).partition_by != BY_DAY.partition_by:
+            raise ValueError(f"{self.folder.path} is not stored by day")
+        if max_age_days is not None and max_age_days < 0:
+            raise ValueError(f"A retention limit cannot be negative: {max_age_days}")
+        kept_before = build.kept_days() if build else []
+        first_kept = date.min if max_age_days is None else as_of - timedelta(days=max_age_days)
+        if (max_age_days, first_kept) != self._expiry():
+            if build:
+                build.note_change()
+            expiry = {"max_age_days": max_age_days, "first_kept_day": first_kept.isoformat()}
+            self.folder.write_marker(f"{_EXPIRY}{self.folder.count(f'{_EXPIRY}*')}", expiry)
+        for name, _ in names.published(self.folder) if build else ():
+            self.publish(name)
+        for version in self._builds():
+            version.free_expired()
+        return [day for day in kept_before if day and day < first_kept]
+
+    def expire(self, as_of: date) -> list[date]:
+        """Apply the stored age limit, if there is one. An earlier `as_of` brings no day back."""
+        max_age_days, first_kept = self._expiry()
+        if max_age_days is None:
+            return []
+        return self.limit_age(max_age_days, max(as_of, first_kept + timedelta(days=max_age_days)))
+
+    def publish(self, name: names.Name, unbuilt_schema: StructType | None = None) -> None:
+        """Serve the table under a catalog name from now on; until it is built, as an empty one.
+
+        A table stored by day also gets `<name>_between(start_ts, end_ts)`, which opens only the
+        days that overlap the range.
+        """
+        if unbuilt_schema and not self.exists():
+            schema, layout, folder, days = unbuilt_schema, self.layout, self.folder / "unbuilt", []
+        else:
+            build = self._require_build()
+            schema, layout, folder, days = build.schema, build.layout, build.folder, build.kept_days()
+        partitions = [layout.folder_name(day) for day in days]
+        names.remember(self.folder, name)
+        names.declare_table(name, folder, layout.stored_schema(schema), layout.partition_by, partitions)
+        if layout.partition_by == BY_DAY.partition_by:
+            names.declare_range_reader(self.spark, name.text, layout.range_sql(name.text))
+
+    def _write(self, write: Callable[..., None], build: Build, rows: DataFrame) -> None:
+        layout = build.layout
+        build.note_change()
+        arranged = layout.arrange(rows, build.first_kept_day)
+        write(arranged, build.folder, layout.partition_by, layout.sort_by)
+        self._show_new_files(build)
+
+    def _repoint_names(self, build: Build | None) -> None:
+        for name, path in names.published(self.folder) if build else ():
+            if path != build.folder.qualified_path:
+                self.publish(name)
+
+    def _show_new_files(self, build: Build) -> None:
+        self._repoint_names(build)
+        for name, _ in names.published(self.folder):
+            partitions = [build.layout.folder_name(day) for day in build.kept_days()]
+            names.add_partitions(name.text, build.folder, partitions)
+
+    def _expiry(self) -> tuple[int | None, date]:
+        """The stored age limit, and the first day that it kept when it was last applied."""
+        if not (markers := self.folder.count(f"{_EXPIRY}*")):
+            return None, date.min
+        latest = self.folder.read_marker(f"{_EXPIRY}{markers - 1}")
+        return latest["max_age_days"], date.fromisoformat(latest["first_kept_day"])
+
+    def _builds(self) -> list[Build]:
+        return [
+            Build(
+                number=marker["number"],
+                folder=self._slot(marker["number"]),
+                schema=StructType.fromJson(marker["schema"]),
+                layout=Layout(**marker["layout"]),
+                built_rows=marker["row_count"],
+                built_by=marker.get("run"),
+                first_kept_day=self._expiry()[1],
+            )
+            for marker in map(self.folder.read_marker, self.folder.glob(f"*/{_BUILD}"))
+        ]
+
     def _slot(self, build_number: int) -> Folder:
         return self.folder / _SLOTS[build_number % len(_SLOTS)]
 
@@ -229,11 +377,36 @@ class Table:
 
     def _writable_build(self) -> Build | None:
         build = self.current_build()
-        if build:
-            finish_rewrites(build.folder)
+        if build and finish_rewrites(build.folder):
+            self._show_new_files(build)
         return build
 
 
+class BucketedTable:
+    """Rows in folders by a hash of their series, so that a job can replace a few series alone."""
+
+    COLUMN = f"{PARTITION_PREFIX}bucket"
+
+    def __init__(self, folder: Folder, layout: Layout = UNPARTITIONED) -> None:
+        self.folder = folder
+        self.layout = layout
+
+    def overwrite(self, rows: DataFrame, bucket: Column) -> None:
+        """Replace the buckets, or with a layout their partitions, that `rows` fall into."""
+        if not self.folder.holds(_BUILD):
+            self.folder.write_marker(_BUILD, {"schema": rows.schema.jsonValue()})
+        partition_by = [self.COLUMN, *self.layout.partition_by]
+        placed = self.layout.arrange(rows, grouped=True).withColumn(self.COLUMN, bucket)
+        overwrite_partitions(clustered(placed, partition_by), self.folder, partition_by)
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """All rows, or those of the given buckets without listing the others' files."""
+        schema = StructType.fromJson(self.folder.read_marker(_BUILD)["schema"])
+        wanted = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
+        paths = [f"{self.folder.path}/{name}" for name in self.folder.glob(f"{self.COLUMN}={wanted}")]
+        return self.folder.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
 class SideOutput:
     """Rows that a job sets aside, kept per batch so that a replayed batch doubles nothing."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridhouse.feeds import FEEDS, GENERATION, with_wind_exchanged
 from gridhouse.functions.keys import logical_date
 from gridhouse.plans.ingest import landed_snapshots
-from gridhouse.sources.dataset import Dataset
+from gridhouse.sources.dataset import REPLACING_BUCKETS, Dataset
 from gridhouse.streaming.readings import (
     CurrentForecastJob,
     ForecastAlertsJob,
@@ -27,7 +27,7 @@ from gridhouse.streaming.runner import StreamJob
 def stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-days in four landing folders that a stream of snapshots has kept current."""
     data = Dataset(spark, data_dir)
-    job = LandingJob(data.scratch_landing(), with_wind_exchanged(FEEDS))
+    job = LandingJob(data.scratch_landing(buckets=REPLACING_BUCKETS), with_wind_exchanged(FEEDS))
     _replay_responses(job, data)
     return landed_snapshots(job.landing)
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from gridhouse.feeds import FEEDS, Feed
 from gridhouse.functions.keys import country_key
+from gridhouse.functions.time import utc_day
 from gridhouse.operators.runs import Runs
 from gridhouse.plans.ingest import ingest
 from gridhouse.session import run_concurrently
 from gridhouse.sources.landing import Landing
 from gridhouse.sources.responses import RESPONSE_SCHEMA
-from gridhouse.sources.warehouse import BY_DAY, Layout, Warehouse, days_of
+from gridhouse.sources.warehouse import BY_DAY, BucketedTable, Layout, Warehouse
 
 
 class LandingJob:
@@ -40,9 +41,10 @@ class LandingJob:
 class FetchOutagesJob:
     """Keeps a table of the periods in which every fetch of a feed for an area failed.
 
-    Fetches are summarised per day into stretches of failures and of successes. A batch summarises
-    only its own days again, and the outages are stitched together from all summaries. So a success
-    that arrives late splits the outage that it falls into, however long that was.
+    Fetches are summarised into stretches of failures and of successes, stored by day and by a bucket
+    of series. A batch summarises only its own days again, and stitches the outages of only its own
+    buckets. So a success that arrives late splits the outage that it falls into, however long that
+    was. The number of `buckets` must stay the same for the life of the table.
     """
 
     _STRETCHES = Runs(
@@ -52,11 +54,12 @@ class FetchOutagesJob:
         summaries={"first_fetch": (F.min, "fetch")},
     )
 
-    def __init__(self, warehouse: Warehouse, name: str = "fetch_outages") -> None:
+    def __init__(self, warehouse: Warehouse, name: str = "fetch_outages", buckets: int = 8) -> None:
         self.inputs = {"responses": RESPONSE_SCHEMA}
-        self.table = warehouse.table(name)
+        self.table = BucketedTable(warehouse.root / name)
+        self._bucket = F.pmod(F.hash(*self._STRETCHES.keys), buckets)
         self._fetches = warehouse.table(f"{name}_fetches", BY_DAY)
-        self._summaries = warehouse.table(f"{name}_days", Layout("first_ts"))
+        self._summaries = BucketedTable(warehouse.root / f"{name}_days", Layout("first_ts"))
 
     def prepare(self, responses: DataFrame) -> DataFrame:
         """The time and outcome of each fetch, without its payload."""
@@ -69,21 +72,22 @@ class FetchOutagesJob:
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Log the batch, summarise its days again and rebuild the outages from the summaries."""
+        """Log the batch, summarise its days again and replace the outages of its buckets."""
+        places = batch.select(utc_day(), self._bucket).distinct().collect()
+        days, buckets = {day for day, _ in places}, {bucket for _, bucket in places}
         self._fetches.append(batch)
-        fetches = self._fetches.read(days_of(batch)).distinct()
-        self._summaries.overwrite(
-            self._STRETCHES.pieces(fetches.withColumn("fetch", F.struct("ts", "response_id")))
-        )
-        stretches = self._STRETCHES.stitch(self._summaries.read())
-        self.table.rebuild(
-            stretches.where("failed").select(
-                F.col("first_fetch.response_id").alias("first_response_id"),
-                "feed",
-                "country_key",
-                F.col("first_ts").alias("first_failed_at"),
-                F.col("last_ts").alias("last_failed_at"),
-                F.col("row_count").alias("failures"),
-                F.col("next_ts").alias("recovered_at"),
-            )
+        self._fetches.compact_log(days)
+        fetches = self._fetches.read(days).where(self._bucket.isin(buckets)).distinct()
+        pieces = self._STRETCHES.pieces(fetches.withColumn("fetch", F.struct("ts", "response_id")))
+        self._summaries.overwrite(pieces, self._bucket)
+        stretches = self._STRETCHES.stitch(self._summaries.read(buckets))
+        outages = stretches.where("failed").select(
+            F.col("first_fetch.response_id").alias("first_response_id"),
+            "feed",
+            "country_key",
+            F.col("first_ts").alias("first_failed_at"),
+            F.col("last_ts").alias("last_failed_at"),
+            F.col("row_count").alias("failures"),
+            F.col("next_ts").alias("recovered_at"),
         )
+        self.table.overwrite(outages, self._bucket)

@@ -54,7 +54,7 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture
 def landing(spark: SparkSession, tmp_path: Path) -> Landing:
-    """An empty landing zone."""
+    """An empty landing zone. The areas DE, FR and FI lie in different buckets."""
     return Landing(spark, str(tmp_path / "landing"))
 
 

@@ -105,6 +105,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     return {
         **{f"raw_{feed.name}": _odd_feed(feed, rng) for feed in FEEDS},
         "scheduled_runs": runs,
+        "run_installations": [(run[0], run[0] // 9 % 3) for run in runs if run[0] % 11],
         "responses": list(_odd_responses(runs, rng)),
         "holiday_lines": list(enumerate(_HOLIDAY_LINES, start=1)),
     }

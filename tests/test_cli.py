@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from gridhouse import ACTUAL_LOAD, FEEDS, Landing
 from gridhouse.cli import main
 from gridhouse.named_queries import named_queries
 from tests.compare import assert_same_rows
-from tests.samples import at, response, responses
+from tests.samples import at, data_files, response, responses
 
 DAY = at("2016-03-09").date()
 
@@ -34,6 +35,40 @@ def test_ingest_refresh_and_query_by_name(spark, inbox, landing, warehouse, tmp_
     assert main(["sql", statement, *both, *output]) == 0
     assert sorted(spark.read.parquet(f"{tmp_path}/report").collect()) == [("DE", 10), ("DE", 20)]
 
+    expire = ["expire", *both[2:], "--tables", "fct_forecast", "--as-of"]
+    assert main([*expire, "2016-03-12", "--retention-days", "2"]) == 0
+    assert spark.table("cli_dw.fct_forecast").count() == 2
+    assert main([*expire, "2016-03-13"]) == 0
+    assert spark.table("cli_dw.fct_forecast").count() == 0
+    for command in ("mart", "dictionary"):
+        assert main([command, *both, *output[2:]]) == 0
+    assert spark.table("cli_dw.hourly_grid_mart").count() == 4
+
+
+def test_folders_that_pandas_wrote_are_adopted_checked_and_rebuilt_from(spark, inbox, landing, warehouse, tmp_path):
+    ts = pd.to_datetime([f"{DAY} 05:00"], utc=True)
+    for feed in FEEDS:
+        folder = tmp_path / f"old/their_{feed.name}/{DAY:year=%Y/month=%m/day=%d}"
+        folder.mkdir(parents=True)
+        for code, value in (("DE", 1), ("FR", 2.5)):
+            frame = pd.DataFrame({"ts": ts, feed.measures[0]: value, "country_code": code})
+            frame.to_parquet(folder / f"{code}.parquet")
+    both = ["--landing", landing.root.path, "--warehouse", warehouse.root.path]
+    adopt = ["adopt", "--source", f"{tmp_path}/old", *both[:2], "--folders"]
+    folders, foreign = [f"{x.name}=their_{x.name}" for x in FEEDS], data_files(tmp_path / "old")
+
+    with pytest.raises(FileNotFoundError, match="generation"):
+        main([*adopt, *folders[:-1]])
+    assert not data_files(landing.root.path)
+    assert main([*adopt, *folders]) == 0
+    assert main(["check", *both, "--as-of", f"{DAY}T07:00"]) == 0
+    assert main(["refresh", *both, "--as-of", f"{DAY}T07:00", "--test"]) == 0
+    assert main(["propagate", "--responses", f"{inbox}/responses", *both]) == 0
+    landed = data_files(landing.root.path)
+    assert main([*adopt, *folders]) == 0
+    assert (data_files(landing.root.path), data_files(tmp_path / "old")) == (landed, foreign)
+    assert sorted(row[1] for row in warehouse.read("fct_actual_load").collect()) == [2.5, 10, 20]
+
 
 def test_stream_into_a_landing_zone_then_adopt_and_compact_it(spark, inbox, landing, tmp_path):
     stream = ["--inbox", inbox, "--checkpoint", f"{tmp_path}/checkpoint"]

@@ -12,8 +12,9 @@ from gridhouse import Dataset, Landing
 from gridhouse.feeds import ACTUAL_LOAD, GENERATION, LOAD_FORECAST, WIND_SOLAR_FORECAST
 from gridhouse.plain_sql import plain_sql
 from gridhouse.plans.incremental import CurrentLoad, IncrementalForecastFact
-from gridhouse.plans.ingest import landed_snapshots
+from gridhouse.plans.ingest import catch_up, ingest, landed_snapshots
 from gridhouse.sources.landing import source_view
+from gridhouse.sources.warehouse import BY_DAY
 from gridhouse.streaming import queries, readings, runner
 from gridhouse.streaming.responses import FetchOutagesJob, LandingJob
 from tests.compare import assert_same_rows, run_sql
@@ -42,26 +43,26 @@ def files_of_day(table, day):
     return files
 
 
-def test_a_late_wind_forecast_replaces_the_padded_row_after_a_stop(spark, warehouse, monkeypatch):
+def test_a_late_wind_forecast_replaces_the_padded_row_after_a_stop(
+    spark, landing, warehouse, monkeypatch
+):
     loads = [landed_row("DE", ts, 100) for ts in (MARCH_8, MARCH_9)]
     wind = landed_row("DE", MARCH_8, 1, 2, 3, imported=LATE)
-    views = {
-        LOAD_FORECAST: view(spark, LOAD_FORECAST, *loads),
-        WIND_SOLAR_FORECAST: view(spark, WIND_SOLAR_FORECAST, wind),
-    }
+    landing.append(LOAD_FORECAST, landed(spark, LOAD_FORECAST, loads))
+    landing.append(WIND_SOLAR_FORECAST, landed(spark, WIND_SOLAR_FORECAST, [wind]))
     fact = IncrementalForecastFact(warehouse)
-    fact.advance(views, through=MARCH_9.date())
+    fact.advance(landing, through=MARCH_9.date())
     untouched = files_of_day(fact.table, MARCH_9)
 
-    def stop(rows):
+    def stop(rows, emptied):
         raise InterruptedError
 
     monkeypatch.setattr(fact.table, "overwrite", stop)
     with pytest.raises(InterruptedError):
-        fact.advance(views)
-    assert fact.applied_imports.read().count() == 2
+        fact.advance(landing)
+    assert fact.applied_imports.read().dropna(subset="version").count() == 2
 
-    IncrementalForecastFact(warehouse).advance(views)
+    IncrementalForecastFact(warehouse).advance(landing)
     assert fact.table.read().orderBy("ts").collect() == [
         ("DE", MARCH_8, 100, 1, 2, 3),
         ("DE", MARCH_9, 100, None, None, None),
@@ -70,10 +71,36 @@ def test_a_late_wind_forecast_replaces_the_padded_row_after_a_stop(spark, wareho
     assert fact.applied_imports.read().count() == 3
 
     complete = data_files(fact.table.folder.path)
-    IncrementalForecastFact(warehouse).advance(views)
+    IncrementalForecastFact(warehouse).advance(landing)
     assert data_files(fact.table.folder.path) == complete
 
 
+def test_rows_that_land_under_an_applied_date_reach_the_fact(spark, landing, warehouse):
+    def forecast(response_id, code, *values):
+        return responses(spark, response(response_id, code, MARCH_8.date(), values, LOAD_FORECAST))
+
+    def advanced():
+        fact = IncrementalForecastFact(warehouse)
+        fact.advance(landing)
+        return sorted(fact.table.read().select("country_code", "load").collect())
+
+    ingest(forecast(1, "DE", 1, 2), landing, LOAD_FORECAST)
+    assert advanced() == [("DE", 1), ("DE", 2)]
+    catch_up(forecast(2, "FR", 3), landing, MARCH_9.date())
+    assert advanced() == [("DE", 1), ("DE", 2), ("FR", 3)]
+    ingest(forecast(3, "DE", 4), landing, LOAD_FORECAST)
+    assert advanced() == [("DE", 4), ("FR", 3)]
+
+
+def test_a_log_of_many_appends_is_merged_into_its_distinct_rows(spark, warehouse):
+    log = warehouse.table("log", BY_DAY)
+    for value in (1, 1, 2):
+        log.append(view(spark, ACTUAL_LOAD, landed_row("DE", MARCH_8, value)))
+        log.compact_log([MARCH_8.date()], max_appends=2)
+    assert len(files_of_day(log, MARCH_8)) == 1
+    assert sorted(row.actual_load for row in log.read().collect()) == [1, 2]
+
+
 def test_an_older_delivery_never_overwrites_a_newer_one(spark, warehouse):
     current = CurrentLoad(warehouse)
     newer = [landed_row("DE", MARCH_8, 1, imported=LATE), landed_row("DE", MARCH_9, 5)]
@@ -102,6 +129,11 @@ def test_a_late_success_splits_the_outage_that_it_falls_into(spark, warehouse):
     job.apply(job.prepare(responses(spark, fetch(25, None))), 1)
     assert outages() == [(1, 2, at("2024-03-09 01:00")), (30, 2, None)]
 
+    before = data_files(job.table.folder.path)
+    job.apply(job.prepare(responses(spark, response(99, "FR", date(2024, 3, 8), [], failure="x"))), 2)
+    assert outages()[2:] == [(99, 1, None)]
+    assert before and before.items() < data_files(job.table.folder.path).items()
+
 
 @pytest.mark.parametrize("query", STREAM_JOBS, ids=lambda query: query.__name__)
 def test_shuffled_arrival_and_a_repeated_batch_change_nothing(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from gridhouse import Landing
 from gridhouse.feeds import (
     ACTUAL_LOAD,
     FEEDS,
@@ -14,6 +17,7 @@ from gridhouse.feeds import (
     WIND_SOLAR_EXCHANGED,
     WIND_SOLAR_FORECAST,
 )
+from gridhouse.plans.compaction import compact_landing
 from gridhouse.plans.ingest import catch_up, ingest, rejected_responses
 from gridhouse.sources import partitions
 from tests.samples import at, data_files, response, responses
@@ -26,8 +30,9 @@ def loads(landing):
     return sorted((row.day, row.country_code, row.actual_load) for row in rows)
 
 
-@pytest.fixture
-def two_days(spark, landing):
+@pytest.fixture(params=[1, 16], ids="{}_buckets".format)
+def two_days(spark, tmp_path, request):
+    landing = Landing(spark, str(tmp_path), buckets=request.param)
     first = responses(
         spark,
         response(1, "DE", MARCH_8, [1]),
@@ -54,6 +59,23 @@ def test_a_newer_smaller_snapshot_replaces_only_its_own_country_day(spark, two_d
     assert before and data_files(other_day) == before
 
 
+@pytest.mark.parametrize("two_days", [16], indirect=True)
+@pytest.mark.parametrize("compacted", [False, True], ids=["daily", "compacted"])
+def test_a_replacement_leaves_the_files_of_other_buckets_alone(spark, two_days, compacted):
+    if compacted:
+        compact_landing(two_days, ACTUAL_LOAD, date(2024, 4, 1))
+    before = data_files(two_days.root.path)
+    # A folder keeps its buckets, whatever number a later job would choose for a new one.
+    later = Landing(spark, two_days.root.path, buckets=3)
+    ingest(responses(spark, response(4, "de", MARCH_9, [9], fetched_hour=18)), later, ACTUAL_LOAD)
+    assert loads(later) == [(8, "DE", 1), (9, "FR", 4), (9, "de", 9)]
+    after = data_files(later.root.path)
+    (gone,), (new,) = before.items() - after.items(), after.items() - before.items()
+    assert Path(gone[0]).parent == Path(new[0]).parent
+    rewritten = pq.ParquetFile(Path(later.root.path, new[0])).read()["country_code"]
+    assert sorted(rewritten.to_pylist()) == (["DE", "de"] if compacted else ["de"])
+
+
 def test_older_failed_and_empty_responses_touch_nothing(spark, two_days):
     before = data_files(two_days.root.path)
     useless = responses(
@@ -66,9 +88,10 @@ def test_older_failed_and_empty_responses_touch_nothing(spark, two_days):
     assert data_files(two_days.root.path) == before
 
 
+@pytest.mark.parametrize("two_days", [1], indirect=True)
 def test_a_stop_while_a_day_is_swapped_loses_no_other_area(spark, two_days, monkeypatch):
     def lose_the_day_and_stop(rows, folder, *_):
-        no_rows = two_days.read(ACTUAL_LOAD).limit(0).drop("year", "month", "day")
+        no_rows = rows.limit(0).drop("year", "month", "day")
         no_rows.write.mode("overwrite").parquet(f"{folder.path}/year=2024/month=03/day=09")
         raise InterruptedError
 
@@ -76,7 +99,8 @@ def test_a_stop_while_a_day_is_swapped_loses_no_other_area(spark, two_days, monk
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(partitions, "overwrite_partitions", lose_the_day_and_stop)
         ingest(newer, two_days, ACTUAL_LOAD)
-    assert loads(two_days) == [(8, "DE", 1)]
+    with pytest.raises(partitions.UnfinishedRewriteError):
+        loads(two_days)
 
     ingest(newer, two_days, ACTUAL_LOAD)
     assert loads(two_days) == [(8, "DE", 1), (9, "DE", 9), (9, "FR", 4)]

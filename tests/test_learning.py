@@ -23,6 +23,7 @@ from gridhouse.functions.time import DAY, HOUR, instant
 from gridhouse.learning import day_ahead, forecast_errors, mix, queries, series, shapes, wind_fill
 from gridhouse.learning.queries import CUTOFF
 from gridhouse.operators.current import hourly_load
+from gridhouse.session import small_frame
 from tests.compare import assert_same_rows
 from tests.samples import at, readings
 
@@ -163,6 +164,14 @@ def test_each_rare_shape_gets_its_own_cluster(spark, warehouse, kinds):
     assert {row.cluster_no for row in result.collect()} == set(range(kinds))
 
 
+def test_stranded_clusters_are_refilled(spark):
+    days = [("DE", (at("2024-01-01") + n * DAY).date(), [n % 4] * 24, 5) for n in range(12)]
+    stranded = small_frame(spark, days, "country_code string, utc_day date, shape array<double>, cluster_no int")
+    members = shapes.with_every_cluster_used(stranded, clusters=6).collect()
+    assert len({row.cluster_no for row in members}) == 4
+    assert len({(row.cluster_no, row["shape"][0]) for row in members}) == 4
+
+
 def test_mix_components_match_a_singular_value_decomposition(spark, odd_dir):
     rows = Dataset(spark, odd_dir).current(GENERATION).toArrow().to_pandas()
     outputs = rows[list(OUTPUT_MEASURES)].clip(lower=0)
@@ -223,6 +232,28 @@ def test_intervals_cover_most_later_actuals_and_stay_narrow(spark, medium_dir, w
     assert scores.mean_relative_width <= 1.25 * (high - low)
 
 
+def test_an_area_at_five_times_its_forecast_gets_a_covering_interval(spark, warehouse):
+    times = [CUTOFF + hour * HOUR for hour in range(-420, 168)]
+    actuals = readings(spark, [("DE", ts, 490 + n % 21) for n, ts in enumerate(times)])
+    forecasts = readings(spark, [("DE", ts, 100) for ts in times], LOAD_FORECAST)
+    scores = forecast_errors.ForecastIntervals(warehouse).backtest(actuals, forecasts, CUTOFF).scores
+    assert scores.first()[1:] == pytest.approx((0.8, 0.16), abs=0.1)
+
+
+def test_bias_correction_recovers_a_line_and_ignores_spikes(spark, warehouse):
+    rows = [("DE", CUTOFF - n * HOUR, 10 + 1.5 * (100 + n), 100 + n) for n in range(1, 25)]
+    rows += [("DE", CUTOFF - 25 * HOUR, 1_000, 100), ("FR", CUTOFF - HOUR, 120, 100)]
+    schema = "country_code string, ts timestamp_ntz, actual_load double, forecasted_load double"
+    model = forecast_errors.BiasCorrection(warehouse)
+    model.fit(small_frame(spark, rows, schema))
+    later = readings(spark, [(code, CUTOFF, 200) for code in ("DE", "FI", "FR")], LOAD_FORECAST)
+    assert [row[3:] for row in model.predict(later).orderBy("country_code").collect()] == [
+        pytest.approx((24, 1.5, 10, 310)),
+        (0, 1, 0, 200),
+        (1, 1, 0, 200),
+    ]
+
+
 def test_miss_risk_beats_the_overall_rate(spark, medium_dir, warehouse):
     data = Dataset(spark, medium_dir)
     scores = backtest_twice(forecast_errors.MissRisk, data, warehouse, "actual_load", "missed")

@@ -2,26 +2,45 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
+from gridhouse import Landing
 from gridhouse.feeds import ACTUAL_LOAD, GENERATION, WIND_SOLAR_FORECAST
 from gridhouse.functions.time import DAY, HOUR
-from gridhouse.plans import catalog, compaction, retention, wind_repair
+from gridhouse.plans import catalog, compaction, generation_repair, wind_repair
 from gridhouse.plans.ingest import ingest
 from gridhouse.plans.queries import compact_landing
-from gridhouse.sources import partitions
+from gridhouse.sources import folders, partitions
 from gridhouse.sources.mixed_files import read_mixed_files
+from gridhouse.sources.names import Name
 from gridhouse.sources.warehouse import BY_DAY
 from tests.compare import assert_same_rows, run_sql
-from tests.samples import at, data_files, landed, landed_row, readings, response, responses
+from tests.samples import (
+    GENERATION_LABELS,
+    at,
+    data_files,
+    landed,
+    landed_row,
+    readings,
+    response,
+    responses,
+)
 
 FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in (2, 3, 4))
 
 
+@pytest.fixture
+def landing(spark, tmp_path):
+    """A landing zone with one bucket, and so one file for each day."""
+    return Landing(spark, str(tmp_path / "landing"), buckets=1)
+
+
 @pytest.fixture
 def three_months(spark, landing):
     """The rows of a landing zone with four days in each of three months, nulls and copies too."""
@@ -54,23 +73,35 @@ def test_compaction_keeps_every_row_and_the_open_month(landing, three_months, ta
     assert compaction.compact_landing(landing, ACTUAL_LOAD, as_of) == []
 
 
+def test_compacted_files_hold_ranges_of_days_however_the_scan_is_split(spark, landing, three_months):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    compaction.compact_landing(Landing(session, landing.root.path), ACTUAL_LOAD, MARCH, 1)
+    files = Path(landing.root.path).glob("*/*/month=02/*.parquet")
+    days = (sorted(set(pq.ParquetFile(file).read()["day"].to_pylist())) for file in files)
+    assert sorted(days) == [[1, 2], [3], [4]]
+
+
 def test_compaction_gives_up_nothing_if_the_rows_would_change(landing, three_months, monkeypatch):
     before = data_files(landing.root.path)
-    monkeypatch.setattr(compaction, "_dealt_into_files", lambda rows, _: rows.fillna(0.0))
+    deal = compaction._dealt_into_files
+    monkeypatch.setattr(compaction, "_dealt_into_files", lambda *given: deal(*given).fillna(0.0))
     with pytest.raises(compaction.CompactionError):
         compaction.compact_landing(landing, ACTUAL_LOAD, APRIL)
     assert data_files(landing.root.path) == before
 
 
 def test_a_stopped_compaction_is_completed_by_the_next(landing, three_months, monkeypatch):
-    overwrite = partitions.overwrite_partitions
+    overwrite = partitions.overwrite_folder
 
-    def stop_after_one_month(rows, *arguments):
-        overwrite(rows.where("month = '02'"), *arguments)
-        raise InterruptedError
+    def stop_within_march(rows, folder, *arguments):
+        is_march = folder.path.endswith("month=03")
+        overwrite(rows.limit(0) if is_march else rows, folder, *arguments)
+        if is_march:
+            raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(partitions, "overwrite_partitions", stop_after_one_month)
+        patch.setattr(partitions, "overwrite_folder", stop_within_march)
         compaction.compact_landing(landing, ACTUAL_LOAD, APRIL)
     compaction.compact_landing(landing, ACTUAL_LOAD, APRIL)
     assert file_counts(landing) == [1, 1, 4]
@@ -87,6 +118,14 @@ def test_a_country_day_can_still_be_replaced_after_compaction(spark, landing, th
     assert file_counts(landing) == [1, 1, 4]
 
 
+def test_late_rows_join_their_compacted_month(spark, landing, three_months):
+    compaction.compact_landing(landing, ACTUAL_LOAD, APRIL)
+    late = landed(spark, ACTUAL_LOAD, [landed_row("FI", at(f"{day}T00"), 3) for day in (MARCH, APRIL)])
+    landing.append(ACTUAL_LOAD, late)
+    assert landing.daily_months(ACTUAL_LOAD) == {APRIL}
+    assert_same_rows(landing.read(ACTUAL_LOAD), three_months.union(late))
+
+
 def test_the_compaction_report_matches_its_input(spark, odd_dir):
     report = compact_landing(spark, odd_dir)
     expected = """
@@ -101,31 +140,63 @@ def test_the_compaction_report_matches_its_input(spark, odd_dir):
 def test_retention_drops_whole_old_days_and_touches_no_other(spark, warehouse):
     times = [at("2024-03-19 23:59:59"), at("2024-03-20"), at("2024-05-01"), None]
     rows, as_of = readings(spark, [("DE", ts, 1) for ts in times]), date(2024, 4, 3)
-    catalog.create_namespace(warehouse, "ageing")
-    table = retention.RetainedTable("ageing.load", rows)
+    table = warehouse.table("load", BY_DAY).rebuild(rows).rebuild(rows)
     before = data_files(warehouse.root.path)
 
-    assert table.expire(as_of, None) == []
-    assert table.expire(as_of, 14) == [date(2024, 3, 19)]
-    assert table.expire(as_of, 14) == []
+    assert table.expire(as_of) == table.limit_age(None, as_of) == []
+    assert table.limit_age(14, as_of) == [date(2024, 3, 19)]
+    assert table.limit_age(14, as_of) == table.expire(MARCH) == []
     kept = {name: time for name, time in before.items() if "2024-03-19" not in name}
     assert data_files(warehouse.root.path) == kept
     assert {row.ts for row in table.read().collect()} == set(times[1:])
-    assert {row.ts for row in retention.unexpired(rows, as_of, 14).collect()} == set(times[1:])
+    assert table.current_build().row_count == 3
+
+    warehouse.table("load", BY_DAY).rebuild(rows).append(rows)
+    assert {row.ts for row in table.read().collect()} == set(times[1:])
+    assert not any("2024-03-19" in name for name in data_files(warehouse.root.path))
+    assert warehouse.table("load").expire(as_of + DAY) == [date(2024, 3, 20)]
 
 
-def test_expiring_by_name_hides_days_and_never_deletes_files(spark, warehouse):
+def test_days_that_an_earlier_run_wrote_expire_for_good_but_keep_their_files(spark, warehouse, monkeypatch):
     rows = readings(spark, [("DE", at("2024-03-01"), 1), ("DE", at("2024-04-01"), 2)])
     catalog.create_namespace(warehouse, "shared")
-    catalog.publish_table(warehouse.table("load", BY_DAY).rebuild(rows), "shared.load", "Load")
-    retention.RetainedTable("shared.managed", rows)
+    table = warehouse.table("load", BY_DAY).rebuild(rows)
+    table.publish(Name("shared.load"))
     before = data_files(warehouse.root.path)
 
-    assert retention.expire_days(spark, "shared.load", APRIL, 14) == [MARCH]
-    assert [row.actual_load for row in spark.table("shared.load").collect()] == [2]
-    with pytest.raises(ValueError, match="not an external table"):
-        retention.expire_days(spark, "shared.managed", APRIL, 14)
+    monkeypatch.setattr(folders, "THIS_RUN", "a later run")
+    assert warehouse.table("load").limit_age(14, APRIL) == [MARCH]
+    for _ in range(2):
+        in_range = table.read_range(at("2024-01-01"), at("2025-01-01"))
+        for reader in (spark.table("shared.load"), table.read(), table.read([MARCH, APRIL]), in_range):
+            assert [row.actual_load for row in reader.collect()] == [2]
+        table.publish(Name("shared.load"))
     assert data_files(warehouse.root.path) == before
+    with pytest.raises(ValueError, match="not stored by day"):
+        warehouse.table("other").rebuild(rows).limit_age(14, APRIL)
+
+
+def test_shifted_generation_is_moved_back_once(spark, landing, warehouse, tmp_path):
+    ts, values, labels = at("2024-03-01"), list(range(1, 20)), GENERATION_LABELS
+    layouts = {"DE": labels, "FR": ["Extra", *labels], "FI": [*labels[1:], "Extra"]}
+    answers = [
+        response(number, code, MARCH, [0], GENERATION, headers=headers)
+        for number, (code, headers) in enumerate([("fr", labels), *layouts.items()])
+    ]
+    rows = [landed_row(code, ts, *values) for code in ("DE", "fr", "FI", "SE", None)]
+    labelled, source = replace(GENERATION, labels=tuple(labels)), landed(spark, GENERATION, rows)
+    for target in (landing, Landing(spark, str(tmp_path / "again"))):
+        generation_repair.repair_generation_columns(
+            source, responses(spark, *answers), labelled, warehouse, target
+        )
+        source = target.read(GENERATION, provenance=True)
+        assert {row.country_code: (list(row[2:21]), row.repaired) for row in source.collect()} == {
+            "fr": ([*values[1:], None], True),
+            "FI": ([None, *values[:-1]], True),
+            **dict.fromkeys(("DE", "SE", None), (values, False)),
+        }
+        unplaced = warehouse.read(generation_repair.UNPLACED).select("country_code", "header", "value")
+        assert sorted(unplaced.collect()) == [("FI", "Extra", 19), ("fr", "Extra", 1)]
 
 
 def test_repairing_twice_exchanges_once(spark, landing, warehouse):
@@ -141,10 +212,9 @@ def test_repairing_twice_exchanges_once(spark, landing, warehouse):
     assert dict(verdicts.collect()) == {"DE": True, "FR": False}
 
 
-def test_files_of_any_form_read_under_the_declared_schema(spark, tmp_path):
+@pytest.mark.parametrize("dates", [1, 2, 4])
+def test_files_of_any_form_read_under_the_declared_schema(spark, tmp_path, dates):
     root = tmp_path / "from other tools"
-    day = Path(root, "year=2024/month=01/day=01")
-    day.mkdir(parents=True)
     berlin = pd.to_datetime(["2024-01-01 01:00"]).tz_localize("Europe/Berlin")
     early = pd.to_datetime(["1969-12-31 23:59:59.999999999"])
     forms = {
@@ -153,13 +223,16 @@ def test_files_of_any_form_read_under_the_declared_schema(spark, tmp_path):
         "millis": {"ts": berlin.as_unit("ms"), "actual_load": [None]},
         "legacy": {"ts": berlin},
     }
+    filed = {name: date(2024, 1, min(number, dates)) for number, name in enumerate(forms, start=1)}
     for name, columns in forms.items():
+        day = Path(root, f"{filed[name]:year=%Y/month=%m/day=%d}")
+        day.mkdir(parents=True, exist_ok=True)
         frame = pd.DataFrame(columns).assign(country_code=name)
         frame.to_parquet(day / f"{name}.parquet", use_deprecated_int96_timestamps=name == "legacy")
     new_year = at("2024-01-01")
     expected = [
-        landed_row("nanos", at("1969-12-31 23:59:59.999999"), 5, imported=new_year),
-        *(landed_row(name, new_year, None) for name in ("zoned", "millis", "legacy")),
+        landed_row("nanos", at("1969-12-31 23:59:59.999999"), 5, imported=filed["nanos"]),
+        *(landed_row(x, new_year, None, imported=filed[x]) for x in ("zoned", "millis", "legacy")),
     ]
     rows = read_mixed_files(spark, str(root), ACTUAL_LOAD)
     assert_same_rows(rows, landed(spark, ACTUAL_LOAD, expected))

@@ -16,7 +16,7 @@ from gridhouse.functions.time import DAY, HOUR, MICROSECOND
 from gridhouse.operators.components import connected_components
 from gridhouse.operators.correlation import lagged_correlations
 from gridhouse.operators.lookback import as_of_join, trailing_stats
-from gridhouse.operators.neighbours import nearest_neighbours
+from gridhouse.operators.neighbours import into_cells, nearest_neighbours
 from gridhouse.operators.quantiles import Medians, descending_places
 from gridhouse.operators.regression import least_squares
 from gridhouse.operators.runs import Runs
@@ -178,3 +178,11 @@ def test_nearest_neighbours(spark, distinct, copies, probes, least_recall):
         assert distance == pytest.approx(distances[point, neighbour])
         exact += distance <= np.sort(distances[point])[rank] + 1e-12
     assert exact >= least_recall * len(result)
+
+
+def test_crowded_cells_are_cut_again_until_all_are_small(spark):
+    vectors = np.random.default_rng(10).normal(size=(500, 3)).tolist()
+    points = small_frame(spark, enumerate(vectors), "id int, vector array<double>")
+    placed = into_cells(points.withColumn("searches", F.lit(False)), 1, cell_points=40, fan_out=4)
+    sizes = [row["count"] for row in placed.groupBy("cell").count().collect()]
+    assert sum(sizes) == 500 and max(sizes) <= 40

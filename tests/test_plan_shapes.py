@@ -5,14 +5,24 @@ from __future__ import annotations
 import pytest
 
 from gridhouse import ACTUAL_LOAD, Dataset
-from gridhouse.functions.time import HOUR
+from gridhouse.functions.time import HOUR, SECOND
 from gridhouse.named_queries import named_queries
 from gridhouse.operators.current import current_readings, hourly_load
+from gridhouse.plans.refresh import rebuild_facts
 from gridhouse.quality.deliveries import feed_completeness
+from gridhouse.sources import partitions
 from gridhouse.sources.landing import source_view
 from gridhouse.sources.responses import extract
 from tests.compare import assert_same_rows
-from tests.samples import at, landed, landed_row
+from tests.samples import at, landed, landed_row, write_dataset
+
+
+@pytest.fixture(scope="module")
+def no_broadcast(spark):
+    """A session that broadcasts nothing, as with tables of real size."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture
@@ -29,20 +39,22 @@ def plan_of(capsys):
     ("name", "scans", "shuffles"),
     [
         ("request_grid", 1, 0),
-        ("forecast_by_type", 2, 3),
+        ("forecast_by_type", 1, 1),
         ("load_gaps", 1, 2),
-        ("stuck_load_runs", 1, 2),
-        ("daily_energy", 1, 2),
-        ("rolling_load", 1, 2),
-        ("peak_load_days", 1, 2),
-        ("renewable_share_and_carbon", 2, 1),
+        ("stuck_load_runs", 1, 3),
+        ("daily_energy", 1, 3),
+        ("load_ramps", 1, 3),
+        ("rolling_load", 2, 6),
+        ("peak_load_days", 1, 3),
+        ("renewable_share_and_carbon", 2, 5),
+        ("marginal_emissions", 1, 3),
         ("forecast_in_force", 2, 3),
     ],
 )
 def test_reports_scan_once_shuffle_little_and_stay_in_the_jvm(
-    spark, odd_dir, plan_of, name, scans, shuffles
+    no_broadcast, odd_dir, plan_of, name, scans, shuffles
 ):
-    plan = plan_of(named_queries()[name](spark, odd_dir))
+    plan = plan_of(named_queries()[name](no_broadcast, odd_dir))
     assert plan.count("FileScan") == scans
     assert plan.count(" Exchange ") == shuffles
     for operator in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop", "SinglePartition"):
@@ -61,15 +73,59 @@ def test_a_flood_of_copies_collapses_before_the_shuffle(spark, plan_of):
         source_view(landed(spark, ACTUAL_LOAD, rows + rows[:1] * copies), ACTUAL_LOAD)
         for copies in (0, 1500)
     )
-    usual, guarded = (
-        hourly_load(current_readings(view, ACTUAL_LOAD, by_day=True)) for view in (calm, flooded)
-    )
-    assert plan_of(usual).count(" Exchange ") == 1
+    usual, guarded = (hourly_load(current_readings(view, ACTUAL_LOAD)) for view in (calm, flooded))
     assert "Partial" in plan_of(guarded).split(" Exchange ")[-1]
+    assert "HashAggregate" in plan_of(feed_completeness({ACTUAL_LOAD: flooded})).split(" Exchange ")[-1]
     assert_same_rows(guarded, usual)
     assert_same_rows(*(feed_completeness({ACTUAL_LOAD: view}) for view in (flooded, calm)))
 
 
+@pytest.fixture(scope="module")
+def one_busy_day(spark, tmp_path_factory):
+    """A dataset in which one area reports every three seconds for one day."""
+    rows = [landed_row("DE", at("2024-03-01") + 3 * n * SECOND, n * n % 997) for n in range(28_800)]
+    tables = {"raw_actual_load": rows, "raw_load_forecast": rows[::300]}
+    return write_dataset(tmp_path_factory.mktemp("busy"), tables)
+
+
+def shuffled_bytes(plan):
+    """For each shuffle of an executed plan, the bytes of its partitions."""
+    if plan.nodeName() == "ShuffleQueryStage":
+        yield list(plan.mapStats().get().bytesByPartitionId())
+    children = [plan.children().apply(n) for n in range(plan.children().size())]
+    for child in [plan.plan()] if plan.nodeName().endswith("QueryStage") else children:
+        yield from shuffled_bytes(child)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["daily_energy", "load_ramps", "forecast_in_force", "rolling_load", "stuck_load_runs", "feed_completeness"],
+)
+def test_one_busy_day_is_spread_over_several_tasks(no_broadcast, one_busy_day, name):
+    rows = named_queries()[name](no_broadcast, one_busy_day)
+    rows.collect()
+    shuffles = shuffled_bytes(rows._jdf.queryExecution().executedPlan().executedPlan())
+    large = [sizes for sizes in shuffles if sum(sizes) > 50_000]
+    assert large and all(max(sizes) < sum(sizes) / 2 for sizes in large)
+
+
+def test_facts_of_one_feed_are_written_without_a_shuffle(spark, odd_dir, warehouse, plan_of, monkeypatch):
+    written = {}
+
+    def note_and_write(rows, folder, *layout):
+        written[folder.path.split("/")[-2]] = rows
+        partitions.overwrite_folder(rows, folder, *layout)
+
+    monkeypatch.setattr("gridhouse.sources.warehouse.overwrite_folder", note_and_write)
+    rebuild_facts(Dataset(spark, odd_dir).views(), warehouse)
+    assert not any("Exchange" in plan_of(written[x]) for x in ("fct_actual_load", "fct_generation"))
+
+
+def test_response_bodies_are_scanned_and_joined_once(no_broadcast, odd_dir, plan_of):
+    plan = plan_of(named_queries()["snapshot_changes"](no_broadcast, odd_dir))
+    assert sum("FileScan" in line and "points#" in line for line in plan.splitlines()) == 1
+
+
 def test_a_filter_on_the_import_date_prunes_landing_folders(spark, landing, plan_of):
     landing.append(ACTUAL_LOAD, landed(spark, ACTUAL_LOAD, [landed_row("DE", at("2024-03-01"), 1)]))
     plan = plan_of(landing.view(ACTUAL_LOAD).where("import_date > DATE '2024-03-05'"))

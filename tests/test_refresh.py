@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from gridhouse.feeds import ACTUAL_LOAD, FEEDS, LOAD_FORECAST
-from gridhouse.functions.time import HOUR, SECOND
-from gridhouse.plans import catalog, models, queries, refresh
+from gridhouse.feeds import ACTUAL_LOAD, FEEDS, FORECAST_FEEDS, LOAD_FORECAST
+from gridhouse.functions.time import DAY, HOUR, SECOND
+from gridhouse.plans import catalog, dashboard, dictionary, models, queries, refresh
 from gridhouse.plans.compaction import compact_landing
-from gridhouse.quality import gates
+from gridhouse.plans.forecast_chain import run_forecast_chain
+from gridhouse.plans.ingest import ingest
+from gridhouse.quality import gates, model_rules
+from gridhouse.sources import partitions
 from gridhouse.sources.landing import source_view
-from tests.samples import at, data_files, landed, landed_row
+from gridhouse.sources.names import Name
+from gridhouse.sources.warehouse import Table
+from tests.samples import at, data_files, landed, landed_row, readings, response, responses
 
 NOON = at("2016-03-09 12:00")
 
@@ -78,7 +87,7 @@ def test_quarantine_keeps_bad_rows_once_and_builds_from_the_rest(spark, healthy,
     ]
 
 
-def test_publishing_again_shows_new_builds_dates_and_compacted_months(spark, healthy, warehouse):
+def test_names_published_once_show_new_builds_dates_and_compacted_months(spark, healthy, warehouse):
     names = catalog.Namespaces("published_raw", "published_models")
     catalog.publish(healthy, warehouse, names)
     assert spark.table("published_models.vw_forecast_by_type").count() == 0
@@ -88,7 +97,6 @@ def test_publishing_again_shows_new_builds_dates_and_compacted_months(spark, hea
     april = at("2016-04-02 05:00")
     healthy.append(ACTUAL_LOAD, landed(spark, ACTUAL_LOAD, [landed_row("DE", april, 1)]))
     compact_landing(healthy, ACTUAL_LOAD, april.date())
-    catalog.publish(healthy, warehouse, names)
 
     report = spark.table("published_models.vw_forecast_by_type").collect()
     assert len(report) == 12
@@ -97,12 +105,114 @@ def test_publishing_again_shows_new_builds_dates_and_compacted_months(spark, hea
     assert sorted(imports) == [at("2016-03-09"), at("2016-03-09"), at("2016-04-02")]
 
 
+def test_a_name_serves_the_last_whole_build_after_a_stop_and_a_failure(spark, healthy, warehouse, monkeypatch):
+    def served():
+        return sorted(row.actual_load for row in spark.table(f"{names.modelled}.fct_actual_load").collect())
+
+    def stop(*_):
+        raise InterruptedError
+
+    names, fact = catalog.Namespaces.unused(), models.LOAD_FACT
+    catalog.publish(healthy, warehouse, names)
+    refresh.rebuild_facts(healthy.views(), warehouse, [fact])
+    assert served() == [100, 100]
+
+    ingest(responses(spark, response(1, "DE", NOON.date(), [7])), healthy, ACTUAL_LOAD)
+    assert spark.table(f"{names.raw}.vw_actual_load").where("actual_load = 7").count() == 1
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "publish", stop)
+        refresh.rebuild_facts(healthy.views(), warehouse, [fact])
+    assert served() == [100, 100]
+
+    error = F.raise_error(F.col("country_code")).cast("double")
+    failing = replace(fact, combine=lambda rows: rows.withColumn("actual_load", error))
+    with pytest.raises(PySparkException):
+        refresh.rebuild_facts(healthy.views(), warehouse, [failing])
+    assert served() == [7, 100]
+
+
+def test_a_refresh_after_a_stopped_swap_loses_no_day(spark, healthy, warehouse, monkeypatch):
+    def lose_the_bucket_and_stop(rows, folder, partition_by, _):
+        place = rows.first()
+        path = "/".join(f"{column}={place[column]}" for column in partition_by)
+        rows.limit(0).drop(*partition_by).write.mode("overwrite").parquet(f"{folder.path}/{path}")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(partitions, "overwrite_partitions", lose_the_bucket_and_stop)
+        ingest(responses(spark, response(1, "DE", NOON.date(), [7])), healthy, ACTUAL_LOAD)
+    refresh.refresh_warehouse(healthy, warehouse, NOON)
+    assert sorted(row.actual_load for row in warehouse.read("fct_actual_load").collect()) == [7, 100]
+
+    models.staging_table(warehouse, ACTUAL_LOAD).append(readings(spark, [("FI", NOON, 1)]))
+    skipped = refresh.refresh_warehouse(healthy, warehouse, NOON + 9 * DAY)
+    assert refresh.Step("stg_actual_load", "skipped", 3) in skipped
+
+
+def test_sql_reads_of_one_day_open_no_other(spark, healthy, warehouse):
+    for feed in FEEDS:
+        rows = [landed_row("DE", NOON + days * DAY, *[1] * len(feed.measures)) for days in (-1, 1)]
+        healthy.append(feed, landed(spark, feed, rows))
+    names = catalog.Namespaces.unused()
+    catalog.publish(healthy, warehouse, names)
+    refresh.rebuild_facts(healthy.views(), warehouse)
+    # The days on either side are deliberately corrupted, so reading them would fail.
+    others = list(Path(warehouse.root.path).glob("fct_*/*/partition_day=2016-03-?[80]/*.parquet"))
+    for file in others:
+        file.write_bytes(b"not a Parquet file")
+    hours = dashboard.hourly_series(spark, names.modelled, at("2016-03-09"), at("2016-03-10")).collect()
+    assert len(others) == 6 and len(hours) == 1 + 19 + 4 + 4
+    assert {row[2:] for row in hours} == {(NOON, 2, 200)}
+
+
+def test_descriptions_survive_a_rebuild_and_reach_the_dictionary(spark, healthy, warehouse):
+    names = catalog.Namespaces.unused()
+    catalog.publish(healthy, warehouse, names)
+    refresh.rebuild_facts(healthy.views(), warehouse, [models.LOAD_FACT])
+    for name in (f"{names.raw}.vw_actual_load", f"{names.modelled}.fct_actual_load"):
+        assert ("actual_load", "double", "Actual Total Load") in spark.sql(f"DESCRIBE {name}").collect()
+    assert "landed" in spark.catalog.getDatabase(names.raw).description
+    page = Path(dictionary.write_dictionary(warehouse, names)).read_text()
+    assert page.count("\n## ") == 13 and "Built from fct_forecast." in page
+    assert "| double | Fossil Brown Coal / Lignite (Actual Aggregated) |" in page
+
+
+def test_a_failed_model_test_keeps_its_rows_and_undoes_no_build(spark, healthy, warehouse):
+    healthy.append(ACTUAL_LOAD, landed(spark, ACTUAL_LOAD, [landed_row("DE", NOON, 101)]))
+    steps = refresh.refresh_warehouse(healthy, warehouse, NOON, rules=model_rules.STANDARD_RULES)
+    assert steps[-1] == refresh.Step("model_tests", "error")
+    failed = warehouse.read("check_models").where("status = 'fail'")
+    assert failed.collect() == [("stg_actual_load", "unique", 3, 2, "fail")]
+    rows = model_rules.unique("stg_actual_load").failures(warehouse).read()
+    assert sorted(rows.collect()) == [("DE", NOON, 100), ("DE", NOON, 101)]
+    assert warehouse.read("fct_actual_load").count() == 3
+    assert not model_rules.check_models(warehouse, []).failed
+
+
+@pytest.mark.parametrize("stopped_at", ["stg_wind_solar_forecast", "fct_forecast"])
+def test_the_forecast_chain_is_completed_after_a_stop(spark, landing, warehouse, monkeypatch, stopped_at):
+    rebuild = Table.rebuild
+
+    def stop_at_one_table(table, *arguments, **options):
+        if table.folder.path.endswith(stopped_at):
+            raise InterruptedError
+        return rebuild(table, *arguments, **options)
+
+    answers = [response(n, "DE", NOON.date(), [10 * n], x) for n, x in enumerate(FORECAST_FEEDS, 1)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "rebuild", stop_at_one_table)
+        run_forecast_chain(responses(spark, *answers), landing, warehouse)
+    report = run_forecast_chain(responses(spark, *answers), landing, warehouse)
+    expected = [("consumption", 10), ("solar", 20), ("wind_offshore", 21), ("wind_onshore", 22)]
+    assert sorted(report.collect()) == [("de", at("2016-03-10"), *pair) for pair in expected]
+
+
 def test_publishing_never_drops_a_managed_table(spark, warehouse):
     catalog.create_namespace(warehouse, "occupied")
     spark.range(3).write.saveAsTable("occupied.numbers")
     table = warehouse.table("numbers").rebuild(spark.range(1))
     with pytest.raises(ValueError, match="not an external table"):
-        catalog.publish_table(table, "occupied.numbers", "Numbers")
+        table.publish(Name("occupied.numbers"))
     assert spark.table("occupied.numbers").count() == 3
 
 
