@@ -39,7 +39,9 @@ from gridhouse.llm.suffix_sort import WORD_BYTES, rank_suffixes, words_at_every_
 from gridhouse.session import scratch_folder
 
 _BATCH_BYTES = 8 << 20
-_CACHED_BYTES = 1 << 17
+# So many bytes are hashed, and sorted, at a time; the arrays then stay in the processor's caches.
+_HASHED_BYTES = 1 << 15
+_SORTED_BYTES = 1 << 19
 _TEXT_BYTES_PER_ANCHOR_GROUP = 16 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -125,7 +127,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_0
         segments = stored(keyed.mapInArrow(first_sort, _SEGMENTS), folder)
         undecided = _split_crowded(segments.where("bytes IS NOT NULL"), min_bytes, bucket_limit)
         decided = (
-            undecided.repartition("anchor")
+            undecided.drop("stop")
+            .repartition("anchor")
             .sortWithinPartitions("anchor")
             .mapInArrow(partial(_sort_across_batches, min_bytes=min_bytes), _SEGMENTS)
         )
@@ -148,7 +151,7 @@ def _segments(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
     anchor_words = max(1, min_bytes // (2 * WORD_BYTES))
     choices = min_bytes - WORD_BYTES * anchor_words + 1
     found = []
-    for part in portions(lengths_of(texts), _CACHED_BYTES // 4):
+    for part in portions(lengths_of(texts), _HASHED_BYTES):
         data, bounds = flat_bytes(texts[part])
         lowest = words = scramble(words_at_every_byte(data))
         for _ in range(anchor_words - 1):
@@ -226,20 +229,38 @@ def _deal_anchors(doc_ids: np.ndarray, anchors: np.ndarray, groups: int) -> pa.R
 def _sort_within_batches(
     batches: Iterator[pa.RecordBatch], min_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    """Cut the segments with shared anchors out of each batch of texts, and sort them."""
+    """Cut the segments with shared anchors out of each batch of texts, and sort those that meet.
+
+    A segment that is alone in its bucket here is passed on as it is. Those stay in the order of
+    their texts, in which they overlap and so take little space.
+    """
     for batch in portioned(batches, "text", _BATCH_BYTES):
-        found = _segments(batch["text"], min_bytes)
+        found = np.stack(_segments(batch["text"], min_bytes))
         is_shared = pc.is_in(found[-1].astype(np.int32), batch["shared"].flatten())
-        chosen = np.flatnonzero(is_shared.to_numpy(zero_copy_only=False))
-        chosen = chosen[np.argsort(found[-1][chosen])]
-        rows, starts, stops, anchors = (column[chosen] for column in found)
-        data, bounds = flat_bytes(batch["text"])
-        for part in _whole_buckets(anchors, stops - starts):
-            lengths = stops[part] - starts[part]
-            cut = binary_array(data[ranges(bounds[rows[part]] + starts[part], lengths)], lengths)
-            owners = {name: batch[name].take(rows[part]) for name in ("doc_id", "text_key")}
-            places = {"start": starts[part], "stop": stops[part], "anchor": anchors[part]}
-            yield _sort_buckets(pa.record_batch(owners | places | {"bytes": cut}), min_bytes, True)
+        _, starts, stops, anchors = found = found[:, is_shared.to_numpy(zero_copy_only=False)]
+        order = np.argsort(anchors)
+        sizes = runs(anchors[order])[1]
+        meets = np.repeat(sizes > 1, sizes)
+        alone, meeting = np.sort(order[~meets]), order[meets]
+        for part in portions((stops - starts)[alone], _SORTED_BYTES):
+            yield _cut_segments(batch, *found[:, alone[part]])
+        for part in _whole_buckets(anchors[meeting], (stops - starts)[meeting]):
+            segments = _cut_segments(batch, *found[:, meeting[part]])
+            yield _sort_buckets(segments, min_bytes, keep_undecided=True)
+
+
+def _cut_segments(
+    texts: pa.RecordBatch,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    anchors: np.ndarray,
+) -> pa.RecordBatch:
+    data, bounds = flat_bytes(texts["text"])
+    cut = binary_array(data[ranges(bounds[rows] + starts, stops - starts)], stops - starts)
+    owners = {name: texts[name].take(rows) for name in ("doc_id", "text_key")}
+    places = {"start": starts, "stop": stops, "anchor": anchors}
+    return pa.record_batch(owners | places | {"bytes": cut})
 
 
 def _sort_across_batches(
@@ -248,7 +269,7 @@ def _sort_across_batches(
     """The repeated parts of segments that arrive in the order of their anchors."""
     for batch in _unbroken(batches, "anchor"):
         for part in _whole_buckets(batch["anchor"].to_numpy(), lengths_of(batch["bytes"])):
-            yield _sort_buckets(batch[part], min_bytes, False)
+            yield _sort_buckets(batch[part], min_bytes, keep_undecided=False)
 
 
 def _unbroken(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -267,7 +288,7 @@ def _unbroken(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Record
 def _whole_buckets(anchors: np.ndarray, lengths: np.ndarray) -> Iterator[slice]:
     """Slices of segments in anchor order that part no bucket and fit the processor's cache."""
     heads = np.append(runs(anchors)[0], len(anchors))
-    for part in portions(np.diff(bounds_of(lengths)[heads]), _CACHED_BYTES):
+    for part in portions(np.diff(bounds_of(lengths)[heads]), _SORTED_BYTES):
         yield slice(int(heads[part.start]), int(heads[part.stop]))
 
 
