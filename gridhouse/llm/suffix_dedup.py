@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.llm.arrays import (
@@ -65,7 +65,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_0
         return pa.array(map(b"".join, _between(texts, spans)), pa.binary())
 
     marked = _with_spans(docs.drop("spans", "n_removed", "kept"), min_bytes, bucket_limit)
-    return marked.select("row.*", "spans", "n_removed", kept(utf8("row.text"), "spans").alias("kept"))
+    remaining = kept(utf8("row.text"), "spans").alias("kept")
+    return marked.select("row.*", "spans", "n_removed", remaining)
 
 
 def without_repeats(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_000) -> DataFrame:
@@ -77,7 +78,8 @@ def without_repeats(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_
     @F.arrow_udf("string")
     def kept(texts: pa.Array, spans: pa.Array) -> pa.Array:
         decode = partial(bytes.decode, errors="ignore")
-        return pa.array(("".join(map(decode, parts)) for parts in _between(texts, spans)), pa.string())
+        joined = ("".join(map(decode, parts)) for parts in _between(texts, spans))
+        return pa.array(joined, pa.string())
 
     text, untouched = F.col("row.text"), F.col("n_removed") == 0
     shortened = F.when(untouched, text).otherwise(kept(utf8(text), "spans"))
@@ -113,11 +115,11 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_0
     """`doc_id`, `text_key` and `spans` of each text that repeats an earlier document.
 
     `spans` are the maximal repeated runs of bytes, in order, from `start` to before `stop`. A
-    bucket of more than `bucket_limit` segments, as a frequent phrase makes it, is dealt out window
-    by window; that changes no result. A task's memory follows the longest single document.
+    bucket of more than `bucket_limit` segments, as a frequent phrase makes it, is sorted in parts;
+    that changes no result. A task's memory follows the longest single document.
     """
-    if min_bytes < WORD_BYTES:
-        raise ValueError(f"min_bytes must be at least {WORD_BYTES}.")
+    if min_bytes < WORD_BYTES or bucket_limit < 2:
+        raise ValueError(f"min_bytes must be at least {WORD_BYTES}, and bucket_limit at least 2.")
     texts = id_and_bytes(docs).where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     candidates = texts.join(_shared_anchors(texts, min_bytes), "doc_id")
     folder = scratch_folder(docs.sparkSession, "segments")
@@ -125,13 +127,8 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_0
         first_sort = partial(_sort_within_batches, min_bytes=min_bytes)
         keyed = candidates.withColumn("text_key", F.hash("text"))
         segments = stored(keyed.mapInArrow(first_sort, _SEGMENTS), folder)
-        undecided = _split_crowded(segments.where("bytes IS NOT NULL"), min_bytes, bucket_limit)
-        decided = (
-            undecided.drop("stop")
-            .repartition("anchor")
-            .sortWithinPartitions("anchor")
-            .mapInArrow(partial(_sort_across_batches, min_bytes=min_bytes), _SEGMENTS)
-        )
+        undecided = segments.where("bytes IS NOT NULL")
+        decided = _sorted(_split_crowded(undecided, min_bytes, bucket_limit), min_bytes, last=True)
         repeats = decided.union(segments.where("bytes IS NULL")).drop("anchor", "bytes")
         spans = (
             repeats.repartition("doc_id")
@@ -263,13 +260,20 @@ def _cut_segments(
     return pa.record_batch(owners | places | {"bytes": cut})
 
 
-def _sort_across_batches(
-    batches: Iterator[pa.RecordBatch], min_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """The repeated parts of segments that arrive in the order of their anchors."""
-    for batch in _unbroken(batches, "anchor"):
-        for part in _whole_buckets(batch["anchor"].to_numpy(), lengths_of(batch["bytes"])):
-            yield _sort_buckets(batch[part], min_bytes, keep_undecided=False)
+def _sorted(segments: DataFrame, min_bytes: int, last: bool = False) -> DataFrame:
+    """Shuffle and sort each bucket. What repeats nothing in the `last` sort is left out."""
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _unbroken(batches, "anchor"):
+            if batch["bytes"].null_count:
+                yield batch.filter(batch["bytes"].is_null())
+                batch = batch.filter(batch["bytes"].is_valid())
+            for part in _whole_buckets(batch["anchor"].to_numpy(), lengths_of(batch["bytes"])):
+                yield _sort_buckets(batch[part], min_bytes, keep_undecided=not last)
+
+    # A segment's bytes tell where it stops, so that needn't travel with them.
+    lean = segments.withColumn("stop", F.when(F.col("bytes").isNull(), F.col("stop")))
+    return lean.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort, _SEGMENTS)
 
 
 def _unbroken(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
@@ -321,26 +325,41 @@ def _sort_buckets(segments: pa.RecordBatch, min_bytes: int, keep_undecided: bool
     )
 
 
-def _split_crowded(segments: DataFrame, min_bytes: int, bucket_limit: int) -> DataFrame:
-    """Cut the segments of crowded buckets into single windows, each anchored by all its bytes."""
-    sizes = segments.groupBy("anchor").count()
-    crowded = stored(sizes.where(F.col("count") > bucket_limit).hint("rebalance"))
-    is_crowded = F.col("count").isNotNull()
-    last = F.when(is_crowded, F.length("bytes") - min_bytes).otherwise(0)
-    length = F.when(is_crowded, min_bytes).otherwise(F.length("bytes"))
-    cut, start = F.col("bytes").substr(F.col("shift") + 1, length), F.col("start") + F.col("shift")
-    return (
-        segments.join(crowded, "anchor", "left")
-        .withColumn("shift", F.explode(F.sequence(F.lit(0), last)))
-        .select(
-            "doc_id",
-            "text_key",
-            start.alias("start"),
-            (start + length).alias("stop"),
-            F.when(is_crowded, F.xxhash64(cut)).otherwise(F.col("anchor")).alias("anchor"),
-            cut.alias("bytes"),
-        )
-    )
+def _split_crowded(segments: DataFrame, min_bytes: int, limit: int) -> DataFrame:
+    """The segments, with every bucket of more than `limit` broken up.
+
+    Such a bucket is first sorted in parts of about that size, which leaves each part one document
+    with a given window. Those windows get buckets of their own, and as long as these could be too
+    large, they are sorted in ever fewer parts.
+    """
+    sizes = segments.groupBy("anchor").agg(F.ceil(F.count("*") / limit).alias("parts"))
+    crowded = stored(sizes.where("parts > 1").hint("rebalance"))
+    if not (parts := crowded.agg(F.max("parts")).first()[0]):
+        return segments
+
+    def bucket(content: str, parts: Column) -> Column:
+        part = F.pmod(F.xxhash64("doc_id", parts), parts)
+        return F.when(F.col("bytes").isNull(), F.col("anchor")).otherwise(F.xxhash64(content, part))
+
+    dealt = segments.join(crowded, "anchor").withColumn("anchor", bucket("anchor", F.col("parts")))
+    windows = _single_windows(_sorted(dealt.select(segments.columns), min_bytes), min_bytes)
+    while (parts := -(-parts // limit)) > 1:
+        windows = _sorted(windows.withColumn("anchor", bucket("bytes", F.lit(parts))), min_bytes)
+    calm = segments.join(crowded, "anchor", "anti")
+    return windows.withColumn("anchor", bucket("bytes", F.lit(1))).unionByName(calm)
+
+
+def _single_windows(segments: DataFrame, min_bytes: int) -> DataFrame:
+    """Cut each undecided segment into one for every window."""
+    last = F.coalesce(F.length("bytes") - min_bytes, F.lit(0))
+    shift, is_decided = F.col("shift"), F.col("bytes").isNull()
+    window = {
+        "start": F.col("start") + shift,
+        "stop": F.when(is_decided, F.col("stop")).otherwise(F.col("start") + shift + min_bytes),
+        "bytes": F.substring("bytes", shift + 1, min_bytes),
+    }
+    shifted = segments.withColumn("shift", F.explode(F.sequence(F.lit(0), last)))
+    return shifted.withColumns(window).drop("shift")
 
 
 def _merge_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

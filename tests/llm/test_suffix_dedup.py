@@ -106,8 +106,11 @@ def test_a_frequent_anchor_sends_one_witness_to_its_group():
     assert sizes[7] == 1 and sum(sizes.values()) == 1_001
 
 
-def test_a_crowded_bucket_is_dealt_out(spark):
+def test_a_crowded_bucket_of_copies_and_variants_is_broken_up(spark):
     rng = random.Random(2)
-    rows = [(n, 0, 0, 52, 7, prose(rng, 30).encode()[:52]) for n in range(40)]
-    segments = suffix_dedup._split_crowded(small_frame(spark, rows, suffix_dedup._SEGMENTS), 50, 10)
-    assert tuple(segments.agg(F.count("*"), F.count_distinct("anchor")).first()) == (120, 120)
+    texts = [prose(rng, 30) for _ in range(100)] + [prose(rng, 30)] * 2_000
+    rows = [(n, 0, 0, 52, 7, text.encode()[:52]) for n, text in enumerate(texts)]
+    segments = suffix_dedup._split_crowded(small_frame(spark, rows, suffix_dedup._SEGMENTS), 50, 20)
+    sizes = segments.where("bytes IS NOT NULL").groupBy("anchor").count()
+    buckets, largest = sizes.agg(F.count("*"), F.max("count")).first()
+    assert buckets == 3 * 101 and largest <= 20
