@@ -236,7 +236,7 @@ class Vocabulary:
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn batches of `doc_id` and `text` into small batches of `doc_id` and `ids`."""
         for batch in portioned(batches, "text", BATCH_BYTES):
-            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": self.encode(batch["text"])})
+            encoded = batch.select(["doc_id"]).append_column("ids", self.encode(batch["text"]))
             yield from portioned([encoded], "ids", _OUTPUT_IDS)
 
 

@@ -93,12 +93,13 @@ class ByteNetwork:
 
     def fit(self, windows: np.ndarray, classes: np.ndarray, steps: int, rate: float = 0.02) -> None:
         """Train with Adam on random batches, at a learning rate that falls to zero."""
-        moments = [(np.zeros(weight.shape), np.zeros(weight.shape)) for weight in self.weights]
+        weights = self.weights
+        moments = [(np.zeros(weight.shape), np.zeros(weight.shape)) for weight in weights]
         for step in range(1, steps + 1):
             batch = self._random.integers(len(windows), size=_BATCH_WINDOWS)
             gradients = self.gradients(windows[batch], classes[batch])
             pace = rate * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-            for weight, gradient, (mean, square) in zip(self.weights, gradients, moments, strict=True):
+            for weight, gradient, (mean, square) in zip(weights, gradients, moments, strict=True):
                 mean += 0.1 * (gradient - mean)
                 square += 0.001 * (gradient**2 - square)
                 weight -= pace * mean / (np.sqrt(square) + 1e-8)

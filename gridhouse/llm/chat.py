@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate, groupby, islice
 from operator import itemgetter
@@ -161,7 +161,7 @@ def _marked(role: Column, text: Column) -> Column:
 
 
 def _with_places(rows: DataFrame, block_turns: int) -> DataFrame:
-    """Add each turn's `place` from 0 and its conversation's `n_turns`, sorting only within blocks."""
+    """Add each turn's `place` from 0 and its conversation's `n_turns`, sorting block by block."""
     number = F.floor(F.col("turn") / block_turns).alias("number")
     rows = rows.withColumn("block", F.struct("conv_id", number))
     conversation = Window.partitionBy("block.conv_id")
@@ -173,7 +173,13 @@ def _with_places(rows: DataFrame, block_turns: int) -> DataFrame:
     return rows.join(blocks, "block").withColumn("place", place)
 
 
-def _map_in_order(rows: DataFrame, keys: list[str], order: str, step, schema: str) -> DataFrame:
+def _map_in_order(
+    rows: DataFrame,
+    keys: list[str],
+    order: str,
+    step: Callable[[Iterable[dict]], Iterator[dict]],
+    schema: str,
+) -> DataFrame:
     """Stream each key's rows, in order and as dictionaries, through a generator of such rows."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

@@ -13,12 +13,12 @@ from itertools import count
 
 import numpy as np
 
-# Chords are known no better than this. Bounds leave that much room, and the cosine decides the rest.
+# Chords are known no better than this. Bounds leave that much room, where the cosine decides.
 RESOLUTION = 1e-6
 
 
 def rescaled(vectors: np.ndarray) -> np.ndarray:
-    """Rows in double precision, scaled exactly so that their squares neither overflow nor vanish."""
+    """Rows in double precision, scaled exactly so that no square overflows or vanishes."""
     vectors = vectors.astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
@@ -113,7 +113,8 @@ def close_nodes(
         undecided &= ~close & (beyond <= slack)
         if level + 1 >= max(left.levels.shape[1], right.levels.shape[1]):
             rows, columns = np.nonzero(undecided)
-            one, other = rescaled(left.vectors[ours[rows]]), rescaled(right.vectors[theirs[columns]])
+            one = rescaled(left.vectors[ours[rows]])
+            other = rescaled(right.vectors[theirs[columns]])
             lengths = np.sqrt((one * one).sum(axis=1) * (other * other).sum(axis=1))
             close[rows, columns] = (one * other).sum(axis=1) / lengths >= threshold
             undecided[:] = False
@@ -127,9 +128,9 @@ def close_nodes(
 
 
 def link_trees(left: CoverTree, right: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """For the points of `left` and then `right`: the other tree's weight close to each, and its group.
+    """For each point, the weight of the other tree's points that are close to it, and its group.
 
-    A group is the least place that the links between the two trees reach.
+    The points of `left` come first. A group is the least place that links between the trees reach.
     """
     shift = len(left.points)
     groups = np.arange(shift + len(right.points))

@@ -39,6 +39,7 @@ _SAMPLES_PER_STEP = 8
 _COIN_PERIOD = 2048
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _ENDED = ord("-")
+_SKETCHES = "doc_id long, n_bytes long, digest binary, buckets array<long>"
 
 
 def _code_points(text: bytes) -> np.ndarray:
@@ -205,9 +206,9 @@ def edit_duplicates(
             )
 
     texts = id_and_bytes(docs)
-    sketches = texts.mapInArrow(sketch, "doc_id long, n_bytes long, digest binary, buckets array<long>")
+    sketches = stored(texts.mapInArrow(sketch, _SKETCHES))
     comparer = partial(_edit_test, max_edits=max_edits, max_share=max_share)
-    return near_copy_classes(texts, stored(sketches), comparer).select("doc_id", "component_id", "kept")
+    return near_copy_classes(texts, sketches, comparer).select("doc_id", "component_id", "kept")
 
 
 def _edit_test(
@@ -238,11 +239,11 @@ def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
     goal, reached = len(other) - len(one), {0: -1}
     for edits in range(limit + 1):
         spare = limit - edits
-        diagonals = range(max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare) + 1)
+        lowest, highest = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
         before = reached.get
         reached = {
             d: slide(max(before(d, -2) + 1, before(d + 1, -2) + 1, before(d - 1, -2)), d)
-            for d in diagonals
+            for d in range(lowest, highest + 1)
         }
         if reached.get(goal) == len(one):
             return True

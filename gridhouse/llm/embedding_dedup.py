@@ -33,6 +33,7 @@ from gridhouse.llm.cover_tree import (
 )
 from gridhouse.llm.frames import stored
 from gridhouse.operators.components import connected_components
+from gridhouse.operators.frames import joinable
 
 _FAN_OUT = 16
 _SAMPLE_ROWS = 256
@@ -76,15 +77,16 @@ def near_duplicate_vectors(
         .select("copy", "vec_id", "tag")
     )
     findings, bridges = _traverse(points, threshold, block_rows)
-    links = copies.select("copy", "vec_id").union(findings.select("vec_id", "linked")).union(bridges)
-    components = connected_components(links).withColumnRenamed("node", "vec_id")
+    links = copies.select("copy", "vec_id").union(findings.select("vec_id", "linked"))
+    components = connected_components(links.union(bridges)).withColumnRenamed("node", "vec_id")
 
     # Every point was found close to itself.
     totals = findings.groupBy("vec_id", "tag").agg((F.sum("partners") - 1).alias("n_links"))
-    counted = copies.join(totals, ["vec_id", "tag"]).select(F.col("copy").alias("vec_id"), "n_links")
+    counted = copies.join(joinable(totals), ["vec_id", "tag"])
     component = F.coalesce("root", "vec_id")
     return (
-        counted.union(rows.where(~usable).select("vec_id", F.lit(0)))
+        counted.select(F.col("copy").alias("vec_id"), "n_links")
+        .union(rows.where(~usable).select("vec_id", F.lit(0)))
         .join(components, "vec_id", "left")
         .select(
             "vec_id",
@@ -102,21 +104,22 @@ def _traverse(points: DataFrame, threshold: float, block_rows: int) -> tuple[Dat
     """
     root = F.sha2(F.to_json(F.struct("label", F.size("vector"))), 224)
     points = points.select(*_POINT, root.alias("node"))
-    nodes = stored(
-        _measured(points.withColumns({"parent": F.col("node"), "gap": F.lit(2.0)})).withColumn(
-            "centre", F.array(F.lit(0.0))
-        )
-    )
+    # A root is centred at the origin, from which every direction is 1 away.
+    roots = _measured(points.withColumns({"parent": F.col("node"), "gap": F.lit(1.0)}))
+    nodes = stored(roots.withColumn("centre", F.array(F.lit(0.0))))
     pairs = nodes.select(F.col("node").alias("left"), F.col("node").alias("right"))
-    blocks, wholesale = [], [_refined(pairs, nodes, threshold).limit(0)]
-    while not (crowded := nodes.where(F.col("size") > block_rows)).isEmpty():
+    blocks, wholesale = [], []
+    while True:
+        pairs = stored(_refined(pairs, nodes, threshold))
+        wholesale.append(pairs.where("all_close"))
+        pairs = pairs.where("NOT all_close").select("left", "right")
+        crowded = nodes.where(F.col("size") > block_rows)
+        if crowded.isEmpty():
+            break
         blocks.append(points.join(crowded, "node", "anti"))
         points, children = _split(points, crowded, block_rows)
         settled = nodes.where(F.col("size") <= block_rows).withColumn("parent", F.col("node"))
         nodes = stored(children.unionByName(settled))
-        pairs = stored(_refined(pairs, nodes, threshold))
-        wholesale.append(pairs.where("all_close"))
-        pairs = pairs.where("NOT all_close").select("left", "right")
     points = reduce(DataFrame.unionByName, blocks, points)
     wholesale = reduce(DataFrame.union, wholesale)
     findings = _traverse_blocks(points, pairs, threshold).union(_inherit(points, wholesale))
@@ -156,12 +159,14 @@ def _split(points: DataFrame, crowded: DataFrame, block_rows: int) -> tuple[Data
         wanted = min(_FAN_OUT, 2 * size // block_rows)
         chosen = list(islice(net if radius > RESOLUTION else range(len(candidates)), wanted))
         centres = {"place": np.arange(len(chosen)), "centre": _rows_as_lists(candidates[chosen])}
-        return pa.table({name: sample[name][: len(chosen)] for name in ("parent", "size")} | centres)
+        parent = {name: sample[name][: len(chosen)] for name in ("parent", "size")}
+        return pa.table(parent | centres)
 
     def assign(part: pa.Table, net: pa.Table) -> pa.Table:
         places, gaps = np.empty(0, np.int64), np.empty(0)
         if len(part):
-            own, centres = directions(_matrix(part["vector"])), _matrix(net.sort_by("place")["centre"])
+            own = directions(_matrix(part["vector"]))
+            centres = _matrix(net.sort_by("place")["centre"])
             # Points that no distance can tell apart are dealt out at random.
             distinct = part["radius"][0].as_py() > RESOLUTION
             nearest, dealt = (own @ centres.T).argmax(axis=1), part["draw"].to_numpy() >> 32
@@ -242,7 +247,7 @@ def _inherit(points: DataFrame, wholesale: DataFrame) -> DataFrame:
     steps = F.split("node", "/")
     path = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth + 1), "/"))
     ancestors = points.select("vec_id", "tag", F.explode(path).alias("node"))
-    return ancestors.join(gains, "node").select("vec_id", "tag", "partners", "linked")
+    return ancestors.join(joinable(gains), "node").select("vec_id", "tag", "partners", "linked")
 
 
 def _traverse_blocks(points: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:

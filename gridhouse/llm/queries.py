@@ -89,7 +89,7 @@ def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every document loses to the 50-byte strings of earlier ones, and a digest of the rest."""
+    """What every document loses to 50-byte strings of earlier ones, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs, min_bytes=50).select(
         "doc_id",
