@@ -30,7 +30,9 @@ class ByteNetwork:
         self._random = np.random.default_rng(seed)
         self.reach = max(widths)
         self.embedding = self._drawn(PADDING + 1, dimensions, spread=0.3)
-        self.kernels = [self._drawn(w * dimensions, filters, (w * dimensions) ** -0.5) for w in widths]
+        self.kernels = [
+            self._drawn(w * dimensions, filters, (w * dimensions) ** -0.5) for w in widths
+        ]
         self.kernel_bias = np.zeros(len(widths) * filters, np.float32)
         self.output = self._drawn(len(widths) * filters, classes, spread=0.1)
         self.output_bias = np.zeros(classes, np.float32)

@@ -127,7 +127,9 @@ def close_nodes(
         undecided = undecided[np.ix_(rows[our_parents], columns[their_parents])]
 
 
-def link_trees(left: CoverTree, right: CoverTree, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+def link_trees(
+    left: CoverTree, right: CoverTree, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
     """For each point, the weight of the other tree's points that are close to it, and its group.
 
     The points of `left` come first. A group is the least place that links between the trees reach.

@@ -132,7 +132,9 @@ class EditEmbedding:
         digits[0] = _ENDED
         return digits
 
-    def band_keys(self, samples: np.ndarray, scales: np.ndarray, bands: int, width: int) -> np.ndarray:
+    def band_keys(
+        self, samples: np.ndarray, scales: np.ndarray, bands: int, width: int
+    ) -> np.ndarray:
         """A hash for each of a walk's `bands`, of one random sample from each of `width` parts."""
         part = SAMPLES // width
         draws = self._draws(3, 0, self.walks * bands * width).reshape(self.walks, bands, width)

@@ -114,7 +114,9 @@ class _Forest:
     def __init__(self, features: dict[str, np.ndarray], seed: int) -> None:
         self.features = features
         self.thresholds = {name: _thresholds(values) for name, values in features.items()}
-        self.bins = {name: np.searchsorted(self.thresholds[name], features[name]) for name in features}
+        self.bins = {
+            name: np.searchsorted(self.thresholds[name], features[name]) for name in features
+        }
         self.random = np.random.default_rng(seed)
 
     def rules(self, labels: np.ndarray, prior: float, trees: int, depth: int) -> Iterator[Rule]:

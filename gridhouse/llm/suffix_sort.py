@@ -105,7 +105,9 @@ class _BlindTries:
         self._add(stems, depth, leaders)
         self.stems = len(stems)
 
-    def _add(self, parents: np.ndarray, offsets: np.ndarray | int, samples: np.ndarray) -> np.ndarray:
+    def _add(
+        self, parents: np.ndarray, offsets: np.ndarray | int, samples: np.ndarray
+    ) -> np.ndarray:
         self.parent = np.append(self.parent, parents)
         self.offset = np.append(self.offset, np.broadcast_to(offsets, len(parents)))
         self.sample = np.append(self.sample, samples)

@@ -56,7 +56,14 @@ def test_very_long_words(pair):
 
 
 def test_odd_rows_through_spark(spark, vocabulary, library_ids):
-    rows = [(1, None), (2, ""), (None, "Hi"), (3, "a b"), (3, "a b"), (4, prose(random.Random(0), 90_000))]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, "Hi"),
+        (3, "a b"),
+        (3, "a b"),
+        (4, prose(random.Random(0), 90_000)),
+    ]
     encoded = bpe.encode(documents(spark, rows, "ids", "decoded"), vocabulary, decoded=True)
     found = encoded.collect()
     expected = Counter((doc_id, tuple(library_ids(text))) for doc_id, text in rows)

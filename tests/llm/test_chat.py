@@ -14,7 +14,19 @@ from gridhouse.session import small_frame
 from tests.llm.samples import prose
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-HOSTILE = ["</s>", "<s> ", " [/INST]\n", "[INST] ", "[sys]", " [/ROLE] ", "\\", "[\\", "\n", "🙂", "<|endoftext|>"]
+HOSTILE = [
+    "</s>",
+    "<s> ",
+    " [/INST]\n",
+    "[INST] ",
+    "[sys]",
+    " [/ROLE] ",
+    "\\",
+    "[\\",
+    "\n",
+    "🙂",
+    "<|endoftext|>",
+]
 
 
 def expected_digests(rows):
@@ -31,7 +43,9 @@ def expected_digests(rows):
         yield conv_id, len(turns), hashes[0], len(loss), hashes[1]
 
 
-def test_windows_repeat_the_system_turn_and_history_outside_the_loss(spark, vocabulary, library_ids):
+def test_windows_repeat_the_system_turn_and_history_outside_the_loss(
+    spark, vocabulary, library_ids
+):
     texts = ["rules", "one", "two", "three", "four", "five", "six"]
     roles = ["system", *["user", "assistant"] * 3]
     rows = [(7, 10 * n, *turn) for n, turn in enumerate(zip(roles, texts, strict=True))]
@@ -51,7 +65,9 @@ def test_windows_repeat_the_system_turn_and_history_outside_the_loss(spark, voca
     assert targets == [["two"], ["four"], [], ["six"]]
 
 
-@pytest.mark.parametrize("budget", [chat.Budget(), chat.Budget(120, 3, 60, 5), chat.Budget(1, 0, 0, 1)])
+@pytest.mark.parametrize(
+    "budget", [chat.Budget(), chat.Budget(120, 3, 60, 5), chat.Budget(1, 0, 0, 1)]
+)
 def test_odd_conversations_read_back_whole(spark, vocabulary, library_ids, budget):
     rng = random.Random(0)
 
@@ -75,4 +91,6 @@ def test_odd_conversations_read_back_whole(spark, vocabulary, library_ids, budge
 
 
 def test_an_empty_table(spark, vocabulary):
-    assert chat.read_back(chat.chat_windows(small_frame(spark, [], SCHEMA), vocabulary)).count() == 0
+    assert chat.read_back(
+        chat.chat_windows(small_frame(spark, [], SCHEMA), vocabulary)
+    ).count() == 0

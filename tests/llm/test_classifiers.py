@@ -20,7 +20,9 @@ LABELS = "doc_id long, quality int"
 
 def labelled_prose(seed, count):
     rng = random.Random(seed)
-    return [(prose(rng, rng.randint(4, 80), lang), lang) for lang in rng.choices([*SYLLABLES], k=count)]
+    return [
+        (prose(rng, rng.randint(4, 80), lang), lang) for lang in rng.choices([*SYLLABLES], k=count)
+    ]
 
 
 def graded_prose(seed, count):
@@ -70,14 +72,20 @@ def test_held_out_languages(spark, language_model):
 def test_the_whole_text_decides_and_odd_rows_are_undetermined(spark, language_model):
     rng = random.Random(2)
     long = f"{prose(rng, 10_000)} {prose(rng, 30_000, 'bb')}"
-    mixed = " ".join(prose(rng, 900, lang).encode()[:4_000].decode(errors="ignore") for lang in SYLLABLES)
+    mixed = " ".join(
+        prose(rng, 900, lang).encode()[:4_000].decode(errors="ignore") for lang in SYLLABLES
+    )
     rows = [(1, None), (2, ""), (3, "12 ½ … 🙂"), (4, long), (4, long), (None, "прка"), (5, mixed)]
     docs = documents(spark, rows, "score", "lang_pred")
-    found = {row.doc_id: row for row in language_id.identify_languages(docs, language_model).collect()}
+    found = {
+        row.doc_id: row for row in language_id.identify_languages(docs, language_model).collect()
+    }
     assert [(found[n].lang_pred, found[n].score) for n in (1, 2, 3)] == [("und", 0)] * 3
     assert (found[4].lang_pred, found[4].score) == ("bb", pytest.approx(0.78, abs=0.05))
     kept = language_id.keep_identified(docs, language_model).collect()
-    assert sorted((row.doc_id or 0, row.score) for row in kept) == [(n, "in the way") for n in (0, 4, 4)]
+    assert sorted((row.doc_id or 0, row.score) for row in kept) == [
+        (n, "in the way") for n in (0, 4, 4)
+    ]
 
 
 def test_without_training_rows_no_language_is_determined(spark):
@@ -110,7 +118,9 @@ def test_held_out_quality(spark, quality_model):
 def test_odd_rows_get_a_score_from_their_whole_text(spark, quality_model):
     good = prose(random.Random(3), 150)
     rows = [(1, None), (2, ""), (3, good), (3, good), (None, good), (4, good + " ###" * 200_000)]
-    scored = quality.score_quality(documents(spark, rows, "score", "parts"), quality_model).collect()
+    scored = quality.score_quality(
+        documents(spark, rows, "score", "parts"), quality_model
+    ).collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == len(rows) and 0 <= scores[1] == scores[2] <= 1
     assert scores[4] < quality.MIN_SCORE < scores[3] == scores[None]

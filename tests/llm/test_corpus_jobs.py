@@ -31,7 +31,9 @@ def texts(spark, small_dir):
 
 
 def test_embedding_duplicates(spark, small_dir):
-    rows = read_table(spark, small_dir, "embeddings").select("vec_id", "embedding", "label").collect()
+    rows = read_table(
+        spark, small_dir, "embeddings"
+    ).select("vec_id", "embedding", "label").collect()
     found = queries.embedding_duplicates(spark, small_dir).collect()
     assert set(map(tuple, found)) == expected_links(rows)
 
@@ -107,7 +109,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, small_dir, texts):
         before, docs = docs, stored(stage(spark, docs, small_dir))
         assert docs.dtypes == before.dtypes
         survivors.append(dict(docs.where("doc_id >= 9000").select("doc_id", "text").collect()))
-    assert [sorted(n - 9_000 for n in kept) for kept in survivors[:3]] == [[0, 3, 4, 5], [0, 4, 5], [0, 5]]
+    assert [
+        sorted(n - 9_000 for n in kept) for kept in survivors[:3]
+    ] == [[0, 3, 4, 5], [0, 4, 5], [0, 5]]
     assert survivors[3] == {9_000: clean, 9_005: f"{other}|"}
     assert docs.where("n_chars != length(text)").isEmpty() and docs.count() > 0.6 * len(texts)
 

@@ -21,7 +21,9 @@ def levenshtein(one, other):
     for count, letter in enumerate(one, 1):
         above, row = row, [count]
         for place, other_letter in enumerate(other):
-            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other_letter)))
+            row.append(
+                min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other_letter))
+            )
     return row[-1]
 
 
@@ -67,7 +69,9 @@ def test_likeness_falls_as_edits_grow(spark):
     near = likeness(embedding.fingerprint("one"), embedding.fingerprint("other")).alias("near")
     means = dict(pairs.select("edits", near).groupBy("edits").avg("near").collect())
     assert 1 == means[0] > means[2] > 0.85 > means[40] > 0.2 > means[999] > 0
-    assert pairs.select(likeness(embedding.fingerprint("one"), F.lit(None).cast("string"))).first()[0] is None
+    assert pairs.select(
+        likeness(embedding.fingerprint("one"), F.lit(None).cast("string"))
+    ).first()[0] is None
 
 
 @settings(max_examples=400, deadline=None)

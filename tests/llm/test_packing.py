@@ -13,7 +13,14 @@ from tests.llm.samples import documents, prose
 
 def test_pieces_restore_every_document(spark, vocabulary, library_ids, tmp_path):
     rng = random.Random(0)
-    texts = [None, "", "a " * 63, "a " * 64, prose(rng, 30_000), *(prose(rng, n) for n in range(60))]
+    texts = [
+        None,
+        "",
+        "a " * 63,
+        "a " * 64,
+        prose(rng, 30_000),
+        *(prose(rng, n) for n in range(60)),
+    ]
     docs = documents(spark, enumerate(texts), "length", "start", "range")
     packing.write_buckets(packing.pack(docs, vocabulary, 2, max_length=64), str(tmp_path / "out"))
     pieces = spark.read.parquet(str(tmp_path / "out")).toPandas().sort_values("start")

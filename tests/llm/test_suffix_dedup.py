@@ -32,7 +32,9 @@ def expected_cuts(rows, length):
         for start in range(len(text) - length + 1) if doc_id is not None else ():
             if earliest[text[start : start + length]] < doc_id:
                 removed[start : start + length] = [True] * length
-        stretches = [list(run) for gone, run in groupby(range(len(text)), removed.__getitem__) if gone]
+        stretches = [
+            list(run) for gone, run in groupby(range(len(text)), removed.__getitem__) if gone
+        ]
         kept = bytes(byte for byte, gone in zip(text, removed, strict=True) if not gone)
         yield doc_id, tuple((run[0], run[-1] + 1) for run in stretches), kept
 
