@@ -71,16 +71,19 @@ def marginal_emissions(generation: DataFrame, production_types: DataFrame) -> Da
     """Per area and UTC month, the change in emissions for each unit by which output changes.
 
     It is the least-squares slope through the origin, over changes between rows exactly an hour
-    apart. Only output with a known factor that both rows report counts. A pair is taken for a spike,
-    and left out, unless both its totals are positive and within a factor of two.
+    apart. Only output with a known factor that both rows report counts. A pair is taken for a
+    spike, and left out, unless both its totals are positive and within a factor of two.
     """
-    rated = production_types.where(F.col("is_output") & F.col("measure_name").isin(*GENERATION.measures))
+    is_measure = F.col("measure_name").isin(*GENERATION.measures)
+    rated = production_types.where(F.col("is_output") & is_measure)
     known = dict(rated.select("measure_name", "co2_factor").dropna().collect())
     factors = {name: known[name] for name in GENERATION.measures if name in known}
 
     def over_shared(term: Callable[[Column, Column, float], Column]) -> Column:
         pairs = ((F.col("earlier")[name], F.col(name), factor) for name, factor in factors.items())
-        terms = (F.when((x + y).isNotNull(), term(x, y, factor)).otherwise(0) for x, y, factor in pairs)
+        terms = (
+            F.when((x + y).isNotNull(), term(x, y, factor)).otherwise(0) for x, y, factor in pairs
+        )
         return sum(terms, F.lit(0.0))
 
     sums = {
@@ -90,15 +93,13 @@ def marginal_emissions(generation: DataFrame, production_types: DataFrame) -> Da
         "emissions": over_shared(lambda before, after, factor: (after - before) * factor),
     }
     before, after, output, emissions = map(F.col, sums)
+    slope = F.try_divide(F.sum(output * emissions), F.sum(output * output))
     return (
         with_earlier(generation, ["country_code"], list(factors), HOUR)
         .withColumns(sums)
         .where((before > 0) & (before <= 2 * after) & (after <= 2 * before))
         .groupBy("country_code", month_start().alias("month_start"))
-        .agg(
-            F.count("*").alias("pairs"),
-            F.try_divide(F.sum(output * emissions), F.sum(output * output)).alias("marginal_factor"),
-        )
+        .agg(F.count("*").alias("pairs"), slope.alias("marginal_factor"))
     )
 
 

@@ -72,14 +72,17 @@ def daily_energy(readings: DataFrame) -> DataFrame:
     day = utc_day("last_ts")
     split = F.least("until", midnight(F.date_add(day, 1)))
 
-    def share(on_day: Column, start: Column | str, last: Column | str, end: Column | str, inner: Column) -> Column:
-        energy = inner + F.col("last_load") * (elapsed(last, end, MICROSECOND) / per_hour)
-        held = elapsed(start, end, MICROSECOND)
-        return F.struct(on_day.alias("utc_day"), held.alias("held"), energy.alias("energy"))
+    def share(on_day: Column, start: Column | str, end: Column | str, energy: Column) -> Column:
+        last_held = elapsed(F.greatest(start, "last_ts"), end, MICROSECOND)
+        return F.struct(
+            on_day.alias("utc_day"),
+            elapsed(start, end, MICROSECOND).alias("held"),
+            (energy + F.col("last_load") * (last_held / per_hour)).alias("energy"),
+        )
 
     shares = F.array(
-        share(day, "first_ts", "last_ts", split, or_zero("inner_energy")),
-        share(F.date_add(day, 1), split, split, "until", F.lit(0.0)),
+        share(day, "first_ts", split, or_zero("inner_energy")),
+        share(F.date_add(day, 1), split, "until", F.lit(0.0)),
     )
     return (
         hours.withColumn("until", F.least(following, F.col("last_ts") + interval(HOUR)))

@@ -59,7 +59,8 @@ def hourly_grid(views: SourceViews) -> DataFrame:
 
 def rebuild_mart(views: SourceViews, warehouse: Warehouse, namespace: str = "modelled") -> Table:
     """Rebuild the whole mart by UTC day, and publish it in a namespace."""
-    table = warehouse.table(MART_NAME, Layout("hour_start", ordered=True)).rebuild(hourly_grid(views))
+    table = warehouse.table(MART_NAME, Layout("hour_start", ordered=True))
+    table.rebuild(hourly_grid(views))
     create_namespace(warehouse, namespace)
     table.publish(Name(f"{namespace}.{MART_NAME}", "Hourly actuals and forecasts per area"))
     return table

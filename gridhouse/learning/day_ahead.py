@@ -79,7 +79,8 @@ class DayAheadModel:
 
     def fit(self, history: DataFrame) -> None:
         """Learn from rows of `load_history`. With none to learn from, the usual load stands."""
-        features, label = _features(self.max_log_ratio), _log_ratio("hourly_load", self.max_log_ratio)
+        features = _features(self.max_log_ratio)
+        label = _log_ratio("hourly_load", self.max_log_ratio)
         examples = history.withColumns({"label": label, **features})
         terms = least_squares(examples, list(features), "label")
         terms["default_load"] = history.agg(or_zero(F.avg("hourly_load"))).first()[0]

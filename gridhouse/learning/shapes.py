@@ -148,7 +148,9 @@ def _k_means(points: DataFrame, clusters: int) -> DataFrame:
         return points.withColumn("cluster_no", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("shape")))
     # One seeding step per centre finds even a shape that is far rarer than the others.
-    k_means = KMeans(predictionCol="cluster_no", k=clusters, initSteps=clusters, maxIter=100, seed=0)
+    k_means = KMeans(
+        predictionCol="cluster_no", k=clusters, initSteps=clusters, maxIter=100, seed=0
+    )
     return k_means.fit(vectors).transform(vectors)
 
 

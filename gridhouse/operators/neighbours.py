@@ -33,7 +33,7 @@ def nearest_neighbours(
     Args:
         points: A unique `id` of any orderable type and a `vector`. It is read several times.
         k: The number of neighbours per point.
-        probes: The number of cells that a point searches. More is slower and closer to exact.
+        probes: The number of cells that a point searches per cut. More is slower and more exact.
         tile_points: See `TILE_POINTS`.
 
     Returns:
@@ -64,38 +64,45 @@ def nearest_neighbours(
     )
 
 
-def into_cells(points: DataFrame, probes: int, cell_points: int, fan_out: int = FAN_OUT) -> DataFrame:
-    """Add `cell`: one for a filed point, and up to `probes` for a point that `searches`.
+def into_cells(
+    points: DataFrame, probes: int, cell_points: int, fan_out: int = FAN_OUT
+) -> DataFrame:
+    """Add `cell`: the nearest for a filed point, and several for a point that `searches`.
 
-    Cells are cut until none has more than `cell_points` filed points that can be told apart.
+    Cells are cut until none has more than `cell_points` filed points that can be told apart. Every
+    cut adds borders that a neighbour may lie behind, so it gives a searcher `probes` more cells.
     """
     placed = materialize(points.withColumns({"cell": F.lit(0).cast("long"), "gap": F.lit(0.0)}))
     nearest_first = Window.partitionBy("id", "searches").orderBy("gap", "cell")
+    searched = 0
     while not (centres := materialize(_draw_centres(placed, cell_points, fan_out))).isEmpty():
         cut = centres.select("cell", "parts").distinct()
         parts = placed.join(cut, "cell").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-        copies = centres.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+        copies = centres.select(F.col("cell").alias("parent"), "centre", "subcell", every_part)
         moved = (
-            parts.groupBy("cell", "part")
-            .cogroup(copies.withColumnRenamed("cell", "parent").groupBy("parent", "part"))
+            parts.drop("parts")
+            .groupBy("cell", "part")
+            .cogroup(copies.groupBy("parent", "part"))
             .applyInArrow(lambda part, own: _place(part, own, probes), placed.schema)
         )
         ranked = moved.unionByName(placed.join(cut, "cell", "left_anti")).withColumn(
             "probe", F.row_number().over(nearest_first)
         )
-        placed = materialize(ranked.where(F.col("probe") <= probes).drop("probe"))
+        searched += probes
+        placed = materialize(ranked.where(F.col("probe") <= searched).drop("probe"))
     return placed.drop("gap")
 
 
 def _draw_centres(placed: DataFrame, cell_points: int, fan_out: int) -> DataFrame:
-    """About √n different points of each crowded cell, drawn by hash so that dense regions get more."""
+    """Up to √n different points of each crowded cell, drawn by hash to follow their density."""
     # Centres that differ by arithmetic noise only could not be told apart, leaving a cell empty.
     rounded = F.transform("vector", lambda value: F.rint(value * 1e6) / 1e6).alias("centre")
     spots = placed.where(~F.col("searches")).select("cell", rounded).distinct()
     sizes = spots.groupBy("cell").count().where(F.col("count") > cell_points)
     shares = placed.groupBy("cell").agg(F.ceil(F.count("*") / (8 * cell_points)).alias("parts"))
     draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("cell", "centre")))
-    wanted = F.least(F.ceil(F.sqrt("count")), F.lit(fan_out))
+    wanted = F.ceil(F.least(F.sqrt("count"), 4 * F.col("count") / cell_points, F.lit(fan_out)))
     # Thinning first keeps the ranking of a cell's candidates small.
     is_candidate = F.pmod(F.xxhash64("cell", "centre"), "count") < 2 * wanted + 64
     return (
@@ -109,7 +116,7 @@ def _draw_centres(placed: DataFrame, cell_points: int, fan_out: int) -> DataFram
 
 
 def _place(points: pa.Table, centres: pa.Table, probes: int) -> pa.Table:
-    """Move a cell's points into its subcells: the nearest, or for a searcher the `probes` nearest."""
+    """Move a cell's points into their nearest subcell, or searchers into the `probes` nearest."""
     points = points.select(["id", "vector", "searches", "cell", "gap"])
     if not points:
         return points

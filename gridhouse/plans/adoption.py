@@ -70,7 +70,7 @@ def take_over(
 
 
 def inventory(landing: Landing) -> DataFrame:
-    """Per feed, import date and measure: the rows, areas and time span, and the values and their sum."""
+    """Per feed, import date and measure: its rows, areas, time span, values and their sum."""
 
     def of_feed(view: DataFrame, feed: Feed) -> DataFrame:
         areas = view.groupBy("import_date", "country_code").agg(
@@ -83,7 +83,8 @@ def inventory(landing: Landing) -> DataFrame:
 
     return (
         per_source(landing.views(FEEDS), of_feed)
-        .groupBy(F.col("source").alias("feed"), "import_date", F.col("measure_name").alias("measure"))
+        .withColumnsRenamed({"source": "feed", "measure_name": "measure"})
+        .groupBy("feed", "import_date", "measure")
         .agg(
             F.sum("row_count").alias("row_count"),
             F.count("country_code").alias("areas"),

@@ -100,7 +100,8 @@ class ImportChanges:
             for imported, version in self.landing.versions(feed).items()
             if imported <= through or imported in applied
         }
-        known = {day: applied[day] for day in landed if applied.get(day, _ABSENT).version == landed[day].version}
+        both = landed.keys() & applied.keys()
+        known = {day: applied[day] for day in both if applied[day].version == landed[day].version}
         rows = self.landing.read(feed, landed.keys() - known.keys())
         digests = rows.groupBy(logical_date(), utc_day()).agg(content_digest(feed.staged_columns))
         for imported, day, digest in digests.collect():

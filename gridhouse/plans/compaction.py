@@ -71,7 +71,8 @@ def compact_landing(
 
 def _files_by(landing: Landing, feed: Feed, *keys: str) -> dict[tuple, MonthFiles]:
     month = F.make_date("year", "month", F.lit(1))
-    groups = list_files(landing.folder(feed)).groupBy(month, *keys).agg(F.count("*"), F.sum("length"))
+    files = list_files(landing.folder(feed))
+    groups = files.groupBy(month, *keys).agg(F.count("*"), F.sum("length"))
     return {row[:-2]: MonthFiles(*row[-2:]) for row in groups.collect()}
 
 

@@ -36,9 +36,10 @@ def hourly_series(spark: SparkSession, namespace: str, start: datetime, end: dat
                count(*) AS row_count, sum(load) AS value_sum
         FROM {models.REPORT_VIEW}_between({bounds}) GROUP BY type, window(ts, '1 hour')
     """
+    statements = [*(of_fact(fact.name) for fact in models.FACTS), of_report]
     previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(namespace)
     try:
-        return union_all(map(spark.sql, [*(of_fact(fact.name) for fact in models.FACTS), of_report]))
+        return union_all(map(spark.sql, statements))
     finally:
         spark.catalog.setCurrentDatabase(previous)

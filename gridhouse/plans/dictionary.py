@@ -30,7 +30,8 @@ def write_dictionary(warehouse: Warehouse, namespaces: Namespaces = Namespaces()
     spark, lines = warehouse.spark, ["# Data dictionary"]
     for layer, name, relation in relations(spark, namespaces):
         origin = _BUILT_FROM.get(relation.name, _OTHERWISE_BUILT_FROM[layer])
-        lines += ["", f"## {name}", "", f"{relation.description or relation.name}. Built from {origin}."]
+        summary = f"{relation.description or relation.name}. Built from {origin}."
+        lines += ["", f"## {name}", "", summary]
         lines += ["", "| Column | Type | Description |", "| --- | --- | --- |"]
         lines += [
             f"| {column.name} | {column.dataType} | {column.description or ''} |"

@@ -50,7 +50,9 @@ def repair_generation_columns(
         target: The landing zone that receives all rows under their original logical dates.
     """
     headers = F.slice("headers", 1, len(labelled.measures))
-    sources = F.array(*(F.array_position(headers, label).cast("int") - 1 for label in labelled.labels))
+    sources = F.array(
+        *(F.array_position(headers, label).cast("int") - 1 for label in labelled.labels)
+    )
     moves = (
         warehouse.store(LAYOUTS, area_layouts(responses, labelled))
         .where("shifted")
@@ -72,7 +74,8 @@ def repair_generation_columns(
         rows.where(moving)
         .select("*", F.posexplode("values").alias("place", "value"))
         .where(F.col("value").isNotNull() & ~F.array_contains("sources", F.col("place")))
-        .select("ts", "country_code", *DATE_PARTS, F.get("headers", "place").alias("header"), "value")
+        .withColumn("header", F.get("headers", "place"))
+        .select("ts", "country_code", *DATE_PARTS, "header", "value")
     )
     run_together(
         warehouse.spark,

@@ -60,10 +60,9 @@ def follow_landing(landing: Landing, warehouse: Warehouse) -> None:
 def staging_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per UTC day, the distinct rows that were `added`, `removed` and `kept` between two states."""
     was, is_now = F.col("was"), F.col("is_now")
-    sides = [rows.withColumn("late", F.lit(late)) for rows, late in ((before, False), (after, True))]
     return (
-        sides[0]
-        .unionByName(sides[1])
+        before.withColumn("late", F.lit(False))
+        .unionByName(after.withColumn("late", F.lit(True)))
         .groupBy(*before.columns)
         .agg(F.bool_or(~F.col("late")).alias("was"), F.bool_or("late").alias("is_now"))
         .groupBy(utc_day().alias("utc_day"))

@@ -339,7 +339,8 @@ def standing_expiry(
     facts, lines = [f"{namespaces.modelled}.{fact.name}" for fact in models.FACTS], []
     for stage, step in enumerate((build, limit, expire, build), start=1):
         step()
-        lines += [(stage, *line) for line in catalog.measure(spark, facts, "count(*), date(min(ts))")]
+        served = catalog.measure(spark, facts, "count(*), date(min(ts))")
+        lines += [(stage, *line) for line in served]
     return small_frame(spark, lines, "stage int, relation string, row_count bigint, first_day date")
 
 
@@ -356,7 +357,9 @@ def propagate_refetches(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = with_wind_exchanged(FEEDS)
     propagation.propagate_fetches(data.table("responses"), landing, warehouse, feeds)
     return union_all(
-        propagation.staging_differences(before, staged(feed)).select(F.lit(feed.name).alias("feed"), "*")
+        propagation.staging_differences(before, staged(feed)).select(
+            F.lit(feed.name).alias("feed"), "*"
+        )
         for feed, before in zip(FEEDS, earlier, strict=True)
     )
 

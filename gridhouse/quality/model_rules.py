@@ -64,7 +64,7 @@ STANDARD_RULES = (
 
 
 def check_models(warehouse: Warehouse, rules: Sequence[Rule] = STANDARD_RULES) -> Verdict:
-    """Test the stored tables, keep the failing rows and the report `check_models`, and give a verdict.
+    """Test the stored tables, keeping the failing rows and the report `check_models`.
 
     No model is changed. An empty model passes, and so does an empty list of rules.
     """

@@ -25,7 +25,8 @@ def irregular_runs(runs: DataFrame, installations: DataFrame) -> DataFrame:
     slots = (
         runs.where(F.col("job").isin(*JOB_PERIODS))
         .join(installations, "run_id")
-        .groupBy("installation_id", "job", (hour - F.pmod(hour - _DUE_HOUR, period)).alias("due_hour"))
+        .withColumn("due_hour", hour - F.pmod(hour - _DUE_HOUR, period))
+        .groupBy("installation_id", "job", "due_hour")
         .agg(
             F.count("*").alias("runs"),
             F.min("started_at").alias("first_started_at"),

@@ -46,7 +46,7 @@ def snapshot_changes(responses: DataFrame) -> DataFrame:
     places = descending_places(fetches, slot, "version")
     places = places.select(*slot, "version.response_id", "first_place", "last_place")
     # A response is `now` at the border to its predecessor, and `before` at that to its successor.
-    borders = F.posexplode(F.array(F.col("first_place") - 1, "last_place")).alias("is_now", "border")
+    borders = F.posexplode(F.array(F.col("first_place") - 1, "last_place"))
     bodies = fetches.select("response_id", F.struct("headers", "points").alias("body"))
 
     def side(is_now: int, column: str) -> Column:
@@ -54,7 +54,7 @@ def snapshot_changes(responses: DataFrame) -> DataFrame:
 
     pairs = (
         bodies.join(places, "response_id")
-        .select(*slot, "response_id", "body", borders)
+        .select(*slot, "response_id", "body", borders.alias("is_now", "border"))
         .where(F.col("border") > 0)
         .groupBy(*slot, "border")
         .agg(

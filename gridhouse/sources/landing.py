@@ -42,7 +42,7 @@ from gridhouse.sources.partitions import (
     require_finished,
     rewrite_partitions,
 )
-from gridhouse.sources.warehouse import BucketedTable, days_of
+from gridhouse.sources.warehouse import BucketedTable
 
 BUCKET = BucketedTable.COLUMN
 DEFAULT_BUCKETS = 16
@@ -252,7 +252,7 @@ class Landing:
         return _scan(folder, StructType([*feed.landed_schema, *PROVENANCE]), daily, monthly)
 
     def _daily_partitions(self, feed: Feed, near: set[Place] | None = None) -> list[str]:
-        """The deepest folders of the months that aren't compacted, or of those `near` some places."""
+        """The deepest folders of all daily months, or of those `near` some places."""
         below = "".join(f"/{column}=*" for column in self.bucket_level(feed))
         months = ["year=*/month=*"] if near is None else {month_folder(day) for day, _ in near}
         folder = self.folder(feed)

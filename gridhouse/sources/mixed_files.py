@@ -89,17 +89,20 @@ class MixedFiles:
     def _convert(self) -> DataFrame:
         schema = to_arrow_schema(self.feed.landed_schema)
 
+        def conformed(rows: pa.RecordBatch, file: dict) -> pa.RecordBatch:
+            columns = dict.fromkeys(schema.names, pa.nulls(len(rows)))
+            columns |= {name.lower(): rows[name] for name in rows.column_names}
+            columns |= {part: pa.repeat(file[part], len(rows)) for part in DATE_PARTS}
+            return pa.record_batch([_converted(columns[x.name], x.type) for x in schema], schema)
+
         def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for file in (file for batch in batches for file in batch.to_pylist()):
                 with _opened(file["path"]) as reader:
                     for rows in reader.iter_batches():
-                        columns = dict(zip(map(str.lower, rows.column_names), rows.columns, strict=True))
-                        columns |= {part: pa.repeat(file[part], len(rows)) for part in DATE_PARTS}
-                        absent = pa.nulls(len(rows))
-                        converted = [_converted(columns.get(x.name, absent), x.type) for x in schema]
-                        yield pa.record_batch(converted, schema)
+                        yield conformed(rows, file)
 
-        return self._files.where(_parent().isin(self._mixed)).mapInArrow(convert, self.feed.landed_schema)
+        mixed = self._files.where(_parent().isin(self._mixed))
+        return mixed.mapInArrow(convert, self.feed.landed_schema)
 
 
 def read_mixed_files(spark: SparkSession, path: str, feed: Feed) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Catalog names over folders. A folder remembers its names, so its writers can keep them current."""
+"""Catalog names over folders. A folder remembers its names, so its writers keep them current."""
 
 from __future__ import annotations
 
@@ -114,6 +114,7 @@ def declare_range_reader(spark: SparkSession, relation: str, query: str) -> None
     Spark finds a table function only in the current namespace, so callers `USE` that first.
     """
     spark.sql(
-        f"CREATE OR REPLACE FUNCTION {relation}_between(start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ) "
+        f"CREATE OR REPLACE FUNCTION {relation}_between"
+        "(start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ) "
         f"RETURNS TABLE COMMENT 'The rows from start_ts up to but excluding end_ts' RETURN {query}"
     )

@@ -107,7 +107,8 @@ def finish_rewrites(folder: Folder) -> bool:
     """Complete the rewrites that a stopped run left behind, and tell whether there were any."""
     unfinished = _unfinished(folder)
     for saved in unfinished:
-        _swap_in(folder.spark.read.parquet(f"{saved.path}/rows"), folder, **saved.read_marker(_READY))
+        saved_rows = folder.spark.read.parquet(f"{saved.path}/rows")
+        _swap_in(saved_rows, folder, **saved.read_marker(_READY))
         saved.write_marker(_FINISHED, {})
     return bool(unfinished)
 
@@ -119,7 +120,8 @@ def require_finished(folder: Folder) -> None:
 
 
 def _unfinished(folder: Folder) -> list[Folder]:
-    ready = (folder / marker.split("/")[0] for marker in folder.glob(f"{_REWRITE_PREFIX}*/{_READY}"))
+    markers = folder.glob(f"{_REWRITE_PREFIX}*/{_READY}")
+    ready = (folder / marker.split("/")[0] for marker in markers)
     return [saved for saved in ready if not saved.holds(_FINISHED)]
 
 

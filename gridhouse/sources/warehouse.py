@@ -81,7 +81,7 @@ class Layout:
         return f"{self.partition_column}={day or NULL_PARTITION}"
 
     def range_sql(self, relation: str) -> str:
-        """The rows of a table stored by day from `start_ts` to before `end_ts`, by their days too."""
+        """SQL for the rows from `start_ts` to before `end_ts` that skips the other days."""
         day, ts = self.partition_column, self.time_column
         return f"""
             SELECT * EXCEPT ({day}) FROM {relation}
@@ -96,10 +96,12 @@ class Layout:
         day = F.col(self.partition_column)
         return rows.where(day.isNull() | (day >= first_day))
 
-    def arrange(self, rows: DataFrame, first_day: date = date.min, grouped: bool = False) -> DataFrame:
-        """Add the partition column and, unless they are `grouped`, bring a partition's rows together.
+    def arrange(
+        self, rows: DataFrame, first_day: date = date.min, grouped: bool = False
+    ) -> DataFrame:
+        """Add the partition column and bring each partition's rows together.
 
-        Partitions before `first_day` are left out.
+        Rows that are `grouped` already stay where they are. Days before `first_day` are left out.
         """
         if self.time_column:
             rows = rows.withColumn(self.partition_column, self.partition_of(self.time_column))
@@ -190,7 +192,10 @@ class Table:
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those of the given partitions without listing the others' files."""
-        return self._require_build().read(None if partitions is None else set(partitions).__contains__)
+        if partitions is None:
+            return self._require_build().read()
+        wanted = set(partitions)
+        return self._require_build().read(lambda day: day in wanted)
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from `start` up to but excluding `end`. Other partitions aren't even listed."""
@@ -320,10 +325,11 @@ class Table:
             schema, layout, folder, days = unbuilt_schema, self.layout, self.folder / "unbuilt", []
         else:
             build = self._require_build()
-            schema, layout, folder, days = build.schema, build.layout, build.folder, build.kept_days()
-        partitions = [layout.folder_name(day) for day in days]
+            schema, layout, folder = build.schema, build.layout, build.folder
+            days = build.kept_days()
+        stored, partitions = layout.stored_schema(schema), list(map(layout.folder_name, days))
         names.remember(self.folder, name)
-        names.declare_table(name, folder, layout.stored_schema(schema), layout.partition_by, partitions)
+        names.declare_table(name, folder, stored, layout.partition_by, partitions)
         if layout.partition_by == BY_DAY.partition_by:
             names.declare_range_reader(self.spark, name.text, layout.range_sql(name.text))
 
@@ -403,7 +409,8 @@ class BucketedTable:
         """All rows, or those of the given buckets without listing the others' files."""
         schema = StructType.fromJson(self.folder.read_marker(_BUILD)["schema"])
         wanted = "*" if buckets is None else f"{{{','.join(map(str, buckets))}}}"
-        paths = [f"{self.folder.path}/{name}" for name in self.folder.glob(f"{self.COLUMN}={wanted}")]
+        folders = self.folder.glob(f"{self.COLUMN}={wanted}")
+        paths = [f"{self.folder.path}/{name}" for name in folders]
         return self.folder.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 

@@ -41,10 +41,10 @@ class LandingJob:
 class FetchOutagesJob:
     """Keeps a table of the periods in which every fetch of a feed for an area failed.
 
-    Fetches are summarised into stretches of failures and of successes, stored by day and by a bucket
-    of series. A batch summarises only its own days again, and stitches the outages of only its own
-    buckets. So a success that arrives late splits the outage that it falls into, however long that
-    was. The number of `buckets` must stay the same for the life of the table.
+    Fetches are summarised into stretches of failures and of successes, stored by day and by a
+    bucket of series. A batch summarises only its own days again, and stitches the outages of only
+    its own buckets. So a success that arrives late splits the outage that it falls into, however
+    long that was. The number of `buckets` must stay the same for the life of the table.
     """
 
     _STRETCHES = Runs(

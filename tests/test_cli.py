@@ -45,7 +45,9 @@ def test_ingest_refresh_and_query_by_name(spark, inbox, landing, warehouse, tmp_
     assert spark.table("cli_dw.hourly_grid_mart").count() == 4
 
 
-def test_folders_that_pandas_wrote_are_adopted_checked_and_rebuilt_from(spark, inbox, landing, warehouse, tmp_path):
+def test_folders_that_pandas_wrote_are_adopted_checked_and_rebuilt_from(
+    spark, inbox, landing, warehouse, tmp_path
+):
     ts = pd.to_datetime([f"{DAY} 05:00"], utc=True)
     for feed in FEEDS:
         folder = tmp_path / f"old/their_{feed.name}/{DAY:year=%Y/month=%m/day=%d}"

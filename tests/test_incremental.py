@@ -130,7 +130,9 @@ def test_a_late_success_splits_the_outage_that_it_falls_into(spark, warehouse):
     assert outages() == [(1, 2, at("2024-03-09 01:00")), (30, 2, None)]
 
     before = data_files(job.table.folder.path)
-    job.apply(job.prepare(responses(spark, response(99, "FR", date(2024, 3, 8), [], failure="x"))), 2)
+    job.apply(
+        job.prepare(responses(spark, response(99, "FR", date(2024, 3, 8), [], failure="x"))), 2
+    )
     assert outages()[2:] == [(99, 1, None)]
     assert before and before.items() < data_files(job.table.folder.path).items()
 

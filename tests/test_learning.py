@@ -166,7 +166,9 @@ def test_each_rare_shape_gets_its_own_cluster(spark, warehouse, kinds):
 
 def test_stranded_clusters_are_refilled(spark):
     days = [("DE", (at("2024-01-01") + n * DAY).date(), [n % 4] * 24, 5) for n in range(12)]
-    stranded = small_frame(spark, days, "country_code string, utc_day date, shape array<double>, cluster_no int")
+    stranded = small_frame(
+        spark, days, "country_code string, utc_day date, shape array<double>, cluster_no int"
+    )
     members = shapes.with_every_cluster_used(stranded, clusters=6).collect()
     assert len({row.cluster_no for row in members}) == 4
     assert len({(row.cluster_no, row["shape"][0]) for row in members}) == 4
@@ -236,7 +238,9 @@ def test_an_area_at_five_times_its_forecast_gets_a_covering_interval(spark, ware
     times = [CUTOFF + hour * HOUR for hour in range(-420, 168)]
     actuals = readings(spark, [("DE", ts, 490 + n % 21) for n, ts in enumerate(times)])
     forecasts = readings(spark, [("DE", ts, 100) for ts in times], LOAD_FORECAST)
-    scores = forecast_errors.ForecastIntervals(warehouse).backtest(actuals, forecasts, CUTOFF).scores
+    scores = forecast_errors.ForecastIntervals(warehouse).backtest(
+        actuals, forecasts, CUTOFF
+    ).scores
     assert scores.first()[1:] == pytest.approx((0.8, 0.16), abs=0.1)
 
 

@@ -73,7 +73,9 @@ def test_compaction_keeps_every_row_and_the_open_month(landing, three_months, ta
     assert compaction.compact_landing(landing, ACTUAL_LOAD, as_of) == []
 
 
-def test_compacted_files_hold_ranges_of_days_however_the_scan_is_split(spark, landing, three_months):
+def test_compacted_files_hold_ranges_of_days_however_the_scan_is_split(
+    spark, landing, three_months
+):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
     compaction.compact_landing(Landing(session, landing.root.path), ACTUAL_LOAD, MARCH, 1)
@@ -120,7 +122,9 @@ def test_a_country_day_can_still_be_replaced_after_compaction(spark, landing, th
 
 def test_late_rows_join_their_compacted_month(spark, landing, three_months):
     compaction.compact_landing(landing, ACTUAL_LOAD, APRIL)
-    late = landed(spark, ACTUAL_LOAD, [landed_row("FI", at(f"{day}T00"), 3) for day in (MARCH, APRIL)])
+    late = landed(
+        spark, ACTUAL_LOAD, [landed_row("FI", at(f"{day}T00"), 3) for day in (MARCH, APRIL)]
+    )
     landing.append(ACTUAL_LOAD, late)
     assert landing.daily_months(ACTUAL_LOAD) == {APRIL}
     assert_same_rows(landing.read(ACTUAL_LOAD), three_months.union(late))
@@ -157,7 +161,9 @@ def test_retention_drops_whole_old_days_and_touches_no_other(spark, warehouse):
     assert warehouse.table("load").expire(as_of + DAY) == [date(2024, 3, 20)]
 
 
-def test_days_that_an_earlier_run_wrote_expire_for_good_but_keep_their_files(spark, warehouse, monkeypatch):
+def test_days_that_an_earlier_run_wrote_expire_for_good_but_keep_their_files(
+    spark, warehouse, monkeypatch
+):
     rows = readings(spark, [("DE", at("2024-03-01"), 1), ("DE", at("2024-04-01"), 2)])
     catalog.create_namespace(warehouse, "shared")
     table = warehouse.table("load", BY_DAY).rebuild(rows)
@@ -168,7 +174,12 @@ def test_days_that_an_earlier_run_wrote_expire_for_good_but_keep_their_files(spa
     assert warehouse.table("load").limit_age(14, APRIL) == [MARCH]
     for _ in range(2):
         in_range = table.read_range(at("2024-01-01"), at("2025-01-01"))
-        for reader in (spark.table("shared.load"), table.read(), table.read([MARCH, APRIL]), in_range):
+        for reader in (
+            spark.table("shared.load"),
+            table.read(),
+            table.read([MARCH, APRIL]),
+            in_range,
+        ):
             assert [row.actual_load for row in reader.collect()] == [2]
         table.publish(Name("shared.load"))
     assert data_files(warehouse.root.path) == before
@@ -195,7 +206,9 @@ def test_shifted_generation_is_moved_back_once(spark, landing, warehouse, tmp_pa
             "FI": ([None, *values[:-1]], True),
             **dict.fromkeys(("DE", "SE", None), (values, False)),
         }
-        unplaced = warehouse.read(generation_repair.UNPLACED).select("country_code", "header", "value")
+        unplaced = warehouse.read(generation_repair.UNPLACED).select(
+            "country_code", "header", "value"
+        )
         assert sorted(unplaced.collect()) == [("FI", "Extra", 19), ("fr", "Extra", 1)]
 
 

@@ -75,7 +75,9 @@ def test_a_flood_of_copies_collapses_before_the_shuffle(spark, plan_of):
     )
     usual, guarded = (hourly_load(current_readings(view, ACTUAL_LOAD)) for view in (calm, flooded))
     assert "Partial" in plan_of(guarded).split(" Exchange ")[-1]
-    assert "HashAggregate" in plan_of(feed_completeness({ACTUAL_LOAD: flooded})).split(" Exchange ")[-1]
+    assert "HashAggregate" in plan_of(
+        feed_completeness({ACTUAL_LOAD: flooded})
+    ).split(" Exchange ")[-1]
     assert_same_rows(guarded, usual)
     assert_same_rows(*(feed_completeness({ACTUAL_LOAD: view}) for view in (flooded, calm)))
 
@@ -99,7 +101,14 @@ def shuffled_bytes(plan):
 
 @pytest.mark.parametrize(
     "name",
-    ["daily_energy", "load_ramps", "forecast_in_force", "rolling_load", "stuck_load_runs", "feed_completeness"],
+    [
+        "daily_energy",
+        "load_ramps",
+        "forecast_in_force",
+        "rolling_load",
+        "stuck_load_runs",
+        "feed_completeness",
+    ],
 )
 def test_one_busy_day_is_spread_over_several_tasks(no_broadcast, one_busy_day, name):
     rows = named_queries()[name](no_broadcast, one_busy_day)
@@ -109,7 +118,9 @@ def test_one_busy_day_is_spread_over_several_tasks(no_broadcast, one_busy_day, n
     assert large and all(max(sizes) < sum(sizes) / 2 for sizes in large)
 
 
-def test_facts_of_one_feed_are_written_without_a_shuffle(spark, odd_dir, warehouse, plan_of, monkeypatch):
+def test_facts_of_one_feed_are_written_without_a_shuffle(
+    spark, odd_dir, warehouse, plan_of, monkeypatch
+):
     written = {}
 
     def note_and_write(rows, folder, *layout):

@@ -35,7 +35,9 @@ def day_files(warehouse, day=""):
 
 
 @pytest.mark.parametrize("built_by", ["following", "rebuilding"])
-def test_withdrawn_rows_go_and_untouched_days_keep_their_files(landing, warehouse, refetch, built_by):
+def test_withdrawn_rows_go_and_untouched_days_keep_their_files(
+    landing, warehouse, refetch, built_by
+):
     if built_by == "following":
         propagation.follow_landing(landing, warehouse)
     else:

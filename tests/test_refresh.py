@@ -105,9 +105,13 @@ def test_names_published_once_show_new_builds_dates_and_compacted_months(spark,
     assert sorted(imports) == [at("2016-03-09"), at("2016-03-09"), at("2016-04-02")]
 
 
-def test_a_name_serves_the_last_whole_build_after_a_stop_and_a_failure(spark, healthy, warehouse, monkeypatch):
+def test_a_name_serves_the_last_whole_build_after_a_stop_and_a_failure(
+    spark, healthy, warehouse, monkeypatch
+):
     def served():
-        return sorted(row.actual_load for row in spark.table(f"{names.modelled}.fct_actual_load").collect())
+        return sorted(
+            row.actual_load for row in spark.table(f"{names.modelled}.fct_actual_load").collect()
+        )
 
     def stop(*_):
         raise InterruptedError
@@ -142,7 +146,9 @@ def test_a_refresh_after_a_stopped_swap_loses_no_day(spark, healthy, warehouse,
         patch.setattr(partitions, "overwrite_partitions", lose_the_bucket_and_stop)
         ingest(responses(spark, response(1, "DE", NOON.date(), [7])), healthy, ACTUAL_LOAD)
     refresh.refresh_warehouse(healthy, warehouse, NOON)
-    assert sorted(row.actual_load for row in warehouse.read("fct_actual_load").collect()) == [7, 100]
+    assert sorted(
+        row.actual_load for row in warehouse.read("fct_actual_load").collect()
+    ) == [7, 100]
 
     models.staging_table(warehouse, ACTUAL_LOAD).append(readings(spark, [("FI", NOON, 1)]))
     skipped = refresh.refresh_warehouse(healthy, warehouse, NOON + 9 * DAY)
@@ -160,7 +166,9 @@ def test_sql_reads_of_one_day_open_no_other(spark, healthy, warehouse):
     others = list(Path(warehouse.root.path).glob("fct_*/*/partition_day=2016-03-?[80]/*.parquet"))
     for file in others:
         file.write_bytes(b"not a Parquet file")
-    hours = dashboard.hourly_series(spark, names.modelled, at("2016-03-09"), at("2016-03-10")).collect()
+    hours = dashboard.hourly_series(
+        spark, names.modelled, at("2016-03-09"), at("2016-03-10")
+    ).collect()
     assert len(others) == 6 and len(hours) == 1 + 19 + 4 + 4
     assert {row[2:] for row in hours} == {(NOON, 2, 200)}
 
@@ -170,7 +178,11 @@ def test_descriptions_survive_a_rebuild_and_reach_the_dictionary(spark, healthy,
     catalog.publish(healthy, warehouse, names)
     refresh.rebuild_facts(healthy.views(), warehouse, [models.LOAD_FACT])
     for name in (f"{names.raw}.vw_actual_load", f"{names.modelled}.fct_actual_load"):
-        assert ("actual_load", "double", "Actual Total Load") in spark.sql(f"DESCRIBE {name}").collect()
+        assert (
+            "actual_load",
+            "double",
+            "Actual Total Load",
+        ) in spark.sql(f"DESCRIBE {name}").collect()
     assert "landed" in spark.catalog.getDatabase(names.raw).description
     page = Path(dictionary.write_dictionary(warehouse, names)).read_text()
     assert page.count("\n## ") == 13 and "Built from fct_forecast." in page
@@ -190,7 +202,9 @@ def test_a_failed_model_test_keeps_its_rows_and_undoes_no_build(spark, healthy,
 
 
 @pytest.mark.parametrize("stopped_at", ["stg_wind_solar_forecast", "fct_forecast"])
-def test_the_forecast_chain_is_completed_after_a_stop(spark, landing, warehouse, monkeypatch, stopped_at):
+def test_the_forecast_chain_is_completed_after_a_stop(
+    spark, landing, warehouse, monkeypatch, stopped_at
+):
     rebuild = Table.rebuild
 
     def stop_at_one_table(table, *arguments, **options):
