@@ -54,16 +54,13 @@ def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str) ->
     sorts a whole group. The numbers don't depend on partitioning. `rows` is read twice.
     """
     draw = F.xxhash64(*identity)
-    keyed = rows.drop(name).select(
-        F.struct("*").alias("row"),
-        F.col(group).alias("group"),
-        F.shiftright(draw, 63 - shuffle_tasks(rows).bit_length()).alias("range"),
-        draw.alias("draw"),
-    )
-    through = F.sum("count").over(Window.partitionBy("group").orderBy("range"))
-    shifts = keyed.groupBy("group", "range").count().withColumn("shift", through - F.col("count"))
-    in_range = Window.partitionBy("group", "range").orderBy(
+    leading_bits = F.shiftright(draw, 63 - shuffle_tasks(rows).bit_length())
+    own_range = F.struct(F.col(group).alias("group"), leading_bits.alias("bits")).alias("range")
+    keyed = rows.drop(name).select(F.struct("*").alias("row"), own_range, draw.alias("draw"))
+    through = F.sum("count").over(Window.partitionBy("range.group").orderBy("range.bits"))
+    shifts = keyed.groupBy("range").count().withColumn("shift", through - F.col("count"))
+    in_range = Window.partitionBy("range").orderBy(
         "draw", *(F.col("row")[column] for column in identity)
     )
     number = F.col("shift") + F.row_number().over(in_range) - 1
-    return keyed.join(shifts, ["group", "range"]).select("row.*", number.alias(name))
+    return keyed.join(shifts, "range").select("row.*", number.alias(name))
