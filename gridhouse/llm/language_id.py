@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.llm.arrays import flat_bytes, ranges
@@ -88,8 +88,9 @@ def train_language_model(
     """Learn from `text` and `lang`. Rows without a language or without a letter are passed over.
 
     The sample is bounded: `windows_per_document` windows from anywhere in each of at most
-    `documents_per_language` documents of a language and `max_documents` in all. It is drawn by a
-    hash of the text, so it doesn't depend on partitioning, and copies of a text count once.
+    `documents_per_language` documents of a language and `max_documents` in all. A hash of the text
+    picks one of the language's seats and decides who gets it, so the sample doesn't depend on
+    partitioning, copies of a text count once, and no task ranks a whole language.
     """
     text = utf8("text")
     room = F.greatest(F.octet_length("text") - WINDOW_BYTES + 1, F.lit(1))
@@ -99,10 +100,9 @@ def train_language_model(
         labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
         .select("lang", "draw", excerpts.alias("excerpts"))
-        .distinct()
-        .withColumn("turn", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("turn") <= documents_per_language)
-        .orderBy("turn", "lang")
+        .groupBy("lang", F.pmod("draw", documents_per_language).alias("seat"))
+        .agg(F.min_by("excerpts", "draw").alias("excerpts"))
+        .orderBy("seat", "lang")
         .limit(max_documents)
         .collect()
     )
@@ -111,7 +111,8 @@ def train_language_model(
     if sample:
         data, bounds = flat_bytes(pa.array([bytes(x) for row in sample for x in row.excerpts]))
         # Half of the examples are cut short, as short texts and last windows are.
-        cuts = np.random.default_rng(seed).integers(_SHORTEST_EXAMPLE, 2 * WINDOW_BYTES, len(bounds))
+        random = np.random.default_rng(seed)
+        cuts = random.integers(_SHORTEST_EXAMPLE, 2 * WINDOW_BYTES, len(bounds))
         windows = _windows(data, bounds[:-1], np.minimum(bounds[1:], (bounds + cuts)[:-1]))
         network.fit(windows, np.repeat(classes, windows_per_document), steps)
     return LanguageModel(tuple(languages.tolist()), network)
