@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gridhouse.llm.arrays import bounds_of, lengths_of
 from gridhouse.llm.frames import stored
 from gridhouse.operators.components import connected_components
+from gridhouse.operators.frames import joinable
 
 # Given a tile's texts, returns a test of which `rays` are like the `hub`, all by their places.
 Comparer = Callable[[list[bytes]], Callable[[int, np.ndarray], np.ndarray]]
@@ -40,13 +41,13 @@ def near_copy_classes(
     are null for a document that links with nothing. `sketches` is read several times.
     """
     usable = sketches.where(F.col("doc_id").isNotNull() & F.col("buckets").isNotNull())
-    firsts = usable.groupBy("digest").agg(F.min("doc_id").alias("other"))
+    firsts = joinable(usable.groupBy("digest").agg(F.min("doc_id").alias("other")))
     copies = stored(usable.select("doc_id", "digest", "n_bytes", "buckets").join(firsts, "digest"))
     members = copies.where("doc_id = other").select(
         "doc_id", "n_bytes", F.explode("buckets").alias("bucket")
     )
     hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
-    members = stored(members.join(hubs.where("size > 1"), "bucket"))
+    members = stored(members.join(joinable(hubs.where("size > 1")), "bucket"))
     texts = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "semi"))
     confirm = partial(_confirm, texts=texts, comparer=comparer, tile_bytes=tile_bytes)
 
@@ -60,7 +61,7 @@ def near_copy_classes(
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """The rows of `docs` that `classes` keeps; of rows with one `doc_id`, that of the least text."""
+    """The rows of `docs` that `classes` keeps; of several with one id, that of the least text."""
     dropped = classes.where(~F.col("kept")).select("doc_id")
     known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
     firsts = (
@@ -92,7 +93,7 @@ def _further_stars(rays: DataFrame, classes: DataFrame) -> DataFrame:
     by_class = rays.groupBy("bucket", "root").count()
     mixed = by_class.groupBy("bucket").agg(largest, F.count("*").alias("classes"))
     return (
-        rays.join(mixed.where("classes > 1"), "bucket")
+        rays.join(joinable(mixed.where("classes > 1")), "bucket")
         .groupBy("group", "doc_id", "n_bytes", "root")
         .agg(F.collect_set("bucket").alias("buckets"))
         .withColumn("is_hub", F.col("root") != F.col("group"))
@@ -117,7 +118,7 @@ def _confirm(stars: DataFrame, texts: DataFrame, comparer: Comparer, tile_bytes:
     as_hub = tiles("ray_blocks", lambda block: hub_block * width + block)
     own_tiles = F.when(F.col("is_hub"), F.array_union(as_ray, as_hub)).otherwise(as_ray)
     return (
-        stars.join(shapes, "group")
+        stars.join(joinable(shapes), "group")
         .join(texts, "doc_id")
         .withColumn("tile", F.explode(own_tiles))
         .withColumn("hub_here", F.col("is_hub") & (F.expr("tile div ray_blocks") == hub_block))
