@@ -131,7 +131,8 @@ def _confirm(stars: DataFrame, texts: DataFrame, comparer: Comparer, tile_bytes:
 
 def _confirm_tile(tile: pa.Table, comparer: Comparer) -> pa.Table:
     ids, roots, is_hub, hub_here, ray_here = (
-        tile[name].to_numpy().copy() for name in ("doc_id", "root", "is_hub", "hub_here", "ray_here")
+        tile[name].to_numpy().copy()
+        for name in ("doc_id", "root", "is_hub", "hub_here", "ray_here")
     )
     keys, buckets = np.unique(pc.list_flatten(tile["buckets"]).to_numpy(), return_inverse=True)
     bounds = bounds_of(lengths_of(tile["buckets"]))
