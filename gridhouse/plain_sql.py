@@ -14,8 +14,8 @@ from importlib.resources import files
 def plain_sql(query: Callable) -> str | None:
     """The complete statement for a query function, or None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
-    statement = files(package) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
+    statement = package and files(package) / "sql" / f"{query.__name__}.sql"
+    if not statement or not statement.is_file():
         return None
     common = files("gridhouse.sources") / "sql" / "common_tables.sql"
     return f"{common.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
