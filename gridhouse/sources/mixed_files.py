@@ -4,7 +4,7 @@ Such files differ in column order, letter case and width, which Spark resolves b
 differ in type: pandas writes nanosecond timestamps and turns whole-numbered measures into
 integers, and Spark reads neither under the declared schema. So executors first look at each
 file's footer. Dates whose files share a form are scanned by Spark in groups of that form, and the
-files of the other dates are converted one by one in tasks. The driver sees a row per date.
+files of the other dates are converted one by one in tasks. One row per date is collected.
 """
 
 from __future__ import annotations
