@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.operators.frames import joinable
-from gridhouse.session import materialize
+from gridhouse.session import Succession
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of one orderable type, and their order doesn't matter.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
-    edges = materialize(links.select(*ends).where(F.col("node") != F.col("root")).distinct())
+    passes = Succession("components")
+    edges = passes.advance(links.select(*ends).where(F.col("node") != F.col("root")).distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = passes.advance(_small_star(_large_star(edges)))
     return edges
 
 

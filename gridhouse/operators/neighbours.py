@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridhouse.session import materialize, ship_with_tasks
+from gridhouse.session import Succession, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -72,7 +72,8 @@ def into_cells(
     Cells are cut until none has more than `cell_points` filed points that can be told apart. Every
     cut adds borders that a neighbour may lie behind, so it gives a searcher `probes` more cells.
     """
-    placed = materialize(points.withColumns({"cell": F.lit(0).cast("long"), "gap": F.lit(0.0)}))
+    cuts = Succession("cells")
+    placed = cuts.advance(points.withColumns({"cell": F.lit(0).cast("long"), "gap": F.lit(0.0)}))
     nearest_first = Window.partitionBy("id", "searches").orderBy("gap", "cell")
     searched = 0
     while not (centres := materialize(_draw_centres(placed, cell_points, fan_out))).isEmpty():
@@ -90,7 +91,7 @@ def into_cells(
             "probe", F.row_number().over(nearest_first)
         )
         searched += probes
-        placed = materialize(ranked.where(F.col("probe") <= searched).drop("probe"))
+        placed = cuts.advance(ranked.where(F.col("probe") <= searched).drop("probe"))
     return placed.drop("gap")
 
 

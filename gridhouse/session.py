@@ -86,6 +86,23 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Succession:
+    """The passes of a loop, each computed from the one before. Only the latest takes up space."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folder: TemporaryFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the next pass and free the one before, which can't be read any more."""
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        latest = materialize(rows, folder)
+        if self._folder:
+            self._folder.discard()
+        self._folder = folder
+        return latest
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

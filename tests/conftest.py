@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from gridhouse import Landing, Warehouse, build_session
+from gridhouse.sources.folders import Folder
 from tests import samples
 
 
@@ -52,6 +53,14 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
     return samples.write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def scratch(spark: SparkSession, tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A folder that receives this test's intermediate tables, wherever the session keeps them."""
+    own, make = Folder(spark, str(tmp_path / "scratch")), Folder.make_temporary
+    monkeypatch.setattr(Folder, "make_temporary", lambda _, name: make(own, name))
+    return Path(own.path)
+
+
 @pytest.fixture
 def landing(spark: SparkSession, tmp_path: Path) -> Landing:
     """An empty landing zone. The areas DE, FR and FI lie in different buckets."""

@@ -137,6 +137,12 @@ def test_components_join_a_long_shuffled_chain_and_a_hub(spark):
     )
 
 
+def test_components_keep_only_their_last_pass(spark, scratch):
+    roots = connected_components(small_frame(spark, pairwise(range(9)), "a int, b int"))
+    assert len(list(scratch.iterdir())) == 1
+    assert dict(roots.collect()) == dict.fromkeys(range(1, 9), 0)
+
+
 def test_lagged_correlations_across_blocks_and_holes(spark):
     rng = np.random.default_rng(8)
     wave = 1e6 + rng.normal(size=1300).cumsum()
