@@ -1,6 +1,10 @@
 """A quality classifier: a sparse ensemble of rules over statistics of the whole text.
 
 Both the statistics and the fitted rules are column expressions, so scoring is one scan in the JVM.
+
+No statistic drifts as a text grows, or rules learned from short examples would reject long, clean
+documents. Any long text reuses its words, so their variety is measured passage by passage, and
+length counts only as a shortfall from one passage.
 """
 
 from __future__ import annotations
@@ -12,6 +16,8 @@ from gridhouse.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 
 MIN_SCORE = 0.3
 
+_PASSAGE_WORDS = 100
+_PASSAGE = rf"(?:\S++\s*+){{1,{_PASSAGE_WORDS}}}"
 _CHARACTER_CLASSES = {
     "capitals": r"\p{Lu}",
     "digits": r"\p{N}",
@@ -29,12 +35,18 @@ def _share(part: Column, whole: Column) -> Column:
     return part / F.greatest(whole, F.lit(1))
 
 
+def _bytes_in(strings: Column) -> Column:
+    return F.octet_length(F.concat_ws("", strings))
+
+
 def _with_statistics(docs: DataFrame) -> DataFrame:
     """Each input `row` as a struct, beside the `statistics` of its text."""
     text = F.coalesce("row.text", F.lit(""))
+    passages = F.regexp_extract_all(text, F.lit(_PASSAGE), 0)
     parts = F.struct(
-        F.array_remove(F.split(text, r"\s+"), "").alias("words"),
+        F.transform(passages, lambda one: F.array_remove(F.split(one, r"\s+"), "")).alias("words"),
         F.array_remove(F.split(text, "\n"), "").alias("lines"),
+        F.split(text, r"\.").alias("sentences"),
         F.length(text).alias("chars"),
         *(
             F.length(F.regexp_replace(text, f"[^{members}]+", "")).alias(name)
@@ -42,17 +54,16 @@ def _with_statistics(docs: DataFrame) -> DataFrame:
         ),
     )
     part = F.col("parts")
-    words, lines = F.size(part.words), F.size(part.lines)
-    distinct_words = F.size(F.array_distinct(part.words))
-    visible = F.length(F.concat_ws("", part.words))
+    words, lines, sentences = F.size(F.flatten(part.words)), F.size(part.lines), part.sentences
+    distinct_words = F.size(F.flatten(F.transform(part.words, F.array_distinct)))
+    visible = F.length(F.concat_ws("", F.flatten(part.words)))
     statistics = {
-        "chars": part.chars,
-        "words": words,
+        "missing_words": F.greatest(_PASSAGE_WORDS - words, F.lit(0)),
         "word_length": _share(visible, words),
         "line_words": _share(words, lines),
         "distinct_words": _share(distinct_words, words),
-        "word_variety": _share(F.log1p(distinct_words), F.log1p(words)),
         "distinct_lines": _share(F.size(F.array_distinct(part.lines)), lines),
+        "unrepeated": _share(_bytes_in(F.array_distinct(sentences)), _bytes_in(sentences)),
         "spaces": _share(part.chars - visible, part.chars),
         "capitals": _share(part.capitals, part.chars),
         "digits": _share(part.digits, part.chars),

@@ -126,6 +126,19 @@ def test_odd_rows_get_a_score_from_their_whole_text(spark, quality_model):
     assert scores[4] < quality.MIN_SCORE < scores[3] == scores[None]
 
 
+def test_a_long_paragraph_looped_on_one_line_is_told_from_prose(spark):
+    rng = random.Random(4)
+
+    def sentences(count):
+        return "".join(f"{prose(rng, 12)}. " for _ in range(count))
+
+    texts = [sentences(15) * 3 if n % 2 else sentences(45) for n in range(90)]
+    docs = documents(spark, enumerate(texts))
+    labels = small_frame(spark, [(n, 1 - n % 2) for n in range(60)], LABELS)
+    kept = quality.keep_good(docs.where("doc_id >= 60"), quality.train_quality_model(docs, labels))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(60, 90, 2))
+
+
 def test_scoring_stays_in_the_jvm_and_measures_each_text_once(spark, quality_model):
     kept = quality.keep_good(spark.range(3).selectExpr("string(id) AS text"), quality_model)
     plan = kept._jdf.queryExecution().executedPlan().toString()

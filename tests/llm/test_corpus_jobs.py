@@ -10,11 +10,11 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from gridhouse.llm import queries
+from gridhouse.llm import quality, queries
 from gridhouse.llm.corpus import read_table
 from gridhouse.llm.frames import stored
 from gridhouse.session import small_frame
-from tests.llm.samples import with_words_changed
+from tests.llm.samples import documents, with_words_changed
 from tests.llm.test_embedding_dedup import expected_links
 from tests.llm.test_minhash import expected_classes
 from tests.llm.test_sharding import scalar_jump
@@ -52,6 +52,16 @@ def test_held_out_quality(spark, medium_dir):
     assert (rows.quality == rows.predicted)[rows.held_out].mean() > 0.95
 
 
+def test_length_alone_changes_no_quality_decision(spark, small_dir):
+    docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
+    good = docs.join(labels, "doc_id").where("quality = 1 AND lang = 'en'").orderBy("doc_id")
+    # Made up for the test: all good texts as one book, and that book spoiled with symbols.
+    book = "\n".join(row.text for row in good.collect())
+    long = documents(spark, [(1, book), (2, book.replace(" ", "### "))])
+    kept = quality.keep_good(long, quality.train_quality_model(docs, labels))
+    assert len(book) > 100_000 and [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_token_round_trip(spark, small_dir, texts, library_ids):
     ids = {doc_id: library_ids(text) for doc_id, text in texts.items()}
     expected = {(n, len(own), sha256(" ".join(map(str, own)).encode())) for n, own in ids.items()}
