@@ -31,7 +31,7 @@ from gridhouse.llm.cover_tree import (
     greedy_net,
     link_trees,
 )
-from gridhouse.llm.frames import stored
+from gridhouse.llm.frames import Store, interim_tables, stored
 from gridhouse.operators.components import connected_components
 from gridhouse.operators.frames import joinable
 
@@ -53,7 +53,7 @@ def near_duplicate_vectors(
     A row links with nothing if its id, label or `embedding` is null, or if the vector is empty,
     zero, or holds a null or non-finite value; without an id it is kept with a null component.
     Vectors of different lengths never link. Repeated rows link with each other, rows with one id
-    share their component, and other columns are ignored.
+    share their component, and other columns are ignored. No copy of a vector outlasts the call.
     """
     if block_rows < 1 or not -1 <= threshold <= 1:
         raise ValueError("A block needs a row, and the threshold must lie in [-1, 1].")
@@ -66,38 +66,47 @@ def near_duplicate_vectors(
     ).eqNullSafe(True)
     rows = embeddings.select(F.col("vec_id").cast("long"), "label", "embedding")
     vectors = rows.where(usable).withColumnRenamed("embedding", "vector")
-    points = stored(
+    with interim_tables(embeddings.sparkSession, "cover-trees") as store:
+        counted, components = _link(vectors, threshold, block_rows, store)
+    component = F.coalesce("root", "vec_id")
+    return (
+        counted.union(rows.where(~usable).select("vec_id", F.lit(0)))
+        .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
+        .select(
+            "vec_id",
+            "n_links",
+            component.alias("component_id"),
+            component.eqNullSafe(F.col("vec_id")).alias("kept"),
+        )
+    )
+
+
+def _link(
+    vectors: DataFrame, threshold: float, block_rows: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's `vec_id` and `n_links`, and the components. Neither reads from `store` later."""
+    points = store(
         vectors.groupBy("label", "vector")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"))
         .withColumn("tag", F.xxhash64("label", "vector"))
     )
-    copies = stored(
+    copies = store(
         vectors.withColumnRenamed("vec_id", "copy")
         .join(points, ["label", "vector"])
         .select("copy", "vec_id", "tag")
     )
-    findings, bridges = _traverse(points, threshold, block_rows)
+    findings, bridges = _traverse(points, threshold, block_rows, store)
     links = copies.select("copy", "vec_id").union(findings.select("vec_id", "linked"))
-    components = connected_components(links.union(bridges)).withColumnRenamed("node", "vec_id")
-
     # Every point was found close to itself.
     totals = findings.groupBy("vec_id", "tag").agg((F.sum("partners") - 1).alias("n_links"))
     counted = copies.join(joinable(totals), ["vec_id", "tag"])
-    component = F.coalesce("root", "vec_id")
-    return (
-        counted.select(F.col("copy").alias("vec_id"), "n_links")
-        .union(rows.where(~usable).select("vec_id", F.lit(0)))
-        .join(components, "vec_id", "left")
-        .select(
-            "vec_id",
-            "n_links",
-            component.alias("component_id"),
-            component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        )
-    )
+    counted = stored(counted.select(F.col("copy").alias("vec_id"), "n_links"))
+    return counted, connected_components(links.union(bridges))
 
 
-def _traverse(points: DataFrame, threshold: float, block_rows: int) -> tuple[DataFrame, DataFrame]:
+def _traverse(
+    points: DataFrame, threshold: float, block_rows: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """Findings (`vec_id`, `tag`, `partners`, `linked`), and further links between ids.
 
     A point's findings add up to the weight close to it, and each names an id of its component.
@@ -106,24 +115,24 @@ def _traverse(points: DataFrame, threshold: float, block_rows: int) -> tuple[Dat
     points = points.select(*_POINT, root.alias("node"))
     # A root is centred at the origin, from which every direction is 1 away.
     roots = _measured(points.withColumns({"parent": F.col("node"), "gap": F.lit(1.0)}))
-    nodes = stored(roots.withColumn("centre", F.array(F.lit(0.0))))
+    nodes = store(roots.withColumn("centre", F.array(F.lit(0.0))))
     pairs = nodes.select(F.col("node").alias("left"), F.col("node").alias("right"))
     blocks, wholesale = [], []
     while True:
-        pairs = stored(_refined(pairs, nodes, threshold))
+        pairs = store(_refined(pairs, nodes, threshold))
         wholesale.append(pairs.where("all_close"))
         pairs = pairs.where("NOT all_close").select("left", "right")
         crowded = nodes.where(F.col("size") > block_rows)
         if crowded.isEmpty():
             break
         blocks.append(points.join(crowded, "node", "anti"))
-        points, children = _split(points, crowded, block_rows)
+        points, children = _split(points, crowded, block_rows, store)
         settled = nodes.where(F.col("size") <= block_rows).withColumn("parent", F.col("node"))
-        nodes = stored(children.unionByName(settled))
+        nodes = store(children.unionByName(settled))
     points = reduce(DataFrame.unionByName, blocks, points)
     wholesale = reduce(DataFrame.union, wholesale)
     findings = _traverse_blocks(points, pairs, threshold).union(_inherit(points, wholesale))
-    return stored(findings), wholesale.select("left_first", "right_first")
+    return store(findings), wholesale.select("left_first", "right_first")
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -144,7 +153,9 @@ def _measured(points: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _split(points: DataFrame, crowded: DataFrame, block_rows: int) -> tuple[DataFrame, DataFrame]:
+def _split(
+    points: DataFrame, crowded: DataFrame, block_rows: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
     """The points of crowded nodes one level down, and the nodes of that level.
 
     A sample of a node gives a few centres that are more than half its radius apart, and each point
@@ -181,7 +192,7 @@ def _split(points: DataFrame, crowded: DataFrame, block_rows: int) -> tuple[Data
         .withColumn("draw", F.xxhash64("parent", "vec_id", "tag"))
         .withColumn("part", F.pmod("draw", parts))
     )
-    nets = stored(
+    nets = store(
         members.where(F.pmod("draw", "size") < _SAMPLE_ROWS)
         .groupBy("parent")
         .applyInArrow(choose_centres, "parent string, size long, place long, centre array<double>")
@@ -190,7 +201,7 @@ def _split(points: DataFrame, crowded: DataFrame, block_rows: int) -> tuple[Data
     schema = members.withColumns({"place": F.col("part"), "gap": F.col("radius")}).schema
     is_outside = F.col("gap") > F.col("radius") / 2
     child = F.concat_ws("/", "parent", 2 * F.col("place") + is_outside.cast("int"))
-    assigned = stored(
+    assigned = store(
         members.groupBy("parent", "part")
         .cogroup(net_copies.groupBy("parent", "part"))
         .applyInArrow(assign, schema.toNullable())

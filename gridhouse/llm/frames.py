@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridhouse.session import scratch_folder
 from gridhouse.sources.folders import Folder
 
+# Computes rows once, and returns them as read from where they were written.
+Store = Callable[[DataFrame], DataFrame]
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -46,6 +51,16 @@ def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def interim_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A `stored` whose tables are freed when the `with` block ends, whether or not it fails."""
+    folder, numbers = scratch_folder(spark, purpose), count()
+    try:
+        yield lambda rows: stored(rows, folder / str(next(numbers)))
+    finally:
+        folder.discard()
+
+
 def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Add `name`, which counts each group's rows from 0 in a fixed, pseudo-random order.
 

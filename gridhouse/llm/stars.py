@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.llm.arrays import bounds_of, lengths_of
-from gridhouse.llm.frames import stored
+from gridhouse.llm.frames import Store, interim_tables
 from gridhouse.operators.components import connected_components
 from gridhouse.operators.frames import joinable
 
@@ -38,24 +38,12 @@ def near_copy_classes(
 
     `texts` has `doc_id` and `text`. `sketches` has `doc_id`, the text's `n_bytes`, a `digest` that
     is equal only where the comparer could tell no difference, and the keys of its `buckets`, which
-    are null for a document that links with nothing. `sketches` is read several times.
+    are null for a document that links with nothing. `sketches` is read several times. No copy of
+    a text outlasts the call.
     """
     usable = sketches.where(F.col("doc_id").isNotNull() & F.col("buckets").isNotNull())
-    firsts = joinable(usable.groupBy("digest").agg(F.min("doc_id").alias("other")))
-    copies = stored(usable.select("doc_id", "digest", "n_bytes", "buckets").join(firsts, "digest"))
-    members = copies.where("doc_id = other").select(
-        "doc_id", "n_bytes", F.explode("buckets").alias("bucket")
-    )
-    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
-    members = stored(members.join(joinable(hubs.where("size > 1")), "bucket"))
-    texts = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "semi"))
-    confirm = partial(_confirm, texts=texts, comparer=comparer, tile_bytes=tile_bytes)
-
-    links = copies.select("doc_id", "other").union(confirm(_first_stars(members)))
-    classes = connected_components(links)
-    further = stored(_further_stars(members.where("size > 2 AND doc_id != hub"), classes))
-    if not further.isEmpty():
-        classes = connected_components(classes.union(confirm(further)))
+    with interim_tables(texts.sparkSession, "stars") as store:
+        classes = _link(texts, usable, comparer, tile_bytes, store)
     labelled = _with_root(sketches, classes).withColumnRenamed("root", "component_id")
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
@@ -72,6 +60,28 @@ def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
+def _link(
+    texts: DataFrame, sketches: DataFrame, comparer: Comparer, tile_bytes: int, store: Store
+) -> DataFrame:
+    """The components of copies and confirmed stars. One text stands for all with its digest."""
+    firsts = joinable(sketches.groupBy("digest").agg(F.min("doc_id").alias("other")))
+    copies = store(sketches.select("doc_id", "digest", "n_bytes", "buckets").join(firsts, "digest"))
+    members = copies.where("doc_id = other").select(
+        "doc_id", "n_bytes", F.explode("buckets").alias("bucket")
+    )
+    hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
+    members = store(members.join(joinable(hubs.where("size > 1")), "bucket"))
+    texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "semi"))
+    confirm = partial(_confirm, texts=texts, comparer=comparer, tile_bytes=tile_bytes)
+
+    links = copies.select("doc_id", "other").union(confirm(_first_stars(members)))
+    classes = connected_components(links)
+    further = store(_further_stars(members.where("size > 2 AND doc_id != hub"), classes))
+    if further.isEmpty():
+        return classes
+    return connected_components(classes.union(confirm(further)))
+
+
 def _with_root(rows: DataFrame, classes: DataFrame) -> DataFrame:
     joined = rows.join(classes.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("root", F.coalesce("root", "doc_id"))

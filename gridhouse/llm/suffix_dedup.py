@@ -34,9 +34,8 @@ from gridhouse.llm.arrays import (
     runs,
     scramble,
 )
-from gridhouse.llm.frames import id_and_bytes, shuffle_tasks, stored, utf8
+from gridhouse.llm.frames import Store, id_and_bytes, interim_tables, shuffle_tasks, stored, utf8
 from gridhouse.llm.suffix_sort import WORD_BYTES, rank_suffixes, words_at_every_byte
-from gridhouse.session import scratch_folder
 
 _BATCH_BYTES = 8 << 20
 # So many bytes are hashed, and sorted, at a time; the arrays then stay in the processor's caches.
@@ -122,13 +121,13 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_0
         raise ValueError(f"min_bytes must be at least {WORD_BYTES}, and bucket_limit at least 2.")
     texts = id_and_bytes(docs).where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
     candidates = texts.join(_shared_anchors(texts, min_bytes), "doc_id")
-    folder = scratch_folder(docs.sparkSession, "segments")
-    try:
+    with interim_tables(docs.sparkSession, "segments") as store:
         first_sort = partial(_sort_within_batches, min_bytes=min_bytes)
         keyed = candidates.withColumn("text_key", F.hash("text"))
-        segments = stored(keyed.mapInArrow(first_sort, _SEGMENTS), folder)
+        segments = store(keyed.mapInArrow(first_sort, _SEGMENTS))
         undecided = segments.where("bytes IS NOT NULL")
-        decided = _sorted(_split_crowded(undecided, min_bytes, bucket_limit), min_bytes, last=True)
+        bounded = _split_crowded(undecided, min_bytes, bucket_limit, store)
+        decided = _sorted(bounded, min_bytes, last=True)
         repeats = decided.union(segments.where("bytes IS NULL")).drop("anchor", "bytes")
         spans = (
             repeats.repartition("doc_id")
@@ -136,8 +135,6 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_0
             .mapInArrow(_merge_spans, _SPANS)
         )
         return stored(spans)
-    finally:
-        folder.discard()
 
 
 def _segments(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
@@ -325,7 +322,7 @@ def _sort_buckets(segments: pa.RecordBatch, min_bytes: int, keep_undecided: bool
     )
 
 
-def _split_crowded(segments: DataFrame, min_bytes: int, limit: int) -> DataFrame:
+def _split_crowded(segments: DataFrame, min_bytes: int, limit: int, store: Store) -> DataFrame:
     """The segments, with every bucket of more than `limit` broken up.
 
     Such a bucket is first sorted in parts of about that size, which leaves each part one document
@@ -333,7 +330,7 @@ def _split_crowded(segments: DataFrame, min_bytes: int, limit: int) -> DataFrame
     large, they are sorted in ever fewer parts.
     """
     sizes = segments.groupBy("anchor").agg(F.ceil(F.count("*") / limit).alias("parts"))
-    crowded = stored(sizes.where("parts > 1").hint("rebalance"))
+    crowded = store(sizes.where("parts > 1").hint("rebalance"))
     if not (parts := crowded.agg(F.max("parts")).first()[0]):
         return segments
 

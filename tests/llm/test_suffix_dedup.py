@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridhouse.llm import suffix_dedup
+from gridhouse.llm.frames import stored
 from gridhouse.llm.suffix_dedup import remove_repeats, without_repeats
 from gridhouse.llm.suffix_sort import rank_suffixes
 from gridhouse.session import small_frame
@@ -112,7 +113,8 @@ def test_a_crowded_bucket_of_copies_and_variants_is_broken_up(spark):
     rng = random.Random(2)
     texts = [prose(rng, 30) for _ in range(100)] + [prose(rng, 30)] * 2_000
     rows = [(n, 0, 0, 52, 7, text.encode()[:52]) for n, text in enumerate(texts)]
-    segments = suffix_dedup._split_crowded(small_frame(spark, rows, suffix_dedup._SEGMENTS), 50, 20)
+    crowded = small_frame(spark, rows, suffix_dedup._SEGMENTS)
+    segments = suffix_dedup._split_crowded(crowded, 50, 20, stored)
     sizes = segments.where("bytes IS NOT NULL").groupBy("anchor").count()
     buckets, largest = sizes.agg(F.count("*"), F.max("count")).first()
     assert buckets == 3 * 101 and largest <= 20
