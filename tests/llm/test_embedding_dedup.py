@@ -31,9 +31,8 @@ def tree_of(vectors):
 def expected_links(rows, threshold=0.98):
     ids, vectors, labels = map(np.array, zip(*rows, strict=True))
     lengths = np.linalg.norm(vectors, axis=1)
-    linked = (
-        vectors @ vectors.T / np.outer(lengths, lengths) >= threshold
-    ) & (labels == labels[:, None])
+    cosines = vectors @ vectors.T / np.outer(lengths, lengths)
+    linked = (cosines >= threshold) & (labels == labels[:, None])
     roots = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
     counts = zip(ids.tolist(), linked.sum(axis=1).tolist(), strict=True)
     return {(n, count - 1, roots[n], roots[n] == n) for n, count in counts}
@@ -53,9 +52,8 @@ def test_dual_traversal_finds_exactly_the_close_pairs(dimensions):
     close = left.points @ right.points.T >= 0.98
     partners, groups = link_trees(left, right, 0.98)
     assert partners.tolist() == [*close.sum(axis=1), *close.sum(axis=0)]
-    assert dict(enumerate(groups)) == components(
-        range(700), (np.argwhere(close) + [0, 300]).tolist()
-    )
+    links = (np.argwhere(close) + [0, 300]).tolist()
+    assert dict(enumerate(groups)) == components(range(700), links)
 
 
 def test_distant_trees_are_pruned_at_their_roots():
@@ -68,9 +66,8 @@ def test_links_equal_brute_force(spark, dimensions, block_rows):
     vectors = clustered(dimensions, 500, dimensions).tolist()
     vectors += [vectors[7]] * 250
     rows = [(3 * n % 751, vector, int(n % 5 == 0)) for n, vector in enumerate(vectors)]
-    found = near_duplicate_vectors(
-        small_frame(spark, rows, SCHEMA), block_rows=block_rows
-    ).collect()
+    embeddings = small_frame(spark, rows, SCHEMA)
+    found = near_duplicate_vectors(embeddings, block_rows=block_rows).collect()
     assert len(found) == len(rows)
     assert set(map(tuple, found)) == expected_links(rows)
 

@@ -85,7 +85,6 @@ def test_links_that_pass_by_a_buckets_hub_are_found(spark):
 @pytest.mark.parametrize("size", [6, 60, 6_000])
 def test_signatures_estimate_similarity_however_sparse(size):
     draws = np.random.default_rng(size).integers(2**64, size=(200, size), dtype=np.uint64)
-    one, other = minhash.signatures(draws[:, : 2 * size // 3]), minhash.signatures(
-        draws[:, size // 3 :]
-    )
+    one = minhash.signatures(draws[:, : 2 * size // 3])
+    other = minhash.signatures(draws[:, size // 3 :])
     assert (one == other).mean() == pytest.approx(1 / 3, abs=0.015)
