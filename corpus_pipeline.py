@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. `sf_dir`
 holds the exported tables, whose labelled rows teach the two classifiers. All stages but the last
-return the columns that they were given; odd rows are treated as each operator describes.
+return the columns that they were given, whatever their names. A stage decides by `doc_id` and the
+whole `text` alone, so nulls elsewhere pass through, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -20,30 +21,47 @@ END_OF_DOCUMENT_ID = 2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters, and those that are not mostly in one learned language."""
+    """Drop documents without letters, and those that are not mostly in one learned language.
+
+    Null and empty texts go. Repeated rows and rows without an id are judged like any other.
+    """
     model = language_id.train_language_model(read_table(spark, sf_dir, "documents"))
     return language_id.keep_identified(docs, model)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject.
+
+    Null counts as the empty text. Repeated rows and rows without an id are judged like any other.
+    """
     labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return quality.keep_good(docs, quality.train_quality_model(*labelled))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by 80 percent of their five-word shingles."""
+    """Keep the first document of each group linked by 80 percent of their five-word shingles.
+
+    Of rows with one id, that of the least text stays. Wordless texts and rows without an id link
+    with nothing.
+    """
     return minhash.drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes or more that an earlier document has, and recount `n_chars`."""
+    """Cut passages of 50 bytes or more that an earlier document has, and recount `n_chars`.
+
+    A document that loses every byte goes. Null and empty texts and rows without an id stay as they
+    are, and rows with one id take nothing from each other.
+    """
     cut = suffix_dedup.without_repeats(docs, min_bytes=50)
     return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and cut them into bucketed sequences of up to 4,096 ids."""
+    """Tokenize the documents and cut them into bucketed sequences of up to 4,096 ids.
+
+    Every row is packed, repeated or not. A null or empty text gives just the end id.
+    """
     return packing.pack(docs, Vocabulary(), END_OF_DOCUMENT_ID, max_length=4096)
 
 
