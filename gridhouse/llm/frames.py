@@ -16,6 +16,7 @@ from gridhouse.sources.folders import Folder
 Store = Callable[[DataFrame], DataFrame]
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ROWS_PER_DRAW = 1_000
 
 
 def utf8(text: Column | str) -> Column:
@@ -64,18 +65,48 @@ def interim_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
 def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Add `name`, which counts each group's rows from 0 in a fixed, pseudo-random order.
 
-    The order is that of a hash of the `identity` columns. Each group is cut into ranges of the
-    hash, which are numbered apart and shifted by the sizes of the ranges before them, so no task
-    sorts a whole group. The numbers don't depend on partitioning. `rows` is read twice.
+    The order is that of a hash of the `identity` columns, and ties go by a hash of the whole row.
+    Each group is cut into ranges of the hash, which are numbered apart and shifted by the sizes of
+    the ranges before them, so no task sorts a whole group or a frequent identity. The numbers don't
+    depend on partitioning or on retries. `rows` is read several times, but only once with all its
+    columns unless an identity is frequent.
     """
-    draw = F.xxhash64(*identity)
-    leading_bits = F.shiftright(draw, 63 - shuffle_tasks(rows).bit_length())
-    own_range = F.struct(F.col(group).alias("group"), leading_bits.alias("bits")).alias("range")
-    keyed = rows.drop(name).select(F.struct("*").alias("row"), own_range, draw.alias("draw"))
-    through = F.sum("count").over(Window.partitionBy("range.group").orderBy("range.bits"))
-    shifts = keyed.groupBy("range").count().withColumn("shift", through - F.col("count"))
-    in_range = Window.partitionBy("range").orderBy(
-        "draw", *(F.col("row")[column] for column in identity)
+    leading_bits = F.shiftright("draw", 63 - shuffle_tasks(rows).bit_length())
+    own_range = F.struct(F.col("row")[group].alias("group"), leading_bits.alias("bits"))
+    keyed = _drawn(rows.drop(name), identity).withColumn("range", own_range)
+    sizes = keyed.groupBy("range").agg(F.sum("copies").alias("size"))
+    through = F.sum("size").over(Window.partitionBy("range.group").orderBy("range.bits"))
+    shifts = sizes.withColumn("shift", through - F.col("size"))
+    in_range = Window.partitionBy("range").orderBy("draw", "content")
+    so_far = F.sum("copies").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+    numbers = F.explode(F.sequence(F.col("stop") - F.col("copies"), F.col("stop") - 1))
+    placed = keyed.join(shifts, "range").withColumn("stop", F.col("shift") + so_far)
+    return placed.select("row.*", numbers.alias(name))
+
+
+def _drawn(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """Each `row` with the hash of its `content`, its `draw` and the `copies` that it stands for.
+
+    A draw is the hash of the identity. The rows of a frequent identity draw by their content
+    instead, and those that are equal throughout are counted and travel as bounded runs.
+    """
+    # Spark hashes no maps, so columns that hold any are hashed as text.
+    values = [
+        F.col("row")[column].cast("string") if "map<" in kind else F.col("row")[column]
+        for column, kind in rows.dtypes
+    ]
+    keyed = rows.select(F.struct("*").alias("row"), F.xxhash64(*identity).alias("draw"))
+    keyed = keyed.withColumn("content", F.xxhash64(*values, *map(F.isnull, values)))
+    counts = keyed.groupBy("draw").count()
+    frequent = stored(counts.where(F.col("count") > _ROWS_PER_DRAW).hint("rebalance"))
+    starts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_ROWS_PER_DRAW))
+    runs = (
+        keyed.join(frequent, "draw", "semi")
+        .groupBy("row", "content")
+        .count()
+        .withColumn("start", F.explode(starts))
+        .withColumn("draw", F.xxhash64("content", "start"))
+        .withColumn("copies", F.least(F.col("count") - F.col("start"), F.lit(_ROWS_PER_DRAW)))
     )
-    number = F.col("shift") + F.row_number().over(in_range) - 1
-    return keyed.join(shifts, "range").select("row.*", number.alias(name))
+    others = keyed.join(frequent, "draw", "anti").withColumn("copies", F.lit(1))
+    return others.unionByName(runs.drop("count", "start"))

@@ -48,8 +48,9 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     """Add each row's `shard`, and its `slot` there, gapless from 0 in an order mixed by `doc_id`.
 
     Every row is kept with its columns, whatever its text; columns named `shard` or `slot` are
-    replaced. Rows with equal keys, null included, share a shard and get slots of their own. No
-    task numbers a whole shard, so a key may hold any share of the rows.
+    replaced. Rows with equal keys, null included, share a shard and get slots of their own, the
+    same in every run. No task numbers a whole shard, so a key, an id or the copies of one row may
+    hold any share of the rows.
     """
     sharded = rows.withColumn("shard", shard_of(rows, shards, key))
     return numbered(sharded, "shard", ["doc_id"], "slot")
