@@ -62,6 +62,23 @@ def interim_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         folder.discard()
 
 
+def frequent_keys(rows: DataFrame, key: str, limit: int, store: Store = stored) -> DataFrame:
+    """The values of `key` that more than `limit` rows have, found from that column alone.
+
+    They are stored, so Spark broadcasts them only if it finds them few, and skips a join with none.
+    """
+    counts = rows.groupBy(key).count()
+    return store(counts.where(F.col("count") > limit).select(key).hint("rebalance"))
+
+
+def distinct_texts(texts: DataFrame, store: Store) -> DataFrame:
+    """Each pair of a known `doc_id` and a `text` once. Only texts of repeated ids are compared."""
+    known = texts.where(F.col("doc_id").isNotNull())
+    repeated = frequent_keys(known, "doc_id", 1, store)
+    collapsed = known.join(repeated, "doc_id", "semi").distinct()
+    return known.join(repeated, "doc_id", "anti").union(collapsed)
+
+
 def numbered(rows: DataFrame, group: str, identity: Sequence[str], name: str) -> DataFrame:
     """Add `name`, which counts each group's rows from 0 in a fixed, pseudo-random order.
 
@@ -97,8 +114,7 @@ def _drawn(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     ]
     keyed = rows.select(F.struct("*").alias("row"), F.xxhash64(*identity).alias("draw"))
     keyed = keyed.withColumn("content", F.xxhash64(*values, *map(F.isnull, values)))
-    counts = keyed.groupBy("draw").count()
-    frequent = stored(counts.where(F.col("count") > _ROWS_PER_DRAW).hint("rebalance"))
+    frequent = frequent_keys(keyed, "draw", _ROWS_PER_DRAW)
     starts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_ROWS_PER_DRAW))
     runs = (
         keyed.join(frequent, "draw", "semi")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.llm.arrays import bounds_of, lengths_of
-from gridhouse.llm.frames import Store, interim_tables
+from gridhouse.llm.frames import Store, distinct_texts, interim_tables
 from gridhouse.operators.components import connected_components
 from gridhouse.operators.frames import joinable
 
@@ -71,7 +71,8 @@ def _link(
     )
     hubs = members.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
     members = store(members.join(joinable(hubs.where("size > 1")), "bucket"))
-    texts = store(texts.join(members.select("doc_id").distinct(), "doc_id", "semi"))
+    compared = members.select("doc_id").distinct()
+    texts = store(distinct_texts(texts, store).join(compared, "doc_id", "semi"))
     confirm = partial(_confirm, texts=texts, comparer=comparer, tile_bytes=tile_bytes)
 
     links = copies.select("doc_id", "other").union(confirm(_first_stars(members)))

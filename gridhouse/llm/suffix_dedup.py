@@ -34,7 +34,15 @@ from gridhouse.llm.arrays import (
     runs,
     scramble,
 )
-from gridhouse.llm.frames import Store, id_and_bytes, interim_tables, shuffle_tasks, stored, utf8
+from gridhouse.llm.frames import (
+    Store,
+    distinct_texts,
+    id_and_bytes,
+    interim_tables,
+    shuffle_tasks,
+    stored,
+    utf8,
+)
 from gridhouse.llm.suffix_sort import WORD_BYTES, rank_suffixes, words_at_every_byte
 
 _BATCH_BYTES = 8 << 20
@@ -115,13 +123,14 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_0
 
     `spans` are the maximal repeated runs of bytes, in order, from `start` to before `stop`. A
     bucket of more than `bucket_limit` segments, as a frequent phrase makes it, is sorted in parts;
-    that changes no result. A task's memory follows the longest single document.
+    that changes no result. Repeated rows are sorted once and give one row. A task's memory follows
+    the longest single document.
     """
     if min_bytes < WORD_BYTES or bucket_limit < 2:
         raise ValueError(f"min_bytes must be at least {WORD_BYTES}, and bucket_limit at least 2.")
-    texts = id_and_bytes(docs).where(F.col("doc_id").isNotNull() & (F.length("text") >= min_bytes))
-    candidates = texts.join(_shared_anchors(texts, min_bytes), "doc_id")
     with interim_tables(docs.sparkSession, "segments") as store:
+        texts = distinct_texts(id_and_bytes(docs), store).where(F.length("text") >= min_bytes)
+        candidates = texts.join(_shared_anchors(texts, min_bytes), "doc_id")
         first_sort = partial(_sort_within_batches, min_bytes=min_bytes)
         keyed = candidates.withColumn("text_key", F.hash("text"))
         segments = store(keyed.mapInArrow(first_sort, _SEGMENTS))
