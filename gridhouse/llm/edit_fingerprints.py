@@ -7,17 +7,23 @@ they meet again and from then on agree, so few edits give embeddings at a small
 A fingerprint samples four bits at each of 128 evenly spaced steps of each walk. The spacing is the
 smallest power of two that reaches past the text's end, so the whole text counts at any length. It
 is written as two digits for that scale and a hex digit per sample, or `-` after the walk's end.
+
+The longer a text, the more edits a given share of it allows, and the less of their way two walks
+spend together. So the search for copies bands short runs of characters too, which need no common
+pace and of which the same share survives at any length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from fractions import Fraction
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +33,13 @@ from gridhouse.llm.arrays import (
     flat_bytes,
     lengths_of,
     list_array,
+    portions,
+    ranges,
     runs,
     scramble,
 )
 from gridhouse.llm.frames import id_and_bytes, stored, utf8
+from gridhouse.llm.minhash import BINS, band_size, signatures
 from gridhouse.llm.stars import near_copy_classes
 
 SAMPLES = 128
@@ -39,6 +48,11 @@ _SAMPLES_PER_STEP = 8
 _COIN_PERIOD = 2048
 _HEX_DIGITS = np.frombuffer(b"0123456789abcdef", np.uint8)
 _ENDED = ord("-")
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_BANDED_GRAM = 8
+_COUNTED_GRAM = 3
+_GRAM_BYTES = 1 << 20
+_STRIDE = 512
 _SKETCHES = "doc_id long, n_bytes long, digest binary, buckets array<long>"
 
 
@@ -168,85 +182,157 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def edit_duplicates(
     docs: DataFrame,
-    max_edits: int = 16,
-    max_share: float = 0.01,
+    max_share: float = 0.03,
     *,
+    miss_rate: float = 1e-4,
     embedding: EditEmbedding = EditEmbedding(walks=12),
     bands: int = 4,
     band_samples: int = 16,
 ) -> DataFrame:
-    """Classes of texts that few character edits turn into each other.
+    """Classes of texts that edits to a small share of their characters turn into each other.
 
-    Two texts link if their edit distance is at most `max_edits` and `max_share` of the longer one.
-    Candidates share a band of sampled bits and are verified exactly, so no link is false; the more
-    edits a pair has, the likelier it is missed, and more walks make that rarer.
+    Two texts link if their edit distance is at most `max_share` of the longer one, at any length.
+    Candidates share a band of sampled bits or of character grams and are verified exactly, so no
+    link is false. The grams' bands are sized for `max_share`: a pair at that very share, with its
+    edits in the worst places, shares none with a chance of about `miss_rate`.
 
     Each input row gives `doc_id`, `component_id` (the smallest id that its links reach) and `kept`.
     A null text is the empty text. A row without `doc_id` is kept with a null component, rows with
     one `doc_id` share their class, and other columns are ignored.
     """
+    if not 0 <= max_share < 1:
+        raise ValueError("The share of edits must lie in [0, 1).")
+    share = Fraction(max_share).limit_denominator(1_000_000)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             chars, samples = embedding.sample(batch["text"])
-            # A partner that is a little longer may have the next scale, so a text near the limit of
-            # its own scale is banded at both.
-            own, widest = _scales(chars), _scales(chars + np.minimum(max_edits, chars))
-            keys = [
-                embedding.band_keys(_coarsened(samples, scales - own), scales, bands, band_samples)
-                for scales in (own, widest)
-            ]
-            counts = keys[0].shape[1] * (1 + (widest > own))
-            used = np.arange(2 * keys[0].shape[1]) < counts[:, None]
+            grams = _gram_bands(batch["text"], max_share, miss_rate)
+            # A longer partner may have a larger scale, so a text is banded at each scale up to that
+            # of its longest partner. One too short for a single edit links by its digest alone.
+            longest = chars * share.denominator // (share.denominator - share.numerator)
+            own, keys = _scales(chars), []
+            spans = np.where(longest > chars, _scales(longest) - own + 1, 0)
+            for gap in range(spans.max(initial=1)):
+                coarse = _coarsened(samples, np.full_like(own, gap))
+                walked = embedding.band_keys(coarse, own + gap, bands, band_samples)
+                keys.append(np.hstack([walked, grams + (own + gap)[:, None]]))
+            used = np.stack(keys, axis=1)[np.arange(len(keys)) < spans[:, None]]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_bytes": lengths_of(batch["text"]),
                     "digest": [xxhash.xxh3_128_digest(text.as_py()) for text in batch["text"]],
-                    "buckets": list_array(np.hstack(keys)[used], counts),
+                    "buckets": list_array(used.ravel(), spans * used.shape[1]),
                 }
             )
 
     texts = id_and_bytes(docs)
     sketches = stored(texts.mapInArrow(sketch, _SKETCHES))
-    comparer = partial(_edit_test, max_edits=max_edits, max_share=max_share)
+    comparer = partial(_edit_test, share=share)
     return near_copy_classes(texts, sketches, comparer).select("doc_id", "component_id", "kept")
 
 
-def _edit_test(
-    texts: list[bytes], max_edits: int, max_share: float
-) -> Callable[[int, np.ndarray], np.ndarray]:
-    decoded = [_code_points(text) for text in texts]
+def _grams(points: np.ndarray, gram: int) -> np.ndarray:
+    """A hash of each run of `gram` characters, those that overhang an end of the text included."""
+    margin = np.zeros(gram - 1, np.uint64)
+    padded = np.concatenate([margin, points + 1, margin])
+    hashes = np.zeros(len(points) + gram - 1, np.uint64)
+    for shift in range(gram):
+        hashes += padded[shift : shift + len(hashes)]
+        hashes *= _ODD_MULTIPLIER
+    return hashes
+
+
+def _gram_bands(texts: pa.Array, max_share: float, miss_rate: float) -> np.ndarray:
+    """Each text's bands of MinHash values, over its grams with their repeats numbered.
+
+    An edit spoils at most `gram` of them. So texts within `max_share` have all but `gram` times
+    that share in common, which bounds their Jaccard similarity however repetitive they are.
+    """
+    gram = max((n for n in range(1, _BANDED_GRAM + 1) if n * max_share <= 1 / 4), default=1)
+    band = band_size((1 - gram * max_share) / (1 + gram * max_share), miss_rate)
 
-    def linked(one: np.ndarray, other: np.ndarray) -> bool:
-        return within_edits(one, other, min(max_edits, int(max_share * max(len(one), len(other)))))
+    def gram_set(text: bytes) -> np.ndarray:
+        hashes = np.sort(_grams(_code_points(text), gram))
+        return scramble(hashes + ranges(0, runs(hashes)[1]).view(np.uint64))
 
-    return lambda hub, rays: np.array([linked(decoded[hub], decoded[ray]) for ray in rays], bool)
+    parts = (texts[rows].to_pylist() for rows in portions(lengths_of(texts), _GRAM_BYTES))
+    minima = np.vstack([signatures([gram_set(text) for text in part]) for part in parts])
+    placed = scramble(minima + np.arange(BINS, dtype=np.uint64))[:, : BINS - BINS % band]
+    return placed.reshape(len(texts), -1, band).sum(axis=2).view(np.int64)
+
+
+def _edit_test(texts: list[bytes], share: Fraction) -> Callable[[int, np.ndarray], np.ndarray]:
+    """Compare exactly. Lengths and gram counts first rule out pairs that need too many edits."""
+    decoded = [_code_points(text) for text in texts]
+    chars = np.array([len(text) for text in decoded], np.int64)
+    bits = int(chars.mean() + 1).bit_length()
+
+    @cache
+    def counts(row: int) -> np.ndarray:
+        bins = _grams(decoded[row], _COUNTED_GRAM) >> np.uint64(64 - bits)
+        return np.bincount(bins.view(np.int64), minlength=1 << bits).astype(np.int32)
+
+    def alike(hub: int, rays: np.ndarray) -> np.ndarray:
+        longer = np.maximum(chars[hub], chars[rays])
+        limits = longer * share.numerator // share.denominator
+        near = np.flatnonzero(np.abs(chars[rays] - chars[hub]) <= limits)
+        linked = np.zeros(len(rays), bool)
+        if near.size:
+            common = np.minimum([counts(ray) for ray in rays[near]], counts(hub)).sum(axis=1)
+            near = near[longer[near] + _COUNTED_GRAM - 1 - common <= _COUNTED_GRAM * limits[near]]
+        if near.size:
+            others = [decoded[ray] for ray in rays[near]]
+            linked[near] = each_within_edits(decoded[hub], others, limits[near])
+        return linked
+
+    return alike
 
 
 def within_edits(one: np.ndarray, other: np.ndarray, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most `limit` (Landau and Vishkin 1989).
+    """Whether the Levenshtein distance is at most `limit`."""
+    return bool(each_within_edits(one, [other], np.array([limit]))[0])
 
-    For each number of edits, it tracks how far into `one` each diagonal of the table gets.
-    """
 
-    def slide(place: int, diagonal: int) -> int:
-        end, stride = min(len(one), len(other) - diagonal), 64
-        while place < end and one[place] == other[place + diagonal]:
-            stop = min(place + stride, end)
-            same = one[place:stop] == other[place + diagonal : stop + diagonal]
-            place, stride = stop if same.all() else place + int(same.argmin()), 4 * stride
-        return min(place, end)
-
-    goal, reached = len(other) - len(one), {0: -1}
-    for edits in range(limit + 1):
-        spare = limit - edits
-        lowest, highest = max(-edits, -len(one), goal - spare), min(edits, len(other), goal + spare)
-        before = reached.get
-        reached = {
-            d: slide(max(before(d, -2) + 1, before(d + 1, -2) + 1, before(d - 1, -2)), d)
-            for d in range(lowest, highest + 1)
-        }
-        if reached.get(goal) == len(one):
-            return True
-    return False
+def each_within_edits(one: np.ndarray, others: list[np.ndarray], limits: np.ndarray) -> np.ndarray:
+    """Which of `others` are within their limit of edits from `one` (Landau and Vishkin 1989).
+
+    For each number of edits, it tracks how far into `one` each diagonal of each table gets.
+    """
+    sizes = np.array([len(other) for other in others], np.int64)
+    starts, goals = len(one) + bounds_of(sizes), sizes - len(one)
+    joined = np.concatenate([one, *others, np.zeros(_STRIDE, one.dtype)])
+    windows = sliding_window_view(joined, _STRIDE)
+    within, rows = np.zeros(len(others), bool), np.flatnonzero(np.abs(goals) <= limits)
+    edits, first, reached = 0, 0, np.full((len(rows), 1), -1)
+    while rows.size:
+        goal, spare = goals[rows], limits[rows] - edits
+        lowest = max(-edits, -len(one), (goal - spare).min())
+        diagonals = np.arange(lowest, min(edits, (goal + spare).max()) + 1)
+        before = np.full((len(rows), reached.shape[1] + 4), -2)
+        before[:, 2:-2] = reached
+        before = before[:, lowest - first + 1 :][:, : len(diagonals) + 2]
+        places = np.maximum(np.maximum(before[:, 1:-1], before[:, 2:]) + 1, before[:, :-2])
+        ends = np.minimum(len(one), sizes[rows, None] - diagonals)
+        reached = _slid(windows, places, starts[rows, None] + diagonals, ends)
+        within[rows] = ((diagonals == goal[:, None]) & (reached == len(one))).any(axis=1)
+        undecided = ~within[rows] & (spare > 0)
+        edits, first, rows, reached = edits + 1, lowest, rows[undecided], reached[undecided]
+    return within
+
+
+def _slid(
+    windows: np.ndarray, places: np.ndarray, shifts: np.ndarray, ends: np.ndarray
+) -> np.ndarray:
+    """Move each place on, up to its end, while its character equals the one its shift away."""
+    shape, places, shifts, ends = places.shape, places.flatten(), shifts.ravel(), ends.ravel()
+    going = np.flatnonzero(places < ends)
+    going = going[windows[places[going], 0] == windows[places[going] + shifts[going], 0]]
+    while going.size:
+        here, stride = places[going], min(_STRIDE, 8 + 16 * _STRIDE // going.size)
+        differs = windows[here, :stride] != windows[here + shifts[going], :stride]
+        stopped = differs.any(axis=1)
+        places[going] = here + np.where(stopped, differs.argmax(axis=1), stride)
+        going = going[~stopped & (here + stride < ends[going])]
+    return np.minimum(places, ends).reshape(shape)

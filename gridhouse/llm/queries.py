@@ -84,7 +84,7 @@ def minhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edited_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's class of copies that differ from each other in a few characters."""
+    """Every document's class of copies, linked by edits to at most 3% of their characters."""
     return edit_duplicates(read_table(spark, data_dir, "documents"))
 
 

@@ -11,7 +11,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gridhouse.llm.edit_fingerprints import EditEmbedding, edit_duplicates, likeness, within_edits
+from gridhouse.llm.edit_fingerprints import (
+    EditEmbedding,
+    each_within_edits,
+    edit_duplicates,
+    likeness,
+    within_edits,
+)
 from gridhouse.session import small_frame
 from tests.llm.samples import documents, prose
 
@@ -81,6 +87,15 @@ def test_verification_equals_the_edit_distance(one, other, limit, shared):
     assert within_edits(*arrays, limit) == (levenshtein(one, other) <= limit)
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.text("ab", max_size=12), st.lists(st.tuples(st.text("ab"), st.integers(0, 12))))
+def test_each_text_of_a_batch_is_verified_against_its_own_limit(one, others):
+    arrays = [np.frombuffer(text.encode(), np.uint8) for text in (one, *(t for t, _ in others))]
+    limits = np.array([limit for _, limit in others], np.int64)
+    expected = [levenshtein(one, text) <= limit for text, limit in others]
+    assert each_within_edits(arrays[0], arrays[1:], limits).tolist() == expected
+
+
 def test_edited_copies_are_found_and_others_left_alone(spark):
     rng = random.Random(2)
     # The scale changes at about 890 characters, and some pairs lie on either side of that.
@@ -88,9 +103,34 @@ def test_edited_copies_are_found_and_others_left_alone(spark):
     rows = [(10 * n, text) for n, text in enumerate(bases)]
     rows += [(10 * n + 1, with_edits(rng, text, 1) + "###") for n, text in enumerate(bases)]
     rows += [(10 * n + 2, text[:-30] + "%" * 30) for n, text in enumerate(bases)]
-    found = edit_duplicates(documents(spark, rows, "digest", "kept")).collect()
+    docs = documents(spark, rows, "digest", "kept")
+    found = edit_duplicates(docs, max_share=0.01).collect()
     expected = {doc_id: doc_id - (doc_id % 10 == 1) for doc_id, _ in rows}
     assert {row.doc_id: row.component_id for row in found} == expected
+    # Thirty edits are within the default share only for the text of 2,000 characters.
+    found = edit_duplicates(docs).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected | {412: 410}
+
+
+def test_copies_link_up_to_the_very_share_at_any_length(spark):
+    # The texts and the damage done to them are made up for the test.
+    rng, rows, expected = random.Random(3), [], {}
+
+    def spread(text, edits):
+        return "".join("#" if n % 32 == 0 and n < 32 * edits else x for n, x in enumerate(text))
+
+    def shifted(text, edits):
+        return text[edits // 2 : -(edits - edits // 2)] + "#" * (edits - edits // 2)
+
+    for chars in (100, 900, 1_700, 10_000, 60_000):
+        for edited in (spread, shifted, lambda text, edits: text[edits:]):
+            for excess, words in ((0, chars), (1, chars), (0, 5), (1, 5)):
+                text = prose(rng, words, rng.choice(["aa", "cc"]))
+                text, first = (text * (chars // len(text) + 1))[:chars], len(rows)
+                rows += [(first, text), (first + 1, edited(text, 3 * chars // 100 + excess))]
+                expected |= {first: first, first + 1: first + excess}
+    found = edit_duplicates(documents(spark, rows)).collect()
+    assert {row.doc_id: row.component_id for row in found} == expected
 
 
 def test_odd_rows_and_an_empty_table(spark):
