@@ -308,8 +308,8 @@ def apply_retention(
 ) -> DataFrame:
     """What is left of a stored table of staged load once its old days have expired."""
     data = Dataset(spark, data_dir)
-    table = models.staging_table(data.scratch_warehouse(), ACTUAL_LOAD)
-    table.rebuild(models.staged(data.view(ACTUAL_LOAD), ACTUAL_LOAD)).limit_age(max_age_days, as_of)
+    table = models.rebuild_staging(data.scratch_warehouse(), data.view(ACTUAL_LOAD), ACTUAL_LOAD)
+    table.limit_age(max_age_days, as_of)
     return table.read()
 
 
@@ -463,8 +463,7 @@ def _ingested(data: Dataset, feed: Feed) -> DataFrame:
 
 
 def _staging(data: Dataset, feed: Feed) -> DataFrame:
-    table = models.staging_table(data.scratch_warehouse(), feed)
-    return table.rebuild(models.staged(data.view(feed), feed)).read()
+    return models.rebuild_staging(data.scratch_warehouse(), data.view(feed), feed).read()
 
 
 def _fact_rows(data: Dataset, fact: models.Fact, by_country: bool = False) -> DataFrame:
