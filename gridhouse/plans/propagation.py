@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.feeds import FEEDS, Feed
 from gridhouse.functions.time import utc_day
+from gridhouse.operators.tasks import DAY_KEY, by_day
 from gridhouse.plans import models
 from gridhouse.plans.changes import ImportChanges, replace_days
 from gridhouse.plans.ingest import ingest
@@ -60,11 +61,11 @@ def follow_landing(landing: Landing, warehouse: Warehouse) -> None:
 def staging_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per UTC day, the distinct rows that were `added`, `removed` and `kept` between two states."""
     was, is_now = F.col("was"), F.col("is_now")
+    both = before.withColumn("late", F.lit(False))
+    both = both.unionByName(after.withColumn("late", F.lit(True)))
+    presence = F.bool_or(~F.col("late")).alias("was"), F.bool_or("late").alias("is_now")
     return (
-        before.withColumn("late", F.lit(False))
-        .unionByName(after.withColumn("late", F.lit(True)))
-        .groupBy(*before.columns)
-        .agg(F.bool_or(~F.col("late")).alias("was"), F.bool_or("late").alias("is_now"))
+        by_day(both, lambda rows: rows.groupBy(DAY_KEY, *before.columns).agg(*presence))
         .groupBy(utc_day().alias("utc_day"))
         .agg(
             F.count_if(~was).alias("added"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridhouse.feeds import ACTUAL_LOAD
 from gridhouse.functions.time import HOUR, SECOND
 from gridhouse.operators import tasks
-from gridhouse.plans import models, refresh
+from gridhouse.plans import models, propagation, refresh
 from gridhouse.sources import partitions
 from gridhouse.sources.landing import source_view
 from tests.samples import at, landed, landed_row
@@ -80,3 +80,10 @@ def test_more_days_make_more_tasks_and_a_busy_day_is_split(spark, monkeypatch):
     assert largest_task(tasks.by_day(view_of(spark, HOURS), lambda rows: rows)) <= 6 * 24
     busy = view_of(spark, [landed_row("DE", START + n * SECOND, n) for n in range(800)])
     assert largest_task(tasks.by_day(busy.repartition(8), lambda rows: rows)) < 200
+
+
+def test_two_states_are_compared_day_by_day(spark, stages_of):
+    before, after = (view_of(spark, rows).drop("import_date") for rows in (HOURS[:9], HOURS[2:12]))
+    differences = propagation.staging_differences(before, after)
+    assert "HashAggregate" not in stages_of(differences)[-1]
+    assert list(map(tuple, differences.collect())) == [(START.date(), 3, 2, 7)]
