@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,11 @@ def test_two_states_are_compared_day_by_day(spark, stages_of):
     differences = propagation.staging_differences(before, after)
     assert "HashAggregate" not in stages_of(differences)[-1]
     assert list(map(tuple, differences.collect())) == [(START.date(), 3, 2, 7)]
+
+
+def test_landed_and_modelled_files_are_packed_by_zstandard(spark, landing, warehouse):
+    landing.append(ACTUAL_LOAD, landed(spark, ACTUAL_LOAD, HOURS[:48]))
+    refresh.rebuild_facts(landing.views([ACTUAL_LOAD]), warehouse, [models.LOAD_FACT])
+    for root in (landing.root, warehouse.root):
+        footers = map(pq.read_metadata, Path(root.path).rglob("part-*.parquet"))
+        assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
