@@ -53,6 +53,8 @@ _BANDED_GRAM = 8
 _COUNTED_GRAM = 3
 _GRAM_BYTES = 1 << 20
 _STRIDE = 512
+# So many texts are walked at a time; the characters under their walks then stay in the caches.
+_WALKED_TEXTS = 512
 _SKETCHES = "doc_id long, n_bytes long, digest binary, buckets array<long>"
 
 
@@ -108,8 +110,7 @@ class EditEmbedding:
         order = np.argsort(-chars, kind="stable")
         symbols = np.frombuffer(b"\0".join([*(symbols[row] for row in order), b""]), np.uint8)
         coins = self._coins()
-        tables = 256 * np.arange(self.walks)[:, None]
-        places = np.tile(bounds_of(chars[order] + 1)[:-1], (self.walks, 1))
+        places = np.repeat(bounds_of(chars[order] + 1)[:-1], self.walks)
         scales = _scales(chars[order])
         schedule = sorted(
             (number << int(scales[first]), number, first, first + size)
@@ -119,15 +120,27 @@ class EditEmbedding:
         samples = np.empty((len(texts), self.walks, SAMPLES), np.uint8)
         taken, walking = 0, places
         for moment, number, first, last in schedule:
-            unfinished = np.flatnonzero(symbols.take(walking).any(axis=0))
-            walking = walking[:, : unfinished.max(initial=-1) + 1]
-            for step in range(taken, moment // _SAMPLES_PER_STEP) if walking.size else ():
-                walking += coins[step % _COIN_PERIOD].take(symbols.take(walking) + tables)
-            taken = moment // _SAMPLES_PER_STEP
-            emitted = symbols.take(places[:, first:last].T)
+            if steps := range(taken, moment // _SAMPLES_PER_STEP):
+                walking = walking[: np.flatnonzero(symbols.take(walking) > 0).max(initial=-1) + 1]
+                self._walk(walking, symbols, coins, steps)
+                taken = steps.stop
+            emitted = symbols.take(places.reshape(-1, self.walks)[first:last])
             samples[order[first:last], :, number] = self._sampled_bits(moment)[emitted]
         return chars, samples
 
+    def _walk(
+        self, places: np.ndarray, symbols: np.ndarray, coins: np.ndarray, steps: range
+    ) -> None:
+        """Move the walks of each text, which lie side by side in `places`, through some steps."""
+        tables = np.tile(256 * np.arange(self.walks), _WALKED_TEXTS)
+        tables = tables.astype(np.min_scalar_type(256 * self.walks))
+        for start in range(0, len(places), len(tables)):
+            block = places[start : start + len(tables)]
+            own = tables[: len(block)]
+            for step in steps:
+                under = symbols.take(block, mode="wrap")
+                block += coins[step % _COIN_PERIOD].take(under + own, mode="wrap")
+
     def _draws(self, purpose: int, first: int, count: int) -> np.ndarray:
         """Random numbers that depend on the seed alone, in any process and NumPy version."""
         stream = scramble(np.array([4 * self.seed + purpose], np.uint64))

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from gridhouse.llm import edit_fingerprints
 from gridhouse.llm.edit_fingerprints import (
     EditEmbedding,
     each_within_edits,
@@ -66,6 +67,14 @@ def test_batched_walks_equal_a_scalar_walk_over_the_whole_text(spark):
     assert embedding.sample(pa.array([], pa.binary()))[1].shape == (0, 4, 128)
 
 
+def test_walking_in_blocks_changes_no_sample(monkeypatch):
+    rng, embedding = random.Random(4), EditEmbedding(walks=12)
+    texts = pa.array([prose(rng, rng.randint(0, 60)).encode() for _ in range(20)])
+    together = embedding.sample(texts)[1]
+    monkeypatch.setattr(edit_fingerprints, "_WALKED_TEXTS", 3)
+    assert np.array_equal(embedding.sample(texts)[1], together)
+
+
 def test_likeness_falls_as_edits_grow(spark):
     rng, embedding = random.Random(1), EditEmbedding()
     texts = [prose(rng, rng.randint(100, 400)) for _ in range(60)]
