@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import FEEDS
 from gridhouse.functions.time import utc_day
 from gridhouse.operators.current import READING_KEY
+from gridhouse.operators.tasks import DAY_KEY, by_day
 from gridhouse.plans import models
 from gridhouse.quality.gates import Verdict, record
 from gridhouse.session import run_concurrently, small_frame
@@ -35,10 +36,20 @@ class Rule:
 def unique(model: str, key: Sequence[str] = tuple(READING_KEY)) -> Rule:
     """Every row that shares its key with another fails. A key with a null is shared with none."""
 
-    def violations(rows: DataFrame, _: Warehouse) -> DataFrame:
+    def by_join(rows: DataFrame) -> DataFrame:
         repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
         return rows.join(repeated, list(key), "left_semi").select(rows.columns)
 
+    def within_days(rows: DataFrame) -> DataFrame:
+        for column in key:
+            rows = rows.where(F.col(column).isNotNull())
+        sharers = F.count("*").over(Window.partitionBy(*key, DAY_KEY))
+        return rows.withColumn("key_sharers", sharers).where("key_sharers > 1").select(rows.columns)
+
+    def violations(rows: DataFrame, _: Warehouse) -> DataFrame:
+        is_timed = "ts" in key and ("ts", "timestamp_ntz") in rows.dtypes
+        return by_day(rows, within_days, by_join) if is_timed else by_join(rows)
+
     return Rule(model, "unique", violations)
 
 

@@ -13,6 +13,7 @@ from gridhouse.feeds import ACTUAL_LOAD
 from gridhouse.functions.time import HOUR, SECOND
 from gridhouse.operators import tasks
 from gridhouse.plans import models, propagation, refresh
+from gridhouse.quality import model_rules
 from gridhouse.sources import partitions
 from gridhouse.sources.landing import source_view
 from tests.samples import at, landed, landed_row
@@ -97,3 +98,11 @@ def test_landed_and_modelled_files_are_packed_by_zstandard(spark, landing, wareh
     for root in (landing.root, warehouse.root):
         footers = map(pq.read_metadata, Path(root.path).rglob("part-*.parquet"))
         assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def test_the_unique_rule_takes_one_shuffle_and_no_join(spark, warehouse, stages_of):
+    odd = [landed_row(code, START, 7) for code in ("DE", None, None)]
+    failing = model_rules.unique("any").violations(view_of(spark, HOURS + odd), warehouse)
+    last, _ = stages_of(failing)
+    assert "Join" not in last
+    assert sorted(row.actual_load for row in failing.collect()) == [0, 7]
