@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridhouse.functions.time import HOUR, interval, ticks
+from gridhouse.operators.tasks import spread
 
 Aggregate = Callable[[str], Column]
 
@@ -49,7 +50,7 @@ class Runs:
         """The runs within each hour. An hour's pieces depend on that hour's rows alone."""
         hour = Window.partitionBy("hour", *self.keys).orderBy("ts", *self.tie_breakers)
         return (
-            rows.withColumn("hour", ticks("ts", HOUR))
+            spread(rows.withColumn("hour", ticks("ts", HOUR)), "hour", *self.keys)
             .withColumns(
                 {"continues": self._continues("ts", "ts", hour), "next_ts": F.lead("ts").over(hour)}
             )
@@ -72,8 +73,9 @@ class Runs:
         continues = (F.col("piece_no") == 1) & self._continues("first_ts", "last_ts", series)
         next_hour_ts = F.lead("first_ts").over(series)
         next_ts = F.when(F.col("ends_hour"), next_hour_ts).otherwise(F.col("next_ts"))
+        placed = pieces.withColumn("inner_hour", F.when(~_at_edge(), F.col("hour")))
         return (
-            pieces.withColumn("inner_hour", F.when(~_at_edge(), F.col("hour")))
+            spread(placed, *self.keys, "inner_hour")
             .withColumns({"continues": continues, "next_ts": next_ts})
             .withColumn("run_no", _starts_so_far(series))
             .groupBy(*self.keys, "inner_hour", "run_no", self.state)

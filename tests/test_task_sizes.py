@@ -13,9 +13,11 @@ from gridhouse.feeds import ACTUAL_LOAD
 from gridhouse.functions.time import HOUR, SECOND
 from gridhouse.operators import tasks
 from gridhouse.plans import models, propagation, refresh
-from gridhouse.quality import model_rules
+from gridhouse.quality import model_rules, series
+from gridhouse.session import materialize
 from gridhouse.sources import partitions
 from gridhouse.sources.landing import source_view
+from tests.compare import assert_same_rows
 from tests.samples import at, landed, landed_row
 
 START = at("2024-03-01")
@@ -106,3 +108,14 @@ def test_the_unique_rule_takes_one_shuffle_and_no_join(spark, warehouse, stages_
     last, _ = stages_of(failing)
     assert "Join" not in last
     assert sorted(row.actual_load for row in failing.collect()) == [0, 7]
+
+
+def test_runs_are_found_in_more_tasks_as_their_files_grow(spark, stages_of, monkeypatch):
+    rows = [landed_row(f"A{n // 12}", START + n % 12 * HOUR, n // 6) for n in range(2_400)]
+    readings = materialize(view_of(spark, rows))
+    expected = series.stuck_runs(readings).toArrow()
+    monkeypatch.setattr(tasks, "_FILE_BYTES_PER_TASK", tasks.input_bytes(readings) // 100)
+    runs = series.stuck_runs(readings)
+    assert ["REPARTITION_BY_NUM" in stage for stage in stages_of(runs)] == [False, True, True]
+    assert expected.num_rows == 400 and largest_task(runs) <= 20
+    assert_same_rows(runs, expected)
