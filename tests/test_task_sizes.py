@@ -119,3 +119,10 @@ def test_runs_are_found_in_more_tasks_as_their_files_grow(spark, stages_of, monk
     assert ["REPARTITION_BY_NUM" in stage for stage in stages_of(runs)] == [False, True, True]
     assert expected.num_rows == 400 and largest_task(runs) <= 20
     assert_same_rows(runs, expected)
+
+
+def test_rows_are_credited_to_their_imports_day_by_day(views, stages_of):
+    accounts = refresh._row_accounts(views[ACTUAL_LOAD], ACTUAL_LOAD)
+    assert "HashAggregate" not in stages_of(accounts)[-1]
+    totals = accounts.agg(F.sum("staged_rows"), F.sum("duplicate_rows")).first()
+    assert tuple(totals) == (len(HOURS) + 1, 1)
