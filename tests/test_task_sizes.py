@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridhouse.feeds import ACTUAL_LOAD
+from gridhouse.feeds import ACTUAL_LOAD, FEEDS
 from gridhouse.functions.time import HOUR, SECOND
 from gridhouse.operators import tasks
 from gridhouse.plans import models, propagation, refresh
@@ -126,3 +126,12 @@ def test_rows_are_credited_to_their_imports_day_by_day(views, stages_of):
     assert "HashAggregate" not in stages_of(accounts)[-1]
     totals = accounts.agg(F.sum("staged_rows"), F.sum("duplicate_rows")).first()
     assert tuple(totals) == (len(HOURS) + 1, 1)
+
+
+def test_a_gated_rebuild_stages_in_one_shuffle(spark, landing, warehouse, written, stages_of):
+    for feed in FEEDS:
+        row = landed_row("DE", START, *[1] * len(feed.measures))
+        landing.append(feed, landed(spark, feed, [row, row]))
+    counts = {x.name: x.row_count for x in refresh.refresh_warehouse(landing, warehouse, START)}
+    for name in map(models.staging_name, FEEDS):
+        assert counts[name] == 1 and len(stages_of(written[name])) == 2
