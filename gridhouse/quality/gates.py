@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gridhouse.feeds import Feed
 from gridhouse.functions.time import SECOND, elapsed, instant, interval, midnight
 from gridhouse.operators.frames import SourceViews, per_source
+from gridhouse.operators.tasks import DAY_KEY, by_day
 from gridhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -142,16 +143,18 @@ def repeated_keys(views: SourceViews) -> DataFrame:
     areas = F.when(code.isNull(), F.array(code)).otherwise(F.array(F.lit(None), code))
     rule_name = F.when(code.isNull(), "ts").otherwise("country_ts")
 
-    def find(view: DataFrame, feed: Feed) -> DataFrame:
+    def repeats(rows: DataFrame) -> DataFrame:
         return (
-            view.where(F.col("ts").isNotNull())
-            .withColumn("country_code", F.explode(areas))
-            .groupBy(*feed.staged_columns)
+            rows.withColumn("country_code", F.explode(areas))
+            .groupBy(*rows.columns)
             .count()
-            .groupBy("country_code", "ts")
+            .groupBy(DAY_KEY, "country_code", "ts")
             .agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
             .where(F.col("row_count") > 1)
             .select(rule_name.alias("rule_name"), "*")
         )
 
+    def find(view: DataFrame, feed: Feed) -> DataFrame:
+        return by_day(view.where(F.col("ts").isNotNull()).select(*feed.staged_columns), repeats)
+
     return per_source(views, find)

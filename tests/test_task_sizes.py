@@ -13,7 +13,7 @@ from gridhouse.feeds import ACTUAL_LOAD, FEEDS
 from gridhouse.functions.time import HOUR, SECOND
 from gridhouse.operators import tasks
 from gridhouse.plans import models, propagation, refresh
-from gridhouse.quality import model_rules, series
+from gridhouse.quality import gates, model_rules, series
 from gridhouse.session import materialize
 from gridhouse.sources import partitions
 from gridhouse.sources.landing import source_view
@@ -135,3 +135,10 @@ def test_a_gated_rebuild_stages_in_one_shuffle(spark, landing, warehouse, writte
     counts = {x.name: x.row_count for x in refresh.refresh_warehouse(landing, warehouse, START)}
     for name in map(models.staging_name, FEEDS):
         assert counts[name] == 1 and len(stages_of(written[name])) == 2
+
+
+def test_both_rules_on_repeated_keys_share_one_shuffle(views, stages_of):
+    report = gates.repeated_keys(views)
+    assert len(stages_of(report)) == 2
+    found = {(row.rule_name, row.row_count, row.variants) for row in report.collect()}
+    assert found == {("ts", 3, 2), ("country_ts", 3, 2)}
