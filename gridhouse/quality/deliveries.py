@@ -10,6 +10,7 @@ from gridhouse.functions.measures import any_present, or_zero
 from gridhouse.functions.time import HOUR, MICROSECOND, elapsed, ticks, utc_day
 from gridhouse.operators.current import READING_KEY
 from gridhouse.operators.frames import SourceViews, per_source, union_all
+from gridhouse.operators.tasks import DAY_KEY, by_day
 
 _SERIES = ["source", "country_code"]
 
@@ -102,23 +103,25 @@ def late_arrivals(views: SourceViews) -> DataFrame:
     A delivery is a distinct row of an import. It is a first one if no earlier import has its area
     and instant, a copy if an earlier import has the same row, and otherwise a revision.
     """
+    earliest = F.get("delays", 0)
 
-    def classify(view: DataFrame, feed: Feed) -> DataFrame:
+    def with_delays(rows: DataFrame, feed: Feed) -> DataFrame:
+        key = [*READING_KEY, DAY_KEY]
         delay = F.datediff("import_date", utc_day()) + feed.day_offset
         # A row's delays are distinct calendar days, however often the row was repeated.
-        variants = (
-            view.dropna(subset=READING_KEY)
-            .groupBy(*READING_KEY, *feed.measures)
+        return (
+            rows.groupBy(*key, *feed.measures)
             .agg(F.collect_set(delay).alias("delays"))
-            .groupBy(*READING_KEY, F.sort_array("delays").alias("delays"))
+            .groupBy(*key, F.sort_array("delays").alias("delays"))
             .count()
+            .withColumn("first_delay", F.min(earliest).over(Window.partitionBy(*key)))
         )
-        earliest = F.get("delays", 0)
-        first_delay = F.min(earliest).over(Window.partitionBy(*READING_KEY))
+
+    def classify(view: DataFrame, feed: Feed) -> DataFrame:
         is_first = F.col("delay_days") == F.col("first_delay")
         is_copy = F.col("delay_days") > earliest
         return (
-            variants.withColumn("first_delay", first_delay)
+            by_day(view.dropna(subset=READING_KEY), lambda rows: with_delays(rows, feed))
             .withColumn("delay_days", F.explode("delays"))
             .groupBy("delay_days")
             .agg(

@@ -13,7 +13,7 @@ from gridhouse.feeds import ACTUAL_LOAD, FEEDS
 from gridhouse.functions.time import HOUR, SECOND
 from gridhouse.operators import tasks
 from gridhouse.plans import models, propagation, refresh
-from gridhouse.quality import gates, model_rules, series
+from gridhouse.quality import deliveries, gates, model_rules, series
 from gridhouse.session import materialize
 from gridhouse.sources import partitions
 from gridhouse.sources.landing import source_view
@@ -142,3 +142,10 @@ def test_both_rules_on_repeated_keys_share_one_shuffle(views, stages_of):
     assert len(stages_of(report)) == 2
     found = {(row.rule_name, row.row_count, row.variants) for row in report.collect()}
     assert found == {("ts", 3, 2), ("country_ts", 3, 2)}
+
+
+def test_late_arrivals_shuffle_their_deliveries_once(views, stages_of):
+    report = deliveries.late_arrivals(views)
+    assert len(stages_of(report)) == 3
+    found = sorted(tuple(row)[1:] for row in report.collect())
+    assert found == [(0, len(HOURS), 0, 0), (1, 0, 1, 0), (2, 0, 0, 1)]
