@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridhouse.feeds import ACTUAL_LOAD, FEEDS
-from gridhouse.functions.time import HOUR, SECOND
+from gridhouse.functions.time import HOUR, SECOND, utc_day
 from gridhouse.operators import tasks
+from gridhouse.operators.current import current_readings
 from gridhouse.plans import models, propagation, refresh
 from gridhouse.quality import deliveries, gates, model_rules, series
 from gridhouse.session import materialize
@@ -149,3 +150,11 @@ def test_late_arrivals_shuffle_their_deliveries_once(views, stages_of):
     assert len(stages_of(report)) == 3
     found = sorted(tuple(row)[1:] for row in report.collect())
     assert found == [(0, len(HOURS), 0, 0), (1, 0, 1, 0), (2, 0, 0, 1)]
+
+
+def test_current_readings_lie_in_small_tasks_of_whole_days(views, monkeypatch):
+    monkeypatch.setattr(tasks, "_VALUES_PER_TASK", 400)
+    readings = current_readings(views[ACTUAL_LOAD], ACTUAL_LOAD)
+    assert largest_task(readings) <= 6 * 24
+    places = readings.groupBy(utc_day(), F.spark_partition_id()).count()
+    assert [row["count"] for row in places.collect()] == [24] * 100
