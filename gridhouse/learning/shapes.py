@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridhouse.functions.measures import total
+from gridhouse.functions.time import utc_day
 from gridhouse.operators.components import connected_components
 from gridhouse.operators.current import per_area_day
 from gridhouse.operators.neighbours import nearest_neighbours
+from gridhouse.operators.tasks import spread
 from gridhouse.session import materialize
 from gridhouse.sources.warehouse import Warehouse
 
@@ -108,7 +110,9 @@ def mirrored_groups(readings: DataFrame, min_distinct_values: int = 12) -> DataF
     """
     digests = {"left_digest": 1, "right_digest": 2}
     signature = ["utc_day", "readings", *digests]
-    levels = per_area_day(readings, "actual_load").agg(
+    level = [*_DAY, "actual_load"]
+    dealt = spread(readings.withColumn("utc_day", utc_day()), *level)
+    levels = dealt.groupBy(*level).agg(
         F.count("*").alias("readings"),
         *(
             F.bit_xor(F.xxhash64(F.lit(salt), "ts", "actual_load")).alias(name)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.feeds import ACTUAL_LOAD, FEEDS
 from gridhouse.functions.time import HOUR, SECOND, utc_day
+from gridhouse.learning import shapes
 from gridhouse.operators import tasks
 from gridhouse.operators.current import current_readings
 from gridhouse.plans import models, propagation, refresh
@@ -158,3 +159,18 @@ def test_current_readings_lie_in_small_tasks_of_whole_days(views, monkeypatch):
     assert largest_task(readings) <= 6 * 24
     places = readings.groupBy(utc_day(), F.spark_partition_id()).count()
     assert [row["count"] for row in places.collect()] == [24] * 100
+
+
+def test_mirrored_days_are_digested_in_more_tasks_as_files_grow(spark, stages_of, monkeypatch):
+    mirror = [landed_row("FR", START + hour * HOUR, hour) for hour in range(24)]
+    readings, scans = materialize(view_of(spark, HOURS + mirror)), []
+
+    def note_and_store(rows):
+        scans.append(stages_of(rows)[-1])
+        return materialize(rows)
+
+    monkeypatch.setattr(tasks, "_FILE_BYTES_PER_TASK", tasks.input_bytes(readings) // 100)
+    monkeypatch.setattr(shapes, "materialize", note_and_store)
+    groups = set(map(tuple, shapes.mirrored_groups(readings).collect()))
+    assert groups == {("DE", "DE", 2), ("FR", "DE", 2)}
+    assert "REPARTITION_BY_NUM" in scans[0] and "HashAggregate" not in scans[0]
