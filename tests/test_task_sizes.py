@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from gridhouse.feeds import ACTUAL_LOAD, FEEDS
 from gridhouse.functions.time import HOUR, SECOND, utc_day
 from gridhouse.learning import shapes
+from gridhouse.named_queries import named_queries
 from gridhouse.operators import tasks
 from gridhouse.operators.current import current_readings
 from gridhouse.plans import models, propagation, refresh
@@ -174,3 +175,15 @@ def test_mirrored_days_are_digested_in_more_tasks_as_files_grow(spark, stages_of
     groups = set(map(tuple, shapes.mirrored_groups(readings).collect()))
     assert groups == {("DE", "DE", 2), ("FR", "DE", 2)}
     assert "REPARTITION_BY_NUM" in scans[0] and "HashAggregate" not in scans[0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "hourly_load_filled",
+    ],
+)
+def test_no_task_sorts_all_that_it_scans(spark, odd_dir, stages_of, name):
+    stages = stages_of(named_queries()[name](spark, odd_dir))
+    assert any(stage.startswith(f"hashpartitioning({tasks.DAY_KEY}") for stage in stages)
+    assert not any("row_number(), 1, Partial" in stage for stage in stages)
