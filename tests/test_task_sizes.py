@@ -9,9 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridhouse.feeds import ACTUAL_LOAD, FEEDS
+from gridhouse.feeds import ACTUAL_LOAD, FEEDS, GENERATION
 from gridhouse.functions.time import HOUR, SECOND, utc_day
-from gridhouse.learning import shapes
+from gridhouse.learning import mix, shapes
 from gridhouse.named_queries import named_queries
 from gridhouse.operators import tasks
 from gridhouse.operators.current import current_readings
@@ -19,6 +19,7 @@ from gridhouse.plans import models, propagation, refresh
 from gridhouse.quality import deliveries, gates, model_rules, series
 from gridhouse.session import materialize
 from gridhouse.sources import partitions
+from gridhouse.sources.dataset import Dataset
 from gridhouse.sources.landing import source_view
 from tests.compare import assert_same_rows
 from tests.samples import at, landed, landed_row
@@ -187,3 +188,7 @@ def test_no_task_sorts_all_that_it_scans(spark, odd_dir, stages_of, name):
     stages = stages_of(named_queries()[name](spark, odd_dir))
     assert any(stage.startswith(f"hashpartitioning({tasks.DAY_KEY}") for stage in stages)
     assert not any("row_number(), 1, Partial" in stage for stage in stages)
+
+
+def test_daily_mixes_sort_generation_only_after_it_is_dealt_out(spark, odd_dir, stages_of):
+    assert "Sort" not in stages_of(mix.daily_mixes(Dataset(spark, odd_dir).current(GENERATION)))[-1]
