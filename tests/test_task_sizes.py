@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from gridhouse.analytics import generation
 from gridhouse.feeds import ACTUAL_LOAD, FEEDS, GENERATION
 from gridhouse.functions.time import HOUR, SECOND, utc_day
 from gridhouse.learning import mix, shapes
@@ -192,3 +193,15 @@ def test_no_task_sorts_all_that_it_scans(spark, odd_dir, stages_of, name):
 
 def test_daily_mixes_sort_generation_only_after_it_is_dealt_out(spark, odd_dir, stages_of):
     assert "Sort" not in stages_of(mix.daily_mixes(Dataset(spark, odd_dir).current(GENERATION)))[-1]
+
+
+def test_hourly_wind_sorts_generation_after_it_is_dealt_out(spark, odd_dir, stages_of, monkeypatch):
+    stages, correlate = [], generation.lagged_correlations
+
+    def note_and_correlate(hours, lags):
+        stages.extend(stages_of(hours))
+        return correlate(hours, lags)
+
+    monkeypatch.setattr(generation, "lagged_correlations", note_and_correlate)
+    named_queries()["wind_correlation"](spark, odd_dir)
+    assert stages and not any("row_number(), 1, Partial" in stage for stage in stages)
