@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridhouse.functions.measures import total
 from gridhouse.functions.time import MICROSECOND, interval, ticks
 from gridhouse.operators.frames import union_all
+from gridhouse.operators.tasks import spread
 
 _BLOCKS_PER_WINDOW = 24
 
@@ -29,7 +30,7 @@ def with_earlier(
     """
     phase = ticks("ts", MICROSECOND) % (distance // MICROSECOND)
     earlier = F.lag(F.struct("ts", *columns)).over(Window.partitionBy(*keys, phase).orderBy("ts"))
-    paired = rows.withColumn("earlier", earlier)
+    paired = spread(rows, *keys, phase).withColumn("earlier", earlier)
     return paired.where(F.col("ts") - F.col("earlier.ts") == interval(distance))
 
 
