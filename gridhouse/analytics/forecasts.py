@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.functions.measures import or_zero, time_of_max, total_if_present
 from gridhouse.functions.time import HOUR, month_start, utc_day
-from gridhouse.operators.current import READING_KEY
+from gridhouse.operators.current import READING_KEY, paired
 from gridhouse.operators.lookback import as_of_join
 
 # The forecast measures that make up each technology. Total wind doesn't depend on which of the
@@ -54,7 +54,7 @@ def wind_solar_accuracy(forecasts: DataFrame, generation: DataFrame) -> DataFram
     ]
     error = F.col("forecast") - F.col("actual")
     return (
-        forecasts.join(generation, READING_KEY)
+        paired(forecasts, generation)
         .select("country_code", F.inline(F.array(*comparisons)))
         .where(error.isNotNull())
         .groupBy("country_code", "technology")

@@ -185,6 +185,7 @@ def test_mirrored_days_are_digested_in_more_tasks_as_files_grow(spark, stages_of
         "hourly_load_filled",
         "marginal_emissions",
         "pumped_storage_phases",
+        "wind_solar_accuracy",
     ],
 )
 def test_no_task_sorts_all_that_it_scans(spark, odd_dir, stages_of, name):
