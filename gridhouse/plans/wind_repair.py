@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridhouse.feeds import GENERATION, ONSHORE_OUTPUT, WIND_SOLAR_FORECAST
 from gridhouse.functions.measures import or_zero
-from gridhouse.operators.current import READING_KEY, current_rows
+from gridhouse.operators.current import current_rows, paired
 from gridhouse.sources.landing import Landing, source_view
 from gridhouse.sources.warehouse import Warehouse
 
@@ -24,7 +24,7 @@ def wind_label_verdicts(forecasts: DataFrame, generation: DataFrame) -> DataFram
         return F.sum(F.abs(or_zero(forecast) - F.col(ONSHORE_OUTPUT)))
 
     return (
-        forecasts.join(generation.where(F.col(ONSHORE_OUTPUT).isNotNull()), READING_KEY)
+        paired(forecasts, generation.where(F.col(ONSHORE_OUTPUT).isNotNull()))
         .groupBy("country_code")
         .agg(
             F.count("*").alias("pairs"),

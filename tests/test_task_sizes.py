@@ -208,3 +208,10 @@ def test_hourly_wind_sorts_generation_after_it_is_dealt_out(spark, odd_dir, stag
     monkeypatch.setattr(generation, "lagged_correlations", note_and_correlate)
     named_queries()["wind_correlation"](spark, odd_dir)
     assert stages and not any("row_number(), 1, Partial" in stage for stage in stages)
+
+
+def test_wind_verdicts_sort_both_feeds_after_they_are_dealt_out(spark, odd_dir, written, stages_of):
+    named_queries()["repair_wind_labels"](spark, odd_dir)
+    stages = stages_of(written["wind_label_verdicts"])
+    assert not any("Broadcast" in stage for stage in stages)
+    assert not any("row_number(), 1, Partial" in stage for stage in stages)
