@@ -15,33 +15,55 @@ from gridhouse.operators.tasks import DAY_KEY, by_day
 _SERIES = ["source", "country_code"]
 
 
-def _observed_days(views: SourceViews) -> DataFrame:
-    """The days of `feed_completeness` that have instants, with their number of `usual_steps`.
+def _step_counts(steps: DataFrame) -> DataFrame:
+    """Per area, day and `step`, the `instants` that it leads to and their clock `hours` as bits."""
+    return (
+        steps.groupBy(DAY_KEY, "country_code", "step")
+        .agg(
+            F.sum("instants").alias("instants"),
+            F.bit_or(F.expr("1 << hour(last_ts)")).alias("hours"),
+        )
+        .withColumnRenamed(DAY_KEY, "utc_day")
+    )
+
+
+def _steps_by_day(instants: DataFrame) -> DataFrame:
+    """`_step_counts` from one sort, in which a repeated instant shows as a step of zero."""
+    in_day = Window.partitionBy(DAY_KEY, "country_code").orderBy("ts")
+    return _step_counts(
+        instants.withColumn("step", elapsed(F.lag("ts").over(in_day), "ts", MICROSECOND))
+        .where(~F.col("step").eqNullSafe(0))
+        .withColumns({"instants": F.lit(1), "last_ts": F.col("ts")})
+    )
+
+
+def _steps_by_hour(instants: DataFrame) -> DataFrame:
+    """`_step_counts` of days that are too large for one task.
 
     Instants are sorted hour by hour. A day then brings together only the counts of each hour's
     steps, and finds the steps between its hours from their first and last instants.
     """
-    instants = per_source(
-        views, lambda view, feed: view.where(any_present(feed.measures)).select(*READING_KEY)
-    )
-    in_hour = Window.partitionBy("hour", *_SERIES).orderBy("ts")
-    earlier_hours = Window.partitionBy("utc_day", *_SERIES).orderBy("hour")
+    in_hour = Window.partitionBy("hour", "country_code").orderBy("ts")
+    earlier_hours = Window.partitionBy(DAY_KEY, "country_code").orderBy("hour")
     last_seen = F.max("last_ts").over(earlier_hours.rangeBetween(Window.unboundedPreceding, -1))
-    steps = (
-        instants.dropna()
-        .distinct()
+    return _step_counts(
+        instants.distinct()
         .withColumn("hour", ticks("ts", HOUR))
         .withColumn("step", elapsed(F.lag("ts").over(in_hour), "ts", MICROSECOND))
-        .groupBy("hour", *_SERIES, "step")
+        .groupBy(DAY_KEY, "hour", "country_code", "step")
         .agg(F.count("*").alias("instants"), F.max("ts").alias("last_ts"))
-        .withColumn("utc_day", utc_day("last_ts"))
         .withColumn("step", F.coalesce("step", elapsed(last_seen, "last_ts", MICROSECOND)))
-        .groupBy("utc_day", *_SERIES, "step")
-        .agg(
-            F.sum("instants").alias("instants"),
-            F.bit_or(F.expr("1 << hour(last_ts)")).alias("hours"),
-        )
     )
+
+
+def _observed_days(views: SourceViews) -> DataFrame:
+    """The days of `feed_completeness` that have instants, with their number of `usual_steps`."""
+
+    def steps_of(view: DataFrame, feed: Feed) -> DataFrame:
+        instants = view.where(any_present(feed.measures)).select(*READING_KEY).dropna()
+        return by_day(instants, _steps_by_day, _steps_by_hour)
+
+    steps = per_source(views, steps_of)
     rarity = F.when(F.col("step").isNotNull(), F.struct(-F.col("instants"), "step"))
     return steps.groupBy("utc_day", *_SERIES).agg(
         F.sum("instants").alias("instants"),

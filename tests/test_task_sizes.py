@@ -215,3 +215,10 @@ def test_wind_verdicts_sort_both_feeds_after_they_are_dealt_out(spark, odd_dir,
     stages = stages_of(written["wind_label_verdicts"])
     assert not any("Broadcast" in stage for stage in stages)
     assert not any("row_number(), 1, Partial" in stage for stage in stages)
+
+
+def test_completeness_shuffles_instants_once_and_counts_a_repeat_once(views, stages_of):
+    report = deliveries.feed_completeness(views)
+    assert len(stages_of(report)) == 3
+    days = Counter(tuple(row)[3:] for row in report.collect())
+    assert days == {(24, 24, 3_600_000_000): 100}
