@@ -37,6 +37,7 @@ from gridhouse.llm.arrays import (
 from gridhouse.llm.frames import (
     Store,
     distinct_texts,
+    frequent_keys,
     id_and_bytes,
     interim_tables,
     shuffle_tasks,
@@ -50,6 +51,7 @@ _BATCH_BYTES = 8 << 20
 _HASHED_BYTES = 1 << 15
 _SORTED_BYTES = 1 << 19
 _TEXT_BYTES_PER_ANCHOR_GROUP = 16 << 20
+_LONG_ANCHOR_SHARE = 0.8
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 # `text_key` tells apart the texts of rows that share a `doc_id`. A segment whose `bytes` are null
@@ -135,7 +137,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_0
         keyed = candidates.withColumn("text_key", F.hash("text"))
         segments = store(keyed.mapInArrow(first_sort, _SEGMENTS))
         undecided = segments.where("bytes IS NOT NULL")
-        bounded = _split_crowded(undecided, min_bytes, bucket_limit, store)
+        bounded = _bounded(undecided, min_bytes, bucket_limit, store)
         decided = _sorted(bounded, min_bytes, last=True)
         repeats = decided.union(segments.where("bytes IS NULL")).drop("anchor", "bytes")
         spans = (
@@ -146,12 +148,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 50, bucket_limit: int = 2_0
         return stored(spans)
 
 
-def _segments(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, ...]:
+def _segments(texts: pa.Array, min_bytes: int, share: float = 0.5) -> tuple[np.ndarray, ...]:
     """The row, start, stop and anchor of each run of windows with one anchor.
 
-    No text may be shorter than a window.
+    An anchor covers about `share` of its window. No text may be shorter than a window.
     """
-    anchor_words = max(1, min_bytes // (2 * WORD_BYTES))
+    anchor_words = max(1, int(share * min_bytes) // WORD_BYTES)
     choices = min_bytes - WORD_BYTES * anchor_words + 1
     found = []
     for part in portions(lengths_of(texts), _HASHED_BYTES):
@@ -258,11 +260,12 @@ def _cut_segments(
     starts: np.ndarray,
     stops: np.ndarray,
     anchors: np.ndarray,
+    offsets: np.ndarray | int = 0,
 ) -> pa.RecordBatch:
     data, bounds = flat_bytes(texts["text"])
     cut = binary_array(data[ranges(bounds[rows] + starts, stops - starts)], stops - starts)
     owners = {name: texts[name].take(rows) for name in ("doc_id", "text_key")}
-    places = {"start": starts, "stop": stops, "anchor": anchors}
+    places = {"start": offsets + starts, "stop": offsets + stops, "anchor": anchors}
     return pa.record_batch(owners | places | {"bytes": cut})
 
 
@@ -331,6 +334,27 @@ def _sort_buckets(segments: pa.RecordBatch, min_bytes: int, keep_undecided: bool
     )
 
 
+def _bounded(segments: DataFrame, min_bytes: int, limit: int, store: Store) -> DataFrame:
+    """The undecided segments, in buckets of about `limit` at most.
+
+    A phrase that is shorter than a window crowds its bucket with windows that differ around it.
+    Longer anchors part those and leave them in runs, so only what is crowded even then has to be
+    cut into single windows.
+    """
+
+    def recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portioned(batches, "text", _SORTED_BYTES):
+            rows, *places = _segments(batch["text"], min_bytes, _LONG_ANCHOR_SHARE)
+            yield _cut_segments(batch, rows, *places, offsets=batch["start"].to_numpy()[rows])
+
+    crowded = frequent_keys(segments, "anchor", limit, store)
+    if crowded.isEmpty():
+        return segments
+    texts = segments.join(crowded, "anchor", "semi").withColumnRenamed("bytes", "text")
+    parted = _split_crowded(store(texts.mapInArrow(recut, _SEGMENTS)), min_bytes, limit, store)
+    return parted.unionByName(segments.join(crowded, "anchor", "anti"))
+
+
 def _split_crowded(segments: DataFrame, min_bytes: int, limit: int, store: Store) -> DataFrame:
     """The segments, with every bucket of more than `limit` broken up.
 

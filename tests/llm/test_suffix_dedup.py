@@ -118,3 +118,12 @@ def test_a_crowded_bucket_of_copies_and_variants_is_broken_up(spark):
     sizes = segments.where("bytes IS NOT NULL").groupBy("anchor").count()
     buckets, largest = sizes.agg(F.count("*"), F.max("count")).first()
     assert buckets == 3 * 101 and largest <= 20
+
+
+def test_a_frequent_short_phrase_is_not_cut_into_single_windows(spark, monkeypatch):
+    # The texts are made up for the test: one phrase between random digits.
+    rng, phrase = random.Random(3), "a phrase that all texts have here"
+    rows = [(n, f"{rng.randbytes(20).hex()}{phrase}{rng.randbytes(20).hex()}") for n in range(400)]
+    rows += [(400, rows[7][1][9:]), (401, rows[8][1][:-9])]
+    monkeypatch.setattr(suffix_dedup, "_single_windows", lambda *_: pytest.fail("cut up"))
+    assert_cuts_match(spark, rows, 50, bucket_limit=20)
