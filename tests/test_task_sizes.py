@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridhouse.analytics import generation
-from gridhouse.feeds import ACTUAL_LOAD, FEEDS, GENERATION
+from gridhouse.feeds import ACTUAL_LOAD, FEEDS, FORECAST_FEEDS, GENERATION
 from gridhouse.functions.time import HOUR, SECOND, utc_day
 from gridhouse.learning import mix, shapes
 from gridhouse.named_queries import named_queries
@@ -23,7 +23,7 @@ from gridhouse.sources import partitions
 from gridhouse.sources.dataset import Dataset
 from gridhouse.sources.landing import source_view
 from tests.compare import assert_same_rows
-from tests.samples import at, landed, landed_row
+from tests.samples import at, landed, landed_row, write_dataset
 
 START = at("2024-03-01")
 HOURS = [landed_row("DE", START + hour * HOUR, hour) for hour in range(2_400)]
@@ -222,3 +222,51 @@ def test_completeness_shuffles_instants_once_and_counts_a_repeat_once(views, sta
     assert len(stages_of(report)) == 3
     days = Counter(tuple(row)[3:] for row in report.collect())
     assert days == {(24, 24, 3_600_000_000): 100}
+
+
+@pytest.mark.parametrize("flood", [0, 1_500])
+def test_forecasts_are_joined_and_stored_in_one_shuffle(
+    spark, warehouse, written, stages_of, flood
+):
+    keys = [("DE", START), ("FR", START), ("DE", START + 30 * HOUR), (None, START), ("DE", None)]
+    load = [(*key, value) for key in [*keys, ("de", START)] for value in (1, 2, None)]
+    load += [("DE", START, 3 + n) for n in range(flood)]
+    wind = [(*key, value, value, None) for key in [*keys, ("FI", START)] for value in (5, None)]
+    views = {
+        feed: source_view(landed(spark, feed, [landed_row(*x, imported=START) for x in rows]), feed)
+        for feed, rows in zip(FORECAST_FEEDS, (load, wind), strict=True)
+    }
+    refresh.rebuild_facts(views, warehouse, [models.FORECAST_FACT], by_country=True)
+    expected = models.join_forecasts(*(view.drop("import_date") for view in views.values()))
+    stored = warehouse.read("fct_forecast")
+    assert stored.schema == expected.schema
+    assert Counter(stored.collect()) == Counter(expected.collect())
+    assert (len(stages_of(written["fct_forecast"])) == 2) == (flood == 0)
+
+
+def test_a_feed_that_lies_by_date_is_landed_unshuffled(spark, tmp_path, stages_of, monkeypatch):
+    stages, settings = [], spark.conf.getAll
+
+    def note_and_append(rows, *place):
+        stages.extend(stages_of(rows))
+        partitions.append_partitions(rows, *place)
+
+    monkeypatch.setattr("gridhouse.sources.landing.append_partitions", note_and_append)
+    data = Dataset(spark, write_dataset(tmp_path, {"raw_actual_load": HOURS[:72] + HOURS[:1]}))
+    landing = data.scratch_landing([ACTUAL_LOAD])
+    assert len(stages) == 1 and spark.conf.getAll == settings
+    assert_same_rows(landing.view(ACTUAL_LOAD), data.view(ACTUAL_LOAD))
+
+
+def test_scattered_dates_and_large_tasks_need_a_shuffle(spark, monkeypatch):
+    rows = view_of(spark, HOURS)
+    assert tasks.lie_together(rows, "import_date")
+    assert not tasks.lie_together(rows.repartition(8), "import_date")
+    monkeypatch.setattr(tasks, "_VALUES_PER_WRITER", 400)
+    assert not tasks.lie_together(rows.coalesce(1), "import_date")
+
+
+def test_small_scans_keep_the_other_settings(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    assert tasks.with_small_scans(session).conf.getAll == session.conf.getAll | tasks._SMALL_SCANS
