@@ -22,6 +22,7 @@ from gridhouse.functions.time import (
 from gridhouse.operators.current import hourly_load
 from gridhouse.operators.lookback import trailing_stats, with_earlier
 from gridhouse.operators.quantiles import descending_places
+from gridhouse.operators.tasks import spread
 
 
 def hourly_filled(readings: DataFrame, max_hole_hours: int = 6) -> DataFrame:
@@ -37,7 +38,7 @@ def hourly_filled(readings: DataFrame, max_hole_hours: int = 6) -> DataFrame:
     on_line = load + (F.col("next_load") - load) * offset / step
     origin = F.when(observed, "observed").when(bridged, "interpolated").otherwise("missing")
     return (
-        hourly_load(readings)
+        spread(hourly_load(readings), "country_code")
         .withColumns(
             {"step": F.coalesce(hours_to_next, F.lit(1)), "next_load": F.lead(load).over(in_time)}
         )

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gridhouse.analytics import generation
+from gridhouse.analytics import generation, load_series
 from gridhouse.feeds import ACTUAL_LOAD, FEEDS, FORECAST_FEEDS, GENERATION
 from gridhouse.functions.time import HOUR, SECOND, utc_day
 from gridhouse.learning import mix, shapes
@@ -270,3 +270,26 @@ def test_small_scans_keep_the_other_settings(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     assert tasks.with_small_scans(session).conf.getAll == session.conf.getAll | tasks._SMALL_SCANS
+
+
+def many_areas(feed, days):
+    """Six readings a day from each of 40 areas, with holes of three hours between them."""
+    measures = range(1, len(feed.measures) + 1)
+    return [
+        landed_row(code, START + hour * HOUR, *((area + hour * n) % 17 for n in measures))
+        for area, code in enumerate(f"{country}_{n}" for country in ("DE", "FR") for n in range(20))
+        for hour in range(0, 24 * days, 4)
+    ]
+
+
+def test_large_days_are_resampled_in_even_tasks(spark, tmp_path, stages_of, monkeypatch):
+    data = Dataset(spark, write_dataset(tmp_path, {"raw_actual_load": many_areas(ACTUAL_LOAD, 10)}))
+    expected = load_series.hourly_filled(data.readings()).toArrow()
+    file_bytes = tasks.input_bytes(data.view(ACTUAL_LOAD))
+    monkeypatch.setattr(tasks, "_VALUES_PER_TASK", 1_000)
+    monkeypatch.setattr(tasks, "_FILE_BYTES_PER_TASK", file_bytes // 100)
+    readings = data.readings()
+    filled = load_series.hourly_filled(readings)
+    assert largest_task(readings) < 40 * 6
+    assert ["REPARTITION_BY_NUM" in stage for stage in stages_of(filled)] == [False, True, True]
+    assert_same_rows(filled, expected)
