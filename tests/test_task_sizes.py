@@ -15,7 +15,7 @@ from gridhouse.functions.time import HOUR, SECOND, utc_day
 from gridhouse.learning import mix, shapes
 from gridhouse.named_queries import named_queries
 from gridhouse.operators import tasks
-from gridhouse.operators.current import current_readings
+from gridhouse.operators.current import current_readings, current_rows
 from gridhouse.plans import models, propagation, refresh
 from gridhouse.quality import deliveries, gates, model_rules, series
 from gridhouse.session import materialize
@@ -293,3 +293,21 @@ def test_large_days_are_resampled_in_even_tasks(spark, tmp_path, stages_of, monk
     assert largest_task(readings) < 40 * 6
     assert ["REPARTITION_BY_NUM" in stage for stage in stages_of(filled)] == [False, True, True]
     assert_same_rows(filled, expected)
+
+
+def test_mixes_of_days_too_large_for_a_task_sort_no_whole_scan(spark, stages_of, monkeypatch):
+    view = source_view(landed(spark, GENERATION, many_areas(GENERATION, 3) * 2), GENERATION)
+    expected = mix.daily_mixes(current_rows(view, GENERATION)).toArrow()
+    monkeypatch.setattr(tasks, "_VALUES_PER_TASK", 3_200)
+    mixes = mix.daily_mixes(current_rows(view, GENERATION))
+    _, scan = stages_of(mixes)
+    assert "Sort" not in scan
+    assert_same_rows(mixes, expected)
+
+
+def test_a_flood_on_a_large_day_makes_only_its_own_area_crowded(spark, monkeypatch):
+    monkeypatch.setattr(tasks, "_VALUES_PER_TASK", 100_000)
+    rows = many_areas(ACTUAL_LOAD, 2)
+    calm, crowded = (lambda days, x=x: days.withColumn("crowded", F.lit(x)) for x in (False, True))
+    dealt = tasks.by_day(view_of(spark, rows + rows[:1] * 2_000), calm, crowded, "country_code")
+    assert Counter(row.crowded for row in dealt.collect()) == {True: 2_006, False: len(rows) - 6}
