@@ -7,7 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from gridhouse.analytics import forecasts, generation, load_calendar, load_series, mart, sketches
-from gridhouse.feeds import ACTUAL_LOAD, GENERATION, LOAD_FORECAST, WIND_SOLAR_FORECAST
+from gridhouse.feeds import (
+    ACTUAL_LOAD,
+    GENERATION,
+    LOAD_FORECAST,
+    ONSHORE_OUTPUT,
+    WIND_SOLAR_FORECAST,
+)
 from gridhouse.plans.catalog import Namespaces
 from gridhouse.plans.models import CALENDAR_START
 from gridhouse.sources.dataset import Dataset
@@ -149,7 +155,8 @@ def low_wind_solar_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def wind_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely onshore wind in one country follows that in another."""
     data = Dataset(spark, data_dir)
-    return generation.wind_correlation(data.current(GENERATION), data.table("countries"))
+    current = data.current(GENERATION.through(ONSHORE_OUTPUT))
+    return generation.wind_correlation(current, data.table("countries"))
 
 
 def approx_load_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

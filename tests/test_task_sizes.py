@@ -311,3 +311,26 @@ def test_a_flood_on_a_large_day_makes_only_its_own_area_crowded(spark, monkeypat
     calm, crowded = (lambda days, x=x: days.withColumn("crowded", F.lit(x)) for x in (False, True))
     dealt = tasks.by_day(view_of(spark, rows + rows[:1] * 2_000), calm, crowded, "country_code")
     assert Counter(row.crowded for row in dealt.collect()) == {True: 2_006, False: len(rows) - 6}
+
+
+def test_large_days_give_their_hourly_wind_where_they_lie(spark, tmp_path, stages_of, monkeypatch):
+    folder = write_dataset(tmp_path, {"raw_generation": many_areas(GENERATION, 6)})
+    expected = named_queries()["wind_correlation"](spark, folder).toArrow()
+    monkeypatch.setattr(tasks, "_VALUES_PER_TASK", 3_200)
+    correlations = named_queries()["wind_correlation"](spark, folder)
+    stages = stages_of(correlations)
+    (by_area,) = (stage for stage in stages[1:] if "country_code" in stage.splitlines()[0])
+    assert "REPARTITION_BY_NUM" in by_area
+    assert not any(GENERATION.measures[-1] in stage for stage in stages)
+    assert sorted(expected["lag_hours"].to_pylist()) == [0, 0, 12, 12, 24, 24]
+    assert_same_rows(correlations, expected)
+
+
+def test_later_measures_never_decide_the_current_value_of_earlier_ones(spark):
+    rest = [0] * (len(GENERATION.measures) - 3)
+    rows = [landed_row("DE", START, *x, *rest) for x in [(1, 9, 9), (2, None, 9), (2, 1, 0)]]
+    rows += [landed_row("FR", START, 1, 1, last, *rest) for last in (None, 1, 2)]
+    narrow = GENERATION.through(GENERATION.measures[1])
+    view = source_view(landed(spark, GENERATION, rows), GENERATION)
+    expected = current_rows(view, GENERATION).select(*narrow.staged_columns)
+    assert_same_rows(current_rows(view, narrow), expected)
