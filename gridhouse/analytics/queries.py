@@ -143,7 +143,8 @@ def supply_demand_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pumped_storage_phases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's pumped storage, cut into phases of pumping and generating."""
-    return generation.pumped_storage_phases(Dataset(spark, data_dir).current(GENERATION))
+    feed = GENERATION.through("hydro_pumped_storage_actual_consumption")
+    return generation.pumped_storage_phases(Dataset(spark, data_dir).current(feed))
 
 
 def low_wind_solar_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -334,3 +334,13 @@ def test_later_measures_never_decide_the_current_value_of_earlier_ones(spark):
     view = source_view(landed(spark, GENERATION, rows), GENERATION)
     expected = current_rows(view, GENERATION).select(*narrow.staged_columns)
     assert_same_rows(current_rows(view, narrow), expected)
+
+
+def test_storage_phases_sort_narrow_rows_in_small_tasks(spark, tmp_path, stages_of, monkeypatch):
+    folder = write_dataset(tmp_path, {"raw_generation": many_areas(GENERATION, 3) * 2})
+    expected = generation.pumped_storage_phases(Dataset(spark, folder).current(GENERATION))
+    monkeypatch.setattr(tasks, "_VALUES_PER_TASK", 2_000)
+    phases = named_queries()["pumped_storage_phases"](spark, folder)
+    stages = stages_of(phases)
+    assert "Sort" not in stages[-1] and not any("nuclear" in stage for stage in stages)
+    assert_same_rows(phases, expected)
