@@ -104,7 +104,7 @@ class Fact:
     name: str
     description: str
     feeds: tuple[Feed, ...]
-    combine: Callable[..., DataFrame] = lambda rows, grouped: rows
+    combine: Callable[..., DataFrame] = lambda rows: rows
 
     def rows(
         self, staging: Mapping[Feed, DataFrame], by_country: bool = False, grouped: bool = False
@@ -113,7 +113,8 @@ class Fact:
 
         If the staged rows are `grouped` by UTC day, as stored ones are, so are the fact's.
         """
-        rows = self.combine(*(staging[feed] for feed in self.feeds), grouped=grouped)
+        options = {"grouped": grouped} if len(self.feeds) > 1 else {}
+        rows = self.combine(*(staging[feed] for feed in self.feeds), **options)
         return rows if by_country else rows.drop("country_code")
 
     def table(self, warehouse: Warehouse) -> Table:
